@@ -91,7 +91,7 @@ def audit(app_users: DataFrame, model_files: DataFrame, daily_records: DataFrame
     faults = {
         "unreadable": metadata.isNull(),
         "wrong_mode": ~metadata["mode"].eqNullSafe(mode),
-        "incomplete": metadata["split_date"].isNull() | metadata["source"].isNull(),
+        "incomplete": _is_absent(metadata["split_date"]) | _is_absent(metadata["source"]),
         "other_features": ~listed.eqNullSafe(expected),
     }
     file_key = ["user_id", "model_mode"]
@@ -127,6 +127,10 @@ def _cv_rmse(model_name: Column) -> Column:
     return _number(F.try_element_at("metadata.cv", model_name), "$.rmse_mean")
 
 
+def _is_absent(variant: Column) -> Column:
+    return variant.isNull() | F.is_variant_null(variant)
+
+
 def _of_kind(variant: Column, path: str, kinds: str, target: str) -> Column:
     kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
     return F.when(kind.rlike(f"^({kinds})"), F.try_variant_get(variant, path, target))

@@ -41,6 +41,7 @@ def colliding_blocks(time_blocks: DataFrame) -> DataFrame:
             first_follower["block_id"].alias("first_conflict_id"),
             F.lit(False).alias("starts_inside_earlier"),
         )
+        .where(F.isnotnull("overlap_count"))
         .withColumnRenamed("first_running_id", "block_id")
     )
     return followers.unionByName(leaders)

@@ -8,8 +8,11 @@ the ``EXPRESSIONS``. The SQL favours the obvious formulation over the fast one.
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib import resources
 
+from daytally.measures import MEASURES
+from daytally.models.features import PLANNING_INPUTS
 from daytally.queries import TODAY
 
 _SPACE = r"[\t-\r\x{85}\pZ]+"
@@ -34,6 +37,19 @@ EXPRESSIONS = {
         "($ >= start_date AND CASE schedule WHEN 'weekdays' THEN isodow($) <= 5 "
         "WHEN 'weekends' THEN isodow($) > 5 ELSE true END)"
     ),
+    "hours": "round(coalesce(sum(minutes) FILTER ($), 0) / 60, 4)",
+    "score": "(CASE WHEN $ < 0 THEN 0 WHEN $ > 100 THEN 100 ELSE $ END)",
+    "last_written": "(last($ ORDER BY step) FILTER ($ IS NOT NULL OR list_contains(cleared, '$')))",
+    "measure_columns": ", ".join(
+        f"max($) FILTER (measure_name = '{name}') AS {name}" for name in MEASURES
+    ),
+    "in_planning": f"$ IN {tuple(PLANNING_INPUTS)}",
+    "json_text": "CASE WHEN json_type($) = 'VARCHAR' THEN ($) ->> '' END",
+    "json_number": (
+        "CASE WHEN json_type($) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+        "THEN nullif(try_cast($ AS DOUBLE), 'NaN'::DOUBLE) END"
+    ),
+    "json_count": "CASE WHEN @json_number($) % 1 = 0 THEN try_cast($ AS BIGINT) END",
     "today": f"DATE '{TODAY}'",
 }
 
@@ -42,17 +58,26 @@ _MENTION = re.compile(r"@(\w+)(?:\(([^()]*)\))?")
 
 def statements() -> dict[str, str]:
     """The self-contained SQL of every query that has some, by query name."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in resources.files(__package__).iterdir()
-        if file.name.endswith(".sql")
-    }
+    return {name: expand(text) for name, text in _files().items() if not name.startswith("_")}
+
 
-    def expand(mention: re.Match[str]) -> str:
+def expand(text: str) -> str:
+    """Replace every ``@NAME`` in a piece of SQL."""
+
+    def replacement(mention: re.Match[str]) -> str:
         name, argument = mention.groups()
         if name in EXPRESSIONS:
-            return _MENTION.sub(expand, EXPRESSIONS[name].replace("$", argument or ""))
-        return f"(\n{_MENTION.sub(expand, texts[name])})"
+            return expand(EXPRESSIONS[name].replace("$", argument or ""))
+        return f"(\n{expand(_files()[name])})"
+
+    return _MENTION.sub(replacement, text)
 
-    queries = sorted(name for name in texts if not name.startswith("_"))
-    return {name: _MENTION.sub(expand, texts[name]) for name in queries}
+
+@cache
+def _files() -> dict[str, str]:
+    entries = sorted(resources.files(__package__).iterdir(), key=lambda entry: entry.name)
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+        for entry in entries
+        if entry.name.endswith(".sql")
+    }
