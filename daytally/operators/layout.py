@@ -1,4 +1,4 @@
-"""From daily totals back to detail, so that an imported history shows up in the planner."""
+"""From daily totals back to detail, so that an imported history shows up as blocks and marks."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.clock import clock_text
+from daytally.functions.schedule import each_day, fits_schedule
 from daytally.measures import DAY_KEY
 from daytally.operators.blocks import HOUR_MEASURES
+from daytally.operators.habits import active
+from daytally.operators.ordering import with_position
+from daytally.sources.scratch import materialize
 
 # The frame of a laid-out day, in minutes.
 FIRST_START = 8 * 60
@@ -49,6 +53,34 @@ def lay_out_blocks(days: DataFrame) -> DataFrame:
     )
 
 
+def allocate_marks(days: DataFrame, habits: DataFrame, seed: int = 42) -> DataFrame:
+    """Spread each day's habit completion rate over the user's active habits that were due.
+
+    The rate times the number due, rounded, are marked done and the others missed. Habits line up
+    in a seeded random order, and one is done where that rounded product steps up.
+    """
+    rate = F.try_divide("habits_completed", "habits_planned")
+    rated = materialize(days.select(*DAY_KEY, rate.alias("rate")).dropna())
+    spans = rated.groupBy("user_id").agg(
+        F.min("log_date").alias("first_day"), F.max("log_date").alias("last_day")
+    )
+    calendar = each_day(F.greatest("first_day", "start_date"), "last_day")
+    due = (
+        active(habits)
+        .join(spans, "user_id")
+        .withColumn("log_date", F.explode(calendar))
+        .where(fits_schedule("log_date"))
+        .select("habit_id", *DAY_KEY)
+        .join(rated, DAY_KEY)
+    )
+    order = [F.xxhash64(F.lit(seed), "habit_id", "log_date"), "habit_id"]
+    place, rate = F.col("place"), F.col("rate")
+    completed = F.rint(rate * place) > F.rint(rate * (place - 1))
+    return with_position(due, DAY_KEY, order, "place").select(
+        "habit_id", *DAY_KEY, completed.cast("int").alias("completed")
+    )
+
+
 def _category_stretches() -> Column:
     """Each category's planned and completed minutes, and what precedes it on the day."""
 

@@ -55,6 +55,12 @@ def plan_layout_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return layout.lay_out_blocks(datasets.accepted_days(_lines(spark, folder)))
 
 
+def plan_allocate_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Habit records that add up to the completion rates of the imported days."""
+    days = datasets.accepted_days(_lines(spark, folder))
+    return layout.allocate_marks(days, Export(spark, folder)["habits"])
+
+
 def dataset_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table as it reads back from CSV files with four significant digits."""
     days = daily_table(Export(spark, folder))

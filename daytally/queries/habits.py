@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.operators import habits, streaks
+from daytally.period import ALL_TIME, Period
 from daytally.queries import TODAY
 from daytally.sources.export import Export
 
@@ -18,6 +19,11 @@ def habit_list(
     return habits.due_list(*_habits_and_records(spark, folder), today, include_archived)
 
 
+def habit_record_list(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
+    """What each user recorded, across all of the user's habits."""
+    return habits.record_list(*_habits_and_records(spark, folder), period)
+
+
 def habit_history(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Every habit day by day, labelled as done, missed or not due."""
     return habits.history(*_habits_and_records(spark, folder), today)

@@ -283,12 +283,12 @@ def test_importances_rank_energy_first_for_planning(spark, sample):
 
 def test_shuffling_permutes_the_scores_and_nothing_else(spark, small_sample):
     rows = labelled_days(spark, small_sample).rows
-    shuffled = diagnostics.with_shuffled_scores(rows)
+    shuffled = diagnostics.with_shuffled_scores(rows, 5_000)
 
     assert tuples(shuffled, SCORE) == tuples(rows, SCORE)
     assert tuples(shuffled.drop(SCORE)) == tuples(rows.drop(SCORE))
     assert shuffled.intersect(rows).count() < rows.count() / 20
-    assert tuples(diagnostics.with_shuffled_scores(rows.repartition(5))) == tuples(shuffled)
+    assert tuples(diagnostics.with_shuffled_scores(rows.repartition(5), 5_000)) == tuples(shuffled)
 
 
 def test_no_candidate_learns_from_shuffled_scores(spark, sample):
