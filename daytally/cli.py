@@ -218,7 +218,10 @@ def _forecast(spark: SparkSession, options: Options) -> DataFrame:
 @_job("stream", "stream", "inbox", "export", "output", "--models", "--today", "--follow")
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current from the files that appear in an inbox."""
-    inbox, export, output = Export(spark, options.inbox), Export(spark, options.export), options.output
+    if options.stream == "forecasts" and not options.models:
+        raise DataError("the forecasts stream needs --models")
+    inbox, export = Export(spark, options.inbox), Export(spark, options.export)
+    output = options.output
     writer = {
         "habit-records": lambda: commands.habit_record_stream(inbox, export, output),
         "daily-records": lambda: commands.daily_record_stream(inbox, export, output),

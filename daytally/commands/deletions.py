@@ -6,25 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.commands.catalog import with_matches
-from daytally.commands.checks import (
-    check_block_commands,
-    check_day_commands,
-    check_habit_commands,
-    is_accepted,
-    verb_is,
-)
+from daytally.commands.checks import is_accepted
 from daytally.measures import DAY_KEY
 from daytally.operators.ordering import union_all
 from daytally.sources.export import Tables
-from daytally.sources.schemas import STORED_TABLES, children_of
+from daytally.sources.schemas import COMMAND_FEEDS, STORED_TABLES, children_of
 
 
-def removed_rows(tables: Tables, feeds: Tables) -> DataFrame:
-    """One row per removed row, with the first command that hit it or its parent."""
-    deletes = verb_is("delete") & is_accepted()
-    of_habits = check_habit_commands(feeds["habit_commands"]).where(deletes)
-    of_blocks = check_block_commands(feeds["block_commands"]).where(deletes)
-    of_days = check_day_commands(feeds["day_commands"]).where(deletes)
+def removed_rows(tables: Tables, deletes: Tables) -> DataFrame:
+    """One row per removed row, with the first command that hit it or its parent.
+
+    ``deletes`` holds the checked delete commands of each feed.
+    """
+    of_habits, of_blocks, of_days = (deletes[feed].where(is_accepted()) for feed in COMMAND_FEEDS)
     hits = {
         "habits": with_matches(of_habits, tables["habits"]).withColumn(
             "habit_id", F.coalesce("by_id.habit_id", "by_name.habit_id")

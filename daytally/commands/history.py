@@ -76,6 +76,16 @@ def fill_unchanged(edits: DataFrame, table: DataFrame, id_column: str) -> DataFr
     return edits.join(stored, id_column, "left").withColumns(kept).drop("_stored")
 
 
+def on_dates_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a table on the dates that occur in ``wanted``, picked before any shuffle.
+
+    Commands concern recent weeks, so this spares most of a table. The broadcast holds distinct
+    dates only and is thus bounded by the calendar.
+    """
+    dates = F.broadcast(wanted.select("log_date").distinct())
+    return table.join(dates, "log_date", "left_semi")
+
+
 def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table as it reads after the changes, without writing anything."""
     changed = changes.where(~F.col(DELETED)).drop(DELETED)

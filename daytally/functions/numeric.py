@@ -41,11 +41,6 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of several conditions hold for one row; null counts as false."""
-    return total(F.when(condition, 1).otherwise(0) for condition in conditions)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of several conditions holds for one row."""
     return reduce(operator.or_, conditions)
@@ -56,21 +51,28 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def significant_digits(value: ColumnOrName, digits: int) -> Column:
-    """Round to significant digits by the exact binary value, exact ties going to the even digit.
+def significant_digits(values: ColumnOrName, digits: int) -> Column:
+    """Round an array of doubles to significant digits, exact ties going to the even digit.
 
-    ``bround`` judges the shortest decimal form and so takes 100.15, which is stored slightly
+    ``bround`` goes by the shortest decimal form and so takes 100.45, which is stored slightly
     above that, for a tie. Here an apparent tie is settled by the error that scaling made. This
     is exact wherever the power of ten is, which covers magnitudes from 1e-19 to 1e15.
     """
-    value = as_column(value)
-    shift = F.lit(digits - 1) - F.floor(F.log10(F.abs(value)))
-    factor = F.pow(10.0, F.greatest(shift, F.lit(0)))
-    divisor = F.pow(10.0, F.greatest(-shift, F.lit(0)))
-    scaled = value * factor / divisor
-    nudge = F.when(F.abs(scaled % 1) == 0.5, F.signum(_product_error(value, factor)) / 4)
-    rounded = F.rint(scaled + zero_if_null(nudge)) * divisor / factor
-    return F.nanvl(F.coalesce(rounded, value), value)
+
+    def with_scale(value: Column) -> Column:
+        shift = F.lit(digits - 1) - F.floor(F.log10(F.abs(value)))
+        return F.struct(value.alias("value"), F.pow(10.0, F.abs(shift)).alias("power"))
+
+    def rounded(cell: Column) -> Column:
+        value, power = cell["value"], cell["power"]
+        is_tie = F.abs(value * power % 1) == 0.5
+        nudge = F.when(is_tie, F.signum(_product_error(value, power)) / 4).otherwise(0.0)
+        result = F.when(F.abs(value) >= 10**digits, F.rint(value / power) * power).otherwise(
+            F.rint(value * power + nudge) / power
+        )
+        return F.nanvl(F.coalesce(result, value), value)
+
+    return F.transform(F.transform(values, with_scale), rounded)
 
 
 def _product_error(left: Column, right: Column) -> Column:

@@ -62,7 +62,7 @@ def candidate_figures(model_files: DataFrame) -> DataFrame:
 
 
 def reselect(model_files: DataFrame, margin: float = RESELECTION_MARGIN) -> DataFrame:
-    """Choose again among each file's candidates, preferring a simpler one that is nearly as good."""
+    """Choose again among each file's candidates, preferring a simpler one if nearly as good."""
     errors = {name: F.col(name) for name in CANDIDATES}
     usable = {name: F.when((e >= 0) & (e < float("inf")), e) for name, e in errors.items()}
     chosen = F.col("chosen_model")

@@ -35,7 +35,8 @@ class LinearModel:
     @classmethod
     def fit(cls, train: DataFrame, preprocessing: Preprocessing) -> LinearModel:
         row = F.array(F.lit(1.0), *preprocessing.matrix(train, scaled=True), SCORE)
-        vectors = MLUtils.convertVectorColumnsFromML(train.select(array_to_vector(row).alias("row")))
+        rows = train.select(array_to_vector(row).alias("row"))
+        vectors = MLUtils.convertVectorColumnsFromML(rows)
         moments = RowMatrix(vectors, numCols=len(preprocessing.matrix_columns) + 2)
         products = moments.computeGramianMatrix().toArray()
 

@@ -19,7 +19,7 @@ from daytally.models.preprocessing import Preprocessing, learn_preprocessing
 from daytally.models.splits import TEST_FRACTION, Split, Timeline
 from daytally.models.trees import TreeModel
 from daytally.operators.ordering import union_all
-from daytally.session import run_concurrently
+from daytally.session import collect_all, run_concurrently
 from daytally.sources.scratch import materialize
 
 Figures = dict[str, float | None]
@@ -92,10 +92,8 @@ def train(data: LabelledDays, mode: str) -> TrainingResult:
     folds = data.folds()
     final, *per_fold = fit_each([data, *folds], mode)
     contenders = {**final, BASELINE: MeanModel.fit(data.train)}
-    tested = predictions(data.held_out, contenders).groupBy("model_name").agg(*metrics.fit_figures())
-    fold_rows, test_rows = run_concurrently(
-        data.rows.sparkSession, lambda rows: rows.collect(), [_fold_scores(folds, per_fold), tested]
-    )
+    tested = metrics.error_summary(predictions(data.held_out, contenders), ["model_name"])
+    fold_rows, test_rows = collect_all([_fold_scores(folds, per_fold), tested])
     cv = {name: _across_folds([r for r in fold_rows if r.model_name == name]) for name in final}
     test = {row.model_name: {name: row[name] for name in metrics.FIT_FIGURES} for row in test_rows}
     return TrainingResult(mode, data.split, final, cv, test)

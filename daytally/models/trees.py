@@ -38,7 +38,7 @@ MAX_BINS = 32
 
 # Small sets are spread over a few tasks; large ones get a task per this many rows.
 _SMALL_SET_PARTITIONS = 8
-_MIN_PARTITION_ROWS = 2_000
+_MIN_PARTITION_ROWS = 1_000
 _MAX_PARTITION_ROWS = 100_000
 
 _VECTOR = "_inputs"
@@ -69,10 +69,12 @@ class TreeModel:
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=MAX_BINS,
+            cacheNodeIds=True,
             seed=SEED,
         )
-        laid_out = train.repartition(_partitions(train_rows), *DAY_KEY).sortWithinPartitions(DAY_KEY)
-        return cls(preprocessing, estimator.fit(_with_vector(laid_out, preprocessing)))
+        spread = train.repartition(_partitions(train_rows), *DAY_KEY)
+        laid_out = _with_vector(spread.sortWithinPartitions(DAY_KEY), preprocessing)
+        return cls(preprocessing, estimator.fit(laid_out))
 
     def with_prediction(self, rows: DataFrame, column: str) -> DataFrame:
         predicted = self.fitted.transform(_with_vector(rows, self.preprocessing))

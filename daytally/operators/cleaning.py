@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -50,30 +51,55 @@ def cell_faults(measure: str) -> dict[str, str]:
 
 def with_fault_counts(days: DataFrame) -> DataFrame:
     """Add the ``FAULT_COUNTS`` of each uncleaned row."""
-    terms = {name: [] for name in FAULT_COUNTS}
-    for measure in MEASURES:
-        for name, condition in cell_faults(measure).items():
-            terms[name].append(f"if({condition}, 1, 0)")
-    return days.withColumns({name: F.expr(" + ".join(terms[name])) for name in FAULT_COUNTS})
+    counts = {
+        kind: F.expr(f"size(filter(faults, fault -> fault.kind = '{kind}'))")
+        for kind in FAULT_COUNTS
+    }
+    return with_faults(days).withColumns(counts).drop("faults")
+
+
+def with_faults(days: DataFrame) -> DataFrame:
+    """Add ``faults``: the ``measure`` and ``kind`` of each fault of an uncleaned row.
+
+    The list is nearly always empty. A column per test would instead be fused with the parsing
+    into one generated method, too long for the JVM to compile.
+    """
+    findings = (
+        f"if({condition}, struct('{measure}' as measure, '{kind}' as kind), null)"
+        for measure in MEASURES
+        for kind, condition in cell_faults(measure).items()
+    )
+    return days.withColumn("faults", F.expr(f"array_compact(array({', '.join(findings)}))"))
 
 
-def fingerprint(key: Sequence[str]) -> Column:
-    """Aggregate: a digest of cleaned rows that depends on neither row order nor partitioning.
+def with_row_hash(days: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``row_hash``, two independent 64-bit hashes of a cleaned row's key and measures.
 
-    Two independent 64-bit hashes per row are combined by exclusive or. Rows differ in ``key``, so
-    none cancels another. Spark's hash skips nulls; NaN, which cleaning removes, takes their place.
+    Spark's hash skips nulls, so NaN, which cleaning removes, takes their place.
     """
-    cells = ", ".join([*key, *(f"coalesce({name} + 0D, double('NaN'))" for name in MEASURES)])
-    lanes = (F.expr(f"bit_xor(xxhash64({lane}, {cells}))") for lane in (1, 2))
-    return F.sha2(F.concat_ws(":", F.count("*"), *lanes), 256)
+    values = F.transform(F.array(*MEASURES), lambda value: F.coalesce(value + 0.0, F.lit(math.nan)))
+    hashes = F.array(*(F.xxhash64(F.lit(salt), *key, "row_hash") for salt in (1, 2)))
+    return days.withColumn("row_hash", values).withColumn("row_hash", hashes)
+
+
+def fingerprint() -> Column:
+    """Aggregate: a digest of row hashes that depends on neither row order nor partitioning.
+
+    They are combined by exclusive or. Rows differ in their key, so none cancels another.
+    """
+    combined = (F.bit_xor(F.col("row_hash")[index]) for index in (0, 1))
+    return F.sha2(F.concat_ws(":", F.count("*"), *combined), 256)
 
 
 def compare_fingerprints(before: DataFrame, after: DataFrame) -> DataFrame:
     """For each user in either of two daily tables, whether the cleaned days differ."""
 
     def per_user(days: DataFrame, side: str) -> DataFrame:
-        digest = fingerprint(["log_date"]).alias(f"fingerprint_{side}")
-        return clean(days).groupBy("user_id").agg(F.count("*").alias(f"rows_{side}"), digest)
+        return (
+            with_row_hash(clean(days), ["log_date"])
+            .groupBy("user_id")
+            .agg(F.count("*").alias(f"rows_{side}"), fingerprint().alias(f"fingerprint_{side}"))
+        )
 
     return (
         per_user(before, "before")

@@ -44,45 +44,41 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).withColumns({name: parse_cell(name) for name in MEASURES})
 
 
-def file_verdicts(lines: DataFrame) -> DataFrame:
-    """One row per file with its status and its counts of faults and of needed repairs."""
-    per_day = (
+def file_days(lines: DataFrame) -> DataFrame:
+    """One row per file and date, with its numbers of lines and faults; bad dates share one row.
+
+    However long a file is, this leaves no more rows than the calendar has days. The measures
+    are meaningful where a date has a single line, as every date of an accepted file does.
+    """
+    return (
         with_fault_counts(parse_lines(lines))
         .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("lines"),
             F.count_if(in_range(SCORE)).alias("usable_lines"),
             *(F.sum(name).alias(name) for name in FAULT_COUNTS),
+            *(F.max(name).alias(name) for name in MEASURES),
         )
     )
-    dated = F.col("log_date").isNotNull()
-    per_file = per_day.groupBy("user_id").agg(
-        F.sum("lines").alias("line_count"),
-        F.sum(F.when(dated, 0).otherwise(F.col("lines"))).alias("bad_date_lines"),
-        F.count_if(dated & (F.col("lines") > 1)).alias("duplicate_dates"),
-        *(F.sum(name).alias(name) for name in (*FAULT_COUNTS, "usable_lines")),
-    )
-    repairable = total(map(F.col, ["missing_cells", "out_of_range_cells", "inconsistent_pairs"]))
-    statuses = {
-        "bad_dates": F.col("bad_date_lines") > 0,
-        "duplicate_dates": F.col("duplicate_dates") > 0,
-        "non_numeric": F.col("non_numeric_cells") > 0,
-        "no_scores": F.col("usable_lines") == 0,
-        "warnings": repairable > 0,
-    }
-    return per_file.withColumn("status", first_that_applies(statuses, "ok"))
 
 
-def accepted_lines(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
-    """The lines of accepted files as an uncleaned daily table."""
-    verdicts = file_verdicts(lines) if verdicts is None else verdicts
-    accepted = lines.join(verdicts.where(~_is_accepted()), "user_id", "left_anti")
-    return parse_lines(accepted).select(*DAY_KEY, *MEASURES)
+def file_verdicts(days: DataFrame) -> DataFrame:
+    """From :func:`file_days`, each file's status and its counts of faults and needed repairs."""
+    totals = (figure.alias(name) for name, figure in _file_totals().items())
+    return days.groupBy("user_id").agg(*totals).withColumn("status", _status())
+
+
+def accepted_days(days: DataFrame) -> DataFrame:
+    """From :func:`file_days`, the accepted files as an uncleaned daily table."""
+    file = Window.partitionBy("user_id")
+    totals = {name: figure.over(file) for name, figure in _file_totals().items()}
+    with_status = days.withColumns(totals).withColumn("status", _status())
+    return with_status.where(_is_accepted()).select(*DAY_KEY, *MEASURES)
 
 
-def accepted_days(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+def imported_days(lines: DataFrame) -> DataFrame:
     """The lines of accepted files as a cleaned daily table."""
-    return clean(accepted_lines(lines, verdicts))
+    return clean(accepted_days(file_days(lines)))
 
 
 def refused_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -221,5 +217,27 @@ def left_out_lines(lines: DataFrame, winners: DataFrame) -> DataFrame:
     return lines.join(files, "user_id").select(*lines.columns, "status")
 
 
+def _file_totals() -> dict[str, Column]:
+    dated = F.isnotnull("log_date")
+    return {
+        "line_count": F.sum("lines"),
+        "bad_date_lines": F.sum(F.when(dated, 0).otherwise(F.col("lines"))),
+        "duplicate_dates": F.count_if(dated & (F.col("lines") > 1)),
+        **{name: F.sum(name) for name in (*FAULT_COUNTS, "usable_lines")},
+    }
+
+
+def _status() -> Column:
+    repairable = total(map(F.col, ["missing_cells", "out_of_range_cells", "inconsistent_pairs"]))
+    statuses = {
+        "bad_dates": F.col("bad_date_lines") > 0,
+        "duplicate_dates": F.col("duplicate_dates") > 0,
+        "non_numeric": F.col("non_numeric_cells") > 0,
+        "no_scores": F.col("usable_lines") == 0,
+        "warnings": repairable > 0,
+    }
+    return first_that_applies(statuses, "ok")
+
+
 def _is_accepted() -> Column:
     return F.col("status").isin(ACCEPTED_STATUSES)

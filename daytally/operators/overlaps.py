@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daytally.functions.clock import clock_text
 from daytally.measures import DAY_KEY
 from daytally.operators.blocks import with_interval
+from daytally.sources.scratch import materialize
 
 _INTERVAL = [*DAY_KEY, "start_minute", "end_minute"]
 
@@ -23,7 +24,7 @@ def colliding_blocks(time_blocks: DataFrame) -> DataFrame:
     running when it starts. Where that is the block itself, it is the first one that starts inside.
     """
     blocks = with_interval(time_blocks).select("block_id", *_INTERVAL)
-    colliding = blocks.join(_contested_intervals(blocks), _INTERVAL)
+    colliding = materialize(blocks.join(_overlap_counts(_contested(blocks)), _INTERVAL))
     leads = F.col("block_id") == F.col("first_running_id")
 
     followers = colliding.where(~leads).select(
@@ -86,18 +87,30 @@ def conflict_groups(time_blocks: DataFrame) -> DataFrame:
     )
 
 
-def _contested_intervals(blocks: DataFrame) -> DataFrame:
-    """The distinct intervals whose blocks overlap others.
+def _contested(blocks: DataFrame) -> DataFrame:
+    """The distinct intervals that several blocks share, or that meet another interval."""
+    sweep = Window.partitionBy(*DAY_KEY).orderBy("start_minute", "end_minute")
+    reach = F.max("end_minute").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+    contested = (
+        (F.col("blocks") > 1)
+        | (reach > F.col("start_minute"))
+        | (F.lead("start_minute").over(sweep) < F.col("end_minute"))
+    )
+    return (
+        blocks.groupBy(*_INTERVAL)
+        .agg(F.count("*").alias("blocks"), F.min("block_id").alias("block_id"))
+        .withColumn("contested", contested)
+        .where("contested")
+    )
+
+
+def _overlap_counts(intervals: DataFrame) -> DataFrame:
+    """For each interval, how many blocks one of its own overlaps, and the first one running.
 
     A block overlaps those that start before it ends, except those that end by its start. Both
     numbers are running totals over the day's start and end events, with ends first on ties.
     """
-    events = (
-        blocks.groupBy(*_INTERVAL)
-        .agg(F.count("*").alias("blocks"), F.min("block_id").alias("block_id"))
-        .repartition(*DAY_KEY)
-        .withColumn("is_start", F.explode(F.lit([False, True])))
-    )
+    events = intervals.withColumn("is_start", F.explode(F.lit([False, True])))
     is_start = F.col("is_start")
     moment = F.when(is_start, F.col("start_minute") * 2 + 1).otherwise(F.col("end_minute") * 2)
     day = Window.partitionBy(*DAY_KEY)
@@ -111,11 +124,7 @@ def _contested_intervals(blocks: DataFrame) -> DataFrame:
         }
     )
     met = F.sum(F.when(is_start, -F.col("ended")).otherwise(F.col("started")))
-    return (
-        swept.groupBy(*_INTERVAL)
-        .agg(
-            (met - 1).alias("overlap_count"),
-            F.max(F.when(is_start, F.col("first_running.block_id"))).alias("first_running_id"),
-        )
-        .where(F.col("overlap_count") > 0)
+    return swept.groupBy(*_INTERVAL).agg(
+        (met - 1).alias("overlap_count"),
+        F.max(F.when(is_start, F.col("first_running.block_id"))).alias("first_running_id"),
     )

@@ -18,7 +18,7 @@ from daytally.period import Period
 DISTINCT_PRECISION = 14
 # An estimated quantile is off by at most one part in this many, measured in ranks.
 QUANTILE_ACCURACY = 1_000
-MEDIAN_ACCURACY = 10_000
+MEDIAN_ACCURACY = 2_500
 
 TRAILING_WEEKS = 4
 

@@ -17,6 +17,7 @@ from daytally.functions.schedule import each_day, is_weekend
 from daytally.measures import DAY_KEY, MEASURE_RANGES, MEASURES, SCORE
 from daytally.operators.scoring import SELF_REPORTED, raw_score, shown_score
 from daytally.period import Period, date_literal
+from daytally.sources.scratch import materialize
 
 # The share of days on which users forget to log a value.
 GAP_RATES = {**dict.fromkeys(SELF_REPORTED, 0.02), SCORE: 0.005}
@@ -73,7 +74,8 @@ def generate_days(app_users: DataFrame, period: Period, seed: int = 42) -> DataF
     days = app_users.select("user_id", F.explode(calendar).alias("log_date"))
     for layer in layers:
         days = days.withColumns(layer)
-    return days.select(*DAY_KEY, *MEASURES)
+    # A filter pushed down through the layers would inline each of them many times over.
+    return materialize(days.select(*DAY_KEY, *MEASURES))
 
 
 def with_gaps(days: DataFrame, seed: int = 42) -> DataFrame:

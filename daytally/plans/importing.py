@@ -12,43 +12,43 @@ from pyspark.sql import functions as F
 
 from daytally.errors import DataError
 from daytally.operators import datasets
+from daytally.operators.cleaning import clean
 from daytally.sources import dataset_csv, files
 from daytally.sources.scratch import materialize
 from daytally.sources.store import Store, publish_table
 
 IMPORTED_DAYS = "imported_days"
 QUARANTINE = "quarantined_lines"
+VERDICTS = "file_verdicts"
 
 
 def validate_dataset(spark: SparkSession, dataset: str, report_folder: str) -> DataFrame:
     """Validate every user's file in a CSV dataset, and write the verdicts as a report."""
-    _, verdicts = _read_and_validate(spark, dataset)
-    report = verdicts.select(*datasets.VALIDATION_COLUMNS)
+    _, days = _read_dataset(spark, dataset)
+    report = datasets.file_verdicts(days).select(*datasets.VALIDATION_COLUMNS)
     return publish_table(report, report_folder, "validation_report")
 
 
 def import_dataset(spark: SparkSession, dataset: str, folder: str) -> DataFrame:
-    """Import a CSV dataset with :func:`import_lines`."""
-    lines, verdicts = _read_and_validate(spark, dataset)
-    return import_lines(lines, folder, verdicts)
+    """Import the lines of a CSV dataset as :func:`import_lines` does."""
+    return _replace_import(*_read_dataset(spark, dataset), folder)
 
 
-def import_lines(lines: DataFrame, folder: str, verdicts: DataFrame | None = None) -> DataFrame:
+def import_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write the accepted files as a cleaned daily table, and quarantine the others unchanged.
 
-    Both tables replace those of an earlier import.
+    The tables replace those of an earlier import.
     """
-    store = Store(lines.sparkSession, folder)
-    store.publish(imported_tables(lines, verdicts))
-    return store[IMPORTED_DAYS]
+    return _replace_import(lines, materialize(datasets.file_days(lines)), folder)
 
 
-def imported_tables(lines: DataFrame, verdicts: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The two tables that uploaded lines are divided into."""
-    verdicts = materialize(datasets.file_verdicts(lines)) if verdicts is None else verdicts
+def imported_tables(lines: DataFrame, days: DataFrame) -> dict[str, DataFrame]:
+    """The tables that an import writes, given the lines and their materialised file days."""
+    verdicts = datasets.file_verdicts(days)
     return {
-        IMPORTED_DAYS: datasets.accepted_days(lines, verdicts),
+        IMPORTED_DAYS: clean(datasets.accepted_days(days)),
         QUARANTINE: datasets.refused_lines(lines, verdicts),
+        VERDICTS: verdicts,
     }
 
 
@@ -67,16 +67,23 @@ def export_dataset(days: DataFrame, target: str, overwrite: bool = False) -> str
     return store.path(subfolder)
 
 
-def _read_and_validate(spark: SparkSession, dataset: str) -> tuple[DataFrame, DataFrame]:
+def _replace_import(lines: DataFrame, days: DataFrame, folder: str) -> DataFrame:
+    store = Store(lines.sparkSession, folder)
+    store.publish(imported_tables(lines, days))
+    return store[IMPORTED_DAYS]
+
+
+def _read_dataset(spark: SparkSession, dataset: str) -> tuple[DataFrame, DataFrame]:
+    """A dataset's lines and its file days. Reading it all here makes a broken one fail early."""
     with _reading(dataset):
         lines = dataset_csv.read_lines(spark, dataset)
-        verdicts = materialize(datasets.file_verdicts(lines))
-    file_count, owned_files = verdicts.agg(F.count("*"), F.count("user_id")).first()
-    if not file_count:
+        days = materialize(datasets.file_days(lines))
+    rows, owned_rows = days.agg(F.count("*"), F.count("user_id")).first()
+    if not rows:
         raise DataError(f"the dataset at {dataset} is empty")
-    if owned_files < file_count:
+    if owned_rows < rows:
         raise DataError(f"the dataset at {dataset} has lines without a valid user_id")
-    return lines, verdicts
+    return lines, days
 
 
 @contextmanager

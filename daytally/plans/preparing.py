@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from daytally.errors import DataError
 from daytally.functions.numeric import in_range
-from daytally.measures import DAY_KEY, MEASURE_RANGES, MEASURES, PLAN_OF, SCORE
+from daytally.measures import DAY_KEY, MEASURES, SCORE
 from daytally.models.features import WEEKDAY_INDICATORS, numeric_inputs, with_inputs
 from daytally.models.preprocessing import learn_preprocessing
 from daytally.models.training import LabelledDays
 from daytally.operators import cleaning, daily, datasets
 from daytally.operators.ordering import union_all
 from daytally.plans.importing import QUARANTINE
+from daytally.session import collect_all
 from daytally.sources.export import Tables
 from daytally.sources.scratch import materialize
 from daytally.sources.store import Store
@@ -28,6 +29,12 @@ COMBINED = "combined"
 # The data sources, each with the fewest scored days that are worth training on.
 MIN_SCORED_DAYS = {LOGGED: 60, FILE: 30, COMBINED: 30}
 
+_WARNINGS = {
+    "missing_cells": "missing",
+    "out_of_range_cells": "out of range",
+    "inconsistent_pairs": "above the planned value",
+}
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -43,7 +50,7 @@ def source_days(tables: Tables, source: str) -> DataFrame:
     if source == LOGGED:
         return daily.daily_table(tables)
     if source == FILE:
-        return datasets.accepted_lines(tables["daily_imports"])
+        return datasets.accepted_days(datasets.file_days(tables["daily_imports"]))
     winners = datasets.winning_days(tables["daily_imports"], daily.daily_table(tables))
     return datasets.combined_days(winners).drop("origin")
 
@@ -63,7 +70,8 @@ def write_source_days(tables: Tables, source: str, folder: str) -> DataFrame:
         written = {"source_days": days.select(*DAY_KEY, F.lit(source).alias("origin"), *MEASURES)}
     if source == FILE:
         lines = tables["daily_imports"]
-        written[QUARANTINE] = datasets.refused_lines(lines, datasets.file_verdicts(lines))
+        verdicts = datasets.file_verdicts(datasets.file_days(lines))
+        written[QUARANTINE] = datasets.refused_lines(lines, verdicts)
     store = Store(written["source_days"].sparkSession, folder)
     store.publish(written)
     return store["source_days"]
@@ -71,26 +79,34 @@ def write_source_days(tables: Tables, source: str, folder: str) -> DataFrame:
 
 def prepare(tables: Tables, source: str = LOGGED) -> TrainingSet:
     """Validate and clean a source, derive the model inputs and keep the scored days."""
-    faults = {
-        f"{measure}_{kind}": condition
-        for measure in MEASURES
-        for kind, condition in cleaning.cell_faults(measure).items()
+    cleaned = cleaning.clean(cleaning.with_faults(source_days(tables, source)))
+    days = materialize(with_inputs(cleaned))
+    summaries = [
+        cleaning.with_row_hash(days, DAY_KEY).agg(
+            F.count("*"), F.count(SCORE), cleaning.fingerprint()
+        ),
+        days.select(F.inline("faults")).groupBy("measure", "kind").count(),
+    ]
+    [(rows_in, rows_out, fingerprint)], faults = collect_all(summaries)
+    if rows_out < MIN_SCORED_DAYS[source]:
+        needed = MIN_SCORED_DAYS[source]
+        raise DataError(f"the {source} source has {rows_out} scored days; training needs {needed}")
+    notes = {
+        "source": source,
+        "dataset_fingerprint": fingerprint,
+        "cleaning": {
+            "rows_in": rows_in,
+            "rows_out": rows_out,
+            "rows_dropped": rows_in - rows_out,
+            "values_nulled": sum(n for _, kind, n in faults if kind == "out_of_range_cells"),
+            "values_capped": sum(n for _, kind, n in faults if kind == "values_capped"),
+        },
+        "validation_warnings": [
+            f"{measure}: {n} {_WARNINGS[kind]}"
+            for measure, kind, n in sorted(faults)
+            if kind in _WARNINGS
+        ],
     }
-    bits = " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(faults.values()))
-    flagged = source_days(tables, source).withColumn("faults", F.expr(bits))
-    days = materialize(with_inputs(cleaning.clean(flagged)))
-    counts = days.agg(
-        F.count("*").alias("rows_in"),
-        F.count(SCORE).alias("rows_out"),
-        cleaning.fingerprint(DAY_KEY).alias("fingerprint"),
-        *(F.expr(f"sum(getbit(faults, {bit})) as {name}") for bit, name in enumerate(faults)),
-    ).first()
-    if counts.rows_out < MIN_SCORED_DAYS[source]:
-        raise DataError(
-            f"the {source} source has {counts.rows_out} scored days; "
-            f"training needs {MIN_SCORED_DAYS[source]}"
-        )
-    notes = {"source": source, **_describe(counts.asDict())}
     return TrainingSet(days.drop("faults").where(F.isnotnull(SCORE)), notes)
 
 
@@ -123,7 +139,7 @@ def readiness(tables: Tables) -> DataFrame:
     lines = tables["daily_imports"]
     days_of = {
         LOGGED: tables["daily_records"],
-        FILE: datasets.accepted_lines(lines),
+        FILE: datasets.imported_days(lines),
         COMBINED: datasets.combined_days(
             datasets.winning_days(lines, daily.sum_parts(parts).select(*DAY_KEY, SCORE))
         ),
@@ -143,29 +159,3 @@ def readiness(tables: Tables) -> DataFrame:
 def _require_known(source: str) -> None:
     if source not in MIN_SCORED_DAYS:
         raise DataError(f"unknown source {source!r}; choose one of {', '.join(MIN_SCORED_DAYS)}")
-
-
-def _describe(counts: dict[str, Any]) -> dict[str, Any]:
-    """The fingerprint, cleaning summary and warnings that the fault counts amount to."""
-
-    def of_kind(kind: str) -> dict[str, int]:
-        return {name: n for name in MEASURES if (n := counts.get(f"{name}_{kind}"))}
-
-    nulled = of_kind("out_of_range_cells")
-    warnings = [
-        *(f"{name}: {n} outside {list(MEASURE_RANGES[name])}, nulled" for name, n in nulled.items()),
-        *(f"{name}: {n} above {PLAN_OF[name]}" for name, n in of_kind("inconsistent_pairs").items()),
-        *(f"{name}: {n} missing" for name, n in of_kind("missing_cells").items()),
-    ]
-    summary = {
-        "rows_in": counts["rows_in"],
-        "rows_out": counts["rows_out"],
-        "rows_dropped": counts["rows_in"] - counts["rows_out"],
-        "values_nulled": sum(nulled.values()),
-        "values_capped": sum(of_kind("values_capped").values()),
-    }
-    return {
-        "dataset_fingerprint": counts["fingerprint"],
-        "cleaning": summary,
-        "validation_warnings": warnings,
-    }

@@ -27,7 +27,7 @@ def dataset_import_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_info(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of each measure of each accepted file, after cleaning."""
-    return datasets.profile(datasets.accepted_days(_lines(spark, folder)))
+    return datasets.profile(datasets.imported_days(_lines(spark, folder)))
 
 
 def dataset_column_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,8 @@ def dataset_date_faults(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning does to each accepted file."""
-    return datasets.cleaning_summary(datasets.file_verdicts(_lines(spark, folder)))
+    verdicts = datasets.file_verdicts(datasets.file_days(_lines(spark, folder)))
+    return datasets.cleaning_summary(verdicts)
 
 
 def approx_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,12 +53,12 @@ def approx_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_layout_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Time blocks that add up to the hour totals of the imported days."""
-    return layout.lay_out_blocks(datasets.accepted_days(_lines(spark, folder)))
+    return layout.lay_out_blocks(datasets.imported_days(_lines(spark, folder)))
 
 
 def plan_allocate_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Habit records that add up to the completion rates of the imported days."""
-    days = datasets.accepted_days(_lines(spark, folder))
+    days = datasets.imported_days(_lines(spark, folder))
     return layout.allocate_marks(days, Export(spark, folder)["habits"])
 
 

@@ -5,6 +5,7 @@ Cells are read as text, because type inference would hide the faults that valida
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -34,7 +35,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise DataError(f"there is no dataset at {path}")
     path = _current_files(spark, path)
-    header = spark.read.options(**_READ_OPTIONS).csv(path).columns
+    header = _header(spark, path)
     if not header:
         raise DataError(f"the dataset at {path} is empty")
     renamed = {} if "log_date" in header else {"date": "log_date"}
@@ -71,8 +72,9 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 def write_days(days: DataFrame, folder: str) -> None:
     """Write a daily table to a new folder, with four significant digits and nulls left empty."""
-    rounded = (significant_digits(name, EXPORT_DIGITS).alias(name) for name in MEASURES)
-    days.select(*DAY_KEY, *rounded).write.csv(folder, header=True, lineSep="\n")
+    rounded = days.withColumn("cells", significant_digits(F.array(*MEASURES), EXPORT_DIGITS))
+    cells = (F.col("cells")[index].alias(name) for index, name in enumerate(MEASURES))
+    rounded.select(*DAY_KEY, *cells).write.csv(folder, header=True, lineSep="\n")
 
 
 def read_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +84,15 @@ def read_days(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.csv(folder, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    try:
+        return spark.read.options(**_READ_OPTIONS).csv(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
+
+
 def _current_files(spark: SparkSession, path: str) -> str:
     store = Store(spark, path)
     subfolder = store.properties.get(CURRENT_FILES)

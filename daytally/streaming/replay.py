@@ -61,9 +61,9 @@ def replay_uploads(
 def in_batches(rows: DataFrame, position: Column, batches: int) -> list[DataFrame]:
     """Cut rows into consecutive ranges of a number, of about equal size. Ties stay together."""
     position = position.cast("double")
-    shares = [index / batches for index in range(1, batches)]
+    shares = [index / batches for index in range(batches)]
     cuts = rows.select(position.alias("position")).approxQuantile("position", shares, _CUT_ERROR)
-    bounds = [float("-inf"), *(cuts or shares), float("inf")]
+    bounds = [float("-inf"), *(cuts or shares)[1:], float("inf")]
     return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
 
 

@@ -8,14 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daytally.operators import datasets
 from daytally.operators.ordering import union_all
-from daytally.plans.importing import IMPORTED_DAYS, QUARANTINE, imported_tables
+from daytally.plans.importing import IMPORTED_DAYS, QUARANTINE, VERDICTS, imported_tables
 from daytally.sources.dataset_csv import stream_lines
 from daytally.sources.scratch import materialize
 from daytally.sources.store import Append, Change, Store
 from daytally.streaming.sink import to_store
 
-VERDICTS = "file_verdicts"
-
 
 def upload_stream(spark: SparkSession, upload_folder: str, folder: str) -> DataStreamWriter:
     """Validate each CSV file that appears, then store it cleaned or quarantine it whole.
@@ -24,8 +22,7 @@ def upload_stream(spark: SparkSession, upload_folder: str, folder: str) -> DataS
     """
 
     def changes(lines: DataFrame, _: Store) -> dict[str, Change]:
-        verdicts = materialize(datasets.file_verdicts(lines))
-        tables = {**imported_tables(lines, verdicts), VERDICTS: verdicts}
+        tables = imported_tables(lines, materialize(datasets.file_days(lines)))
         return {name: Append(rows) for name, rows in tables.items()}
 
     return to_store(stream_lines(spark, upload_folder), folder, changes)

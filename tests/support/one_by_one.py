@@ -32,7 +32,7 @@ class Tracker:
             day.setdefault("paths", []).append(photo["file_path"])
 
     def commands(self, kind: str, *verbs: str, order: str = "issued_at") -> list[Record]:
-        """A feed's commands, each once and in order, with ``valid`` telling if it breaks no rule."""
+        """A feed's commands, each once and in order, marked ``valid`` if they break no rule."""
         invalid = {row["command_id"] for row in by_sql(self.folder, f"{kind}_command_violations")}
         once = {row["command_id"]: row for row in read_table(self.folder, f"{kind}_commands")}
         return [
@@ -58,7 +58,7 @@ class Tracker:
             self.marks = {at: mark for at, mark in self.marks.items() if at[0] != key}
         elif verb in ("add", "edit"):
             habit = _edited_habit(own.get(key), command)
-            if all(other == key or own[other]["habit_name"] != habit["habit_name"] for other in own):
+            if habit["habit_name"] not in [own[other]["habit_name"] for other in set(own) - {key}]:
                 self.habits[key] = habit
         elif verb == "undo":
             self.marks.pop((key, target_date(command)), None)

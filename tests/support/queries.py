@@ -1,0 +1,15 @@
+"""The functions of ``daytally.queries`` by name."""
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+
+import daytally.queries
+
+QUERIES = {
+    name: function
+    for module in pkgutil.iter_modules(daytally.queries.__path__, "daytally.queries.")
+    for name, function in vars(importlib.import_module(module.name)).items()
+    if getattr(function, "__module__", None) == module.name
+}

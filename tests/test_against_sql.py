@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
 import pytest
 
-import daytally.queries
+from daytally import DataError
 from daytally.queries import sql
-from tests.support.rows import assert_same_rows, by_sql
+from tests.support.queries import QUERIES
+from tests.support.rows import assert_same_rows, by_sql, write_export
 
-QUERIES = {
-    name: function
-    for module in pkgutil.iter_modules(daytally.queries.__path__, "daytally.queries.")
-    for name, function in vars(importlib.import_module(module.name)).items()
-    if getattr(function, "__module__", None) == module.name
-}
+NEED_SCORED_DAYS = [
+    "baseline_metrics",
+    "chronological_split",
+    "preprocessing_statistics",
+    "time_series_folds",
+    "training_set_prepare",
+]
+NEED_LINES = ["dataset_import_clean", "dataset_validate"]
 
 
 @pytest.mark.parametrize("name", sql.statements())
@@ -27,3 +27,36 @@ def test_query_matches_its_sql(spark, export, name):
     assert expected
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", sql.statements())
+def test_query_copes_with_empty_tables(spark, tmp_path, name):
+    folder = write_export(tmp_path, app_users=[{}])
+    if name in NEED_SCORED_DAYS + NEED_LINES:
+        with pytest.raises(DataError):
+            QUERIES[name](spark, folder)
+    elif name == "leakage_audit":
+        assert [row.days_checked for row in QUERIES[name](spark, folder).collect()] == [0] * 20
+    else:
+        assert_same_rows(QUERIES[name](spark, folder), by_sql(folder, name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "analytics_weekly",
+        "daily_frame_refresh",
+        "dataset_export_csv",
+        "day_record_merge",
+        "habit_history",
+        "prediction_inputs",
+        "stream_block_hours",
+    ],
+)
+def test_query_does_not_depend_on_session_settings(spark, messy, setting, name):
+    setting("spark.sql.session.timeZone", "Pacific/Auckland")
+    setting("spark.sql.ansi.enabled", "false")
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.shuffle.partitions", "3")
+    assert_same_rows(QUERIES[name](spark, messy), by_sql(messy, name))

@@ -45,7 +45,8 @@ def trained(spark, small_sample, tmp_path_factory):
 @pytest.fixture
 def planning_run(trained, tmp_path) -> Path:
     """The planning run within a private copy of the model folder, which is ``tmp_path``."""
-    shutil.copytree(trained[0], tmp_path, dirs_exist_ok=True, ignore=shutil.ignore_patterns("*.crc"))
+    checksums = shutil.ignore_patterns("*.crc")
+    shutil.copytree(trained[0], tmp_path, dirs_exist_ok=True, ignore=checksums)
     return next((tmp_path / PLANNING / "runs").iterdir())
 
 
@@ -59,7 +60,8 @@ def check_linear_and_baseline(comparison, rows, mode):
         assert row["split_date"] == test.log_date.min()
         for figure in ("mae", "rmse", "r2"):
             assert row[f"test_{figure}"] == approx(figures(test, predicted)[figure])
-            assert row[f"cv_{figure}"] == approx(per_fold[figure].mean() if name == LINEAR else None)
+            validated = per_fold[figure].mean() if name == LINEAR else None
+            assert row[f"cv_{figure}"] == approx(validated)
     assert comparison[LINEAR]["cv_rmse_std"] == approx(per_fold.rmse.std(ddof=0))
 
 
@@ -110,9 +112,10 @@ def test_tree_models_are_accurate_and_repeatable(
     [baseline] = by_sql(sample, "baseline_metrics")
     result = records(query(spark, sample))
     days = pd.DataFrame(result)
+    rmse = ((days.actual - days.predicted) ** 2).mean() ** 0.5
 
     assert len(days) == baseline["n_test"]
-    assert ((days.actual - days.predicted) ** 2).mean() ** 0.5 < share_of_baseline * baseline["rmse"]
+    assert rmse < share_of_baseline * baseline["rmse"]
     assert days.predicted.nunique() <= (max_values or len(days))
     assert_same_rows(query(spark, sample), result, tolerance=0)
 
@@ -150,7 +153,7 @@ def test_evaluation_notices_changed_data_and_keeps_the_saved_fit(spark, trained,
 
 
 def test_evaluation_skips_untrained_modes_and_needs_one(spark, trained, small_sample, tmp_path):
-    export, only, reports = Export(spark, small_sample), tmp_path / "only", str(tmp_path / "reports")
+    export, only, reports = Export(spark, small_sample), tmp_path / "only", str(tmp_path / "out")
     with pytest.raises(ModelError, match="has been trained"):
         evaluating.evaluate_models(spark, export, str(only), reports)
 
@@ -198,8 +201,9 @@ def test_a_morning_forecast_ignores_outcomes_and_later_days(spark, trained, tmp_
         time_blocks=plain[1] + eventful[1],
     )
 
-    first, second, third = tuples(forecasts.morning_forecast(spark, folder, model_folder=trained[0]))
+    forecast = forecasts.morning_forecast(spark, folder, model_folder=trained[0])
 
+    first, second, third = tuples(forecast)
     assert first[1:4] == ("ok", [], ["prev_habit_completion_rate"])
     assert first[1:] == second[1:]
     lacking = ["sleep_hours", "energy_level", "habits_planned", "planned_task_hours"]
