@@ -13,6 +13,8 @@ from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.operators.ordering import union_all
 from daytally.sources.store import DELETED
 
+MAX_LISTED_DATES = 1_000
+
 
 def last_write(condition: Column, value: ColumnOrName = "verb") -> Column:
     """Aggregate: ``command_order`` and ``value`` of the last command that meets the condition.
@@ -49,22 +51,17 @@ def rejections(summary: DataFrame) -> DataFrame:
 
 
 def net_edits(decided: DataFrame, id_column: str, fields: Sequence[str]) -> DataFrame:
-    """One row per row that accepted commands touch, with the last value given to each field.
-
-    An add whose row has no id yet stays apart from all other commands.
-    """
+    """One row per row that accepted commands touch, with the last value given to each field."""
     add = F.max(F.when(verb_is("add"), F.col("command_order")))
-    without_id = F.when(F.isnull(id_column), F.col("command_id")).alias("_without_id")
     return (
         decided.where(is_accepted())
-        .groupBy(id_column, "user_id", without_id)
+        .groupBy(id_column, "user_id")
         .agg(
             *map(last_given, fields),
             add["issued_at"].alias("created_at"),
             add["command_id"].alias("add_command_id"),
             F.bool_or(verb_is("delete")).alias(DELETED),
         )
-        .drop("_without_id")
     )
 
 
@@ -76,14 +73,17 @@ def fill_unchanged(edits: DataFrame, table: DataFrame, id_column: str) -> DataFr
     return edits.join(stored, id_column, "left").withColumns(kept).drop("_stored")
 
 
-def on_dates_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of a table on the dates that occur in ``wanted``, picked before any shuffle.
+def dates_of(commands: DataFrame) -> Column:
+    """A filter that spares a stored table most of the rows that no command's date can match.
 
-    Commands concern recent weeks, so this spares most of a table. The broadcast holds distinct
-    dates only and is thus bounded by the calendar.
+    Commands concern recent weeks. Their dates are listed as constants, so the scan can skip whole
+    row groups. If there are too many to list, the filter lets everything through.
     """
-    dates = F.broadcast(wanted.select("log_date").distinct())
-    return table.join(dates, "log_date", "left_semi")
+    dates = commands.select("log_date").dropna().distinct().take(MAX_LISTED_DATES + 1)
+    if len(dates) > MAX_LISTED_DATES:
+        return F.lit(True)
+    listed = ", ".join(f"date '{day}'" for (day,) in dates)
+    return F.expr(f"log_date in ({listed})") if dates else F.lit(False)
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -33,8 +33,11 @@ def clock_text(minute: ColumnOrName) -> Column:
 
 
 def hours_of(minutes: ColumnOrName) -> Column:
-    """A total of minutes as hours with four decimals; no minutes at all are 0 hours."""
-    return F.round(F.coalesce(minutes, F.lit(0)) / 60.0, 4)
+    """A total of minutes as hours with four decimals; no minutes at all are 0 hours.
+
+    Sixtieths never tie at the fifth decimal, so this equals ``round`` at a fraction of its cost.
+    """
+    return F.rint(F.coalesce(minutes, F.lit(0)) * (10_000 / 60)) / 10_000
 
 
 def booked_minutes() -> Column:
@@ -49,12 +52,6 @@ def overlaps_booked(bitmap: str) -> Column:
     return F.coalesce(F.expr(test), F.lit(False))
 
 
-def within_booked(bitmap: str) -> Column:
-    """Whether every minute of the interval is booked. A null bitmap is a free day."""
-    test = f"forall({_SPANNED_WORDS}, w -> (~get({bitmap}, w) & {_bits_in_word('w')}) = 0)"
-    return F.coalesce(F.expr(test), F.lit(False))
-
-
 def _bits_in_word(word: str) -> str:
     """SQL for the part of the interval that falls into one word of the bitmap."""
     low = f"greatest(start_minute - 64 * {word}, 0)"

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daytally.functions import ColumnOrName
+from daytally.functions import ColumnOrName, as_column
 from daytally.functions.clock import minute_of_day
 
 # The characters that have Unicode's White_Space property.
@@ -74,10 +75,15 @@ def parse_minute(text: ColumnOrName) -> Column:
     return F.when(value.rlike(_TIME), minute_of_day(value))
 
 
-def parse_cell(column: str) -> Column:
-    """A trimmed dataset cell as a double: null if it is missing, NaN if it is not a number."""
-    missing = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(
-        f"case when {column} rlike r'{_NUMBER}' then try_cast({column} as double) "
-        f"when {column} not in ({missing}) then double('NaN') end"
+def parse_cell(cell: ColumnOrName) -> Column:
+    """A dataset cell as a double: null if it is missing, NaN if it is not a number.
+
+    Nearly all cells are bare numbers. They are tried first, which spares them the costly trimming.
+    """
+    cell = as_column(cell)
+    content = trimmed(cell)
+    return (
+        F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
+        .when(content.rlike(_NUMBER), content.try_cast("double"))
+        .when(~content.isin(MISSING_TOKENS), math.nan)
     )

@@ -60,14 +60,18 @@ def largest_errors(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def residual_histogram(predictions: DataFrame, by: str) -> DataFrame:
-    """Each group's residuals in bins of equal width. Empty bins appear; the last is closed."""
+    """The residuals of each mode or model in bins of equal width.
+
+    Empty bins appear, and the last bin is closed. What is broadcast is one row per mode or model.
+    """
     padding = F.when(F.min(residual()) == F.max(residual()), 0.5).otherwise(0.0)
     spans = predictions.groupBy(by).agg(
         (F.min(residual()) - padding).alias("low"), (F.max(residual()) + padding).alias("high")
     )
     low, high, number = F.col("low"), F.col("high"), F.col("bin_number")
     own_bin = F.least(F.width_bucket(residual(), low, high, HISTOGRAM_BINS), F.lit(HISTOGRAM_BINS))
-    counts = predictions.join(spans, by).groupBy(by, own_bin.alias("bin_number")).count()
+    binned = predictions.join(F.broadcast(spans), by).withColumn("bin_number", own_bin)
+    counts = binned.groupBy(by, "bin_number").count()
 
     def edge(index: Column) -> Column:
         inner = low + (high - low) / HISTOGRAM_BINS * index

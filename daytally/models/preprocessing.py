@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daytally.functions.numeric import zero_if_null
 from daytally.models.features import WEEKDAY, WEEKDAY_INDICATORS, require_columns
 from daytally.models.splits import Timeline
+from daytally.sources.scratch import materialize
 
 # Cleaned inputs lie between 0 and 1440, which bounds the number of buckets per input.
 BUCKETS_PER_UNIT = 100
@@ -82,12 +83,14 @@ def input_statistics(
     series = ["period", "feature_name"]
     value, count, present = F.col("value"), F.col("count"), F.col("present")
 
-    frequencies = (
+    counted = materialize(
         rows.select("log_date", *(F.col(name).cast("double") for name in inputs))
         .unpivot("log_date", list(inputs), "feature_name", "value")
         .groupBy("feature_name", "value")
         .agg(F.array(*(F.count_if(period.covers()) for period in periods)).alias("counts"))
-        .select("feature_name", "value", F.posexplode("counts").alias("period", "count"))
+    )
+    frequencies = (
+        counted.select("feature_name", "value", F.posexplode("counts").alias("period", "count"))
         .where(count > 0)
         .withColumn("bucket", F.floor(value * BUCKETS_PER_UNIT))
     )

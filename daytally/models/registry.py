@@ -57,9 +57,8 @@ class SavedModels:
         with _reading(folder):
             preprocessing = Preprocessing.from_json(self.metadata["preprocessing"])
             preprocessing = preprocessing.restricted_to(numeric_inputs(self.metadata["mode"]))
-            if name == LINEAR:
-                return LinearModel.load(self.spark, folder, preprocessing)
-            return TreeModel.load(name, self.spark, folder, preprocessing)
+            kind = LinearModel if name == LINEAR else TreeModel
+            return kind.load(self.spark, folder, preprocessing)
 
     def all_models(self) -> dict[str, Model]:
         names = self.metadata["models"]

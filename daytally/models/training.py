@@ -20,7 +20,7 @@ from daytally.models.splits import TEST_FRACTION, Split, Timeline
 from daytally.models.trees import TreeModel
 from daytally.operators.ordering import union_all
 from daytally.session import collect_all, run_concurrently
-from daytally.sources.scratch import materialize
+from daytally.sources.scratch import scratch_table
 
 Figures = dict[str, float | None]
 
@@ -57,7 +57,7 @@ class LabelledDays:
 
     @classmethod
     def from_daily_table(cls, days: DataFrame) -> LabelledDays:
-        return cls.of(materialize(labelled_rows(days)))
+        return cls.of(scratch_table(labelled_rows(days)))
 
     @property
     def train(self) -> DataFrame:

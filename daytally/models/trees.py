@@ -1,23 +1,27 @@
-"""The decision tree and the random forest, fitted across the cluster by MLlib."""
+"""The decision tree and the random forest, fitted across the cluster by MLlib.
+
+The trees of a forest do not depend on each other, so it is grown as several *groves* side by side.
+A task then updates the histograms of a few dozen trees rather than all, which takes half the time.
+"""
 
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.functions.numeric import total
 from daytally.measures import DAY_KEY, SCORE
 from daytally.models import FOREST, SEED, TREE
 from daytally.models.preprocessing import Preprocessing
+from daytally.session import run_concurrently
+from daytally.sources import files
+from daytally.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -36,64 +40,87 @@ TREE_SETTINGS = {
 
 MAX_BINS = 32
 
-# Small sets are spread over a few tasks; large ones get a task per this many rows.
-_SMALL_SET_PARTITIONS = 8
-_MIN_PARTITION_ROWS = 1_000
-_MAX_PARTITION_ROWS = 100_000
+_MAX_GROVES = 8
+_ROWS_PER_GROVE = 4_000
+
+# Every task ships a histogram per tree node however few rows it has, so tasks must not be small.
+_SMALL_SET_PARTITIONS = 64
+_MIN_PARTITION_ROWS = 50_000
+_MAX_PARTITION_ROWS = 500_000
 
 _VECTOR = "_inputs"
-_PREDICTION = "_prediction"
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree or forest, on inputs that are filled but not scaled."""
+    """A fitted forest, or a single tree, on inputs that are filled but not scaled."""
 
     preprocessing: Preprocessing
-    fitted: DecisionTreeRegressionModel | RandomForestRegressionModel
+    groves: list[RandomForestRegressionModel]
 
     @classmethod
     def fit(
         cls, name: str, train: DataFrame, train_rows: int, preprocessing: Preprocessing
     ) -> TreeModel:
         """Fit on rows laid out by their key alone, since MLlib draws at random per partition."""
-        settings = TREE_SETTINGS[name]
-        estimator = (
-            RandomForestRegressor(numTrees=settings.trees, featureSubsetStrategy="all")
-            if name == FOREST
-            else DecisionTreeRegressor()
-        ).setParams(
-            featuresCol=_VECTOR,
-            labelCol=SCORE,
-            predictionCol=_PREDICTION,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=MAX_BINS,
-            cacheNodeIds=True,
-            seed=SEED,
-        )
-        spread = train.repartition(_partitions(train_rows), *DAY_KEY)
-        laid_out = _with_vector(spread.sortWithinPartitions(DAY_KEY), preprocessing)
-        return cls(preprocessing, estimator.fit(laid_out))
+        spread = train.repartition(_partitions(train_rows), *DAY_KEY).sortWithinPartitions(DAY_KEY)
+        laid_out = materialize(_with_vector(spread, preprocessing).select(_VECTOR, SCORE))
+        estimators = _grove_estimators(TREE_SETTINGS[name], train_rows)
+        groves = run_concurrently(train.sparkSession, lambda grove: grove.fit(laid_out), estimators)
+        return cls(preprocessing, groves)
 
     def with_prediction(self, rows: DataFrame, column: str) -> DataFrame:
-        predicted = self.fitted.transform(_with_vector(rows, self.preprocessing))
-        return predicted.withColumnRenamed(_PREDICTION, column).drop(_VECTOR)
+        """Add the mean prediction of all trees."""
+        scored = _with_vector(rows, self.preprocessing)
+        for grove in self.groves:
+            scored = grove.transform(scored)
+        votes = (F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves)
+        trees = sum(grove.getNumTrees for grove in self.groves)
+        return scored.select(*rows.columns, (total(votes) / trees).alias(column))
 
     def importances(self) -> dict[str, float]:
         """Each matrix column's share of the reduction in squared error."""
-        shares = self.fitted.featureImportances.toArray().tolist()
-        return dict(zip(self.preprocessing.matrix_columns, shares))
+        gains = sum(g.featureImportances.toArray() * g.getNumTrees for g in self.groves)
+        shares = gains / (gains.sum() or 1)
+        return dict(zip(self.preprocessing.matrix_columns, shares.tolist()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.fitted.write().session(spark).save(folder)
+        groves = {f"grove_{number}": grove for number, grove in enumerate(self.groves)}
+
+        def save_grove(name: str) -> None:
+            groves[name].write().session(spark).save(f"{folder}/{name}")
+
+        run_concurrently(spark, save_grove, groves)
+        files.create_json(spark, f"{folder}/groves.json", list(groves))
 
     @classmethod
-    def load(
-        cls, name: str, spark: SparkSession, folder: str, preprocessing: Preprocessing
-    ) -> TreeModel:
-        kind = RandomForestRegressionModel if name == FOREST else DecisionTreeRegressionModel
-        return cls(preprocessing, kind.read().session(spark).load(folder))
+    def load(cls, spark: SparkSession, folder: str, preprocessing: Preprocessing) -> TreeModel:
+        def load_grove(name: str) -> RandomForestRegressionModel:
+            return RandomForestRegressionModel.read().session(spark).load(f"{folder}/{name}")
+
+        names = files.read_json(spark, f"{folder}/groves.json")
+        return cls(preprocessing, run_concurrently(spark, load_grove, names))
+
+
+def _grove_estimators(settings: TreeSettings, train_rows: int) -> list[RandomForestRegressor]:
+    """Deal the trees to groves. Their number follows from the data, never from the cluster."""
+    groves = min(settings.trees, _MAX_GROVES, math.ceil(train_rows / _ROWS_PER_GROVE))
+    seeds = [SEED, *random.Random(SEED).sample(range(2**31), groves - 1)]
+    return [
+        RandomForestRegressor(
+            featuresCol=_VECTOR,
+            labelCol=SCORE,
+            predictionCol=f"_grove_{number}",
+            numTrees=len(range(number, settings.trees, groves)),
+            bootstrap=settings.trees > 1,
+            featureSubsetStrategy="all",
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=MAX_BINS,
+            seed=seed,
+        )
+        for number, seed in enumerate(seeds)
+    ]
 
 
 def _with_vector(rows: DataFrame, preprocessing: Preprocessing) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,19 +52,15 @@ def cell_faults(measure: str) -> dict[str, str]:
 
 def with_fault_counts(days: DataFrame) -> DataFrame:
     """Add the ``FAULT_COUNTS`` of each uncleaned row."""
-    counts = {
-        kind: F.expr(f"size(filter(faults, fault -> fault.kind = '{kind}'))")
-        for kind in FAULT_COUNTS
-    }
-    return with_faults(days).withColumns(counts).drop("faults")
+    terms = defaultdict(list)
+    for measure in MEASURES:
+        for kind, condition in cell_faults(measure).items():
+            terms[kind].append(f"if({condition}, 1, 0)")
+    return days.withColumns({kind: F.expr(" + ".join(terms[kind])) for kind in FAULT_COUNTS})
 
 
 def with_faults(days: DataFrame) -> DataFrame:
-    """Add ``faults``: the ``measure`` and ``kind`` of each fault of an uncleaned row.
-
-    The list is nearly always empty. A column per test would instead be fused with the parsing
-    into one generated method, too long for the JVM to compile.
-    """
+    """Add ``faults``: the ``measure`` and ``kind`` of each fault of an uncleaned row."""
     findings = (
         f"if({condition}, struct('{measure}' as measure, '{kind}' as kind), null)"
         for measure in MEASURES

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.numeric import any_of, in_range, total
 from daytally.functions.rules import first_that_applies
-from daytally.functions.text import parse_cell, parse_date, trimmed, trimmed_or_null
+from daytally.functions.text import parse_cell, parse_date, trimmed_or_null
 from daytally.measures import DAY_KEY, MEASURES, PLAN_OF, SCORE
 from daytally.operators.cleaning import FAULT_COUNTS, cell_faults, clean, with_fault_counts
 from daytally.operators.ordering import union_all
@@ -36,12 +36,11 @@ _AFTER_EVERY_LINE = 2**63 - 1
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type the lines: a bad date or missing cell becomes null, a non-numeric cell NaN."""
-    return lines.select(
-        "line_id",
-        "user_id",
-        parse_date("log_date").alias("log_date"),
-        *(trimmed(name).alias(name) for name in MEASURES),
-    ).withColumns({name: parse_cell(name) for name in MEASURES})
+    typed = lines.withColumns(
+        {"log_date": parse_date("log_date"), "cells": F.transform(F.array(*MEASURES), parse_cell)}
+    )
+    cells = (F.col("cells")[index].alias(name) for index, name in enumerate(MEASURES))
+    return typed.select("line_id", *DAY_KEY, *cells)
 
 
 def file_days(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Order-dependent results for groups that may be too large for one window partition."""
+"""Stacking and numbering rows, also where a group is too large for one window partition."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from daytally.functions import ColumnOrName
 from daytally.functions.numeric import zero_if_null
 from daytally.sources.scratch import materialize
 
+# The low bits of monotonically_increasing_id, which count the rows of a partition.
+_INDEX_BITS = 33
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null in its rows."""
@@ -43,3 +46,15 @@ def with_position(
     )
     position = (F.col("_index") + F.col("_shift")).alias(name)
     return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, position)
+
+
+def with_serial(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a positive number of its own, in no particular order and without a shuffle.
+
+    Partitions take turns, so there are gaps only to the extent that they differ in size.
+    """
+    partition = F.spark_partition_id().cast("bigint")
+    index = F.monotonically_increasing_id() - F.shiftleft(partition, _INDEX_BITS)
+    placed = materialize(rows.withColumns({"_partition": partition, "_index": index}))
+    serial = F.col("_index") * placed.rdd.getNumPartitions() + F.col("_partition") + 1
+    return placed.select(*rows.columns, serial.alias(name))

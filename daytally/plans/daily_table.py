@@ -27,6 +27,13 @@ STAMPS = {
 }
 
 
+def logged_days(tables: Tables, period: Period = ALL_TIME) -> DataFrame:
+    """The daily table of a period: read if the tables include a written one, else derived."""
+    if DAILY_TABLE in tables:
+        return tables[DAILY_TABLE].where(period.covers())
+    return daily.daily_table(tables, period)
+
+
 def write_daily_table(
     spark: SparkSession, tables: Tables, folder: str, period: Period = ALL_TIME
 ) -> DataFrame:

@@ -16,10 +16,11 @@ from daytally.models.preprocessing import learn_preprocessing
 from daytally.models.training import LabelledDays
 from daytally.operators import cleaning, daily, datasets
 from daytally.operators.ordering import union_all
+from daytally.plans.daily_table import logged_days
 from daytally.plans.importing import QUARANTINE
 from daytally.session import collect_all
 from daytally.sources.export import Tables
-from daytally.sources.scratch import materialize
+from daytally.sources.scratch import materialize, scratch_table
 from daytally.sources.store import Store
 
 LOGGED = "logged"
@@ -48,10 +49,10 @@ def source_days(tables: Tables, source: str) -> DataFrame:
     """The uncleaned daily table of a source: logged days, accepted uploads, or both."""
     _require_known(source)
     if source == LOGGED:
-        return daily.daily_table(tables)
+        return logged_days(tables)
     if source == FILE:
         return datasets.accepted_days(datasets.file_days(tables["daily_imports"]))
-    winners = datasets.winning_days(tables["daily_imports"], daily.daily_table(tables))
+    winners = datasets.winning_days(tables["daily_imports"], logged_days(tables))
     return datasets.combined_days(winners).drop("origin")
 
 
@@ -60,7 +61,7 @@ def write_source_days(tables: Tables, source: str, folder: str) -> DataFrame:
     _require_known(source)
     if source == COMBINED:
         lines = tables["daily_imports"]
-        winners = materialize(datasets.winning_days(lines, daily.daily_table(tables)))
+        winners = materialize(datasets.winning_days(lines, logged_days(tables)))
         written = {
             "source_days": datasets.combined_days(winners),
             QUARANTINE: datasets.left_out_lines(lines, winners),
@@ -80,7 +81,7 @@ def write_source_days(tables: Tables, source: str, folder: str) -> DataFrame:
 def prepare(tables: Tables, source: str = LOGGED) -> TrainingSet:
     """Validate and clean a source, derive the model inputs and keep the scored days."""
     cleaned = cleaning.clean(cleaning.with_faults(source_days(tables, source)))
-    days = materialize(with_inputs(cleaned))
+    days = scratch_table(with_inputs(cleaned))
     summaries = [
         cleaning.with_row_hash(days, DAY_KEY).agg(
             F.count("*"), F.count(SCORE), cleaning.fingerprint()

@@ -19,7 +19,7 @@ from daytally.period import Period, date_literal
 from daytally.plans import preparing
 from daytally.session import small_table
 from daytally.sources.export import Export
-from daytally.sources.scratch import materialize, scratch_folder
+from daytally.sources.scratch import scratch_table, scratch_folder
 
 _FOLD = (
     "fold_number int, train_start date, train_end date, validation_start date, "
@@ -66,7 +66,7 @@ def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
 def preprocessing_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The exact median, mean and scale of every numeric input over the train rows."""
     train = scored_records(spark, folder).split.train
-    rows = materialize(labelled_rows(daily_table(Export(spark, folder), Period(end=train.last))))
+    rows = scratch_table(labelled_rows(daily_table(Export(spark, folder), Period(end=train.last))))
     return input_statistics(rows, numeric_inputs(RETROSPECTIVE), [train]).select(
         "feature_name",
         F.col("feature_name").isin(numeric_inputs(PLANNING)).alias("in_planning"),

@@ -15,6 +15,8 @@ from daytally.sources.store import Store
 class Tables(Protocol):
     """Anything that gives tables by name: an export, a store or a plain dict."""
 
+    def __contains__(self, table: str, /) -> bool: ...
+
     def __getitem__(self, table: str, /) -> DataFrame: ...
 
 
@@ -28,6 +30,9 @@ class Export:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def __contains__(self, table: str) -> bool:
+        return table in LAYOUTS and files.exists(self.spark, self.path(table))
+
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(LAYOUTS[table].ddl).parquet(self.path(table))
 

@@ -20,6 +20,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table.
+
+    This costs a little more than :func:`materialize`. In return, readers load only the columns and
+    dates that they need, and Spark knows the true size when it decides whether to broadcast.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder that every executor can reach."""
     return f"{_shared_folder(spark).rstrip('/')}/daytally-{label}-{uuid.uuid4().hex}"

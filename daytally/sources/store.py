@@ -112,6 +112,11 @@ class Store:
         self.version += 1
         self._read_manifest()
 
+    def compact(self) -> None:
+        """Fold all upserts into their tables, so that reading them takes a scan and no join."""
+        if changed := [name for name, table in self._tables.items() if table.change_sets]:
+            self.publish({name: self[name] for name in changed})
+
     def new_folder(self, label: str) -> str:
         """An unused folder name, relative to the store, for files that a version will name."""
         return f"{label}/{self.version + 1:08d}-{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from daytally.commands import admission, checks, marks, records
 from daytally.commands.catalog import with_matches
 from daytally.commands.checks import verb_is
-from daytally.commands.history import rejections
+from daytally.commands.history import dates_of, rejections
 from daytally.measures import DAY_KEY
 from daytally.sources.export import Export, Tables
 from daytally.sources.schemas import STORED_TABLES
@@ -76,7 +76,7 @@ def _overlay(
     def changes(batch: DataFrame, _: Store) -> dict[str, Change]:
         updated = materialize(batch)
         return {
-            table: Upsert(changes_of(updated, stored), key),
+            table: Upsert(changes_of(updated, stored.where(dates_of(updated))), key),
             REJECTED: Upsert(rejections(updated), ["command_id"]),
         }
 

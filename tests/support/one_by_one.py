@@ -14,11 +14,15 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 class Tracker:
-    """The tables of an export. Rows are keyed by their origin and source id."""
+    """The tables of an export. Rows are keyed by their origin and source id.
+
+    The method for each kind of command returns the reason if it rejects the command.
+    """
 
     def __init__(self, folder: str) -> None:
         self.folder = folder
         self.users = [row["user_id"] for row in read_table(folder, "app_users")]
+        self.rejections: dict[tuple[str, int], str] = {}
         self.habits = self._keyed("habits", "habit_id")
         self.blocks = self._keyed("time_blocks", "block_id")
         self.marks = {
@@ -43,44 +47,58 @@ class Tracker:
 
     def apply(self, kind: str, *verbs: str, known_users_only: bool = False) -> Tracker:
         for command in self.commands(kind, *verbs):
-            if command["valid"] and (command["user_id"] in self.users or not known_users_only):
-                getattr(self, f"{kind}_command")(command)
+            if not command["valid"]:
+                reason = "invalid"
+            elif known_users_only and command["user_id"] not in self.users:
+                reason = "unknown_user"
+            else:
+                reason = getattr(self, f"{kind}_command")(command)
+            if reason:
+                self.rejections[f"{kind}_commands", command["command_id"]] = reason
         return self
 
-    def habit_command(self, command: Record) -> None:
+    def habit_command(self, command: Record) -> str | None:
         verb = command["verb"]
         own = {key: h for key, h in self.habits.items() if h["user_id"] == command["user_id"]}
         key = ("added", command["command_id"]) if verb == "add" else _find_habit(own, command)
         if key is None:
-            return
+            return "unknown_habit"
         if verb == "delete":
             del self.habits[key]
             self.marks = {at: mark for at, mark in self.marks.items() if at[0] != key}
         elif verb in ("add", "edit"):
             habit = _edited_habit(own.get(key), command)
-            if habit["habit_name"] not in [own[other]["habit_name"] for other in set(own) - {key}]:
-                self.habits[key] = habit
+            if habit["habit_name"] in [own[other]["habit_name"] for other in set(own) - {key}]:
+                return "name_taken"
+            self.habits[key] = habit
         elif verb == "undo":
             self.marks.pop((key, target_date(command)), None)
-        elif target_date(command) >= own[key]["start_date"]:
+        elif target_date(command) < own[key]["start_date"]:
+            return "before_start"
+        else:
             mark = self.marks.setdefault((key, target_date(command)), {"note": None})
             note = (command["note"] or "").strip() or mark["note"]
             mark.update(completed=int(verb == "done"), note=note)
+        return None
 
-    def block_command(self, command: Record) -> None:
+    def block_command(self, command: Record) -> str | None:
         verb = command["verb"]
         key = ("added", command["command_id"]) if verb == "add" else ("stored", command["block_id"])
         block = new_block(command) if verb == "add" else self.blocks.get(key)
         if not block or block["user_id"] != command["user_id"]:
-            return
+            return "unknown_block"
         if verb == "delete":
             del self.blocks[key]
         elif verb in ("done", "undo"):
             block["completed"] = int(verb == "done")
         else:
             block = block | _typed_block_fields(command)
-            if block["start_time"] < block["end_time"] and self.in_the_way(block) <= {key}:
-                self.blocks[key] = block
+            if block["end_time"] <= block["start_time"]:
+                return "end_not_after_start"
+            if self.in_the_way(block) - {key}:
+                return "overlaps_block"
+            self.blocks[key] = block
+        return None
 
     def in_the_way(self, block: Record) -> set[tuple[str, int]]:
         return {
@@ -92,7 +110,7 @@ class Tracker:
             and block["start_time"] < other["end_time"]
         }
 
-    def day_command(self, command: Record) -> None:
+    def day_command(self, command: Record) -> str | None:
         key = (command["user_id"], target_date(command))
         if command["verb"] == "delete":
             self.days.pop(key, None)
@@ -103,11 +121,14 @@ class Tracker:
                 values["journal"] = command["journal"].strip() or None
             if key in self.days or any(value is not None for value in values.values()):
                 self.days.setdefault(key, {}).update(values)
-        elif key in self.days:
+        elif key not in self.days:
+            return "no_record"
+        else:
             paths = self.days[key].setdefault("paths", [])
             stem, extension = f"{key[1]}/{command['photo']['file_name']}".rsplit(".", 1)
             stems = chain([stem], (f"{stem}_{number}" for number in count(1)))
             paths.append(next(p for p in (f"{s}.{extension}" for s in stems) if p not in paths))
+        return None
 
     def row_counts(self) -> list[Record]:
         marks = [self.habits[key] | m for (key, _), m in self.marks.items() if key in self.habits]

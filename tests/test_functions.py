@@ -17,7 +17,7 @@ from daytally.functions import clock, numeric, schedule, text
 from daytally.measures import SCHEDULES
 from daytally.models.preprocessing import learn_preprocessing
 from daytally.models.splits import Timeline
-from daytally.operators.ordering import with_position
+from daytally.operators.ordering import with_position, with_serial
 from daytally.session import small_table
 from tests.support.rows import days_ago, records, tuples
 
@@ -86,10 +86,21 @@ def test_bitmaps_agree_with_sets_of_minutes(spark):
 
     bitmap = intervals(booked).groupBy("day").agg(clock.booked_minutes().alias("booked"))
     probes = intervals((a, b) for a in edges for b in edges if a < b).join(bitmap, "day")
-    tests = [clock.overlaps_booked("booked"), clock.within_booked("booked")]
-    for start, end, overlaps, within in tuples(probes, "start_minute", "end_minute", *tests):
+    tested = tuples(probes, "start_minute", "end_minute", clock.overlaps_booked("booked"))
+    for start, end, overlaps in tested:
         assert overlaps == bool(minutes & set(range(start, end)))
-        assert within == (minutes >= set(range(start, end)))
+
+
+def test_hours_are_minutes_rounded_to_four_decimals(spark):
+    minutes = spark.range(20_000).union(spark.range(10**11, 10**11 + 2_000))
+    assert minutes.where(clock.hours_of("id") != F.round(F.col("id") / 60, 4)).isEmpty()
+
+
+def test_serials_are_unique_across_uneven_partitions(spark):
+    rows = spark.range(1_000, numPartitions=7).where("id < 300 or id % 50 = 0")
+    serials = [serial for (serial,) in tuples(with_serial(rows, "serial"), "serial")]
+    assert len(set(serials)) == rows.count()
+    assert 1 <= min(serials) and max(serials) <= 1_001
 
 
 def test_positions_run_on_across_the_slices_of_a_dominant_group(spark, setting):

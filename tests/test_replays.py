@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from daytally.commands import lanes
+from daytally.commands import booking, history, lanes
 from daytally.queries import changes, streams
 from tests.support.messy import messy_tables
 from tests.support.one_by_one import Tracker, listed, new_block, target_date
-from tests.support.rows import assert_same_rows, write_export
+from tests.support.rows import assert_same_rows, days_ago, tuples, write_export
 
 
 def check_catalog(spark, folder):
@@ -40,11 +42,15 @@ def check_photos(spark, folder):
     assert_same_rows(changes.photo_attach(spark, folder), expected)
 
 
-def check_sync(spark, folder):
+def fully_applied(folder):
     tracker = Tracker(folder)
     for kind in ("habit", "block", "day"):
         tracker.apply(kind, known_users_only=True)
-    assert_same_rows(changes.store_sync(spark, folder), tracker.row_counts())
+    return tracker
+
+
+def check_sync(spark, folder):
+    assert_same_rows(changes.store_sync(spark, folder), fully_applied(folder).row_counts())
 
 
 def admissions(folder, order):
@@ -67,12 +73,60 @@ def test_replay_matches_one_by_one(spark, export, check):
     check(spark, export)
 
 
-@pytest.mark.parametrize("check", [check_catalog, check_blocks, check_photos])
+@pytest.mark.parametrize("check", [check_catalog, check_photos])
 def test_splitting_busy_owners_into_lanes_changes_nothing(spark, tmp_path, monkeypatch, check):
     monkeypatch.setattr(lanes, "SINGLE_LANE_STEPS", 3)
     check(spark, write_export(tmp_path, **messy_tables(seed=2, commands=120)))
 
 
+def test_sync_rejects_the_same_commands_for_the_same_reasons(spark, messy):
+    expected = fully_applied(messy).rejections
+    rejected = tuples(changes.store_sync_rejections(spark, messy), "feed", "command_id", "reason")
+
+    assert [row[:2] for row in rejected] == sorted(expected)
+    assert all(expected[feed, number] in ("invalid", reason) for feed, number, reason in rejected)
+
+
+@pytest.mark.parametrize("passes", [1, booking.MAX_PASSES])
+def test_salting_the_block_commands_of_busy_users_changes_nothing(
+    spark, messy, monkeypatch, passes
+):
+    monkeypatch.setattr(booking, "BUSY_STEPS", 20)
+    monkeypatch.setattr(booking, "WINNERS_PER_LANE", 3)
+    monkeypatch.setattr(booking, "MAX_PASSES", passes)
+    monkeypatch.setattr(history, "MAX_LISTED_DATES", 1)
+    check_blocks(spark, messy)
+
+
+def test_no_lane_gets_much_of_a_user_whose_days_are_tied_by_moves(spark, tmp_path, monkeypatch):
+    draw, run_lanes, lane_sizes = random.Random(0), lanes.run_lanes, []
+
+    def place():
+        hour = draw.randrange(22)
+        times = {"start_time": f"{hour:02}:00", "end_time": f"{hour + draw.randint(1, 2):02}:00"}
+        return times | {"log_date": days_ago(draw.randrange(2)), "task_name": "Plan"}
+
+    def command(verb, block_id=None):
+        typed = place()
+        return typed | {"log_date": str(typed["log_date"]), "verb": verb, "block_id": block_id}
+
+    def measured(steps, *arguments):
+        lane_sizes.extend(size for _, size in tuples(steps.groupBy("lane").count()))
+        return run_lanes(steps, *arguments)
+
+    commands = [command("add") for _ in range(4_000)]
+    commands += [command("edit", block_id) for block_id in range(1, 1_001)]
+    draw.shuffle(commands)
+    stored = [place() | {"log_date": days_ago(9)} for _ in range(1_000)]
+    monkeypatch.setattr(booking, "BUSY_STEPS", 1_000)
+    monkeypatch.setattr(booking, "WINNERS_PER_LANE", 40)
+    monkeypatch.setattr(lanes, "run_lanes", measured)
+
+    check_blocks(spark, write_export(tmp_path, time_blocks=stored, block_commands=commands))
+
+    assert max(lane_sizes) < len(commands) / 4
+
+
 def test_bulk_admission_follows_command_order(spark, export):
     expected = [decision | place for decision, place in admissions(export, "issued_at")]
     assert_same_rows(changes.block_add_admission(spark, export), expected)

@@ -49,6 +49,19 @@ def test_piled_up_change_sets_are_folded_into_the_table(spark, store, monkeypatc
     assert len({file.rpartition("/")[0] for file in store["t"].inputFiles()}) == 1
 
 
+def test_a_compacted_table_is_the_same_and_is_read_without_a_join(spark, store, capsys):
+    store.publish({"numbers": spark.range(3).selectExpr("id", "'old' as age")})
+    store.publish({"numbers": Upsert(spark.range(2, 4).selectExpr("id", "'new' as age"), ["id"])})
+
+    store.compact()
+    store.compact()
+
+    assert store.version == 3
+    assert tuples(store["numbers"]) == [(0, "old"), (1, "old"), (2, "new"), (3, "new")]
+    store["numbers"].explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, store):
     store.publish({"a": numbers(spark, 11), "b": numbers(spark, 11)})
     failing = spark.range(1).select(F.raise_error("stopped").cast("int").alias("key"))
