@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daytally import queries
 from daytally.errors import DataError, ModelError, StoreError
 from daytally.models import MODES, SEED
 from daytally.models.splits import TEST_FRACTION
 from daytally.operators import daily, synthetic
 from daytally.period import Period
 from daytally.plans import (
+    backfilling,
     daily_table,
     evaluating,
     forecasting,
@@ -30,6 +33,7 @@ from daytally.plans import (
 from daytally.session import build_session
 from daytally.sources import dataset_csv
 from daytally.sources.export import Export, Tables, open_tables
+from daytally.sources.store import Store, publish_table
 from daytally.streaming import commands, forecasts, sink, totals, uploads
 
 Options = argparse.Namespace
@@ -44,6 +48,8 @@ _ARGUMENTS = {
     "dataset": {"help": "CSV file, or folder of CSV files"},
     "models": {"help": "folder of the saved models"},
     "output": {"help": "folder to publish the results in"},
+    "imports": {"help": "folder that a dataset was imported to"},
+    "query": {"choices": sorted(queries.by_name()), "metavar": "query", "help": "%(choices)s"},
     "report": {"choices": [*reporting.PERIOD_REPORTS, "models"]},
     "stream": {
         "choices": [
@@ -61,10 +67,12 @@ _ARGUMENTS = {
     "--start": {"type": date.fromisoformat, "help": "first day, YYYY-MM-DD"},
     "--end": {"type": date.fromisoformat, "help": "last day, YYYY-MM-DD"},
     "--since": {"type": datetime.fromisoformat, "help": "start a new table from this cut-off"},
+    "--user": {"type": int, "help": "only the rows of this user"},
+    "--output": {"help": "folder to publish the whole result in"},
     "--mode": {"choices": MODES, "help": "just one of the two modes"},
     "--source": {"choices": list(preparing.MIN_SCORED_DAYS), "default": preparing.LOGGED},
     "--dataset": {"help": "CSV dataset to use in place of the daily_imports table"},
-    "--models": {"help": "folder of the saved models, for the forecasts stream"},
+    "--models": {"help": "folder of the saved models, where they are needed"},
     "--test-fraction": {"type": float, "default": TEST_FRACTION},
     "--seed": {"type": int, "default": SEED},
     "--overwrite": {"action": "store_true", "help": "replace an existing dataset"},
@@ -159,6 +167,14 @@ def _import(spark: SparkSession, options: Options) -> DataFrame:
     return importing.import_dataset(spark, options.dataset, options.output)
 
 
+@_job("backfill", "store", "imports")
+def _backfill(spark: SparkSession, options: Options) -> DataFrame:
+    """Add imported days that were never logged to a store, as records, blocks and marks."""
+    days = Store(spark, options.imports)[importing.IMPORTED_DAYS]
+    now = datetime.now(UTC).replace(tzinfo=None)
+    return backfilling.backfill_days(Store(spark, options.store), days, now)
+
+
 @_job("export", "tables", "output", "--start", "--end", "--overwrite")
 def _export(spark: SparkSession, options: Options) -> None:
     """Write the daily table as a CSV dataset."""
@@ -190,6 +206,12 @@ def _train_personal(spark: SparkSession, options: Options) -> DataFrame:
     return training.train_personal_models(spark, open_tables(spark, options.tables), options.models)
 
 
+@_job("compare", "models", "--mode")
+def _compare(spark: SparkSession, options: Options) -> DataFrame:
+    """Show how the saved models did when they were trained."""
+    return training.saved_comparison(spark, options.models, _modes(options))
+
+
 @_job("evaluate", "tables", "models", "output", "--mode", "--dataset")
 def _evaluate(spark: SparkSession, options: Options) -> DataFrame:
     """Measure saved models on the current data."""
@@ -244,6 +266,33 @@ def _nightly(spark: SparkSession, options: Options) -> DataFrame:
     return nightly.run_nightly(spark, options.export, options.output, options.today)
 
 
+@_job("query", "query", "tables", "--start", "--end", "--today", "--user", "--models", "--output")
+def _query(spark: SparkSession, options: Options) -> DataFrame:
+    """Run any listing, audit or other query by name."""
+    query = queries.by_name()[options.query]
+    rows = query(spark, options.tables, **_query_arguments(query, options))
+    if options.user is not None:
+        if "user_id" not in rows.columns:
+            raise DataError(f"{options.query} has no rows per user")
+        rows = rows.where(rows.user_id == options.user)
+    return publish_table(rows, options.output, options.query) if options.output else rows
+
+
+def _query_arguments(query: Callable[..., DataFrame], options: Options) -> dict[str, object]:
+    """The options that a query takes. Bounds that its default period closes stay closed."""
+    parameters = inspect.signature(query).parameters
+    if (options.start or options.end) and not parameters.keys() & {"period", "start"}:
+        raise DataError(f"{options.query} takes no period")
+    end = options.end or options.today
+    if "period" in parameters:
+        default = parameters["period"].default
+        if default.start:
+            return {"period": Period.for_report(options.today, options.start, end)}
+        return {"period": Period(options.start, end if default.end else options.end)}
+    offered = {"today": end, "day": end, "start": options.start, "model_folder": options.models}
+    return {name: value for name, value in offered.items() if name in parameters}
+
+
 def _modes(options: Options) -> list[str]:
     return [options.mode] if options.mode else MODES
 

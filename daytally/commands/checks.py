@@ -173,7 +173,7 @@ def check_day_commands(feed: DataFrame) -> DataFrame:
             future_date=day > issue_day(),
             **{f"bad_{name}": _is_bad_number(name) for name in RECORD_NUMBERS},
             long_journal=too_long("journal"),
-            unknown_clear_field=F.size(F.array_except(cleared, F.lit(RECORD_FIELDS))) > 0,
+            unknown_clear_field=F.exists(cleared, lambda name: _unless(name.isin(RECORD_FIELDS))),
             set_and_cleared=any_of(
                 F.array_contains(cleared, name) & F.isnotnull(name) for name in RECORD_FIELDS
             ),

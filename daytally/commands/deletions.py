@@ -19,16 +19,17 @@ def removed_rows(tables: Tables, deletes: Tables) -> DataFrame:
     ``deletes`` holds the checked delete commands of each feed.
     """
     of_habits, of_blocks, of_days = (deletes[feed].where(is_accepted()) for feed in COMMAND_FEEDS)
+
+    def found_by(commands: DataFrame, table: str, key: list[str]) -> DataFrame:
+        first = commands.groupBy(*key).agg(F.min("command_order").alias("command_order"))
+        return first.join(tables[table], key)
+
     hits = {
         "habits": with_matches(of_habits, tables["habits"]).withColumn(
             "habit_id", F.coalesce("by_id.habit_id", "by_name.habit_id")
         ),
-        "time_blocks": of_blocks.join(
-            tables["time_blocks"].select("block_id", "user_id"), ["block_id", "user_id"]
-        ),
-        "daily_records": of_days.join(
-            tables["daily_records"].select("daily_record_id", *DAY_KEY), DAY_KEY
-        ),
+        "time_blocks": found_by(of_blocks, "time_blocks", ["block_id", "user_id"]),
+        "daily_records": found_by(of_days, "daily_records", DAY_KEY),
     }
 
     listings = []

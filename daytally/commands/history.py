@@ -45,6 +45,14 @@ def summarise(decided: DataFrame, key: Sequence[str], *writes: Column) -> DataFr
     return decided.groupBy(*key, rejection).agg(*writes)
 
 
+def with_earlier_writes(summary: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Bring a summary up to date with what an earlier summary holds for the same keys."""
+    known = earlier.join(summary.where(F.isnull("rejection")), list(key), "left_semi")
+    group = [*key, "rejection"]
+    latest = (F.max(name).alias(name) for name in summary.columns if name not in group)
+    return summary.unionByName(known).groupBy(*group).agg(*latest)
+
+
 def rejections(summary: DataFrame) -> DataFrame:
     """The rejected commands of a summary."""
     return summary.where(F.isnotnull("rejection")).select("rejection.*")

@@ -59,20 +59,21 @@ def significant_digits(values: ColumnOrName, digits: int) -> Column:
     is exact wherever the power of ten is, which covers magnitudes from 1e-19 to 1e15.
     """
 
-    def with_scale(value: Column) -> Column:
-        shift = F.lit(digits - 1) - F.floor(F.log10(F.abs(value)))
-        return F.struct(value.alias("value"), F.pow(10.0, F.abs(shift)).alias("power"))
-
-    def rounded(cell: Column) -> Column:
-        value, power = cell["value"], cell["power"]
-        is_tie = F.abs(value * power % 1) == 0.5
+    def rounded(value: Column) -> Column:
+        size = F.abs(value)
+        power = F.pow(10.0, F.abs(digits - 1 - F.floor(F.log10(size))))
+        scaled = value * power
+        is_tie = F.abs(scaled - F.rint(scaled)) == 0.5
         nudge = F.when(is_tie, F.signum(_product_error(value, power)) / 4).otherwise(0.0)
-        result = F.when(F.abs(value) >= 10**digits, F.rint(value / power) * power).otherwise(
-            F.rint(value * power + nudge) / power
+        is_short = (size < 10 ** (digits - 2)) & (F.rint(value * 100) / 100 == value)
+        result = (
+            F.when(value.isNull() | is_short, value)
+            .when(size >= 10**digits, F.rint(value / power) * power)
+            .otherwise(F.rint(scaled + nudge) / power)
         )
-        return F.nanvl(F.coalesce(result, value), value)
+        return F.nanvl(result, value)
 
-    return F.transform(F.transform(values, with_scale), rounded)
+    return F.transform(values, rounded)
 
 
 def _product_error(left: Column, right: Column) -> Column:

@@ -36,8 +36,12 @@ _NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
 def trimmed(text: ColumnOrName) -> Column:
-    """The text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without leading and trailing Unicode white space.
+
+    Trimming by a list of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    first, last = (F.substring(text, end, 1).between("!", "~") for end in (1, -1))
+    return F.when(first & last, as_column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def trimmed_or_null(text: ColumnOrName) -> Column:
@@ -78,7 +82,7 @@ def parse_minute(text: ColumnOrName) -> Column:
 def parse_cell(cell: ColumnOrName) -> Column:
     """A dataset cell as a double: null if it is missing, NaN if it is not a number.
 
-    Nearly all cells are bare numbers. They are tried first, which spares them the costly trimming.
+    Nearly all cells are bare numbers. They are tried first, which spares them the trimming.
     """
     cell = as_column(cell)
     content = trimmed(cell)

@@ -6,7 +6,7 @@ then does a new version of the store point to it. A stop thus leaves the earlier
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -22,7 +22,7 @@ from daytally.models.features import inputs_of, numeric_inputs
 from daytally.models.linear import LinearModel
 from daytally.models.preprocessing import Preprocessing
 from daytally.models.splits import Split
-from daytally.models.training import Model, TrainingResult
+from daytally.models.training import Figures, Model, TrainingResult
 from daytally.models.trees import TreeModel
 from daytally.session import run_concurrently
 from daytally.sources import files
@@ -50,7 +50,13 @@ class SavedModels:
     @property
     def typical_error(self) -> float | None:
         """The selected model's mean absolute error on its test days."""
-        return self.metadata.get("test_metrics", {}).get(self.selected, {}).get("mae")
+        return self.test_figures(self.selected).get("mae")
+
+    def test_figures(self, name: str) -> Figures:
+        """What a candidate or the baseline scored on the test days, if the run measured it."""
+        if name == BASELINE:
+            return self.metadata.get("baseline_mean_predictor", {})
+        return self.metadata.get("test_metrics", {}).get(name, {})
 
     def model(self, name: str) -> Model:
         folder = f"{self.folder}/{name}"
@@ -65,11 +71,6 @@ class SavedModels:
         return dict(zip(names, run_concurrently(self.spark, self.model, names)))
 
 
-def is_trained(spark: SparkSession, model_folder: str, mode: str) -> bool:
-    """Whether a training run of the mode has been completed in the folder."""
-    return _store(spark, model_folder, mode).version > 0
-
-
 def save_result(
     spark: SparkSession, model_folder: str, result: TrainingResult, **notes: Any
 ) -> None:
@@ -151,6 +152,14 @@ def load_models(spark: SparkSession, model_folder: str, mode: str) -> SavedModel
     return SavedModels(spark, folder, metadata)
 
 
+def load_trained(spark: SparkSession, model_folder: str, modes: Sequence[str]) -> list[SavedModels]:
+    """Open the models of those modes that have been trained. At least one must have been."""
+    trained = [mode for mode in modes if _store(spark, model_folder, mode).version]
+    if not trained:
+        raise ModelError(f"no {' or '.join(modes)} model has been trained in {model_folder}")
+    return [load_models(spark, model_folder, mode) for mode in trained]
+
+
 def _store(spark: SparkSession, model_folder: str, mode: str) -> Store:
     return Store(spark, f"{model_folder}/{mode}")
 

@@ -40,8 +40,8 @@ TREE_SETTINGS = {
 
 MAX_BINS = 32
 
-_MAX_GROVES = 8
-_ROWS_PER_GROVE = 4_000
+MAX_GROVES = 8
+ROWS_PER_GROVE = 4_000
 
 # Every task ships a histogram per tree node however few rows it has, so tasks must not be small.
 _SMALL_SET_PARTITIONS = 64
@@ -104,7 +104,7 @@ class TreeModel:
 
 def _grove_estimators(settings: TreeSettings, train_rows: int) -> list[RandomForestRegressor]:
     """Deal the trees to groves. Their number follows from the data, never from the cluster."""
-    groves = min(settings.trees, _MAX_GROVES, math.ceil(train_rows / _ROWS_PER_GROVE))
+    groves = min(settings.trees, MAX_GROVES, math.ceil(train_rows / ROWS_PER_GROVE))
     seeds = [SEED, *random.Random(SEED).sample(range(2**31), groves - 1)]
     return [
         RandomForestRegressor(

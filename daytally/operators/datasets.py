@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.numeric import any_of, in_range, total
+from daytally.functions.numeric import any_of, in_range, total, zero_if_null
 from daytally.functions.rules import first_that_applies
 from daytally.functions.text import parse_cell, parse_date, trimmed_or_null
 from daytally.measures import DAY_KEY, MEASURES, PLAN_OF, SCORE
 from daytally.operators.cleaning import FAULT_COUNTS, cell_faults, clean, with_fault_counts
+from daytally.operators.joins import join_skewed
 from daytally.operators.ordering import union_all
+from daytally.session import name_rows
 
 ACCEPTED_STATUSES = ["ok", "warnings"]
 
@@ -83,7 +85,7 @@ def imported_days(lines: DataFrame) -> DataFrame:
 def refused_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The lines of refused files, unchanged, with their file's status."""
     refused = verdicts.where(~_is_accepted()).select("user_id", "status")
-    return lines.join(refused, "user_id").select(*lines.columns, "status")
+    return join_skewed(lines, refused, ["user_id"]).select(*lines.columns, "status")
 
 
 def cleaning_summary(verdicts: DataFrame) -> DataFrame:
@@ -116,7 +118,7 @@ def date_faults(lines: DataFrame) -> DataFrame:
         .where(F.col("lines") > 1)
     )
     repeats = (
-        dated.join(repeated_days, ["user_id", "parsed_date"])
+        join_skewed(dated, repeated_days, ["user_id", "parsed_date"])
         .where(F.col("line_id") > F.col("first_line_id"))
         .withColumn("fault", F.lit("duplicate"))
     )
@@ -127,35 +129,28 @@ def date_faults(lines: DataFrame) -> DataFrame:
 
 def column_quality(lines: DataFrame) -> DataFrame:
     """For each measure, how many cells of all files are faulty and how many users that affects."""
-    per_user, per_measure = [], []
-    for measure in MEASURES:
-        faults = cell_faults(measure)
-        kinds = {
-            "missing_cells": faults["missing_cells"],
-            "non_numeric_cells": faults["non_numeric_cells"],
-            "out_of_range_cells": faults["out_of_range_cells"],
-        }
-        if measure in PLAN_OF:
-            kinds["above_planned"] = faults["inconsistent_pairs"]
-        per_user += [f"count_if({test}) as {measure}_{kind}" for kind, test in kinds.items()]
-
-        cells = {kind: f"coalesce(sum({measure}_{kind}), 0)" for kind in kinds}
-        above_planned = cells.pop("above_planned", "bigint(null)")
-        harmful = " + ".join(f"{measure}_{kind}" for kind in kinds if kind != "missing_cells")
-        fields = [
-            f"'{measure}' as measure_name",
-            *(f"{count} as {kind}" for kind, count in cells.items()),
-            f"coalesce(sum(lines), 0) - {' - '.join(cells.values())} as valid_cells",
-            f"{above_planned} as above_planned",
-            f"count_if({harmful} > 0) as users_affected",
-        ]
-        per_measure.append(f"struct({', '.join(fields)})")
-    return (
+    kinds = ["missing_cells", "non_numeric_cells", "out_of_range_cells", "inconsistent_pairs"]
+
+    def findings(measure: str) -> Column:
+        tests = (f"{cell_faults(measure).get(kind, 'false')} as {kind}" for kind in kinds)
+        return F.expr(f"struct('{measure}' as measure_name, {', '.join(tests)})")
+
+    per_user = (
         parse_lines(lines)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("lines"), *map(F.expr, per_user))
-        .agg(F.array(*map(F.expr, per_measure)).alias("measures"))
-        .select(F.inline("measures"))
+        .select("user_id", F.inline(F.array(*map(findings, MEASURES))))
+        .groupBy("measure_name", "user_id")
+        .agg(F.count("*").alias("cells"), *(F.count_if(kind).alias(kind) for kind in kinds))
+    )
+    cells, *faulty, above = (zero_if_null(F.sum(name)) for name in ("cells", *kinds))
+    return (
+        union_all([per_user, name_rows(lines.sparkSession, MEASURES, "measure_name")])
+        .groupBy("measure_name")
+        .agg(
+            *(count.alias(kind) for count, kind in zip(faulty, kinds)),
+            (cells - total(faulty)).alias("valid_cells"),
+            F.when(F.col("measure_name").isin(*PLAN_OF), above).alias("above_planned"),
+            F.count_if(total(map(F.col, kinds[1:])) > 0).alias("users_affected"),
+        )
     )
 
 
@@ -213,7 +208,7 @@ def left_out_lines(lines: DataFrame, winners: DataFrame) -> DataFrame:
     """All lines, unchanged, of the files that :func:`winning_days` leaves out, with the reason."""
     reason = F.when(F.bool_or(F.col("log_date").isNull()), "bad_dates").otherwise("non_numeric")
     files = winners.where("left_out").groupBy("user_id").agg(reason.alias("status"))
-    return lines.join(files, "user_id").select(*lines.columns, "status")
+    return join_skewed(lines, files, ["user_id"]).select(*lines.columns, "status")
 
 
 def _file_totals() -> dict[str, Column]:

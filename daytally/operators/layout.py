@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from daytally.functions.clock import clock_text
 from daytally.functions.schedule import each_day, fits_schedule
-from daytally.measures import DAY_KEY
+from daytally.measures import DAY_KEY, RECORD_NUMBERS
 from daytally.operators.blocks import HOUR_MEASURES
 from daytally.operators.habits import active
+from daytally.operators.joins import join_skewed
 from daytally.operators.ordering import with_position
 from daytally.sources.scratch import materialize
 
@@ -20,6 +21,15 @@ FULL_BLOCK = 120
 BREAK = 15
 
 
+def day_records(days: DataFrame) -> DataFrame:
+    """Each day's self-reported numbers as a daily record holds them, rounded where need be."""
+    numbers = (
+        (F.rint(name).cast(kind) if kind == "int" else F.col(name)).alias(name)
+        for name, kind in RECORD_NUMBERS.items()
+    )
+    return days.select(*DAY_KEY, *numbers)
+
+
 def lay_out_blocks(days: DataFrame) -> DataFrame:
     """Cut each day's planned hours into consecutive blocks: study, deep work, then other work.
 
@@ -66,8 +76,7 @@ def allocate_marks(days: DataFrame, habits: DataFrame, seed: int = 42) -> DataFr
     )
     calendar = each_day(F.greatest("first_day", "start_date"), "last_day")
     due = (
-        active(habits)
-        .join(spans, "user_id")
+        join_skewed(active(habits), spans, ["user_id"])
         .withColumn("log_date", F.explode(calendar))
         .where(fits_schedule("log_date"))
         .select("habit_id", *DAY_KEY)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,13 +49,18 @@ def with_position(
     return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, position)
 
 
-def with_serial(rows: DataFrame, name: str) -> DataFrame:
-    """Give each row a positive number of its own, in no particular order and without a shuffle.
+def with_serial(rows: DataFrame, chosen: Column, name: str) -> DataFrame:
+    """Number the chosen rows from 1 without gaps, in no particular order and without a shuffle.
 
-    Partitions take turns, so there are gaps only to the extent that they differ in size.
+    Each partition counts on from where those before it end; one count per partition is collected.
     """
-    partition = F.spark_partition_id().cast("bigint")
-    index = F.monotonically_increasing_id() - F.shiftleft(partition, _INDEX_BITS)
-    placed = materialize(rows.withColumns({"_partition": partition, "_index": index}))
-    serial = F.col("_index") * placed.rdd.getNumPartitions() + F.col("_partition") + 1
+    partition = F.spark_partition_id()
+    index = F.monotonically_increasing_id() - F.shiftleft(partition.cast("bigint"), _INDEX_BITS)
+    chosen_first = rows.sortWithinPartitions(chosen.desc())
+    placed = materialize(chosen_first.withColumns({"_partition": partition, "_index": index}))
+
+    counts = dict(placed.where(chosen).groupBy("_partition").count().collect())
+    sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
+    firsts = F.expr(f"array({', '.join(map(str, accumulate(sizes, initial=1)))})")
+    serial = F.when(chosen, F.get(firsts, "_partition") + F.col("_index"))
     return placed.select(*rows.columns, serial.alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daytally.functions.clock import clock_text
 from daytally.measures import DAY_KEY
 from daytally.operators.blocks import with_interval
+from daytally.operators.joins import join_skewed
 from daytally.sources.scratch import materialize
 
 _INTERVAL = [*DAY_KEY, "start_minute", "end_minute"]
@@ -24,7 +25,7 @@ def colliding_blocks(time_blocks: DataFrame) -> DataFrame:
     running when it starts. Where that is the block itself, it is the first one that starts inside.
     """
     blocks = with_interval(time_blocks).select("block_id", *_INTERVAL)
-    colliding = materialize(blocks.join(_overlap_counts(_contested(blocks)), _INTERVAL))
+    colliding = materialize(join_skewed(blocks, _overlap_counts(_contested(blocks)), _INTERVAL))
     leads = F.col("block_id") == F.col("first_running_id")
 
     followers = colliding.where(~leads).select(

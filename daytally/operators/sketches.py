@@ -13,6 +13,7 @@ from daytally.measures import DAY_KEY, MEASURES, SCORE
 from daytally.operators.datasets import parse_lines
 from daytally.operators.ordering import union_all
 from daytally.period import Period
+from daytally.session import name_rows
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -92,9 +93,7 @@ def _values_by_column(rows: DataFrame, columns: Sequence[str], label: str) -> Da
     cells = rows.select(*(F.col(name).cast("double") for name in columns)).unpivot(
         [], list(columns), label, "value"
     )
-    names = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))).alias(label)
-    )
+    names = name_rows(rows.sparkSession, columns, label)
     return union_all([cells.withColumn("value", F.nanvl("value", F.lit(None))), names])
 
 

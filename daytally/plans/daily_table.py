@@ -65,10 +65,11 @@ def refresh_daily_table(spark: SparkSession, tables: Tables, folder: str) -> Dat
     cut_off = datetime.fromisoformat(store.properties["cut_off"])
     written, fresh = store[DAILY_TABLE], _stamped(tables, ">=", cut_off)
 
+    with_new_habits = fresh["habits"].select("user_id").distinct()
     affected = union_all(
         [
             daily.logged_parts({**fresh, "habits": tables["habits"]}).select(*DAY_KEY),
-            written.join(fresh["habits"], "user_id", "left_semi").select(*DAY_KEY),
+            written.join(with_new_habits, "user_id", "left_semi").select(*DAY_KEY),
         ]
     )
     parts = daily.sum_parts([daily.logged_parts(tables)])

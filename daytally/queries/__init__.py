@@ -1,17 +1,39 @@
-"""Every job as a function of a session and an export folder, for notebooks and quick looks.
+"""Every job as a function of a session and a folder, for notebooks and quick looks.
 
-A query that has to write something does so in a new folder under ``spark.checkpoint.dir`` and
-never touches the export. To choose dates and output folders, call ``daytally.plans`` instead.
+The folder is an export. Queries that read only stored tables take a store as well. A query that
+has to write something does so in a new folder under ``spark.checkpoint.dir`` and never touches its
+input. To choose the output folders, call ``daytally.plans`` instead.
 """
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from daytally.period import Period
 
-# The day that these queries take for today.
+# The day that these queries take for today unless they are given another.
 TODAY = date(2026, 9, 30)
 
 LAST_30_DAYS = Period.for_report(TODAY)
 UP_TO_TODAY = Period(end=TODAY)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries: the public functions of this package's public modules."""
+    modules = (
+        importlib.import_module(f"{__name__}.{found.name}")
+        for found in pkgutil.iter_modules(__path__)
+        if not (found.ispkg or found.name.startswith("_"))
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

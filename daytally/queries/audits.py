@@ -10,52 +10,55 @@ from daytally.commands import catalog, checks
 from daytally.models import device_files
 from daytally.operators import audits
 from daytally.queries import TODAY
-from daytally.sources.export import Export
+from daytally.sources.export import open_tables
 
 
 def stored_rule_audit(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Stored rows that break an entry rule."""
-    return audits.broken_entry_rules(Export(spark, folder), today)
+    return audits.broken_entry_rules(open_tables(spark, folder), today)
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows whose parent is missing."""
-    return audits.orphans(Export(spark, folder))
+    return audits.orphans(open_tables(spark, folder))
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Habit names, blocks, dataset days and commands that occur more than once."""
-    return audits.duplicates(Export(spark, folder))
+    return audits.duplicates(open_tables(spark, folder))
 
 
 def habit_command_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The rules that each habit command breaks on its own."""
-    return checks.violations(checks.check_habit_commands(Export(spark, folder)["habit_commands"]))
+    feed = open_tables(spark, folder)["habit_commands"]
+    return checks.violations(checks.check_habit_commands(feed))
 
 
 def block_command_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The rules that each block command breaks on its own."""
-    return checks.violations(checks.check_block_commands(Export(spark, folder)["block_commands"]))
+    feed = open_tables(spark, folder)["block_commands"]
+    return checks.violations(checks.check_block_commands(feed))
 
 
 def day_command_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The rules that each daily-record or photo command breaks on its own."""
-    return checks.violations(checks.check_day_commands(Export(spark, folder)["day_commands"]))
+    feed = open_tables(spark, folder)["day_commands"]
+    return checks.violations(checks.check_day_commands(feed))
 
 
 def habit_ref_resolve(spark: SparkSession, folder: str) -> DataFrame:
     """The stored habit that each command means, found by id or by name."""
-    export = Export(spark, folder)
-    checked = checks.check_habit_commands(checks.delivered_once(export["habit_commands"]))
-    return catalog.resolution_report(checked, export["habits"])
+    tables = open_tables(spark, folder)
+    checked = checks.check_habit_commands(checks.delivered_once(tables["habit_commands"]))
+    return catalog.resolution_report(checked, tables["habits"])
 
 
 def model_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each user and mode, whether the saved model is usable and current."""
-    export = Export(spark, folder)
-    return device_files.audit(export["app_users"], export["model_files"], export["daily_records"])
+    tables = open_tables(spark, folder)
+    return device_files.audit(tables["app_users"], tables["model_files"], tables["daily_records"])
 
 
 def model_reselection(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved run's simplest candidate that is nearly as good as its best."""
-    return device_files.reselect(Export(spark, folder)["model_files"])
+    return device_files.reselect(open_tables(spark, folder)["model_files"])

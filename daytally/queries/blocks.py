@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daytally.operators import blocks, overlaps
 from daytally.period import ALL_TIME, Period
-from daytally.sources.export import Export
+from daytally.sources.export import open_tables
 
 
 def block_list(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """Each user's blocks in agenda order."""
-    return blocks.agenda(Export(spark, folder)["time_blocks"], period)
+    return blocks.agenda(open_tables(spark, folder)["time_blocks"], period)
 
 
 def block_stats(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """Each user's planned and completed blocks and hours."""
-    export = Export(spark, folder)
-    return blocks.user_totals(export["app_users"], export["time_blocks"], period)
+    tables = open_tables(spark, folder)
+    return blocks.user_totals(tables["app_users"], tables["time_blocks"], period)
 
 
 def block_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stored blocks that collide with others."""
-    return overlaps.colliding_blocks(Export(spark, folder)["time_blocks"])
+    return overlaps.colliding_blocks(open_tables(spark, folder)["time_blocks"])
 
 
 def block_conflict_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of blocks that overlaps tie together, with the time that is booked twice."""
-    return overlaps.conflict_groups(Export(spark, folder)["time_blocks"])
+    return overlaps.conflict_groups(open_tables(spark, folder)["time_blocks"])

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from daytally.operators import cleaning, datasets, layout, sketches
 from daytally.operators.daily import daily_table
 from daytally.plans import importing, preparing
-from daytally.queries.changes import with_records_merged
+from daytally.queries._shared import with_records_merged
 from daytally.sources import dataset_csv
-from daytally.sources.export import Export
+from daytally.sources.export import open_tables
 from daytally.sources.scratch import scratch_folder
 
 
@@ -59,12 +59,12 @@ def plan_layout_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def plan_allocate_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Habit records that add up to the completion rates of the imported days."""
     days = datasets.imported_days(_lines(spark, folder))
-    return layout.allocate_marks(days, Export(spark, folder)["habits"])
+    return layout.allocate_marks(days, open_tables(spark, folder)["habits"])
 
 
 def dataset_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table as it reads back from CSV files with four significant digits."""
-    days = daily_table(Export(spark, folder))
+    days = daily_table(open_tables(spark, folder))
     written = importing.export_dataset(days, scratch_folder(spark, "dataset"))
     return dataset_csv.read_days(spark, written)
 
@@ -74,18 +74,18 @@ def dataset_combine_sources(
 ) -> DataFrame:
     """Uploaded and logged days together; where both have a date, the logged day wins."""
     target = scratch_folder(spark, "source")
-    return preparing.write_source_days(Export(spark, folder), source, target)
+    return preparing.write_source_days(open_tables(spark, folder), source, target)
 
 
 def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """For each user, whether the pending day commands change what models are trained on."""
-    export = Export(spark, folder)
-    after = daily_table(with_records_merged(export))
-    return cleaning.compare_fingerprints(daily_table(export), after)
+    tables = open_tables(spark, folder)
+    after = daily_table(with_records_merged(tables))
+    return cleaning.compare_fingerprints(daily_table(tables), after)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return Export(spark, folder)["daily_imports"]
+    return open_tables(spark, folder)["daily_imports"]
 
 
 def _unpack_uploads(spark: SparkSession, folder: str) -> str:

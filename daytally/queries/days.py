@@ -15,7 +15,7 @@ from daytally.plans.daily_table import (
     write_daily_table_before,
 )
 from daytally.queries import TODAY, UP_TO_TODAY
-from daytally.sources.export import Export
+from daytally.sources.export import open_tables
 from daytally.sources.scratch import scratch_folder
 
 START_OF_LAST_7_DAYS = datetime.combine(TODAY - timedelta(days=6), time.min)
@@ -23,33 +23,34 @@ START_OF_LAST_7_DAYS = datetime.combine(TODAY - timedelta(days=6), time.min)
 
 def daily_frame_extract(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """The daily table: one row per user and active day."""
-    return write_daily_table(spark, Export(spark, folder), scratch_folder(spark, "daily"), period)
+    target = scratch_folder(spark, "daily")
+    return write_daily_table(spark, open_tables(spark, folder), target, period)
 
 
 def daily_frame_refresh(
     spark: SparkSession, folder: str, cut_off: datetime = START_OF_LAST_7_DAYS
 ) -> DataFrame:
     """The days that change when a daily table written at the cut-off is brought up to date."""
-    export, target = Export(spark, folder), scratch_folder(spark, "daily")
-    write_daily_table_before(spark, export, target, cut_off)
-    return refresh_daily_table(spark, export, target)
+    tables, target = open_tables(spark, folder), scratch_folder(spark, "daily")
+    write_daily_table_before(spark, tables, target, cut_off)
+    return refresh_daily_table(spark, tables, target)
 
 
 def day_show(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
     """Each day in full: record, journal, photos, block totals and habit totals."""
-    return journal.day_views(Export(spark, folder), period)
+    return journal.day_views(open_tables(spark, folder), period)
 
 
 def day_list(spark: SparkSession, folder: str, period: Period = UP_TO_TODAY) -> DataFrame:
     """Each user's daily records with the start of the journal entry."""
-    return journal.record_list(Export(spark, folder)["daily_records"], period)
+    return journal.record_list(open_tables(spark, folder)["daily_records"], period)
 
 
 def score_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each score with its trailing seven-day mean."""
-    return reports.score_trend(Export(spark, folder)["daily_records"])
+    return reports.score_trend(open_tables(spark, folder)["daily_records"])
 
 
 def formula_score(spark: SparkSession, folder: str) -> DataFrame:
     """Every active day scored by the fixed formula."""
-    return scoring.formula_scores(daily_table(Export(spark, folder)))
+    return scoring.formula_scores(daily_table(open_tables(spark, folder)))

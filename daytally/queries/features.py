@@ -7,19 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.measures import DAY_KEY, SCORE
+from daytally.measures import DAY_KEY
 from daytally.models import PLANNING, RETROSPECTIVE, diagnostics
 from daytally.models.features import labelled_rows, numeric_inputs
 from daytally.models.preprocessing import input_statistics
 from daytally.models.splits import TEST_FRACTION
-from daytally.models.training import LabelledDays
 from daytally.operators import sketches
 from daytally.operators.daily import daily_table
 from daytally.period import Period, date_literal
 from daytally.plans import preparing
+from daytally.queries._shared import labelled_days, scored_records
 from daytally.session import small_table
-from daytally.sources.export import Export
-from daytally.sources.scratch import scratch_table, scratch_folder
+from daytally.sources.export import open_tables
+from daytally.sources.scratch import scratch_folder, scratch_table
 
 _FOLD = (
     "fold_number int, train_start date, train_end date, validation_start date, "
@@ -29,12 +29,13 @@ _FOLD = (
 
 def training_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Which sources give each user enough scored days to train on."""
-    return preparing.readiness(Export(spark, folder))
+    return preparing.readiness(open_tables(spark, folder))
 
 
 def training_set_prepare(spark: SparkSession, folder: str) -> DataFrame:
     """The scored days, cleaned, with their calendar, ratio and lag inputs."""
-    return preparing.write_training_set(Export(spark, folder), scratch_folder(spark, "training"))
+    target = scratch_folder(spark, "training")
+    return preparing.write_training_set(open_tables(spark, folder), target)
 
 
 def chronological_split(
@@ -66,7 +67,8 @@ def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
 def preprocessing_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The exact median, mean and scale of every numeric input over the train rows."""
     train = scored_records(spark, folder).split.train
-    rows = scratch_table(labelled_rows(daily_table(Export(spark, folder), Period(end=train.last))))
+    days = daily_table(open_tables(spark, folder), Period(end=train.last))
+    rows = scratch_table(labelled_rows(days))
     return input_statistics(rows, numeric_inputs(RETROSPECTIVE), [train]).select(
         "feature_name",
         F.col("feature_name").isin(numeric_inputs(PLANNING)).alias("in_planning"),
@@ -80,7 +82,7 @@ def preprocessing_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median of every numeric input over the train rows."""
     train = scored_records(spark, folder).split.train
-    rows = labelled_rows(daily_table(Export(spark, folder), Period(end=train.last)))
+    rows = labelled_rows(daily_table(open_tables(spark, folder), Period(end=train.last)))
     return sketches.approximate_medians(rows, numeric_inputs(RETROSPECTIVE))
 
 
@@ -92,17 +94,4 @@ def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often each input changes when a day's own outcomes are hidden."""
-    return diagnostics.leakage_audit(daily_table(Export(spark, folder)))
-
-
-def scored_records(
-    spark: SparkSession, folder: str, test_fraction: float = TEST_FRACTION, at: date | None = None
-) -> LabelledDays:
-    """The scored days with their split. It depends on the daily records alone."""
-    scored = Export(spark, folder)["daily_records"].where(F.isnotnull(SCORE))
-    return LabelledDays.of(scored, test_fraction, at)
-
-
-def labelled_days(spark: SparkSession, folder: str) -> LabelledDays:
-    """The scored days with their split and all model inputs."""
-    return LabelledDays.from_daily_table(daily_table(Export(spark, folder)))
+    return diagnostics.leakage_audit(daily_table(open_tables(spark, folder)))

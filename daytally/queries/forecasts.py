@@ -12,8 +12,8 @@ from daytally.models import MODES, PLANNING, requests
 from daytally.models.features import ALL_INPUTS
 from daytally.plans import forecasting, training
 from daytally.queries import TODAY
-from daytally.queries.models import freshly_trained
-from daytally.sources.export import Export
+from daytally.queries._shared import freshly_trained
+from daytally.sources.export import open_tables
 from daytally.sources.scratch import scratch_folder
 
 
@@ -34,9 +34,9 @@ def predict_requests_batch(
     spark: SparkSession, folder: str, model_folder: str | None = None
 ) -> DataFrame:
     """The answer to every request, from the selected model of its mode."""
-    export, target = Export(spark, folder), scratch_folder(spark, "answers")
+    tables, target = open_tables(spark, folder), scratch_folder(spark, "answers")
     model_folder = model_folder or freshly_trained(spark, folder, *MODES)
-    answers = forecasting.answer_requests(export, export["predict_requests"], model_folder, target)
+    answers = forecasting.answer_requests(tables, tables["predict_requests"], model_folder, target)
     return answers.select(
         "request_id",
         "model_mode",
@@ -52,9 +52,9 @@ def morning_forecast(
     spark: SparkSession, folder: str, day: date = TODAY, model_folder: str | None = None
 ) -> DataFrame:
     """Every user's forecast for a day, from what is known in the morning."""
-    export, target = Export(spark, folder), scratch_folder(spark, "forecasts")
+    tables, target = open_tables(spark, folder), scratch_folder(spark, "forecasts")
     model_folder = model_folder or freshly_trained(spark, folder, PLANNING)
-    return forecasting.write_morning_forecast(spark, export, day, model_folder, target).select(
+    return forecasting.write_morning_forecast(spark, tables, day, model_folder, target).select(
         "user_id", "status", "missing_inputs", "imputed_lags", "predicted_score", "model_name"
     )
 
@@ -63,14 +63,14 @@ def personal_forecast(
     spark: SparkSession, folder: str, day: date = TODAY, model_folder: str | None = None
 ) -> DataFrame:
     """The forecast for a day of each user who has a model of their own."""
-    export, target = Export(spark, folder), scratch_folder(spark, "forecasts")
+    tables, target = open_tables(spark, folder), scratch_folder(spark, "forecasts")
     if not model_folder:
         model_folder = scratch_folder(spark, "models")
-        training.train_personal_models(spark, export, model_folder)
-    return forecasting.write_personal_forecast(spark, export, day, model_folder, target)
+        training.train_personal_models(spark, tables, model_folder)
+    return forecasting.write_personal_forecast(spark, tables, day, model_folder, target)
 
 
 def _assembled_requests(spark: SparkSession, folder: str) -> DataFrame:
-    export = Export(spark, folder)
-    checked = requests.check_requests(delivered_once(export["predict_requests"]))
-    return requests.with_model_inputs(checked, forecasting.stored_parts(export))
+    tables = open_tables(spark, folder)
+    checked = requests.check_requests(delivered_once(tables["predict_requests"]))
+    return requests.with_model_inputs(checked, forecasting.stored_parts(tables))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daytally.operators import habits, streaks
 from daytally.period import ALL_TIME, Period
 from daytally.queries import TODAY
-from daytally.sources.export import Export
+from daytally.sources.export import open_tables
 
 
 def habit_list(
@@ -24,9 +24,11 @@ def habit_record_list(spark: SparkSession, folder: str, period: Period = ALL_TIM
     return habits.record_list(*_habits_and_records(spark, folder), period)
 
 
-def habit_history(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def habit_history(
+    spark: SparkSession, folder: str, today: date = TODAY, start: date | None = None
+) -> DataFrame:
     """Every habit day by day, labelled as done, missed or not due."""
-    return habits.history(*_habits_and_records(spark, folder), today)
+    return habits.history(*_habits_and_records(spark, folder), today, start)
 
 
 def habit_day_summary(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -34,9 +36,12 @@ def habit_day_summary(spark: SparkSession, folder: str, today: date = TODAY) ->
     return habits.day_summary(*_habits_and_records(spark, folder), today)
 
 
-def habit_stats(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Each active habit's completion rate and streaks over its whole life."""
-    return streaks.habit_statistics(*_habits_and_records(spark, folder), today).drop("habit_name")
+def habit_stats(
+    spark: SparkSession, folder: str, today: date = TODAY, start: date | None = None
+) -> DataFrame:
+    """Each active habit's streaks, and its completion rate over its whole life or from a date."""
+    statistics = streaks.habit_statistics(*_habits_and_records(spark, folder), today, start)
+    return statistics.drop("habit_name")
 
 
 def habit_streak_runs(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -50,5 +55,5 @@ def habit_weekly_progress(spark: SparkSession, folder: str, today: date = TODAY)
 
 
 def _habits_and_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    export = Export(spark, folder)
-    return export["habits"], export["habit_records"]
+    tables = open_tables(spark, folder)
+    return tables["habits"], tables["habit_records"]

@@ -23,9 +23,13 @@ from daytally.operators.ordering import union_all
 from daytally.period import date_literal
 from daytally.plans import evaluating, training
 from daytally.plans.preparing import COMBINED, LOGGED
-from daytally.queries.changes import with_records_merged
-from daytally.queries.features import labelled_days, scored_records
-from daytally.sources.export import Export
+from daytally.queries._shared import (
+    freshly_trained,
+    labelled_days,
+    scored_records,
+    with_records_merged,
+)
+from daytally.sources.export import open_tables
 from daytally.sources.scratch import scratch_folder
 
 
@@ -47,12 +51,13 @@ def train_combined_source(spark: SparkSession, folder: str) -> DataFrame:
 def train_personal_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train and select a planning model for each user with enough history."""
     model_folder = scratch_folder(spark, "models")
-    return training.train_personal_models(spark, Export(spark, folder), model_folder)
+    return training.train_personal_models(spark, open_tables(spark, folder), model_folder)
 
 
 def cold_start_transfer(spark: SparkSession, folder: str) -> DataFrame:
     """How well a model fitted on uploads alone predicts each user's logged days."""
-    return training.train_cold_start(spark, Export(spark, folder), scratch_folder(spark, "models"))
+    model_folder = scratch_folder(spark, "models")
+    return training.train_cold_start(spark, open_tables(spark, folder), model_folder)
 
 
 def evaluate_saved_models(
@@ -60,7 +65,7 @@ def evaluate_saved_models(
 ) -> DataFrame:
     """Measure saved models on the data as the pending day commands leave it."""
     model_folder = model_folder or freshly_trained(spark, folder, *MODES)
-    current = with_records_merged(Export(spark, folder))
+    current = with_records_merged(open_tables(spark, folder))
     report_folder = scratch_folder(spark, "evaluation")
     return evaluating.evaluate_models(spark, current, model_folder, report_folder)
 
@@ -107,7 +112,7 @@ def cross_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked inputs of every candidate in both modes."""
     target = scratch_folder(spark, "importances")
-    return training.write_importances(spark, Export(spark, folder), target)
+    return training.write_importances(spark, open_tables(spark, folder), target)
 
 
 def error_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,16 +142,9 @@ def personal_versus_pooled(spark: SparkSession, folder: str) -> DataFrame:
     return personal.versus_pooled(data, pooled[LINEAR])
 
 
-def freshly_trained(spark: SparkSession, folder: str, *modes: str) -> str:
-    """Train some modes on the export's logged days, and return the folder they are saved in."""
-    model_folder = scratch_folder(spark, "models")
-    training.train_models(spark, Export(spark, folder), model_folder, modes)
-    return model_folder
-
-
 def _train(spark: SparkSession, folder: str, mode: str, source: str) -> DataFrame:
-    export, model_folder = Export(spark, folder), scratch_folder(spark, "models")
-    return training.train_models(spark, export, model_folder, [mode], source).drop("model_mode")
+    tables, model_folder = open_tables(spark, folder), scratch_folder(spark, "models")
+    return training.train_models(spark, tables, model_folder, [mode], source).drop("model_mode")
 
 
 def _planning_predictions(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from daytally.operators import sketches
 from daytally.period import Period
 from daytally.plans import reporting
 from daytally.queries import LAST_30_DAYS, TODAY, UP_TO_TODAY
-from daytally.sources.export import Export
+from daytally.sources.export import Tables, open_tables
 from daytally.sources.scratch import scratch_folder
 
 
@@ -51,9 +51,9 @@ def analytics_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_weekly_population(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Estimated active users and score quantiles per week."""
-    export = Export(spark, folder)
-    return sketches.weekly_population(export["daily_records"], export["time_blocks"], today)
+    tables = open_tables(spark, folder)
+    return sketches.weekly_population(tables["daily_records"], tables["time_blocks"], today)
 
 
-def _in_and_out(spark: SparkSession, folder: str) -> tuple[Export, str]:
-    return Export(spark, folder), scratch_folder(spark, "reports")
+def _in_and_out(spark: SparkSession, folder: str) -> tuple[Tables, str]:
+    return open_tables(spark, folder), scratch_folder(spark, "reports")

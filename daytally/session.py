@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +76,11 @@ def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl:
     return spark.createDataFrame(pa.Table.from_pylist(list(records), arrow_schema(ddl)), ddl)
 
 
+def name_rows(spark: SparkSession, names: Sequence[str], column: str) -> DataFrame:
+    """One row per name, to stack under rows that are grouped by it so that no name goes missing."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+
+
 def ship_code_with_tasks() -> None:
     """Send this package's task functions by value, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

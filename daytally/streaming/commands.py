@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from daytally.commands import admission, checks, marks, records
 from daytally.commands.catalog import with_matches
 from daytally.commands.checks import verb_is
-from daytally.commands.history import dates_of, rejections
+from daytally.commands.history import dates_of, rejections, with_earlier_writes
+from daytally.commands.marks import MARK_KEY
 from daytally.measures import DAY_KEY
 from daytally.sources.export import Export, Tables
 from daytally.sources.schemas import STORED_TABLES
@@ -20,6 +19,7 @@ from daytally.sources.store import Append, Change, Link, Store, Upsert
 from daytally.streaming.sink import to_store
 
 REJECTED = "rejected_commands"
+LAST_WRITES = "last_marks"
 DECISIONS = "block_decisions"
 
 
@@ -27,12 +27,26 @@ def habit_record_stream(inbox: Export, start: Export, folder: str) -> DataStream
     """Keep ``habit_records`` current from arriving marks, beginning with the exported records.
 
     The state of a habit and day is its last mark, note and undo in command order. A late command
-    moves only those that it follows, and a redelivered one moves none.
+    moves only those that it follows, and a redelivered one moves none. That state is a table of
+    the store: a stateful stream could not split a hot habit in the join that finds it.
     """
+    stored = _start_from(start, "habit_records", folder)
+
+    def changes(batch: DataFrame, store: Store) -> dict[str, Change]:
+        summary = marks.summarise_marks(marks.decide_marks(with_matches(batch, start["habits"])))
+        summary = materialize(summary)
+        nearby = dates_of(summary)
+        if LAST_WRITES in store:
+            earlier = store[LAST_WRITES].where(nearby)
+            summary = materialize(with_earlier_writes(summary, earlier, MARK_KEY))
+        return {
+            "habit_records": Upsert(marks.mark_changes(summary, stored.where(nearby)), MARK_KEY),
+            LAST_WRITES: Upsert(summary.where(F.isnull("rejection")), MARK_KEY),
+            REJECTED: Upsert(rejections(summary), ["command_id"]),
+        }
+
     commands = inbox.stream("habit_commands").where(verb_is(*marks.MARK_VERBS))
-    matched = with_matches(checks.check_habit_commands(commands), start["habits"])
-    summary = marks.summarise_marks(marks.decide_marks(matched))
-    return _overlay(summary, marks.mark_changes, start, "habit_records", marks.MARK_KEY, folder)
+    return to_store(checks.check_habit_commands(commands), folder, changes)
 
 
 def daily_record_stream(inbox: Export, start: Export, folder: str) -> DataStreamWriter:
@@ -41,8 +55,18 @@ def daily_record_stream(inbox: Export, start: Export, folder: str) -> DataStream
     The state of a day is the last write to each field, so a late command still sets the fields
     that no later one has set, cleared or deleted.
     """
-    summary = records.summarise_records(checks.check_day_commands(inbox.stream("day_commands")))
-    return _overlay(summary, records.record_changes, start, "daily_records", DAY_KEY, folder)
+    stored = _start_from(start, "daily_records", folder)
+
+    def changes(batch: DataFrame, _: Store) -> dict[str, Change]:
+        summary = materialize(batch)
+        changed = records.record_changes(summary, stored.where(dates_of(summary)))
+        return {
+            "daily_records": Upsert(changed, DAY_KEY),
+            REJECTED: Upsert(rejections(summary), ["command_id"]),
+        }
+
+    checked = checks.check_day_commands(inbox.stream("day_commands"))
+    return to_store(records.summarise_records(checked), folder, changes)
 
 
 def block_admission_stream(inbox: Export, tables: Tables, folder: str) -> DataStreamWriter:
@@ -59,25 +83,10 @@ def block_admission_stream(inbox: Export, tables: Tables, folder: str) -> DataSt
     return to_store(checks.check_block_commands(adds), folder, decide)
 
 
-def _overlay(
-    summary: DataFrame,
-    changes_of: Callable[[DataFrame, DataFrame], DataFrame],
-    start: Export,
-    table: str,
-    key: Sequence[str],
-    folder: str,
-) -> DataStreamWriter:
-    """Lay each updated summary over the starting table. Rows are known by key and carry no id."""
+def _start_from(start: Export, table: str, folder: str) -> DataFrame:
+    """Put an exported table into the stream's store, once. There its rows go by key, not by id."""
     stored, store = start[table], Store(start.spark, folder)
     if table not in store:
         columns = stored.drop(STORED_TABLES[table].id_column).schema.toDDL()
         store.publish({table: Link(start.path(table), f"{columns}, last_command_id bigint")})
-
-    def changes(batch: DataFrame, _: Store) -> dict[str, Change]:
-        updated = materialize(batch)
-        return {
-            table: Upsert(changes_of(updated, stored.where(dates_of(updated))), key),
-            REJECTED: Upsert(rejections(updated), ["command_id"]),
-        }
-
-    return to_store(summary, folder, changes)
+    return stored

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,7 +24,7 @@ ARRIVAL = {
     **dict.fromkeys(FEEDS, "received_at"),
 }
 
-_CUT_ERROR = 0.01
+_CUT_ACCURACY = 100
 
 
 def replay_tables(
@@ -38,7 +37,7 @@ def replay_tables(
     """Deliver tables to the inbox that a stream reads, letting it catch up after each batch."""
 
     def cut(name: str) -> list[DataFrame]:
-        return in_batches(source[name], _seconds(ARRIVAL[name]), batches)
+        return in_batches(source[name], ARRIVAL[name], batches)
 
     def deliver(delivery: tuple[str, DataFrame]) -> None:
         name, rows = delivery
@@ -53,20 +52,17 @@ def replay_uploads(
     writer: DataStreamWriter, lines: DataFrame, upload_folder: str, batches: int = BATCHES
 ) -> None:
     """Deliver uploaded lines as CSV files, with all lines of a user in the same batch."""
-    for batch in in_batches(lines, F.col("user_id"), batches):
+    for batch in in_batches(lines, "user_id", batches):
         write_lines(batch, upload_folder)
         catch_up(writer)
 
 
-def in_batches(rows: DataFrame, position: Column, batches: int) -> list[DataFrame]:
-    """Cut rows into consecutive ranges of a number, of about equal size. Ties stay together."""
-    position = position.cast("double")
+def in_batches(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
+    """Cut rows into consecutive ranges of a column, of about equal size. Ties stay together."""
     shares = [index / batches for index in range(batches)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, _CUT_ERROR)
-    bounds = [float("-inf"), *(cuts or shares)[1:], float("inf")]
-    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
-
-
-def _seconds(timestamp: str) -> Column:
-    """Seconds since 1970 on the clock that the timestamp was written in."""
-    return (F.col(timestamp) - F.expr("timestamp_ntz '1970-01-01'")).cast("bigint")
+    quantiles = F.percentile_approx(column, shares, _CUT_ACCURACY).cast("array<string>")
+    texts = rows.agg(quantiles).first()[0] or [None] * batches
+    cuts = [F.lit(text).cast(rows.schema[column].dataType) for text in texts[1:]]
+    above = [F.lit(True), *(F.col(column) > cut for cut in cuts)]
+    up_to = [*(F.col(column) <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(low & high) for low, high in zip(above, up_to)]

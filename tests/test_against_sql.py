@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from daytally import DataError
-from daytally.queries import sql
-from tests.support.queries import QUERIES
+from daytally.queries import by_name, sql
 from tests.support.rows import assert_same_rows, by_sql, write_export
 
+QUERIES = by_name()
+
 NEED_SCORED_DAYS = [
     "baseline_metrics",
     "chronological_split",

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import pytest
 
 from daytally.cli import main
 from daytally.plans import loading, nightly, reporting, syncing, training
 from daytally.queries import TODAY
 from daytally.sources.store import Store
-from tests.support.rows import assert_same_rows, by_sql, days_ago, tuples
+from tests.support.rows import assert_same_rows, by_sql, days_ago, tuples, write_export
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,6 +42,37 @@ def test_a_generated_dataset_imports_whole(spark, messy, tmp_path):
     assert Store(spark, str(tmp_path / "imports"))["imported_days"].count() == 6 * 30
 
 
+def test_a_demonstration_store_is_filled_from_a_generated_dataset(spark, tmp_path):
+    export = write_export(tmp_path / "export", app_users=[{}, {}], habits=[{}])
+    store, dataset, imports, out = (tmp_path / n for n in ("store", "dataset", "imports", "out"))
+    yesterday = date.today() - timedelta(days=1)
+
+    assert run("load", export, store) == 0
+    assert run("generate", store, dataset, "--today", yesterday) == 0
+    assert run("import", dataset, imports) == 0
+    assert run("backfill", store, imports) == 0
+    assert run("query", "day_list", store, "--user", 2, "--output", out) == 0
+
+    listed = tuples(Store(spark, str(out))["day_list"], "user_id", "list_position")
+    assert listed == [(2, position) for position in range(1, 31)]
+
+
+@pytest.mark.parametrize("query", ["habit_history", "analytics_daily", "habit_record_list"])
+def test_a_query_takes_its_period_from_the_options(spark, messy, tmp_path, query):
+    start, end = days_ago(3), days_ago(1)
+    assert run("query", query, messy, "--start", start, "--end", end, "--output", tmp_path) == 0
+
+    expected = [row for row in by_sql(messy, query) if start <= row["log_date"] <= end]
+    assert expected
+    assert_same_rows(Store(spark, str(tmp_path))[query], expected)
+
+
+def test_options_that_a_query_cannot_honour_are_refused(messy, capsys):
+    assert run("query", "orphan_rows", messy, "--start", TODAY) == 1
+    assert run("query", "orphan_rows", messy, "--user", 1) == 1
+    assert capsys.readouterr().err.count("error: orphan_rows") == 2
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, messy, tmp_path):
     arrived = spark.read.parquet(f"{messy}/time_blocks.parquet")
     arrived.write.parquet(str(tmp_path / "inbox" / "time_blocks.parquet"))
@@ -69,6 +102,7 @@ def test_the_nightly_run_resumes_at_the_stage_that_stopped(
     assert stages == ["load", "sync", "import", "report", "train", "evaluate", "forecast"]
     assert progress.where("row_count = 0").isEmpty()
 
+    assert run("compare", tmp_path / "models") == 0
     folders = [tmp_path / name for name in ("store", "models", "forecasts")]
     for day in (days_ago(1), TODAY):
         assert run("forecast", *folders, "--today", day) == 0

@@ -96,11 +96,12 @@ def test_hours_are_minutes_rounded_to_four_decimals(spark):
     assert minutes.where(clock.hours_of("id") != F.round(F.col("id") / 60, 4)).isEmpty()
 
 
-def test_serials_are_unique_across_uneven_partitions(spark):
-    rows = spark.range(1_000, numPartitions=7).where("id < 300 or id % 50 = 0")
-    serials = [serial for (serial,) in tuples(with_serial(rows, "serial"), "serial")]
-    assert len(set(serials)) == rows.count()
-    assert 1 <= min(serials) and max(serials) <= 1_001
+def test_serials_have_no_gaps_across_uneven_and_empty_partitions(spark):
+    chosen = F.expr("id between 200 and 300 or id > 700 and id % 50 = 0")
+    numbered = with_serial(spark.range(1_000, numPartitions=7), chosen, "serial")
+
+    assert tuples(numbered.where(chosen), "serial") == [(serial,) for serial in range(1, 107)]
+    assert tuples(numbered.where(~chosen), "serial") == [(None,)] * 894
 
 
 def test_positions_run_on_across_the_slices_of_a_dominant_group(spark, setting):

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from daytally.commands.history import dates_of
 from daytally.operators import reports
 from daytally.operators.daily import daily_table
+from daytally.operators.joins import join_skewed
 from daytally.queries import LAST_30_DAYS, blocks, changes, datasets, habits
 from daytally.sources.export import Export
 from tests.support.rows import tuples, write_export
@@ -54,6 +56,23 @@ def test_uploads_are_read_once_and_reduced_to_days_before_meeting_by_user(spark,
     assert shuffle_keys(plan) == ["user_id", "user_id, log_date"]
 
 
+def test_a_hot_key_is_split_even_where_the_lookup_was_just_grouped_by_it(spark, plan_of, setting):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) as key")
+
+    joined = join_skewed(rows, rows.groupBy("key").count(), ["key"], "left")
+
+    assert len(joined.collect()) == 40_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_the_dates_of_commands_reach_the_scan_of_a_stored_table(spark, sample, plan_of):
+    commands = spark.sql("values (date '2026-09-30'), (date '2026-01-02'), (null) as t(log_date)")
+    plan = plan_of(Export(spark, sample)["time_blocks"].where(dates_of(commands)))
+    assert "PushedFilters: [In(log_date, [2026-01-02,2026-09-30])]" in plan
+
+
 def test_a_day_of_fifty_thousand_copies_is_not_worked_through_in_pairs(spark, tmp_path):
     copies = 50_000
     stored = {"start_time": "09:00", "end_time": "10:00"}

@@ -24,10 +24,12 @@ from daytally.models import (
     diagnostics,
     features,
     registry,
+    trees,
 )
+from daytally.models.training import fit_each, predictions
 from daytally.plans import evaluating, training
 from daytally.queries import forecasts, models
-from daytally.queries.features import labelled_days
+from daytally.queries._shared import labelled_days
 from daytally.sources.export import Export
 from daytally.sources.store import Store
 from tests.support.least_squares import figures, fold_figures, folds, predict, split, training_set
@@ -120,6 +122,24 @@ def test_tree_models_are_accurate_and_repeatable(
     assert_same_rows(query(spark, sample), result, tolerance=0)
 
 
+def test_a_forest_of_several_groves_has_all_its_trees_and_survives_saving(
+    spark, small_sample, tmp_path, monkeypatch
+):
+    data = labelled_days(spark, small_sample)
+    monkeypatch.setattr(trees, "ROWS_PER_GROVE", data.split.train.rows / 6.5)
+    [fitted] = fit_each([data], PLANNING, [FOREST])
+    forest = fitted[FOREST]
+
+    forest.save(spark, str(tmp_path))
+    loaded = trees.TreeModel.load(spark, str(tmp_path), forest.preprocessing)
+
+    assert [grove.getNumTrees for grove in loaded.groves] == [43] * 6 + [42]
+    assert len({grove.getSeed() for grove in loaded.groves}) == 7
+    assert sum(loaded.importances().values()) == approx(1)
+    expected = records(predictions(data.held_out, fitted))
+    assert_same_rows(predictions(data.held_out, {FOREST: loaded}), expected, tolerance=0)
+
+
 def test_saved_models_reproduce_their_test_figures(spark, trained, small_sample, tmp_path):
     export = Export(spark, small_sample)
     rows = records(evaluating.evaluate_models(spark, export, trained[0], str(tmp_path)))
@@ -133,7 +153,11 @@ def test_saved_models_reproduce_their_test_figures(spark, trained, small_sample,
     report = evaluating.read_report(spark, str(tmp_path), PLANNING)
     assert (len(report["largest_errors"]), report["warnings"]) == (5, [])
     assert set(report["importances"]) == set(CANDIDATES)
-    assert Store(spark, str(tmp_path))["planning_predictions"].count() == report["n_test"]
+    series = Store(spark, str(tmp_path))
+    assert series["planning_predictions"].count() == report["n_test"]
+    assert series["planning_importances"].count() == len(CANDIDATES) * 17
+    of_planning = [row for row in rows if row["model_mode"] == PLANNING]
+    assert_same_rows(series["planning_comparison"], of_planning)
 
 
 def test_evaluation_notices_changed_data_and_keeps_the_saved_fit(spark, trained, small_sample):
@@ -237,7 +261,7 @@ def test_unusable_metadata_is_refused(spark, tmp_path, planning_run, edit, compl
         registry.load_models(spark, str(tmp_path), PLANNING)
 
 
-@pytest.mark.parametrize("pattern", ["metadata.json", f"{LINEAR}/*.json", f"{TREE}/data/*.parquet"])
+@pytest.mark.parametrize("pattern", ["metadata.json", f"{LINEAR}/*.json", f"{TREE}/**/*.parquet"])
 def test_corrupt_files_are_refused(spark, tmp_path, planning_run, pattern):
     for file in planning_run.glob(pattern):
         # Made-up garbage that stands for a damaged file.
