@@ -22,13 +22,18 @@ def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None =
 
 
 def too_long(column: str) -> Column:
-    """Whether a text column, or a text field of a struct, exceeds its limit once trimmed."""
-    return F.length(trimmed(column)) > TEXT_LIMITS[column.rpartition(".")[2]]
+    """Whether a text column, or a text field of a struct, exceeds its limit once trimmed.
+
+    Trimming is costly, so here and below a cheap test comes first and settles nearly all rows.
+    """
+    limit = TEXT_LIMITS[column.rpartition(".")[2]]
+    return (F.octet_length(column) > limit) & (F.length(trimmed(column)) > limit)
 
 
 def blank_or_too_long(column: str) -> Column:
     """Whether a text that must have content has none, or exceeds its limit once trimmed."""
-    return ~F.length(trimmed(column)).between(1, TEXT_LIMITS[column])
+    starts_with_visible_ascii = F.col(column).between("!", "~")
+    return (~starts_with_visible_ascii & (trimmed(column) == "")) | too_long(column)
 
 
 def _labels(conditions: Mapping[str, Column]) -> list[Column]:

@@ -13,7 +13,7 @@ from daytally.operators import daily
 from daytally.operators.ordering import union_all
 from daytally.period import ALL_TIME, Period
 from daytally.sources.export import Tables
-from daytally.sources.scratch import materialize
+from daytally.sources.scratch import materialize, scratch_table
 from daytally.sources.store import Store, Upsert
 
 DAILY_TABLE = "daily_table"
@@ -56,8 +56,9 @@ def write_daily_table_before(
 def refresh_daily_table(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
     """Merge in all rows stamped since the table's cut-off, and return the days that changed.
 
-    Only days that such a row can affect are summed again, however old they are. Deleted rows and
-    edited habits or blocks leave no stamp; after those, write the table anew.
+    Only days that such a row can affect are derived again, however old they are, and only those
+    that changed are written. Deleted rows and edited habits or blocks leave no stamp; after those,
+    write the table anew.
     """
     store = Store(spark, folder)
     if not store.properties.get("cut_off"):
@@ -73,9 +74,8 @@ def refresh_daily_table(spark: SparkSession, tables: Tables, folder: str) -> Dat
         ]
     )
     parts = daily.sum_parts([daily.logged_parts(tables)])
-    current = daily.active_days(
-        parts.join(affected.distinct(), DAY_KEY, "left_semi"), tables["habits"]
-    )
+    parts = parts.join(scratch_table(affected.distinct()), DAY_KEY, "left_semi")
+    current = daily.active_days(parts, tables["habits"])
     kind = F.when(F.isnull("before"), "inserted").otherwise("updated")
     changed = materialize(
         current.join(written.select(*DAY_KEY, F.struct(*MEASURES).alias("before")), DAY_KEY, "left")

@@ -14,51 +14,86 @@ from daytally.sources.export import open_tables
 
 
 def stored_rule_audit(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Stored rows that break an entry rule."""
+    """Stored rows that break an entry rule.
+
+    The store does not enforce text limits or dates, so rows may hold what a command would be
+    rejected for. One row per stored row and rule.
+    """
     return audits.broken_entry_rules(open_tables(spark, folder), today)
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored rows whose parent is missing."""
+    """Stored rows whose parent is missing.
+
+    Tables are exported one after another, so a child can outlive its parent. Only the direct parent
+    is looked for.
+    """
     return audits.orphans(open_tables(spark, folder))
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Habit names, blocks, dataset days and commands that occur more than once."""
+    """Habit names, blocks, dataset days and commands that occur more than once.
+
+    These are the repeats that no key prevents: names that differ only in case, blocks saved twice,
+    days listed twice and redeliveries. One row per group.
+    """
     return audits.duplicates(open_tables(spark, folder))
 
 
 def habit_command_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The rules that each habit command breaks on its own."""
+    """The rules that each habit command breaks on its own.
+
+    No stored row is consulted, so these are faults that a device could have caught. One row per
+    command and rule.
+    """
     feed = open_tables(spark, folder)["habit_commands"]
     return checks.violations(checks.check_habit_commands(feed))
 
 
 def block_command_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The rules that each block command breaks on its own."""
+    """The rules that each block command breaks on its own.
+
+    Dates, times, task name, category and priority are checked. One row per command and rule.
+    """
     feed = open_tables(spark, folder)["block_commands"]
     return checks.violations(checks.check_block_commands(feed))
 
 
 def day_command_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The rules that each daily-record or photo command breaks on its own."""
+    """The rules that each daily-record or photo command breaks on its own.
+
+    Ranges, cleared fields, and the type and size of photos are checked. One row per command and
+    rule.
+    """
     feed = open_tables(spark, folder)["day_commands"]
     return checks.violations(checks.check_day_commands(feed))
 
 
 def habit_ref_resolve(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored habit that each command means, found by id or by name."""
+    """The stored habit that each command means, found by id or by name.
+
+    Names match regardless of ASCII case, so several habits may answer to one. The oldest is taken,
+    and the number of matches shows the ambiguity.
+    """
     tables = open_tables(spark, folder)
     checked = checks.check_habit_commands(checks.delivered_once(tables["habit_commands"]))
     return catalog.resolution_report(checked, tables["habits"])
 
 
 def model_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """For each user and mode, whether the saved model is usable and current."""
+    """For each user and mode, whether the saved model is usable and current.
+
+    It tells which devices should train again: the file may be absent, unreadable, made for
+    something else, or older than the user's latest records.
+    """
     tables = open_tables(spark, folder)
     return device_files.audit(tables["app_users"], tables["model_files"], tables["daily_records"])
 
 
 def model_reselection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each saved run's simplest candidate that is nearly as good as its best."""
+    """Each saved run's simplest candidate that is nearly as good as its best.
+
+    A gain of up to 2% in cross-validated error does not pay for a more complex model. Test figures
+    have no say.
+    """
     return device_files.reselect(open_tables(spark, folder)["model_files"])

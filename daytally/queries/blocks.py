@@ -10,21 +10,35 @@ from daytally.sources.export import open_tables
 
 
 def block_list(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
-    """Each user's blocks in agenda order."""
+    """Each user's blocks in agenda order.
+
+    Blocks are numbered per user by date and start time, with their duration and priority label.
+    """
     return blocks.agenda(open_tables(spark, folder)["time_blocks"], period)
 
 
 def block_stats(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
-    """Each user's planned and completed blocks and hours."""
+    """Each user's planned and completed blocks and hours.
+
+    Overall, for study and deep work, and as a list by category. Overlapping blocks count in full.
+    """
     tables = open_tables(spark, folder)
     return blocks.user_totals(tables["app_users"], tables["time_blocks"], period)
 
 
 def block_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored blocks that collide with others."""
+    """The stored blocks that collide with others.
+
+    Commands refuse overlaps, but devices that share an account can still store them. Each block
+    comes with the number of its collisions and the first block that it collides with.
+    """
     return overlaps.colliding_blocks(open_tables(spark, folder)["time_blocks"])
 
 
 def block_conflict_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of blocks that overlaps tie together, with the time that is booked twice."""
+    """Groups of blocks that overlaps tie together, with the time that is booked twice.
+
+    A chain of overlaps is one group, and one thing for the user to sort out. The excess minutes
+    tell how far planned hours are overstated.
+    """
     return overlaps.conflict_groups(open_tables(spark, folder)["time_blocks"])

@@ -14,56 +14,91 @@ from daytally.sources.scratch import scratch_folder
 
 
 def dataset_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """The status and fault counts of every user's file."""
+    """The status and fault counts of every user's file.
+
+    Bad dates, repeated days, non-numeric cells or a lack of scores refuse a file. Faults that
+    cleaning can repair only give warnings.
+    """
     report_folder = scratch_folder(spark, "validation")
     return importing.validate_dataset(spark, _unpack_uploads(spark, folder), report_folder)
 
 
 def dataset_import_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted files as a typed and cleaned daily table."""
+    """The accepted files as a typed and cleaned daily table.
+
+    Numbers out of range become null, then completed values are lowered to their plan. Nothing is
+    filled in. Refused files are quarantined whole.
+    """
     target = scratch_folder(spark, "imports")
     return importing.import_dataset(spark, _unpack_uploads(spark, folder), target)
 
 
 def dataset_info(spark: SparkSession, folder: str) -> DataFrame:
-    """Statistics of each measure of each accepted file, after cleaning."""
+    """Statistics of each measure of each accepted file, after cleaning.
+
+    A look at a dataset before training on it: one row per user and measure, with the file's dates.
+    """
     return datasets.profile(datasets.imported_days(_lines(spark, folder)))
 
 
 def dataset_column_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Faulty cells per measure, over all files."""
+    """Faulty cells per measure, over all files.
+
+    A measure that is faulty for many users points to an exporting tool rather than to typing.
+    """
     return datasets.column_quality(_lines(spark, folder))
 
 
 def dataset_date_faults(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines whose date is missing, invalid or repeated."""
+    """The lines whose date is missing, invalid or repeated.
+
+    These are the lines to repair in a refused file. A repeated day names the line that had it
+    first.
+    """
     return datasets.date_faults(_lines(spark, folder))
 
 
 def dataset_cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """What cleaning does to each accepted file."""
+    """What cleaning does to each accepted file.
+
+    It counts the values that are nulled or capped, and the lines that training drops for want of a
+    score.
+    """
     verdicts = datasets.file_verdicts(datasets.file_days(_lines(spark, folder)))
     return datasets.cleaning_summary(verdicts)
 
 
 def approx_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated quartiles and distinct values of each measure, before cleaning."""
+    """Estimated quartiles and distinct values of each measure, before cleaning.
+
+    Cleaning would hide wrong units, such as sleep in minutes, and coarse scales. Here they show.
+    """
     return sketches.raw_line_profile(_lines(spark, folder))
 
 
 def plan_layout_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Time blocks that add up to the hour totals of the imported days."""
+    """Time blocks that add up to the hour totals of the imported days.
+
+    Datasets hold only totals. Blocks of up to two hours, from 08:00 on, make them visible in an
+    agenda.
+    """
     return layout.lay_out_blocks(datasets.imported_days(_lines(spark, folder)))
 
 
 def plan_allocate_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """Habit records that add up to the completion rates of the imported days."""
+    """Habit records that add up to the completion rates of the imported days.
+
+    Datasets do not say which habits were done, so they are drawn at random, the same on each run.
+    """
     days = datasets.imported_days(_lines(spark, folder))
     return layout.allocate_marks(days, open_tables(spark, folder)["habits"])
 
 
 def dataset_export_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily table as it reads back from CSV files with four significant digits."""
+    """The daily table as it reads back from CSV files with four significant digits.
+
+    The files have the layout of an uploaded dataset, so they can be imported elsewhere.
+    """
     days = daily_table(open_tables(spark, folder))
     written = importing.export_dataset(days, scratch_folder(spark, "dataset"))
     return dataset_csv.read_days(spark, written)
@@ -72,13 +107,21 @@ def dataset_export_csv(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_combine_sources(
     spark: SparkSession, folder: str, source: str = preparing.COMBINED
 ) -> DataFrame:
-    """Uploaded and logged days together; where both have a date, the logged day wins."""
+    """Uploaded and logged days together; where both have a date, the logged day wins.
+
+    It gives a new user enough history to train on. The winning row is taken whole and is not
+    cleaned yet.
+    """
     target = scratch_folder(spark, "source")
     return preparing.write_source_days(open_tables(spark, folder), source, target)
 
 
 def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
-    """For each user, whether the pending day commands change what models are trained on."""
+    """For each user, whether the pending day commands change what models are trained on.
+
+    The fingerprint covers the cleaned measures and ignores row order and journals, so it changes
+    only when retraining could matter.
+    """
     tables = open_tables(spark, folder)
     after = daily_table(with_records_merged(tables))
     return cleaning.compare_fingerprints(daily_table(tables), after)

@@ -22,7 +22,11 @@ START_OF_LAST_7_DAYS = datetime.combine(TODAY - timedelta(days=6), time.min)
 
 
 def daily_frame_extract(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
-    """The daily table: one row per user and active day."""
+    """The daily table: one row per user and active day.
+
+    A day is active if it has a daily record or a block. Reports and models all start from these 14
+    measures. Hours are 0 without blocks; completed habits are null if none was recorded.
+    """
     target = scratch_folder(spark, "daily")
     return write_daily_table(spark, open_tables(spark, folder), target, period)
 
@@ -30,27 +34,44 @@ def daily_frame_extract(spark: SparkSession, folder: str, period: Period = ALL_T
 def daily_frame_refresh(
     spark: SparkSession, folder: str, cut_off: datetime = START_OF_LAST_7_DAYS
 ) -> DataFrame:
-    """The days that change when a daily table written at the cut-off is brought up to date."""
+    """The days that change when a daily table written at the cut-off is brought up to date.
+
+    Late rows can alter days of any age, and a new habit alters all days since its start. Only days
+    whose measures differ are written and returned, as inserted or updated.
+    """
     tables, target = open_tables(spark, folder), scratch_folder(spark, "daily")
     write_daily_table_before(spark, tables, target, cut_off)
     return refresh_daily_table(spark, tables, target)
 
 
 def day_show(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> DataFrame:
-    """Each day in full: record, journal, photos, block totals and habit totals."""
+    """Each day in full: record, journal, photos, block totals and habit totals.
+
+    Unlike in the daily table, a day on which only habits were marked has a row too.
+    """
     return journal.day_views(open_tables(spark, folder), period)
 
 
 def day_list(spark: SparkSession, folder: str, period: Period = UP_TO_TODAY) -> DataFrame:
-    """Each user's daily records with the start of the journal entry."""
+    """Each user's daily records with the start of the journal entry.
+
+    Records are numbered per user in date order, for paging through them.
+    """
     return journal.record_list(open_tables(spark, folder)["daily_records"], period)
 
 
 def score_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each score with its trailing seven-day mean."""
+    """Each score with its trailing seven-day mean.
+
+    The mean spans calendar days, so a gap in logging shrinks it and never brings in older scores.
+    """
     return reports.score_trend(open_tables(spark, folder)["daily_records"])
 
 
 def formula_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Every active day scored by the fixed formula."""
+    """Every active day scored by the fixed formula.
+
+    It needs no training, which makes it a yardstick for the models and for users' own ratings. The
+    score is null if a self-reported input is.
+    """
     return scoring.formula_scores(daily_table(open_tables(spark, folder)))

@@ -28,12 +28,18 @@ _FOLD = (
 
 
 def training_readiness(spark: SparkSession, folder: str) -> DataFrame:
-    """Which sources give each user enough scored days to train on."""
+    """Which sources give each user enough scored days to train on.
+
+    Logged days alone must number 60; uploads, alone or combined with them, 30.
+    """
     return preparing.readiness(open_tables(spark, folder))
 
 
 def training_set_prepare(spark: SparkSession, folder: str) -> DataFrame:
-    """The scored days, cleaned, with their calendar, ratio and lag inputs."""
+    """The scored days, cleaned, with their calendar, ratio and lag inputs.
+
+    Unscored days are dropped last, so they still feed the lags of the days after them.
+    """
     target = scratch_folder(spark, "training")
     return preparing.write_training_set(open_tables(spark, folder), target)
 
@@ -41,14 +47,20 @@ def training_set_prepare(spark: SparkSession, folder: str) -> DataFrame:
 def chronological_split(
     spark: SparkSession, folder: str, test_fraction: float = TEST_FRACTION, at: date | None = None
 ) -> DataFrame:
-    """The side of the split, by a fraction of the dates or at a given one, of each scored day."""
+    """The side of the split, by a fraction of the dates or at a given one, of each scored day.
+
+    Neighbouring days are alike, so a random split would leak. All users share one split date.
+    """
     data = scored_records(spark, folder, test_fraction, at)
     split_date = date_literal(at or data.split.held_out.first)
     return data.rows.select(*DAY_KEY, data.split.side(), split_date.alias("split_date"))
 
 
 def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
-    """The dates and sizes of the cross-validation folds."""
+    """The dates and sizes of the cross-validation folds.
+
+    Each of the five folds validates on a block of train dates and fits on all dates before it.
+    """
     folds = (
         {
             "fold_number": number,
@@ -65,7 +77,10 @@ def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preprocessing_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact median, mean and scale of every numeric input over the train rows."""
+    """The exact median, mean and scale of every numeric input over the train rows.
+
+    Test rows have no part in them. Mean and scale are taken after the median has filled the gaps.
+    """
     train = scored_records(spark, folder).split.train
     days = daily_table(open_tables(spark, folder), Period(end=train.last))
     rows = scratch_table(labelled_rows(days))
@@ -80,18 +95,29 @@ def preprocessing_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated median of every numeric input over the train rows."""
+    """The estimated median of every numeric input over the train rows.
+
+    One pass with a sketch, for a quick look at training sets that are too large for exact medians.
+    """
     train = scored_records(spark, folder).split.train
     rows = labelled_rows(daily_table(open_tables(spark, folder), Period(end=train.last)))
     return sketches.approximate_medians(rows, numeric_inputs(RETROSPECTIVE))
 
 
 def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The planning inputs of every scored day, filled and standardised."""
+    """The planning inputs of every scored day, filled and standardised.
+
+    This is what the linear model sees, with the weekday as seven indicators. Test rows are scaled
+    by the train statistics.
+    """
     data = labelled_days(spark, folder)
     return preparing.standardised_matrix(data, PLANNING, scratch_folder(spark, "matrix"))
 
 
 def leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each input changes when a day's own outcomes are hidden."""
+    """How often each input changes when a day's own outcomes are hidden.
+
+    A planning input that changes would leak the outcome into its forecast, so all of them must show
+    0. Each user's latest scored day is tried.
+    """
     return diagnostics.leakage_audit(daily_table(open_tables(spark, folder)))

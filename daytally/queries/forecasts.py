@@ -18,14 +18,22 @@ from daytally.sources.scratch import scratch_folder
 
 
 def prediction_request_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Which requests can be answered, and what the others lack."""
+    """Which requests can be answered, and what the others lack.
+
+    A request is refused for a bad date or override, for explaining a future day, or for a required
+    input that is neither stored nor overridden.
+    """
     return _assembled_requests(spark, folder).select(
         "request_id", "user_id", "model_mode", "log_date", "status", "missing_inputs"
     )
 
 
 def prediction_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    """The model inputs of each answerable request."""
+    """The model inputs of each answerable request.
+
+    Overrides replace stored values, and lags come from the week before. Planning requests never see
+    the day's outcomes.
+    """
     answerable = _assembled_requests(spark, folder).where(F.col("status") == requests.OK)
     return answerable.select("request_id", "model_mode", *ALL_INPUTS, "imputed_lags")
 
@@ -33,7 +41,11 @@ def prediction_inputs(spark: SparkSession, folder: str) -> DataFrame:
 def predict_requests_batch(
     spark: SparkSession, folder: str, model_folder: str | None = None
 ) -> DataFrame:
-    """The answer to every request, from the selected model of its mode."""
+    """The answer to every request, from the selected model of its mode.
+
+    An answer comes with the model's typical error and the lags that had to be filled in. A refused
+    request has only its status.
+    """
     tables, target = open_tables(spark, folder), scratch_folder(spark, "answers")
     model_folder = model_folder or freshly_trained(spark, folder, *MODES)
     answers = forecasting.answer_requests(tables, tables["predict_requests"], model_folder, target)
@@ -51,7 +63,10 @@ def predict_requests_batch(
 def morning_forecast(
     spark: SparkSession, folder: str, day: date = TODAY, model_folder: str | None = None
 ) -> DataFrame:
-    """Every user's forecast for a day, from what is known in the morning."""
+    """Every user's forecast for a day, from what is known in the morning.
+
+    Users who lack a required input are told which, so that they can be reminded to log it.
+    """
     tables, target = open_tables(spark, folder), scratch_folder(spark, "forecasts")
     model_folder = model_folder or freshly_trained(spark, folder, PLANNING)
     return forecasting.write_morning_forecast(spark, tables, day, model_folder, target).select(

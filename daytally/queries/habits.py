@@ -15,7 +15,10 @@ from daytally.sources.export import open_tables
 def habit_list(
     spark: SparkSession, folder: str, today: date = TODAY, include_archived: bool = False
 ) -> DataFrame:
-    """Each habit with whether it is due today and still open."""
+    """Each habit with whether it is due today and still open.
+
+    This is the morning checklist. It also tells the next day on which each habit is due.
+    """
     return habits.due_list(*_habits_and_records(spark, folder), today, include_archived)
 
 
@@ -27,30 +30,48 @@ def habit_record_list(spark: SparkSession, folder: str, period: Period = ALL_TIM
 def habit_history(
     spark: SparkSession, folder: str, today: date = TODAY, start: date | None = None
 ) -> DataFrame:
-    """Every habit day by day, labelled as done, missed or not due."""
+    """Every habit day by day, labelled as done, missed or not due.
+
+    Days without a record are filled in, so that a forgotten day can be told from one that was
+    marked as missed.
+    """
     return habits.history(*_habits_and_records(spark, folder), today, start)
 
 
 def habit_day_summary(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Planned and completed habits per user and calendar day."""
+    """Planned and completed habits per user and calendar day.
+
+    Completions are null, not 0, on a day without any habit record: the user may just not have
+    logged them.
+    """
     return habits.day_summary(*_habits_and_records(spark, folder), today)
 
 
 def habit_stats(
     spark: SparkSession, folder: str, today: date = TODAY, start: date | None = None
 ) -> DataFrame:
-    """Each active habit's streaks, and its completion rate over its whole life or from a date."""
+    """Each active habit's streaks, and its completion rate over its whole life or from a date.
+
+    Only scheduled days count. Today is still under way, so it does not break the current streak.
+    """
     statistics = streaks.habit_statistics(*_habits_and_records(spark, folder), today, start)
     return statistics.drop("habit_name")
 
 
 def habit_streak_runs(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Every streak of every habit."""
+    """Every streak of every habit.
+
+    A streak is a run of scheduled days that were all completed. For a weekdays habit, Monday
+    follows Friday.
+    """
     return streaks.streak_runs(*_habits_and_records(spark, folder), today)
 
 
 def habit_weekly_progress(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Each active habit's completion rate and streaks at the end of every week."""
+    """Each active habit's completion rate and streaks at the end of every week.
+
+    Weeks without records are included, so that a lapse shows in the series.
+    """
     return streaks.weekly_progress(*_habits_and_records(spark, folder), today)
 
 

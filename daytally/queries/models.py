@@ -34,28 +34,45 @@ from daytally.sources.scratch import scratch_folder
 
 
 def train_planning_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and compare the start-of-day models on all logged days."""
+    """Train and compare the start-of-day models on all logged days.
+
+    One row per candidate and one for the baseline. The lowest cross-validated error selects; test
+    figures are only reported.
+    """
     return _train(spark, folder, PLANNING, LOGGED)
 
 
 def train_retrospective_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and compare the models that explain a finished day's score."""
+    """Train and compare the models that explain a finished day's score.
+
+    They also see the day's outcomes, so they fit better and must never be used to forecast.
+    """
     return _train(spark, folder, RETROSPECTIVE, LOGGED)
 
 
 def train_combined_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and compare the planning models on uploaded and logged days together."""
+    """Train and compare the planning models on uploaded and logged days together.
+
+    A user's lags run across both kinds of days.
+    """
     return _train(spark, folder, PLANNING, COMBINED)
 
 
 def train_personal_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and select a planning model for each user with enough history."""
+    """Train and select a planning model for each user with enough history.
+
+    Users rate their days differently, and a model of their own can learn that. Split, folds and
+    medians come from the user's days alone.
+    """
     model_folder = scratch_folder(spark, "models")
     return training.train_personal_models(spark, open_tables(spark, folder), model_folder)
 
 
 def cold_start_transfer(spark: SparkSession, folder: str) -> DataFrame:
-    """How well a model fitted on uploads alone predicts each user's logged days."""
+    """How well a model fitted on uploads alone predicts each user's logged days.
+
+    This is the accuracy to expect before anything is logged, beside that of predicting the mean.
+    """
     model_folder = scratch_folder(spark, "models")
     return training.train_cold_start(spark, open_tables(spark, folder), model_folder)
 
@@ -63,7 +80,11 @@ def cold_start_transfer(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_saved_models(
     spark: SparkSession, folder: str, model_folder: str | None = None
 ) -> DataFrame:
-    """Measure saved models on the data as the pending day commands leave it."""
+    """Measure saved models on the data as the pending day commands leave it.
+
+    The saved split date is kept, and the rows tell whether the data has changed since training.
+    Without a model folder, models are trained first.
+    """
     model_folder = model_folder or freshly_trained(spark, folder, *MODES)
     current = with_records_merged(open_tables(spark, folder))
     report_folder = scratch_folder(spark, "evaluation")
@@ -71,7 +92,10 @@ def evaluate_saved_models(
 
 
 def baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The test errors of always predicting the mean train score."""
+    """The test errors of always predicting the mean train score.
+
+    A model that does not beat these has learned nothing.
+    """
     data = scored_records(spark, folder)
     baseline = MeanModel.fit(data.train)
     return predictions(data.held_out, {BASELINE: baseline}).agg(
@@ -84,7 +108,10 @@ def baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linear_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The linear model's prediction for every held-out day, in both modes."""
+    """The linear model's prediction for every held-out day, in both modes.
+
+    Least squares on standardised inputs, shared by all users. Predictions are limited to 0 to 100.
+    """
     data = labelled_days(spark, folder)
     return union_all(
         predictions(data.held_out, models).select(
@@ -95,48 +122,77 @@ def linear_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tree_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The planning decision tree's prediction for every held-out day."""
+    """The planning decision tree's prediction for every held-out day.
+
+    The tree has at most six levels and at least ten rows per leaf, so it can be read.
+    """
     return _planning_predictions(spark, folder, TREE)
 
 
 def forest_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The planning random forest's prediction for every held-out day."""
+    """The planning random forest's prediction for every held-out day.
+
+    The mean of 300 trees, each fitted on a bootstrap sample of all train rows.
+    """
     return _planning_predictions(spark, folder, FOREST)
 
 
 def cross_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The errors of each planning candidate on each fold."""
+    """The errors of each planning candidate on each fold.
+
+    Their spread shows whether a lead over another candidate is more than chance. Predictions are
+    not limited here.
+    """
     return cross_validate(labelled_days(spark, folder), PLANNING)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranked inputs of every candidate in both modes."""
+    """The ranked inputs of every candidate in both modes.
+
+    Absolute coefficients on standardised inputs for the linear model; shares of the reduction in
+    error for the others.
+    """
     target = scratch_folder(spark, "importances")
     return training.write_importances(spark, open_tables(spark, folder), target)
 
 
 def error_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Size, bias and spread of the linear model's held-out errors."""
+    """Size, bias and spread of the linear model's held-out errors.
+
+    One row per mode, with the shares of days predicted within 5 and within 10 points.
+    """
     return metrics.error_summary(linear_test_predictions(spark, folder), ["model_mode"])
 
 
 def largest_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's five held-out days that the linear model got most wrong."""
+    """Each user's five held-out days that the linear model got most wrong.
+
+    Such days hint at what the inputs miss. They are ranked per mode and user.
+    """
     return metrics.largest_errors(linear_test_predictions(spark, folder), ["model_mode", "user_id"])
 
 
 def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """The distribution of the linear model's held-out errors."""
+    """The distribution of the linear model's held-out errors.
+
+    25 bins of equal width per mode, ready to be drawn. Skew or long tails show here.
+    """
     return metrics.residual_histogram(linear_test_predictions(spark, folder), "model_mode")
 
 
 def shuffled_target_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The planning candidates' errors when the scores are shuffled."""
+    """The planning candidates' errors when the scores are shuffled.
+
+    Shuffled scores cannot be predicted, so any accuracy that remains would be a leak.
+    """
     return diagnostics.shuffled_target_check(labelled_days(spark, folder))
 
 
 def personal_versus_pooled(spark: SparkSession, folder: str) -> DataFrame:
-    """For each user, the error of a linear model of their own beside that of the shared one."""
+    """For each user, the error of a linear model of their own beside that of the shared one.
+
+    It shows for whom a personal model pays. Both are measured on the same held-out days.
+    """
     data = labelled_days(spark, folder)
     [pooled] = fit_each([data], PLANNING, [LINEAR])
     return personal.versus_pooled(data, pooled[LINEAR])

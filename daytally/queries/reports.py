@@ -15,42 +15,71 @@ from daytally.sources.scratch import scratch_folder
 
 
 def analytics_summary(spark: SparkSession, folder: str, period: Period = LAST_30_DAYS) -> DataFrame:
-    """Every user's headline numbers."""
+    """Every user's headline numbers.
+
+    Means, totals, completion ratios and the best day of the period. A user who logged nothing still
+    has a row.
+    """
     return reporting.write_summary_report(*_in_and_out(spark, folder), period)
 
 
 def analytics_daily(spark: SparkSession, folder: str, period: Period = LAST_30_DAYS) -> DataFrame:
-    """Each logged day with its task and habit completion."""
+    """Each logged day with its task and habit completion.
+
+    A ratio is null if nothing was planned, and the habit rate also if no habit was recorded.
+    """
     return reporting.write_daily_report(*_in_and_out(spark, folder), period)
 
 
 def analytics_weekly(spark: SparkSession, folder: str, period: Period = UP_TO_TODAY) -> DataFrame:
-    """How much of the plan each user did each week."""
+    """How much of the plan each user did each week.
+
+    Weeks begin on Monday. Ratios are ratios of the week's sums, so busy days weigh more.
+    """
     return reporting.write_weekly_report(*_in_and_out(spark, folder), period)
 
 
 def analytics_habits(spark: SparkSession, folder: str, period: Period = LAST_30_DAYS) -> DataFrame:
-    """Each active habit's completion rate, streaks and rank."""
+    """Each active habit's completion rate, streaks and rank.
+
+    The rate covers the period, streaks all history up to its end. Rank 1 is the user's weakest
+    habit, the one that needs attention.
+    """
     return reporting.write_habit_report(*_in_and_out(spark, folder), period)
 
 
 def analytics_tasks(spark: SparkSession, folder: str, period: Period = LAST_30_DAYS) -> DataFrame:
-    """Planned and completed hours per user and category."""
+    """Planned and completed hours per user and category.
+
+    Study and deep work are always listed, so that their absence shows.
+    """
     return reporting.write_task_report(*_in_and_out(spark, folder), period)
 
 
 def analytics_focus(spark: SparkSession, folder: str, period: Period = UP_TO_TODAY) -> DataFrame:
-    """Every user's study and deep work."""
+    """Every user's study and deep work.
+
+    Totals, daily means and the best day. The correlation of deep work with the score is given from
+    five scored days on.
+    """
     return reporting.write_focus_report(*_in_and_out(spark, folder), period)
 
 
 def analytics_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The figures of every model that a device has saved."""
+    """The figures of every model that a device has saved.
+
+    One row per readable file and candidate. A figure that is absent or of the wrong kind is null,
+    and unreadable files are quarantined.
+    """
     return reporting.write_model_report(*_in_and_out(spark, folder))
 
 
 def approx_weekly_population(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Estimated active users and score quantiles per week."""
+    """Estimated active users and score quantiles per week.
+
+    Sketches replace exact counts, which would have to shuffle every user for every week. Users are
+    also counted over the trailing four weeks.
+    """
     tables = open_tables(spark, folder)
     return sketches.weekly_population(tables["daily_records"], tables["time_blocks"], today)
 

@@ -18,7 +18,10 @@ from daytally.streaming.replay import replay_tables, replay_uploads
 
 
 def stream_habit_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """The habit records after streaming all marks in order of arrival."""
+    """The habit records after streaming all marks in order of arrival.
+
+    The order of issue decides, so the result is that of the batch job however late a mark comes.
+    """
     export, inbox, target = _folders(spark, folder)
     stream = commands.habit_record_stream(inbox, export, target)
     replay_tables(stream, export, inbox, ["habit_commands"])
@@ -26,7 +29,10 @@ def stream_habit_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_day_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily records after streaming all updates and deletions in order of arrival."""
+    """The daily records after streaming all updates and deletions in order of arrival.
+
+    A late command still sets the fields that no later one has touched.
+    """
     export, inbox, target = _folders(spark, folder)
     stream = commands.daily_record_stream(inbox, export, target)
     replay_tables(stream, export, inbox, ["day_commands"])
@@ -34,7 +40,10 @@ def stream_day_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_block_admission(spark: SparkSession, folder: str) -> DataFrame:
-    """The decision on every added block, taken when it arrived."""
+    """The decision on every added block, taken when it arrived.
+
+    A user who was told that a block is booked must keep it, so here arrival decides, not issue.
+    """
     export, inbox, target = _folders(spark, folder)
     stream = commands.block_admission_stream(inbox, export, target)
     replay_tables(stream, export, inbox, ["block_commands"])
@@ -42,14 +51,20 @@ def stream_block_admission(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_block_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's daily block totals after streaming all blocks."""
+    """Each user's daily block totals after streaming all blocks.
+
+    Blocks are planned weeks ahead and backfilled months later, so no day is ever closed.
+    """
     export, inbox, target = _folders(spark, folder)
     replay_tables(totals.block_total_stream(inbox, target), export, inbox, ["time_blocks"])
     return Store(spark, target)[totals.BLOCK_TOTALS]
 
 
 def stream_habit_streaks(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Each habit's streaks after streaming all habit records."""
+    """Each habit's streaks after streaming all habit records.
+
+    A backfilled day can join two streaks, and does so when it arrives.
+    """
     export, inbox, target = _folders(spark, folder)
     stream = totals.streak_stream(inbox, export["habits"], today, target)
     replay_tables(stream, export, inbox, ["habit_records"])
@@ -57,7 +72,10 @@ def stream_habit_streaks(spark: SparkSession, folder: str, today: date = TODAY)
 
 
 def stream_daily_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily table after streaming its three sources."""
+    """The daily table after streaming its three sources.
+
+    The pieces of a day may arrive in any order. The result is that of the batch job.
+    """
     export, inbox, target = _folders(spark, folder)
     stream = totals.daily_table_stream(inbox, export["habits"], target)
     replay_tables(stream, export, inbox, totals.LOGGED_TABLES)
@@ -65,7 +83,10 @@ def stream_daily_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dataset_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """What was stored or quarantined of each user's file after streaming all uploads."""
+    """What was stored or quarantined of each user's file after streaming all uploads.
+
+    A file is judged once, when it arrives, and goes whole to one of the two tables.
+    """
     export, inbox, target = _folders(spark, folder)
     stream = uploads.upload_stream(spark, inbox.folder, target)
     replay_uploads(stream, export["daily_imports"], inbox.folder)
@@ -73,7 +94,10 @@ def stream_dataset_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """The linear models' answer to every request of the stream."""
+    """The linear models' answer to every request of the stream.
+
+    The models are saved before the stream starts. A redelivered request is not answered again.
+    """
     export, inbox, target = _folders(spark, folder)
     model_folder = scratch_folder(spark, "models")
     train_linear_models(spark, export, model_folder)

@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daytally.errors import DataError
 from daytally.sources import files
 from daytally.sources.schemas import LAYOUTS
 from daytally.sources.store import Store
@@ -34,6 +35,8 @@ class Export:
         return table in LAYOUTS and files.exists(self.spark, self.path(table))
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table not in self:
+            raise DataError(f"the export in {self.folder} has no table {table}")
         return self.spark.read.schema(LAYOUTS[table].ddl).parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.support.rows import write_export
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daytally import DataError
@@ -20,26 +22,53 @@ NEED_SCORED_DAYS = [
 NEED_LINES = ["dataset_import_clean", "dataset_validate"]
 
 
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> str:
+    """An export with one user and nothing else."""
+    return write_export(tmp_path_factory.mktemp("empty"), app_users=[{}])
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case. Small queries leave cores idle, so several run."""
+
+    def run(folder, name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            run, request.getfixturevalue(case["tables"]), case["name"]
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql.statements())
-def test_query_matches_its_sql(spark, export, name):
-    expected = by_sql(export, name)
-    result = QUERIES[name](spark, export)
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+def test_query_matches_its_sql(request, results, tables, name):
+    expected = by_sql(request.getfixturevalue(tables), name)
+    result = results[tables, name].result()
 
     assert expected
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+    assert result.column_names == list(expected[0])
+    assert_same_rows(result.to_pylist(), expected)
 
 
 @pytest.mark.parametrize("name", sql.statements())
-def test_query_copes_with_empty_tables(spark, tmp_path, name):
-    folder = write_export(tmp_path, app_users=[{}])
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_copes_with_empty_tables(empty, results, tables, name):
+    outcome = results[tables, name]
     if name in NEED_SCORED_DAYS + NEED_LINES:
         with pytest.raises(DataError):
-            QUERIES[name](spark, folder)
+            outcome.result()
     elif name == "leakage_audit":
-        assert [row.days_checked for row in QUERIES[name](spark, folder).collect()] == [0] * 20
+        assert outcome.result()["days_checked"].to_pylist() == [0] * 20
     else:
-        assert_same_rows(QUERIES[name](spark, folder), by_sql(folder, name))
+        assert_same_rows(outcome.result().to_pylist(), by_sql(empty, name))
 
 
 @pytest.mark.parametrize(

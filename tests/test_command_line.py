@@ -31,6 +31,9 @@ def test_a_refusal_is_one_line_and_a_failing_exit_code(messy, tmp_path, capsys):
     assert run("daily", messy, tmp_path, "--start", TODAY, "--end", days_ago(1)) == 1
     assert "error: the period starts on 2026-09-30" in capsys.readouterr().err
 
+    assert run("daily", tmp_path / "nowhere", tmp_path) == 1
+    assert "has no table daily_records" in capsys.readouterr().err
+
     assert run("forecast", messy, tmp_path / "models", tmp_path) == 1
     assert "no planning model has been trained" in capsys.readouterr().err
 

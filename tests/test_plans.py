@@ -6,9 +6,12 @@ import re
 
 import pytest
 
+from daytally.commands import checks
 from daytally.commands.history import dates_of
+from daytally.commands.records import summarise_records
 from daytally.operators import reports
 from daytally.operators.daily import daily_table
+from daytally.operators.datasets import column_quality, file_days
 from daytally.operators.joins import join_skewed
 from daytally.queries import LAST_30_DAYS, blocks, changes, datasets, habits
 from daytally.sources.export import Export
@@ -73,6 +76,25 @@ def test_the_dates_of_commands_reach_the_scan_of_a_stored_table(spark, sample, p
     assert "PushedFilters: [In(log_date, [2026-01-02,2026-09-30])]" in plan
 
 
+@pytest.mark.parametrize(
+    ("table", "step"),
+    [
+        ("habit_commands", checks.check_habit_commands),
+        ("block_commands", checks.check_block_commands),
+        ("day_commands", lambda feed: summarise_records(checks.check_day_commands(feed))),
+        ("daily_imports", file_days),
+        ("daily_imports", column_quality),
+    ],
+)
+def test_no_generated_method_is_too_long_for_the_jvm_to_compile(
+    spark, sample, setting, capsys, table, step
+):
+    setting("spark.sql.adaptive.enabled", "false")
+    step(Export(spark, sample)[table]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8_000
+
+
 def test_a_day_of_fifty_thousand_copies_is_not_worked_through_in_pairs(spark, tmp_path):
     copies = 50_000
     stored = {"start_time": "09:00", "end_time": "10:00"}
