@@ -43,6 +43,10 @@ class SavedModels:
     def selected(self) -> str:
         return self.metadata["selected_model"]
 
+    @property
+    def source(self) -> str:
+        return self.metadata["source"]
+
     @property
     def split_date(self) -> date:
         return date.fromisoformat(self.metadata["split_date"])

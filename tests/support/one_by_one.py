@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 from itertools import chain, count
 
@@ -25,6 +25,9 @@ class Tracker:
         self.rejections: dict[tuple[str, int], str] = {}
         self.habits = self._keyed("habits", "habit_id")
         self.blocks = self._keyed("time_blocks", "block_id")
+        self.ever_on_day = defaultdict(set)
+        for key, block in self.blocks.items():
+            self.ever_on_day[block["user_id"], block["log_date"]].add(key)
         self.marks = {
             (("stored", row["habit_id"]), row["log_date"]): row
             for row in read_table(folder, "habit_records")
@@ -98,13 +101,14 @@ class Tracker:
             if self.in_the_way(block) - {key}:
                 return "overlaps_block"
             self.blocks[key] = block
+            self.ever_on_day[block["user_id"], block["log_date"]].add(key)
         return None
 
     def in_the_way(self, block: Record) -> set[tuple[str, int]]:
         return {
             key
-            for key, other in self.blocks.items()
-            if other["user_id"] == block["user_id"]
+            for key in self.ever_on_day[block["user_id"], block["log_date"]]
+            if (other := self.blocks.get(key))
             and other["log_date"] == block["log_date"]
             and other["start_time"] < block["end_time"]
             and block["start_time"] < other["end_time"]

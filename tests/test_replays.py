@@ -98,6 +98,29 @@ def test_salting_the_block_commands_of_busy_users_changes_nothing(
     check_blocks(spark, messy)
 
 
+def test_salting_is_exact_where_twin_blocks_are_moved_and_deleted(spark, tmp_path, monkeypatch):
+    draw, stored, commands = random.Random(1), [], []
+
+    def place(user):
+        hour = draw.randrange(10, 14)
+        times = {"start_time": f"{hour}:00", "end_time": f"{hour + draw.randint(1, 2)}:00"}
+        day = days_ago(draw.randrange(3))
+        return times | {"user_id": user, "log_date": day, "task_name": f"Task {len(commands)}"}
+
+    for user in range(1, 61):
+        first_id = len(stored) + 1
+        stored += draw.choices([place(user) for _ in range(3)], k=10)
+        for verb in draw.choices(["add", "edit", "delete"], [1, 8, 2], k=70):
+            typed = place(user) | {"verb": verb, "block_id": draw.randint(first_id, len(stored))}
+            kept = draw.sample(["log_date", "start_time", "end_time"], draw.randrange(4))
+            unchanged = dict.fromkeys(kept if verb == "edit" else [])
+            commands.append(typed | {"log_date": str(typed["log_date"])} | unchanged)
+    monkeypatch.setattr(booking, "BUSY_STEPS", 5)
+    monkeypatch.setattr(booking, "WINNERS_PER_LANE", 3)
+
+    check_blocks(spark, write_export(tmp_path, time_blocks=stored, block_commands=commands))
+
+
 def test_no_lane_gets_much_of_a_user_whose_days_are_tied_by_moves(spark, tmp_path, monkeypatch):
     draw, run_lanes, lane_sizes = random.Random(0), lanes.run_lanes, []
 
