@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.errors import DataError
-from daytally.llm.components import connected_components, unite
 from daytally.llm.frames import broadcast_if_small, keep_once, nulls_last, row_key
 from daytally.llm.hashing import row_hashes, span_hashes
 from daytally.llm.texts import Texts, map_texts, ranges
+from daytally.operators.components import connected_components, unite
 from daytally.operators.joins import join_skewed
+from daytally.session import ship_code_with_tasks
 from daytally.sources.scratch import scratch_table
 
 SHINGLE_WORDS = 4
@@ -24,7 +25,7 @@ SLICE_FINGERPRINTS = 1024
 
 _BITS = 64
 _PIVOTS = 32
-_SPARE_CELL_BITS = 5
+_SPARE_CELL_BITS = 8
 
 
 def simhash_duplicates(
@@ -113,6 +114,7 @@ def fingerprint_links(
             node, root = _spanning_links(tiles, prints, max_distance)
             yield pa.record_batch({"node": node, "root": root})
 
+    ship_code_with_tasks()
     tiled = sliced.select(tile, "fingerprint").repartition("tile").sortWithinPartitions("tile")
     return tiled.mapInArrow(link, "node long, root long")
 
