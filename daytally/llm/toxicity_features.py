@@ -35,7 +35,7 @@ FEATURES = (
     *("punctuation_rate", "exclamation_rate", "obfuscation_rate", "obfuscated_hits"),
 )
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (4, 5, 7)
 _CONFIDENCE = 2.0
 _SMALL, _CAPITAL, _STAND_IN, _MARK = 1, 2, 4, 8
 _CLASSES = byte_table(
