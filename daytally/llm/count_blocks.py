@@ -41,7 +41,8 @@ def deal(ids: Columns, counts: Columns, shard_bits: int) -> pa.RecordBatch:
     hashes = row_hashes(ids)
     within_shard = ids[0] << 64 - _LEADING_ID_BITS | hashes & (1 << 64 - _LEADING_ID_BITS) - 1
     leading = shard_of(hashes, shard_bits) << 1 << 63 - shard_bits
-    hashes, ids, counts = summed(ids, counts, sort_order(leading | within_shard >> shard_bits), hashes)
+    order = sort_order(leading | within_shard >> shard_bits)
+    hashes, ids, counts = summed(ids, counts, order, hashes)
     return pack([*ids, *counts], shard_of(hashes, shard_bits))
 
 
@@ -67,7 +68,8 @@ def pack(columns: Columns, shards: np.ndarray) -> pa.RecordBatch:
             for plane in planes
         ]
         content = b"".join(parts) + stream.flush()
-        blocks.append(dict(zip(_BLOCK_TYPES, (int(shards[low]), high - low, bytes(widths), content))))
+        block = int(shards[low]), high - low, bytes(widths), content
+        blocks.append(dict(zip(_BLOCK_TYPES, block)))
     return pa.RecordBatch.from_pylist(blocks, pa.schema(_BLOCK_TYPES))
 
 

@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field that tags tokens as outside, beginning or inside a span."""
+"""A linear-chain conditional random field that tags tokens: outside, begin or inside a span."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ class Crf(NamedTuple):
     transitions: np.ndarray
 
     def emissions(self, features: np.ndarray) -> np.ndarray:
-        """Each tag's score over ``OUTSIDE`` at each token, from a row of feature numbers per kind."""
+        """Each tag's score over ``OUTSIDE`` at each token, from a row of features per kind."""
         scores = np.zeros((len(TAGS), features.shape[1]))
         for tag in (BEGIN, INSIDE):
             for numbers in features:
@@ -82,7 +82,8 @@ def fit_crf(features: np.ndarray, tags: np.ndarray, feature_count: int, epochs:
         by_feature = np.zeros_like(model.weights)
         for tag in (BEGIN, INSIDE):
             by_feature[tag] = sum(np.bincount(row, errors[:, tag], len(used)) for row in numbers)
-        for part, slope, history in zip(model, (by_feature, expected_moves - observed_moves), histories):
+        slopes = by_feature, expected_moves - observed_moves
+        for part, slope, history in zip(model, slopes, histories):
             slope += _PENALTY * part
             history += slope**2
             part -= _LEARNING_RATE * slope / np.sqrt(history)

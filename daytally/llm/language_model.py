@@ -64,7 +64,8 @@ class LanguageModel:
         """The model that was fitted into a folder."""
         if not exists(spark, f"{folder}/{_METADATA}"):
             raise ModelError(f"{folder} holds no finished language model")
-        return cls(**read_json(spark, f"{folder}/{_METADATA}") | {"folder": qualified(spark, folder)})
+        saved = read_json(spark, f"{folder}/{_METADATA}")
+        return cls(**saved | {"folder": qualified(spark, folder)})
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, without a shuffle: ``doc_id, n_tokens, n_known, base_score, score, perplexity``.
@@ -82,7 +83,8 @@ class LanguageModel:
                 scorers.append(_Scorer(self))
             return scorers[0].measure(values)
 
-        scored = map_texts(docs, measure, "n_tokens long, n_known long, base_score double, score double")
+        columns = "n_tokens long, n_known long, base_score double, score double"
+        scored = map_texts(docs, measure, columns)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -209,7 +211,7 @@ def _padded(word_ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.nd
 
 
 def _count_words(texts: DataFrame, tables: _Tables, shard_bits: int) -> DataFrame:
-    """Store each word's count and id. Ids go by frequency within a shard, so common ones are low."""
+    """Store each word's count and id. Ids go by frequency in a shard, so common ones are low."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, values in chunks(batches, 2 * _COUNTED_AT_ONCE):
@@ -250,7 +252,8 @@ def _gram_writer(tables: _Tables, length: int, shard_bits: int) -> Callable[[pa.
     def store(blocks: pa.Table) -> pa.Table:
         records = unpack(blocks)
         hashes = row_hashes(records[:length])
-        hashes, ids, figures = summed(records[:length], records[length:], sort_order(hashes), hashes)
+        order = sort_order(hashes)
+        hashes, ids, figures = summed(records[:length], records[length:], order, hashes)
         del records
         table, counted = f"{length}-grams", figures[0] > 0
         write_shard(tables.path(table), shard_bits, hashes, figures, compact=True)
@@ -303,9 +306,11 @@ class _Scorer:
             found = grams.get(row_hashes([np.roll(ids, back) for back in reversed(range(length))]))
             count = found[0][places]
             discount = np.array([0.0, *self._model.discounts[length - 1]])[np.minimum(count, 3)]
-            np.divide(count - discount + spare * probability, total, out=probability, where=total > 0)
+            mass = count - discount + spare * probability
+            np.divide(mass, total, out=probability, where=total > 0)
             if length < self._order:
-                total, spare = (each[places - 1] for each in self._spare_mass(found[1:], length + 1))
+                total, spare = self._spare_mass(found[1:], length + 1)
+                total, spare = total[places - 1], spare[places - 1]
         return probability
 
     def _spare_mass(self, contexts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

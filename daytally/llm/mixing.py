@@ -110,7 +110,8 @@ def plan_mix(
     amount = F.greatest(size.cast("long"), F.lit(0)).alias("size")
     sizes = scratch_table(docs.select("doc_id", "source", amount, _draw(seed).alias("draw")))
 
-    sources = scratch_table(weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = scratch_table(weights(totals))
     targets = union_all(_capped_targets(sources, budget, max_epochs) for budget in budgets)
     wanted, whole = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     targets = targets.withColumns(
@@ -172,7 +173,8 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             sizes.where(F.col("size") > 0)
             .join(broadcast_if_small(boundary), inside)
             .groupBy(*rule, "need", F.shiftright("draw", shift).alias("bucket"))
-            .agg(F.sum("size").alias("size"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+            .agg(F.sum("size"), F.min("draw"), F.max("draw"))
+            .toDF(*rule, "need", "bucket", "size", "low", "high")
         )
         remaining = histogram.withColumn("need", F.col("need") - running + F.col("size"))
         boundary = scratch_table(remaining.where(F.col("need").between(0, F.col("size") - 1)))

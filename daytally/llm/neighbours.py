@@ -77,7 +77,7 @@ def nearest_neighbours(
         raise DataError("ask for one neighbour at least")
     left, right = scratch_table(_usable(queries)), scratch_table(_usable(candidates))
     rows, columns = (
-        parts_for(side.select(F.sum("width")).first()[0], block_components) for side in (left, right)
+        parts_for(side.agg(F.sum("width")).first()[0], block_components) for side in (left, right)
     )
     schema = arrow_schema(_LISTS)
 

@@ -72,7 +72,8 @@ def pack_pieces(
     """
     piece = F.struct("*").alias("row")
     pieces = pieces.drop("sequence_id", "offset")
-    drawn = scratch_table(pieces.select(F.xxhash64("doc_id", "piece", "length").alias("draw"), piece))
+    draw = F.xxhash64("doc_id", "piece", "length").alias("draw")
+    drawn = scratch_table(pieces.select(draw, piece))
     shards = parts_for(drawn.count(), pieces_per_shard)
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
@@ -93,7 +94,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``length``, its ``ids``, and the ``doc_ids`` at their ``offsets``."""
+    """One row per sequence: its ``length`` and ``ids``, and ``doc_ids`` at their ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -101,7 +102,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -86,7 +86,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest embeddings, among all, of every twentieth one."""
     vectors = read_table(spark, folder, "embeddings")
-    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(asking, vectors, NEIGHBOURS)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

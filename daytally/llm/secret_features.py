@@ -89,7 +89,7 @@ def tokens_of(texts: Texts) -> Tokens:
             cluster_kinds * 32 + cluster_build,
             kinds * 4 + attached * 2 + np.roll(attached, -1),
             build * 32 + cluster_build,
-            cluster_build * _FILE_KINDS + np.repeat(_file_kinds(texts, kinds, bounds), np.diff(bounds)),
+            cluster_build * _FILE_KINDS + _file_kinds(texts, kinds, bounds).repeat(np.diff(bounds)),
             *(_neighbours(shapes, bounds, step) for step in _NEIGHBOURING_SHAPES),
             *(_neighbours(words, bounds, step) for step in _NEIGHBOURING_WORDS),
         ]
@@ -99,7 +99,7 @@ def tokens_of(texts: Texts) -> Tokens:
 
 
 def _build(lengths: np.ndarray, switches: np.ndarray) -> np.ndarray:
-    """One of 32 classes by length and by changes between cases and digits, which random keys have."""
+    """One of 32 classes by length and by switches between cases and digits, as keys have them."""
     return _LENGTH_STEPS.take(lengths, mode="clip") * 4 + _SWITCH_STEPS.take(switches, mode="clip")
 
 

@@ -53,7 +53,7 @@ class Texts:
         return runs(~self.is_whitespace())
 
     def bounds(self, positions: np.ndarray) -> np.ndarray:
-        """Of ascending positions, those from ``bounds[i]`` up to ``bounds[i + 1]`` lie in text i."""
+        """Of ascending positions, those from ``bounds[i]`` to ``bounds[i + 1]`` lie in text i."""
         return np.append(np.searchsorted(positions, self.starts), len(positions))
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:

@@ -60,5 +60,6 @@ def frequent_lengths(encoder: Encoder, texts: Texts, entries: int) -> HashTable:
     )
     top = np.argsort(-counts, kind="stable")[:entries]
     table = HashTable.with_room_for(len(top))
-    table.put(hashes[top], encoder.lengths(texts, starts[first[top]], ends[first[top]], hashes[top]))
+    hashes, first = hashes[top], first[top]
+    table.put(hashes, encoder.lengths(texts, starts[first], ends[first], hashes))
     return table

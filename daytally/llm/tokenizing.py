@@ -23,8 +23,8 @@ _ENCODE_BATCH = 4096
 
 # Made-up text with every kind of place where a cut could change how a tokenizer reads it.
 _PROBE = (
-    " It's one of the  best,   e.g. 3.14... isn't it?\r\n\tNew York\n\n  x = f(a, b);   é. "
-    "▁ ▁▁ 日本語 　 ́a \x1c \x00 <s> a</s> <|endoftext|> b.\" ends  "
+    " It's one of the  best,   e.g. 3.14... isn't it?\r\n\tNew York\n\n  x = f(a, b); \u00a0 é. "
+    "▁ ▁▁ 日本語 \u3000 \u0301a \x1c \x00 <s> a</s> <|endoftext|> b.\" ends  "
 ).encode()
 
 
@@ -170,7 +170,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 def worker_encoder(tokenizer: Broadcast) -> Encoder:
-    """This worker's encoder. It lives in the broadcast value, so its cache serves task after task."""
+    """This worker's encoder. It lives in the broadcast value, so its cache outlasts a task."""
     state = tokenizer.value
     if "encoder" not in state:
         state["encoder"] = Encoder(state["suffix"], state["content"])

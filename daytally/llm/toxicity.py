@@ -67,7 +67,8 @@ class ToxicityModel:
         for number, ensemble in enumerate(self.ensembles):
             rows = _with_margin(rows, ensemble, f"margin_{number}")
         margins = [F.col(f"margin_{number}") for number in range(len(self.ensembles))]
-        calibrated = self.calibration.transform(rows.withColumn("margin", sum(margins) / len(margins)))
+        averaged = rows.withColumn("margin", sum(margins) / len(margins))
+        calibrated = self.calibration.transform(averaged)
         return calibrated.select("row.*", F.col("prediction").alias(name))
 
 
@@ -151,7 +152,9 @@ def _learn_lexicon(examples: DataFrame, prior: float, size: int) -> Lexicon:
     return Lexicon(chosen["term"].combine_chunks(), *counts, prior)
 
 
-def _features(rows: DataFrame, lexicon: Lexicon, text: Column, label: Column | None = None) -> Column:
+def _features(
+    rows: DataFrame, lexicon: Lexicon, text: Column, label: Column | None = None
+) -> Column:
     shared = rows.sparkSession.sparkContext.broadcast(tuple(lexicon))
     labelled = label is not None
 

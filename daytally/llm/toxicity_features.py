@@ -70,7 +70,7 @@ class Lexicon(NamedTuple):
 
 
 class Words:
-    """The words of some texts, as indices into their distinct forms, in lower case and undisguised."""
+    """The words of some texts, as indices into their forms in lower case and without disguise."""
 
     def __init__(self, texts: Texts) -> None:
         self.classes = texts.classes(_CLASSES)
@@ -111,7 +111,8 @@ def document_frequencies(texts: Texts, labels: np.ndarray) -> pa.RecordBatch:
     pairs = np.sort(pairs[pairs >= 0])
     term, owner = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
     toxic, clean = (
-        np.bincount(term[labels[owner] == label], minlength=len(terms.dictionary)) for label in (1, 0)
+        np.bincount(term[labels[owner] == label], minlength=len(terms.dictionary))
+        for label in (1, 0)
     )
     return pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean})
 

@@ -38,7 +38,7 @@ def odd_documents(long_words: int = 40_000) -> list[Document]:
         (3, " \t\n\v\f\r "),
         (4, "One"),
         (5, "  Two  WORDS "),
-        (6, "ÉCOLE İstanbul 日本語 😀 a b　 c ▁ ▁d é \x00 \x1c\x85 end"),
+        (6, "ÉCOLE İstanbul 日本語 😀 a\u00a0b\u3000 c ▁ ▁d e\u0301 \x00 \x1c\x85 end"),
         (7, "<s> </s> <unk> a<|endoftext|> <|ENDOFTEXT|> it's 3.14, e.g., x.,y"),
         (8, ordinary),
         (8, ordinary),

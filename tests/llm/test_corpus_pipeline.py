@@ -25,7 +25,8 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
 
     *corpora, packed = results
     assert all(docs.dtypes == corpora[0].dtypes for docs in corpora)
-    raw, polite, distinct, dissimilar, mixed = (Counter(tuples(d, "doc_id", "text")) for d in corpora)
+    contents = (Counter(tuples(docs, "doc_id", "text")) for docs in corpora)
+    raw, polite, distinct, dissimilar, mixed = contents
     assert {doc_id for doc_id, _ in raw - polite} == {doc_id for doc_id, toxic in labels if toxic}
     assert {doc_id for doc_id, _ in polite - distinct} == {901, 1, 2, 8, 10, None}
     assert {doc_id for doc_id, _ in distinct - dissimilar} == {902}

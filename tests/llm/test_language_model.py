@@ -109,7 +109,8 @@ def test_the_probabilities_after_any_context_sum_to_one():
 def test_a_model_of_no_words_still_scores(spark, seen):
     model, scored = fit_language_model(frame(spark, seen)), [(1, "some words"), (2, None)]
 
-    assert_same_rows(model.score(frame(spark, scored)), PlainModel([None] * len(seen), 3).rows(scored))
+    expected = PlainModel([None] * len(seen), 3).rows(scored)
+    assert_same_rows(model.score(frame(spark, scored)), expected)
     assert tuples(model.score(frame(spark, []))) == []
 
 

@@ -72,7 +72,8 @@ def test_thresholds_are_those_of_a_sort_and_nest_across_budgets(spark):
         for source, own in by_hash.groupby("source"):
             reachable = list(accumulate([*own["size"]] * 2, initial=0))
             taken = (own["size"] * own.doc_id.map(copies)).sum()
-            assert abs(taken - targets[source]) <= min(abs(n - targets[source]) for n in reachable) + 1
+            least_miss = min(abs(size - targets[source]) for size in reachable)
+            assert abs(taken - targets[source]) <= least_miss + 1
             assert own.doc_id.map(copies).is_monotonic_decreasing
         assert smaller <= copies
         smaller = copies

@@ -58,12 +58,14 @@ def test_odd_vectors_take_no_part(spark):
     others = [*enumerate(odd, 10), (None, [5.0, 5.0]), usable[0], (3, [9.0, 9.0])]
     vectors = vectors_of(spark, usable + others)
 
-    assert tuples(nearest_neighbours(vectors, vectors, 20)) == sorted(brute_force(usable, usable, 20))
+    found = nearest_neighbours(vectors, vectors, 20)
+    assert tuples(found) == sorted(brute_force(usable, usable, 20))
 
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors_of(spark, [(1, [1.0])]), vectors_of(spark, [])
-    assert tuples(nearest_neighbours(some, none, 3)) == tuples(nearest_neighbours(none, some, 3)) == []
+    assert tuples(nearest_neighbours(some, none, 3)) == []
+    assert tuples(nearest_neighbours(none, some, 3)) == []
 
 
 def test_the_query_matches_its_sql(spark, sample):

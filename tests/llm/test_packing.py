@@ -70,7 +70,8 @@ def test_a_piece_longer_than_a_sequence_is_refused():
 
 def test_odd_rows_come_back_out_of_their_sequences(spark):
     documents, capacity = [*odd_documents(5_000), *[(5, "again")] * 300], 64
-    pieces = cut_pieces(frame(spark, documents), tokenizer_path(queries.PACKING_TOKENIZER), capacity)
+    tokenizer = tokenizer_path(queries.PACKING_TOKENIZER)
+    pieces = cut_pieces(frame(spark, documents), tokenizer, capacity)
     packed = pack_pieces(pieces.withColumn("offset", pieces.start), capacity, pieces_per_shard=100)
 
     assert tuples(packed, *pieces.columns) == in_order(expected_pieces(documents, capacity))
@@ -85,7 +86,8 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
 
 def test_the_query_packs_a_corpus_nearly_without_waste(spark, sample):
     packed = queries.packed_pieces(spark, sample)
-    expected = [(*row, zlib.crc32(ids)) for *row, ids in expected_pieces(stored_documents(sample), 2048)]
+    pieces = expected_pieces(stored_documents(sample), 2048)
+    expected = [(*row, zlib.crc32(ids)) for *row, ids in pieces]
 
     assert tuples(packed, "doc_id", "piece", "start", "length", "ids_crc32") == sorted(expected)
     lengths = sequence_lengths(packed, 2048)

@@ -30,7 +30,7 @@ def tagger(spark):
 
 def plain_matches(text):
     found = [
-        *((m.start(2), 0, "assign", m.end(2), 12) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)),
+        *((m.start(2), 0, "assign", m.end(2), 12) for m in re.finditer(f"(?ai){ASSIGNMENT}", text)),
         *((m.start(), 1, "access", m.end(), 18) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.start(), 2, "hex", m.end(), 16) for m in re.finditer("[0-9a-f]+", text)),
     ]
@@ -38,12 +38,14 @@ def plain_matches(text):
 
 
 def scanned(spark, tagger, texts):
-    rows = sorted(records(scan_secrets(frame(spark, enumerate(texts)), tagger)), key=lambda r: r["doc_id"])
+    rows = records(scan_secrets(frame(spark, enumerate(texts)), tagger))
+    rows.sort(key=lambda row: row["doc_id"])
     return [[tuple(span.values()) for span in row["secrets"]] for row in rows]
 
 
 def path_score(emissions, transitions, path):
-    return emissions[range(len(path)), path].sum() + sum(transitions[move] for move in pairwise(path))
+    moves = sum(transitions[move] for move in pairwise(path))
+    return emissions[range(len(path)), path].sum() + moves
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -75,7 +77,7 @@ def test_skipping_hopeless_tokens_leaves_the_best_path(seed):
         "😀é PassWord : 'abcdefghijkl' token=short secret=0123456789abcdef",
         "token=token: abcdefghijklmnop",
         'api_key":"AKIAABCDEFGHIJKLMN" AKIAABCDEFGHIJKLM apikey\n=abcdefghijklmnop',
-        "toKen=abcdefghijklmnop 0123456789abcde x0123456789abcdefX",
+        "to\u212aen=abcdefghijklmnop 0123456789abcde x0123456789abcdefX",
     ],
 )
 def test_patterns_match_leftmost_and_drop_what_is_too_short(text):
@@ -100,7 +102,7 @@ def test_a_secret_without_a_pattern_is_added_in_code_points(spark, tagger):
 
 
 def test_odd_rows_are_scanned_whole_and_on_their_own(spark, tagger):
-    documents = [(doc_id, text and f"{text} secret=Zx81kLq07Pw3") for doc_id, text in odd_documents()]
+    documents = [(n, text and f"{text} secret=Zx81kLq07Pw3") for n, text in odd_documents()]
     docs = frame(spark, documents)
     rows = records(scan_secrets(docs, tagger))
 

@@ -22,7 +22,7 @@ from tests.support.rows import tuples
 
 FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [
-    *" \t\n\r\v\f.,'!ab1É日  　▁́\x85\x1c\x00",
+    *" \t\n\r\v\f.,'!ab1É日\u00a0\u2003\u3000▁\u0301\x85\x1c\x00",
     *("  ", "'s", "the", "<s>", "<|endoftext|>"),
 ]
 
@@ -67,13 +67,13 @@ def test_odd_rows_are_counted_alike_in_either_tier(spark, name, table_entries):
     counts = count_tokens(frame(spark, documents), tokenizer_path(name), table_entries)
 
     texts = [(doc_id, text or "") for doc_id, text in documents]
-    expected = [(doc_id, len(text.encode()), len(library_ids(name)(text))) for doc_id, text in texts]
+    expected = [(n, len(text.encode()), len(library_ids(name)(text))) for n, text in texts]
     assert tuples(counts) == in_order(expected)
 
 
 def test_the_query_counts_a_corpus_without_a_shuffle(spark, sample, capsys):
     counts = queries.token_counts(spark, sample)
-    lengths = [(doc_id, len(library_ids(FILES[0])(text))) for doc_id, text in stored_documents(sample)]
+    lengths = [(n, len(library_ids(FILES[0])(text))) for n, text in stored_documents(sample)]
 
     expected = sorted((doc_id, length, length > 4096) for doc_id, length in lengths)
     assert tuples(counts, "doc_id", "n_tokens", "over_limit") == expected

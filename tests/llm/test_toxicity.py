@@ -86,7 +86,7 @@ def test_odd_rows_are_learned_from_scored_and_filtered(spark):
     labels += [(1, 0), (2, None), (None, 1), (8, 0), (8, 0), (77_777, 1)]
     marks = spark.createDataFrame(labels, "doc_id long, toxic int")
     model = fit_toxicity(frame(spark, documents + odd_documents()), marks)
-    rude = [(50, f"{prose(60, 1)} gr0bnik ZWARF plonkus"), (51, f"grobnikov zwarfen {prose(40, 2)}")]
+    rude = [(50, f"{prose(60, 1)} gr0bnik ZWARF plonkus"), (51, f"grobnikov zwarfs {prose(40, 2)}")]
     docs = frame(spark, odd_documents() + rude)
 
     scores, kept = tuples(model.score(docs)), model.drop_toxic(docs)
