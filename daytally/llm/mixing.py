@@ -171,7 +171,7 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         )
         histogram = (
             sizes.where(F.col("size") > 0)
-            .join(broadcast_if_small(boundary), inside)
+            .join(broadcast_if_small(boundary.select(*rule, "need", "bucket")), inside)
             .groupBy(*rule, "need", F.shiftright("draw", shift).alias("bucket"))
             .agg(F.sum("size"), F.min("draw"), F.max("draw"))
             .toDF(*rule, "need", "bucket", "size", "low", "high")
