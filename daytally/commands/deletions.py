@@ -11,6 +11,7 @@ from daytally.measures import DAY_KEY
 from daytally.operators.ordering import union_all
 from daytally.sources.export import Tables
 from daytally.sources.schemas import COMMAND_FEEDS, STORED_TABLES, children_of
+from daytally.sources.store import DELETED
 
 
 def removed_rows(tables: Tables, deletes: Tables) -> DataFrame:
@@ -48,11 +49,11 @@ def removed_rows(tables: Tables, deletes: Tables) -> DataFrame:
     return union_all(listings)
 
 
-def without_removed(tables: Tables, table: str, removed: DataFrame) -> DataFrame:
-    """The rows of a table that :func:`removed_rows` does not list."""
+def removals(tables: Tables, table: str, removed: DataFrame) -> DataFrame:
+    """The rows of a table that :func:`removed_rows` lists, marked as deleted."""
     row_id = STORED_TABLES[table].id_column
     ids = removed.where(F.col("table_name") == table).select(F.col("row_id").alias(row_id))
-    return tables[table].join(ids, row_id, "left_anti")
+    return tables[table].join(ids, row_id, "left_semi").withColumn(DELETED, F.lit(True))
 
 
 def _listing(table: str, rows: DataFrame, cascaded: bool) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from daytally.commands.checks import LOG_COLUMNS, is_accepted, verb_is
 from daytally.functions import ColumnOrName, as_column
 from daytally.functions.clock import MINUTES_PER_DAY
+from daytally.functions.numeric import any_of
 from daytally.operators.ordering import union_all
 from daytally.sources.store import DELETED
 
-MAX_LISTED_DATES = 1_000
+_DATE_RANGES = 16
 
 
 def last_write(condition: Column, value: ColumnOrName = "verb") -> Column:
@@ -46,11 +48,26 @@ def summarise(decided: DataFrame, key: Sequence[str], *writes: Column) -> DataFr
 
 
 def with_earlier_writes(summary: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Bring a summary up to date with what an earlier summary holds for the same keys."""
+    """Bring a summary up to date with what earlier summaries hold for the same keys."""
     known = earlier.join(summary.where(F.isnull("rejection")), list(key), "left_semi")
     group = [*key, "rejection"]
     latest = (F.max(name).alias(name) for name in summary.columns if name not in group)
-    return summary.unionByName(known).groupBy(*group).agg(*latest)
+    return union_all([summary, known]).groupBy(*group).agg(*latest)
+
+
+def after_applied_writes(
+    summary: DataFrame, applied: DataFrame, key: Sequence[str], removal: str
+) -> DataFrame:
+    """The summary that puts new commands in their place among those that the rows already show.
+
+    A late write yields to one that was issued after it. If the ``removal`` of a key was applied
+    before, it voids the late writes that precede it, but does not remove the row a second time.
+    """
+    writes = [name for name in summary.columns if name not in (*key, "rejection")]
+    merged = with_earlier_writes(summary.withColumn("_new", F.col(removal)), applied, key)
+    is_new = F.equal_null("_new", removal)
+    standing = {name: F.when(is_new | follows(name, removal), F.col(name)) for name in writes}
+    return merged.withColumns(standing).drop("_new").where(any_of(map(F.isnotnull, writes)))
 
 
 def rejections(summary: DataFrame) -> DataFrame:
@@ -81,17 +98,22 @@ def fill_unchanged(edits: DataFrame, table: DataFrame, id_column: str) -> DataFr
     return edits.join(stored, id_column, "left").withColumns(kept).drop("_stored")
 
 
-def dates_of(commands: DataFrame) -> Column:
+def dates_of(commands: DataFrame, days_before: int = 0) -> Column:
     """A filter that spares a stored table most of the rows that no command's date can match.
 
-    Commands concern recent weeks. Their dates are listed as constants, so the scan can skip whole
-    row groups. If there are too many to list, the filter lets everything through.
+    The first and last date of each month are collected, and cut at their widest gaps into a few
+    ranges of constants, by which a scan skips files and row groups. A stray date costs one range.
     """
-    dates = commands.select("log_date").dropna().distinct().take(MAX_LISTED_DATES + 1)
-    if len(dates) > MAX_LISTED_DATES:
-        return F.lit(True)
-    listed = ", ".join(f"date '{day}'" for (day,) in dates)
-    return F.expr(f"log_date in ({listed})") if dates else F.lit(False)
+    day = F.unix_date("log_date")
+    months = commands.dropna(subset="log_date").groupBy(F.unix_date(F.trunc("log_date", "month")))
+    spans = sorted(row[1:] for row in months.agg(F.min(day) - days_before, F.max(day)).collect())
+    if not spans:
+        return F.lit(False)
+    gaps = [(last, first) for (_, last), (first, _) in pairwise(spans) if first > last + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _DATE_RANGES - 1]
+    edges = [spans[0][0], *chain(*sorted(widest)), spans[-1][1]]
+    dates = [F.date_from_unix_date(F.lit(edge)) for edge in edges]
+    return any_of(F.col("log_date").between(*span) for span in zip(dates[::2], dates[1::2]))
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

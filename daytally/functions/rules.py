@@ -38,3 +38,9 @@ def blank_or_too_long(column: str) -> Column:
 
 def _labels(conditions: Mapping[str, Column]) -> list[Column]:
     return [F.when(condition, name) for name, condition in conditions.items()]
+
+
+def change_kind(before: str, after: str) -> Column:
+    """What happened to a row, given its two states; either is null if there is no row."""
+    kinds = {"inserted": F.isnull(before), "deleted": F.isnull(after)}
+    return first_that_applies(kinds, "updated").alias("change_kind")

@@ -49,10 +49,11 @@ def with_position(
     return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, position)
 
 
-def with_serial(rows: DataFrame, chosen: Column, name: str) -> DataFrame:
+def with_serial(rows: DataFrame, chosen: Column, name: str) -> tuple[DataFrame, int]:
     """Number the chosen rows from 1 without gaps, in no particular order and without a shuffle.
 
     Each partition counts on from where those before it end; one count per partition is collected.
+    Returns all rows, and how many were chosen.
     """
     partition = F.spark_partition_id()
     index = F.monotonically_increasing_id() - F.shiftleft(partition.cast("bigint"), _INDEX_BITS)
@@ -63,4 +64,4 @@ def with_serial(rows: DataFrame, chosen: Column, name: str) -> DataFrame:
     sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
     firsts = F.expr(f"array({', '.join(map(str, accumulate(sizes, initial=1)))})")
     serial = F.when(chosen, F.get(firsts, "_partition") + F.col("_index"))
-    return placed.select(*rows.columns, serial.alias(name))
+    return placed.select(*rows.columns, serial.alias(name)), sum(counts.values())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,3 +46,8 @@ ALL_TIME = Period()
 def date_literal(day: date) -> Column:
     """A date constant that does not pass through any time zone on its way to the JVM."""
     return F.lit(day.isoformat()).cast("date")
+
+
+def moment_literal(moment: datetime) -> Column:
+    """A timestamp constant without a time zone, as the tables hold them."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -7,14 +7,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.commands.history import dates_of
 from daytally.errors import StoreError
+from daytally.functions.rules import change_kind
 from daytally.measures import DAY_KEY, MEASURES
 from daytally.operators import daily
 from daytally.operators.ordering import union_all
 from daytally.period import ALL_TIME, Period
+from daytally.sources import files
 from daytally.sources.export import Tables
-from daytally.sources.scratch import materialize, scratch_table
-from daytally.sources.store import Store, Upsert
+from daytally.sources.scratch import scratch_table
+from daytally.sources.store import DELETED, ByMonth, Store, Upsert
 
 DAILY_TABLE = "daily_table"
 
@@ -26,6 +29,8 @@ STAMPS = {
     "habit_records": "updated_at",
 }
 
+_HABIT_MEASURES = ["habits_planned", "habits_completed"]
+
 
 def logged_days(tables: Tables, period: Period = ALL_TIME) -> DataFrame:
     """The daily table of a period: read if the tables include a written one, else derived."""
@@ -37,9 +42,13 @@ def logged_days(tables: Tables, period: Period = ALL_TIME) -> DataFrame:
 def write_daily_table(
     spark: SparkSession, tables: Tables, folder: str, period: Period = ALL_TIME
 ) -> DataFrame:
-    """Write the daily table of a period in place of any earlier one."""
-    store = Store(spark, folder)
-    store.publish({DAILY_TABLE: daily.daily_table(tables, period)}, cut_off=None)
+    """Write the daily table of a period in place of any earlier one.
+
+    The table of a whole store notes the version that it shows, and can be refreshed from there.
+    """
+    store, days = Store(spark, folder), daily.daily_table(tables, period)
+    shown = _version_of(tables) if isinstance(tables, Store) and period == ALL_TIME else None
+    store.publish({DAILY_TABLE: ByMonth(days) if shown else days}, cut_off=None, shows=shown)
     return store[DAILY_TABLE]
 
 
@@ -49,45 +58,98 @@ def write_daily_table_before(
     """Write the daily table from the rows stamped before a cut-off, ready to be refreshed."""
     store = Store(spark, folder)
     days = daily.daily_table(_stamped(tables, "<", cut_off))
-    store.publish({DAILY_TABLE: days}, cut_off=cut_off.isoformat())
+    store.publish({DAILY_TABLE: ByMonth(days)}, cut_off=cut_off.isoformat(), shows=None)
     return store[DAILY_TABLE]
 
 
+def follows_store(source: Store, folder: str) -> bool:
+    """Whether a folder holds a daily table that shows some version of this store."""
+    shown = Store(source.spark, folder).properties.get("shows")
+    return bool(shown) and shown["store"] == _version_of(source)["store"]
+
+
 def refresh_daily_table(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
-    """Merge in all rows stamped since the table's cut-off, and return the days that changed.
+    """Bring a written daily table up to date, and return the days that changed.
 
-    Only days that such a row can affect are derived again, however old they are, and only those
-    that changed are written. Deleted rows and edited habits or blocks leave no stamp; after those,
-    write the table anew.
+    A table that follows a store takes in every row that later versions added, altered or removed.
+    One that was written up to a cut-off takes in the rows stamped since; stamps cannot show
+    deletions, or edits of habits and blocks. Either way only the affected days are derived again,
+    however old they are, and only those that changed are written.
     """
     store = Store(spark, folder)
-    if not store.properties.get("cut_off"):
-        raise StoreError(f"{folder} holds no daily table that was written up to a cut-off")
-    cut_off = datetime.fromisoformat(store.properties["cut_off"])
-    written, fresh = store[DAILY_TABLE], _stamped(tables, ">=", cut_off)
-
-    with_new_habits = fresh["habits"].select("user_id").distinct()
-    affected = union_all(
-        [
-            daily.logged_parts({**fresh, "habits": tables["habits"]}).select(*DAY_KEY),
-            written.join(with_new_habits, "user_id", "left_semi").select(*DAY_KEY),
-        ]
+    if isinstance(tables, Store) and follows_store(tables, folder):
+        fresh = tables.changes_since(store.properties["shows"]["version"], daily.SOURCE_TABLES)
+        progress = {"shows": _version_of(tables)}
+    elif cut_off := store.properties.get("cut_off"):
+        fresh = _stamped(tables, ">=", datetime.fromisoformat(cut_off))
+        progress = {"cut_off": _after_latest_stamp(fresh) or cut_off}
+    else:
+        raise StoreError(f"{folder} holds no daily table of this store, and none up to a cut-off")
+
+    affected = scratch_table(_affected_days(tables, fresh, store[DAILY_TABLE]))
+    changed = scratch_table(changed_days(tables, affected))
+    if any(store.properties[name] != value for name, value in progress.items()):
+        upserts = changed.withColumn(DELETED, F.col("change_kind") == "deleted")
+        store.publish({DAILY_TABLE: Upsert(upserts, DAY_KEY)}, **progress)
+    return changed
+
+
+def changed_days(tables: Tables, affected: DataFrame) -> DataFrame:
+    """Those of the affected days whose measures differ from what they were ``before``.
+
+    Each source is cut down to these days before anything is summed. Records and blocks are read
+    only for days that were ``relogged``; on the others, only the habit counts can have changed.
+    """
+
+    def on(days: DataFrame, parts: DataFrame) -> DataFrame:
+        return parts.where(dates_of(days)).join(days.select(*DAY_KEY), DAY_KEY, "left_semi")
+
+    habits = tables["habits"].join(affected.select("user_id").distinct(), "user_id", "left_semi")
+    entries = daily.record_parts(tables["daily_records"]), daily.block_parts(tables["time_blocks"])
+    parts = [
+        affected.select(*DAY_KEY),
+        on(affected.where("relogged"), union_all(entries)),
+        on(affected, daily.mark_parts(habits, tables["habit_records"])),
+        daily.habit_parts(habits),
+    ]
+    recounted = (name if name in _HABIT_MEASURES else f"before.{name}" for name in MEASURES)
+    after = F.when(F.col("relogged"), F.when(daily.is_active(), F.struct(*MEASURES))).when(
+        F.isnotnull("before"), F.struct(*recounted)
+    )
+    return (
+        daily.with_measures(daily.sum_parts(parts))
+        .join(affected, DAY_KEY)
+        .withColumn("after", after)
+        .where(~F.equal_null("before", "after"))
+        .select(*DAY_KEY, change_kind("before", "after"), "after.*")
     )
-    parts = daily.sum_parts([daily.logged_parts(tables)])
-    parts = parts.join(scratch_table(affected.distinct()), DAY_KEY, "left_semi")
-    current = daily.active_days(parts, tables["habits"])
-    kind = F.when(F.isnull("before"), "inserted").otherwise("updated")
-    changed = materialize(
-        current.join(written.select(*DAY_KEY, F.struct(*MEASURES).alias("before")), DAY_KEY, "left")
-        .where(~F.struct(*MEASURES).eqNullSafe(F.col("before")))
-        .select(*DAY_KEY, kind.alias("change_kind"), *MEASURES)
+
+
+def _affected_days(tables: Tables, fresh: Tables | None, written: DataFrame) -> DataFrame:
+    """The days that fresh rows can alter. If these are not known, that is every day."""
+    if fresh is None:
+        fresh = {name: tables[name] for name in daily.SOURCE_TABLES}
+        fresh["daily_records"] = union_all([fresh["daily_records"], written.select(*DAY_KEY)])
+    logged = (fresh[name].select(*DAY_KEY) for name in ("daily_records", "time_blocks"))
+    marked = fresh["habit_records"].join(tables["habits"], "habit_id").select(*DAY_KEY)
+    owners = fresh["habits"].select("user_id").distinct()
+    of_owners = written.join(owners, "user_id", "left_semi").select(*DAY_KEY)
+    days = (
+        union_all([union_all(logged).withColumn("relogged", F.lit(True)), marked, of_owners])
+        .groupBy(*DAY_KEY)
+        .agg((F.count("relogged") > 0).alias("relogged"))
     )
+    return days.join(written.select(*DAY_KEY, F.struct(*MEASURES).alias("before")), DAY_KEY, "left")
 
+
+def _version_of(source: Store) -> dict[str, object]:
+    return {"store": files.qualified(source.spark, source.folder), "version": source.version}
+
+
+def _after_latest_stamp(fresh: Tables) -> str | None:
     stamps = union_all(fresh[table].select(F.col(c).alias("at")) for table, c in STAMPS.items())
-    if latest := stamps.agg(F.max("at")).first()[0]:
-        next_cut_off = latest + timedelta(microseconds=1)
-        store.publish({DAILY_TABLE: Upsert(changed, DAY_KEY)}, cut_off=next_cut_off.isoformat())
-    return changed
+    latest = stamps.agg(F.max("at")).first()[0]
+    return latest and (latest + timedelta(microseconds=1)).isoformat()
 
 
 def _stamped(tables: Tables, comparison: str, moment: datetime) -> dict[str, DataFrame]:

@@ -17,7 +17,7 @@ from daytally.models.training import LabelledDays
 from daytally.operators import cleaning, daily, datasets
 from daytally.operators.ordering import union_all
 from daytally.plans.daily_table import logged_days
-from daytally.plans.importing import QUARANTINE
+from daytally.plans.importing import IMPORTED_DAYS, QUARANTINE
 from daytally.session import collect_all
 from daytally.sources.export import Tables
 from daytally.sources.scratch import materialize, scratch_table
@@ -46,10 +46,12 @@ class TrainingSet:
 
 
 def source_days(tables: Tables, source: str) -> DataFrame:
-    """The uncleaned daily table of a source: logged days, accepted uploads, or both."""
+    """The daily table of a source, as it is kept: logged days, accepted uploads, or both."""
     _require_known(source)
     if source == LOGGED:
         return logged_days(tables)
+    if source == FILE and IMPORTED_DAYS in tables:
+        return tables[IMPORTED_DAYS]
     if source == FILE:
         return datasets.accepted_days(datasets.file_days(tables["daily_imports"]))
     winners = datasets.winning_days(tables["daily_imports"], logged_days(tables))

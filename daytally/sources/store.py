@@ -3,6 +3,9 @@
 Every write goes to a new folder, and a numbered JSON manifest then names the folders that make
 up each table. Readers follow the latest manifest, so a job that stops halfway leaves the previous
 version intact. Nothing is overwritten or removed, and earlier versions stay readable.
+
+Tables of days are kept in a folder per month. A filter on dates then skips the other months' files
+by their statistics, and folding changes into a table rewrites only the months that they touch.
 """
 
 from __future__ import annotations
@@ -11,9 +14,10 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,13 +25,24 @@ from daytally.errors import StoreError
 from daytally.session import run_concurrently
 from daytally.sources import files
 
-SCHEMA_VERSION = 1
+SCHEMA_VERSION = 2
 DELETED = "deleted"
 
-# A table is rewritten as one folder once readers would have to combine more than this many.
+# A table's latest writes are folded into it once readers would have to combine more than this many.
 MAX_CHANGE_SETS = 16
 MAX_PARTS = 256
 
+_DATE = "log_date"
+_MONTH = "log_month"
+_UNDATED = "undated"
+
+
+@dataclass(frozen=True)
+class ByMonth:
+    """Replace a table with rows that are filed by the month of their ``log_date``."""
+
+    rows: DataFrame
+
 
 @dataclass(frozen=True)
 class Append:
@@ -55,14 +70,15 @@ class Link:
     schema: str
 
 
-Change = DataFrame | Append | Upsert | Link
+Change = DataFrame | ByMonth | Append | Upsert | Link
 
 
 @dataclass(frozen=True)
 class _TableFiles:
-    """A manifest's entry for one table: its base rows, then change sets from oldest to newest."""
+    """A manifest's entry for one table: filed rows, loose parts, and change sets, oldest first."""
 
     schema: dict[str, Any]
+    months: dict[str, list[str]] = field(default_factory=dict)
     parts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
@@ -77,6 +93,7 @@ class Store:
         self.version = self._latest_version() if version is None else version
         self.properties: dict[str, Any] = {}
         self._tables: dict[str, _TableFiles] = {}
+        self._written: dict[str, str | None] = {}
         if self.version:
             self._read_manifest()
 
@@ -92,30 +109,47 @@ class Store:
             raise StoreError(f"the store in {self.folder} has no table {table}")
         return self._read(self._tables[table])
 
+    def at(self, version: int) -> Store:
+        """The same store as it was at an earlier version."""
+        return Store(self.spark, self.folder, version)
+
+    def changes_since(self, version: int, tables: Sequence[str]) -> dict[str, DataFrame] | None:
+        """The rows, removed ones included, that later versions wrote to each of some tables.
+
+        ``None`` if one of the tables was replaced whole, which leaves no record of what changed.
+        """
+        later = [self.at(number)._written for number in range(version + 1, self.version + 1)]
+        parts = {name: [written[name] for written in later if name in written] for name in tables}
+        if any(None in folders for folders in parts.values()):
+            return None
+        return {name: self._scan(self._schema(self._tables[name]), parts[name]) for name in tables}
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The store's own table folders that only versions before the latest few refer to.
+
+        The library removes nothing. A retention job may remove these, once no reader, refresh or
+        open sync still goes back to those versions.
+        """
+        by_version = [self.at(number)._folders() for number in range(self.version, 0, -1)]
+        kept = max(keep_versions, 1)
+        unused = set().union(*by_version[kept:]).difference(*by_version[:kept])
+        return sorted(self.path(name) for name in unused if self.path(name) != name)
+
     def publish(self, changes: Mapping[str, Change], **properties: Any) -> None:
         """Write all changes, then make them and the properties visible at once as a new version.
 
         A plain DataFrame replaces its table. Tables and properties that are not named carry over.
         Fails if another job has published since this version was opened.
         """
-        written = run_concurrently(self.spark, lambda item: self._stage(*item), changes.items())
-        tables = {**self._tables, **dict(zip(changes, written))}
-        manifest = {
-            "schema_version": SCHEMA_VERSION,
-            "properties": {**self.properties, **properties},
-            "tables": {name: asdict(table) for name, table in tables.items()},
-        }
-        try:
-            files.create_json(self.spark, self._manifest_path(self.version + 1), manifest)
-        except FileExistsError as error:
-            raise StoreError(f"another job has published to {self.folder} meanwhile") from error
-        self.version += 1
-        self._read_manifest()
+        staged = run_concurrently(self.spark, lambda item: self._stage(*item), changes.items())
+        tables = {name: table for name, (table, _) in zip(changes, staged)}
+        self._commit(tables, {name: part for name, (_, part) in zip(changes, staged)}, properties)
 
     def compact(self) -> None:
         """Fold all upserts into their tables, so that reading them takes a scan and no join."""
-        if changed := [name for name, table in self._tables.items() if table.change_sets]:
-            self.publish({name: self[name] for name in changed})
+        if changed := {name: table for name, table in self._tables.items() if table.change_sets}:
+            folded = run_concurrently(self.spark, lambda item: self._fold(*item), changed.items())
+            self._commit(dict(zip(changed, folded)), {}, {})
 
     def new_folder(self, label: str) -> str:
         """An unused folder name, relative to the store, for files that a version will name."""
@@ -142,30 +176,82 @@ class Store:
             )
         self.properties = manifest["properties"]
         self._tables = {name: _TableFiles(**entry) for name, entry in manifest["tables"].items()}
+        self._written = manifest.get("written", dict.fromkeys(self._tables))
+
+    def _commit(
+        self,
+        tables: Mapping[str, _TableFiles],
+        written: Mapping[str, str | None],
+        properties: Mapping[str, Any],
+    ) -> None:
+        manifest = {
+            "schema_version": SCHEMA_VERSION,
+            "properties": {**self.properties, **properties},
+            "tables": {name: asdict(table) for name, table in {**self._tables, **tables}.items()},
+            "written": written,
+        }
+        try:
+            files.create_json(self.spark, self._manifest_path(self.version + 1), manifest)
+        except FileExistsError as error:
+            raise StoreError(f"another job has published to {self.folder} meanwhile") from error
+        self.version += 1
+        self._read_manifest()
+
+    def _folders(self) -> set[str]:
+        of_tables = (
+            chain(*table.months.values(), table.parts, table.change_sets)
+            for table in self._tables.values()
+        )
+        return set(filter(None, self._written.values())).union(*of_tables)
 
-    def _stage(self, name: str, change: Change) -> _TableFiles:
-        """Write one change and return the manifest entry that would include it."""
+    def _stage(self, name: str, change: Change) -> tuple[_TableFiles, str | None]:
+        """Write one change: the table's new entry and, unless it is replaced, the rows' folder."""
         if isinstance(change, Link):
             schema = StructType.fromDDL(change.schema).jsonValue()
-            return _TableFiles(schema, [files.qualified(self.spark, change.path)])
+            return _TableFiles(schema, parts=[files.qualified(self.spark, change.path)]), None
         if isinstance(change, DataFrame):
-            return _TableFiles(change.schema.jsonValue(), [self._write(name, change)])
-
+            return _TableFiles(change.schema.jsonValue(), parts=[self._write(name, change)]), None
         rows = change.rows
+        if isinstance(change, ByMonth):
+            return _TableFiles(rows.schema.jsonValue(), self._write_months(name, rows)), None
+
         table = self._tables.get(name) or _TableFiles(rows.drop(DELETED).schema.jsonValue())
         typed = [F.col(f.name).cast(f.dataType) for f in self._schema(table)]
         if isinstance(change, Append) and not table.change_sets:
-            table = replace(table, parts=[*table.parts, self._write(name, rows.select(*typed))])
+            part = self._write(name, rows.select(*typed))
+            table = replace(table, parts=[*table.parts, part])
         else:
             key = list(change.key) if isinstance(change, Upsert) else table.key
             if table.change_sets and key != table.key:
-                raise StoreError(f"{name} is keyed by {table.key}, not by {key}")
+                table = self._fold(name, table)
             deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-            change_set = self._write(name, rows.select(*typed, deleted))
-            table = replace(table, key=key, change_sets=[*table.change_sets, change_set])
+            part = self._write(name, rows.select(*typed, deleted))
+            table = replace(table, key=key, change_sets=[*table.change_sets, part])
         if len(table.change_sets) > MAX_CHANGE_SETS or len(table.parts) > MAX_PARTS:
-            return self._stage(name, self._read(table))
-        return table
+            table = self._fold(name, table)
+        return table, part
+
+    def _fold(self, name: str, table: _TableFiles) -> _TableFiles:
+        """Rewrite a table's loose parts, and those of its months that a change set may touch."""
+        dated = _DATE in table.key
+        touched = set(table.months) if table.change_sets else set()
+        if dated and touched:
+            months = self._scan(self._schema(table), table.change_sets).select(_month()).distinct()
+            touched = {_UNDATED, *(month for (month,) in months.collect())}
+        filed = {month: parts for month, parts in table.months.items() if month not in touched}
+        reopened = {month: parts for month, parts in table.months.items() if month in touched}
+
+        rows = self._read(replace(table, months=reopened))
+        new = self._write_months(name, rows) if dated else {_UNDATED: [self._write(name, rows)]}
+        filed |= {month: [*filed.get(month, []), *parts] for month, parts in new.items()}
+        return replace(table, months=filed, parts=[], change_sets=[])
+
+    def _write_months(self, name: str, rows: DataFrame) -> dict[str, list[str]]:
+        part = self.new_folder(name)
+        dated = rows.select("*", _month()).sortWithinPartitions(_MONTH, _DATE)
+        dated.write.partitionBy(_MONTH).parquet(self.path(part))
+        folders = files.list_names(self.spark, self.path(part))
+        return {n.partition("=")[2]: [f"{part}/{n}"] for n in folders if n.startswith(_MONTH)}
 
     def _write(self, name: str, rows: DataFrame) -> str:
         part = self.new_folder(name)
@@ -173,8 +259,9 @@ class Store:
         return part
 
     def _read(self, table: _TableFiles) -> DataFrame:
+        parts = [*chain(*table.months.values()), *table.parts]
         if not table.change_sets:
-            return self._scan(self._schema(table), table.parts)
+            return self._scan(self._schema(table), parts)
         flagged = self._schema(table).add(DELETED, "boolean")
         change_sets = [
             self._scan(flagged, [path]).withColumn("_age", F.lit(age))
@@ -185,9 +272,9 @@ class Store:
             recency = F.rank().over(Window.partitionBy(*table.key).orderBy("_age"))
             newest = changes.withColumn("_age", recency).where("_age = 1")
         changed = newest.where(~F.col(DELETED)).drop("_age", DELETED)
-        if not table.parts:
+        if not parts:
             return changed
-        base = self._scan(self._schema(table), table.parts)
+        base = self._scan(self._schema(table), parts)
         return changed.unionByName(base.join(changes, table.key, "left_anti"))
 
     def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
@@ -203,3 +290,8 @@ def publish_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
     store = Store(rows.sparkSession, folder)
     store.publish({table: rows})
     return store[table]
+
+
+def _month() -> Column:
+    month = F.substring(F.col(_DATE).cast("string"), 1, len("YYYY-MM"))
+    return F.coalesce(month, F.lit(_UNDATED)).alias(_MONTH)

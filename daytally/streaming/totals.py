@@ -11,6 +11,7 @@ from daytally.measures import DAY_KEY
 from daytally.operators import blocks, daily, streaks
 from daytally.plans.daily_table import DAILY_TABLE
 from daytally.sources.export import Export
+from daytally.sources.scratch import materialize
 from daytally.sources.store import Change, Store, Upsert
 from daytally.streaming.sink import to_store
 
@@ -40,6 +41,8 @@ def daily_table_stream(inbox: Export, habits: DataFrame, folder: str) -> DataStr
     sums = daily.sum_parts([daily.logged_parts({**streams, "habits": habits})])
 
     def changes(batch: DataFrame, _: Store) -> dict[str, Change]:
-        return {DAILY_TABLE: Upsert(daily.active_days(batch, habits), DAY_KEY)}
+        days = materialize(batch)
+        of_its_users = habits.join(days.select("user_id").distinct(), "user_id", "left_semi")
+        return {DAILY_TABLE: Upsert(daily.active_days(days, of_its_users), DAY_KEY)}
 
     return to_store(sums, folder, changes)

@@ -17,6 +17,7 @@ from daytally.functions import clock, numeric, schedule, text
 from daytally.measures import SCHEDULES
 from daytally.models.preprocessing import learn_preprocessing
 from daytally.models.splits import Timeline
+from daytally.operators.components import connected_components
 from daytally.operators.ordering import with_position, with_serial
 from daytally.session import small_table
 from tests.support.rows import days_ago, records, tuples
@@ -98,8 +99,9 @@ def test_hours_are_minutes_rounded_to_four_decimals(spark):
 
 def test_serials_have_no_gaps_across_uneven_and_empty_partitions(spark):
     chosen = F.expr("id between 200 and 300 or id > 700 and id % 50 = 0")
-    numbered = with_serial(spark.range(1_000, numPartitions=7), chosen, "serial")
+    numbered, count = with_serial(spark.range(1_000, numPartitions=7), chosen, "serial")
 
+    assert count == 106
     assert tuples(numbered.where(chosen), "serial") == [(serial,) for serial in range(1, 107)]
     assert tuples(numbered.where(~chosen), "serial") == [(None,)] * 894
 
@@ -164,3 +166,14 @@ def test_medians_are_exact_for_every_period(spark, size):
             assert found.median == median
             assert found.mean == approx(statistics.fmean(filled))
             assert found.scale == approx(statistics.pstdev(filled) or 1)
+
+
+def test_chains_and_hubs_that_span_many_tasks_become_stars(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chain, leaves = [step * 37 % 61 - 30 for step in range(1, 25)], range(100, 400)
+    links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in leaves), (7_000, 7_000)]
+
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+
+    groups = [sorted(chain), [*leaves, 900]]
+    assert tuples(found) == [(node, group[0]) for group in groups for node in group[1:]]

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from daytally.commands import booking, history, lanes
+from daytally.commands import booking, lanes
 from daytally.queries import changes, streams
 from tests.support.messy import messy_tables
 from tests.support.one_by_one import Tracker, listed, new_block, target_date
@@ -73,12 +73,54 @@ def test_replay_matches_one_by_one(spark, export, check):
     check(spark, export)
 
 
-@pytest.mark.parametrize("check", [check_catalog, check_photos])
-def test_splitting_busy_owners_into_lanes_changes_nothing(spark, tmp_path, monkeypatch, check):
-    monkeypatch.setattr(lanes, "SINGLE_LANE_STEPS", 3)
+@pytest.mark.parametrize("check", [check_catalog, check_blocks, check_photos, check_sync])
+def test_lone_and_contested_commands_mix(spark, tmp_path, check):
     check(spark, write_export(tmp_path, **messy_tables(seed=2, commands=120)))
 
 
+def test_only_contested_commands_reach_python(spark, tmp_path, monkeypatch):
+    run_lanes, replayed = lanes.run_lanes, []
+
+    def recording(steps, *arguments):
+        replayed.extend(number for (number,) in tuples(steps, "command_id") if number)
+        return run_lanes(steps, *arguments)
+
+    def block(age, hour):
+        return {"log_date": days_ago(age), "start_time": f"{hour}:00", "end_time": f"{hour}:59"}
+
+    def bid(number, age, hour, **edit):
+        typed = block(age, hour) | {"log_date": str(days_ago(age)), "task_name": "Plan"}
+        return typed | {"command_id": number, "verb": "edit" if edit else "add", **edit}
+
+    def photo(number, name):
+        file = {"file_name": name, "size_bytes": 1}
+        return {"command_id": number, "verb": "photo_add", "photo": file}
+
+    folder = write_export(
+        tmp_path,
+        app_users=[{}],
+        time_blocks=[block(1, 10), block(2, 10)],
+        habits=[{"habit_name": "Read"}, {"habit_name": "Run"}],
+        daily_records=[{}],
+        block_commands=[
+            *(bid(1, 1, 10), bid(2, 1, 11), bid(3, 3, 10, block_id=2)),
+            *(bid(101, 4, 10), bid(102, 4, 10)),
+        ],
+        habit_commands=[
+            {"command_id": 4, "verb": "add", "habit_name": "Swim"},
+            {"command_id": 5, "verb": "edit", "habit_ref": "read", "habit_name": "Study"},
+            {"command_id": 103, "verb": "delete", "habit_id": 2},
+            {"command_id": 104, "verb": "add", "habit_name": "Run"},
+        ],
+        day_commands=map(photo, (6, 7, 105, 106), ("a.jpg", "a.jpg", "b.jpg", "b_1.jpg")),
+    )
+    monkeypatch.setattr(lanes, "run_lanes", recording)
+
+    check_sync(spark, folder)
+
+    assert sorted(replayed) == [*range(101, 107)]
+
+
 def test_sync_rejects_the_same_commands_for_the_same_reasons(spark, messy):
     expected = fully_applied(messy).rejections
     rejected = tuples(changes.store_sync_rejections(spark, messy), "feed", "command_id", "reason")
@@ -87,14 +129,8 @@ def test_sync_rejects_the_same_commands_for_the_same_reasons(spark, messy):
     assert all(expected[feed, number] in ("invalid", reason) for feed, number, reason in rejected)
 
 
-@pytest.mark.parametrize("passes", [1, booking.MAX_PASSES])
-def test_salting_the_block_commands_of_busy_users_changes_nothing(
-    spark, messy, monkeypatch, passes
-):
-    monkeypatch.setattr(booking, "BUSY_STEPS", 20)
+def test_salting_the_block_commands_of_busy_users_changes_nothing(spark, messy, monkeypatch):
     monkeypatch.setattr(booking, "WINNERS_PER_LANE", 3)
-    monkeypatch.setattr(booking, "MAX_PASSES", passes)
-    monkeypatch.setattr(history, "MAX_LISTED_DATES", 1)
     check_blocks(spark, messy)
 
 
@@ -115,7 +151,6 @@ def test_salting_is_exact_where_twin_blocks_are_moved_and_deleted(spark, tmp_pat
             kept = draw.sample(["log_date", "start_time", "end_time"], draw.randrange(4))
             unchanged = dict.fromkeys(kept if verb == "edit" else [])
             commands.append(typed | {"log_date": str(typed["log_date"])} | unchanged)
-    monkeypatch.setattr(booking, "BUSY_STEPS", 5)
     monkeypatch.setattr(booking, "WINNERS_PER_LANE", 3)
 
     check_blocks(spark, write_export(tmp_path, time_blocks=stored, block_commands=commands))
@@ -141,7 +176,6 @@ def test_no_lane_gets_much_of_a_user_whose_days_are_tied_by_moves(spark, tmp_pat
     commands += [command("edit", block_id) for block_id in range(1, 1_001)]
     draw.shuffle(commands)
     stored = [place() | {"log_date": days_ago(9)} for _ in range(1_000)]
-    monkeypatch.setattr(booking, "BUSY_STEPS", 1_000)
     monkeypatch.setattr(booking, "WINNERS_PER_LANE", 40)
     monkeypatch.setattr(lanes, "run_lanes", measured)
 

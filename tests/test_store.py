@@ -13,7 +13,7 @@ from daytally.plans.loading import load_store
 from daytally.sources import store as store_module
 from daytally.sources.export import Export, open_tables
 from daytally.sources.schemas import STORED_TABLES
-from daytally.sources.store import Append, Store, Upsert
+from daytally.sources.store import Append, ByMonth, Store, Upsert
 from tests.support.rows import assert_same_rows, read_table, records, tuples, write_export
 
 
@@ -62,6 +62,47 @@ def test_a_compacted_table_is_the_same_and_is_read_without_a_join(spark, store,
     assert "Join" not in capsys.readouterr().out
 
 
+def days(spark, first, count, value):
+    return spark.range(count).selectExpr(f"date '{first}' + int(id) as log_date", f"{value} as n")
+
+
+def test_compacting_a_change_to_one_day_rewrites_one_month(spark, store):
+    store.publish({"t": ByMonth(days(spark, "2026-01-01", 90, 0))})
+    before = set(store["t"].inputFiles())
+    store.publish({"t": Upsert(days(spark, "2026-02-10", 1, 1), ["log_date"])})
+
+    store.compact()
+
+    after = set(store["t"].inputFiles())
+    assert before & after and all("=2026-02/" in file for file in before ^ after)
+    assert tuples(store["t"].groupBy("n").count()) == [(0, 89), (1, 1)]
+    unused = store.unused_folders()
+    assert len(unused) == 2 and not any(folder in file for folder in unused for file in after)
+    assert store.unused_folders(keep_versions=2) == []
+
+
+def test_piled_up_appends_are_rewritten_only_once(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 1)
+    for value in (11, 21, 31, 41):
+        store.publish({"t": Append(numbers(spark, value))})
+
+    assert set(store.at(2)["t"].inputFiles()) < set(store["t"].inputFiles())
+    assert tuples(store["t"], "key") == [(1,), (2,), (3,), (4,)]
+
+
+def test_changes_can_be_read_back_until_a_table_is_replaced(spark, store):
+    store.publish({"t": numbers(spark, 11, 21), "quiet": ByMonth(days(spark, "2026-01-01", 0, 0))})
+    store.publish({"t": Upsert(numbers(spark, 12, deleted=[20]), ["key"])})
+    store.compact()
+    store.publish({"t": Append(numbers(spark, 33))})
+
+    changed = store.changes_since(1, ["t", "quiet"])
+
+    assert (tuples(changed["t"]), tuples(changed["quiet"])) == ([(1, 2), (2, 0), (3, 3)], [])
+    store.publish({"t": numbers(spark, 55)})
+    assert store.changes_since(1, ["t"]) is None
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, store):
     store.publish({"a": numbers(spark, 11), "b": numbers(spark, 11)})
     failing = spark.range(1).select(F.raise_error("stopped").cast("int").alias("key"))
@@ -84,8 +125,8 @@ def test_of_two_jobs_on_one_version_only_the_first_publishes(spark, store):
 
 def test_a_store_of_a_newer_schema_is_refused(spark, tmp_path):
     (tmp_path / "versions").mkdir()
-    (tmp_path / "versions" / "00000001.json").write_text(json.dumps({"schema_version": 2}))
-    with pytest.raises(StoreError, match="schema version 2"):
+    (tmp_path / "versions" / "00000001.json").write_text(json.dumps({"schema_version": 99}))
+    with pytest.raises(StoreError, match="schema version 99"):
         Store(spark, str(tmp_path))
 
 
