@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.clock import clock_text
-from daytally.functions.schedule import each_day, fits_schedule
+from daytally.functions.clock import MINUTES_PER_DAY, clock_text
+from daytally.functions.numeric import all_of, any_of, zero_if_null
+from daytally.functions.rules import first_that_applies
+from daytally.functions.schedule import is_scheduled
 from daytally.measures import DAY_KEY, RECORD_NUMBERS
 from daytally.operators.blocks import HOUR_MEASURES
 from daytally.operators.habits import active
 from daytally.operators.joins import join_skewed
 from daytally.operators.ordering import with_position
-from daytally.sources.scratch import materialize
+from daytally.sources.scratch import scratch_table
 
 # The frame of a laid-out day, in minutes.
 FIRST_START = 8 * 60
@@ -57,12 +59,59 @@ def lay_out_blocks(days: DataFrame) -> DataFrame:
             clock_text(start).alias("start_time"),
             clock_text(start + length).alias("end_time"),
             "category",
-            F.when(F.col("category") == "deep_work", 1).otherwise(2).alias("priority"),
+            _priority(),
             completed.cast("int").alias("completed"),
         )
     )
 
 
+def with_storable_minutes(days: DataFrame) -> DataFrame:
+    """Add each day's six totals in minutes, and the ``reason`` if no blocks can add up to them.
+
+    Hours of an unknown category count as other work. A day without any hours has no blocks, like
+    any day that was not planned. If only a total is unknown, blocks would have to invent it.
+    """
+    minutes = {name: _whole_minutes(hours) for name, hours in HOUR_MEASURES.items()}
+    unplanned = all_of(value.isNull() for value in minutes.values())
+    unknown_total = minutes["planned_minutes"].isNull() | minutes["completed_minutes"].isNull()
+    for done in ("study_minutes", "deep_work_minutes"):
+        minutes[f"planned_{done}"] = F.coalesce(minutes[f"planned_{done}"], minutes[done])
+    reasons = {
+        "unknown_total_hours": unknown_total & ~unplanned,
+        "categories_contradict_totals": any_of(each < 0 for each in _exact_stretches().values()),
+        "longer_than_a_day": F.col("planned_minutes") >= MINUTES_PER_DAY,
+    }
+    filled = days.withColumns({name: zero_if_null(value) for name, value in minutes.items()})
+    return filled.withColumn("reason", first_that_applies(reasons))
+
+
+def exact_blocks(storable: DataFrame) -> DataFrame:
+    """Blocks that add up to the minutes of :func:`with_storable_minutes` exactly.
+
+    Each category's completed minutes come before its open ones, and no block mixes the two. Blocks
+    follow each other without a break, and start early enough to end before midnight.
+    """
+    start = F.least(F.lit(FIRST_START), MINUTES_PER_DAY - 1 - F.col("planned_minutes"))
+    stretches = []
+    for (category, completed), length in _exact_stretches().items():
+        fields = {"category": F.lit(category), "completed": F.lit(completed), "start": start}
+        start = fields["end"] = start + length
+        stretches.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+    return (
+        storable.select(*DAY_KEY, F.inline(F.array(*stretches)))
+        .where(F.col("start") < F.col("end"))
+        .withColumn("start", F.explode(F.sequence("start", F.col("end") - 1, F.lit(FULL_BLOCK))))
+        .select(
+            *DAY_KEY,
+            clock_text("start").alias("start_time"),
+            clock_text(F.least(F.col("start") + FULL_BLOCK, "end")).alias("end_time"),
+            "category",
+            _priority(),
+            "completed",
+        )
+    )
+
+
 def allocate_marks(days: DataFrame, habits: DataFrame, seed: int = 42) -> DataFrame:
     """Spread each day's habit completion rate over the user's active habits that were due.
 
@@ -70,26 +119,37 @@ def allocate_marks(days: DataFrame, habits: DataFrame, seed: int = 42) -> DataFr
     in a seeded random order, and one is done where that rounded product steps up.
     """
     rate = F.try_divide("habits_completed", "habits_planned")
-    rated = materialize(days.select(*DAY_KEY, rate.alias("rate")).dropna())
-    spans = rated.groupBy("user_id").agg(
-        F.min("log_date").alias("first_day"), F.max("log_date").alias("last_day")
-    )
-    calendar = each_day(F.greatest("first_day", "start_date"), "last_day")
+    rated = days.select(*DAY_KEY, rate.alias("rate")).dropna()
     due = (
-        join_skewed(active(habits), spans, ["user_id"])
-        .withColumn("log_date", F.explode(calendar))
-        .where(fits_schedule("log_date"))
-        .select("habit_id", *DAY_KEY)
-        .join(rated, DAY_KEY)
+        join_skewed(active(habits), rated, ["user_id"])
+        .where(is_scheduled("log_date"))
+        .select("habit_id", *DAY_KEY, "rate")
     )
     order = [F.xxhash64(F.lit(seed), "habit_id", "log_date"), "habit_id"]
     place, rate = F.col("place"), F.col("rate")
     completed = F.rint(rate * place) > F.rint(rate * (place - 1))
-    return with_position(due, DAY_KEY, order, "place").select(
+    return with_position(scratch_table(due), DAY_KEY, order, "place").select(
         "habit_id", *DAY_KEY, completed.cast("int").alias("completed")
     )
 
 
+def _priority() -> Column:
+    return F.when(F.col("category") == "deep_work", 1).otherwise(2).alias("priority")
+
+
+def _exact_stretches() -> dict[tuple[str, int], Column]:
+    """The minutes of each category that were completed, and those that were not."""
+    planned = {name: F.col(f"planned_{name}_minutes") for name in ("study", "deep_work")}
+    done = {name: F.col(f"{name}_minutes") for name in planned}
+    planned["work"] = F.col("planned_minutes") - sum(planned.values())
+    done["work"] = F.col("completed_minutes") - sum(done.values())
+    return {
+        (name, completed): done[name] if completed else planned[name] - done[name]
+        for name in planned
+        for completed in (1, 0)
+    }
+
+
 def _category_stretches() -> Column:
     """Each category's planned and completed minutes, and what precedes it on the day."""
 

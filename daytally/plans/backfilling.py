@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from daytally.measures import DAY_KEY
 from daytally.operators import daily, layout
 from daytally.operators.ordering import union_all
-from daytally.period import Period
+from daytally.period import Period, moment_literal
 from daytally.plans.updating import StoreUpdate
 from daytally.session import run_concurrently
 from daytally.sources.scratch import scratch_table
-from daytally.sources.store import Store
+from daytally.sources.store import DELETED, Store, Upsert
+
+REFUSED_DAYS = "refused_days"
 
 
 def backfill_days(store: Store, days: DataFrame, now: datetime) -> DataFrame:
@@ -25,19 +27,23 @@ def backfill_days(store: Store, days: DataFrame, now: datetime) -> DataFrame:
 
     Days of unknown users, future days and days on which the user logged anything are left out, so
     nothing is overwritten and a rerun adds nothing. New rows are stamped with ``now``.
+
+    A stored day reads back its known hours to the minute. One that would not is left out too, and
+    listed with its reason in the table ``refused_days``.
     """
-    new_days = scratch_table(
-        days.where(Period(end=now.date()).covers())
+    candidates = scratch_table(
+        layout.with_storable_minutes(days.where(Period(end=now.date()).covers()))
         .join(store["app_users"], "user_id", "left_semi")
         .join(daily.logged_parts(store).select(*DAY_KEY).distinct(), DAY_KEY, "left_anti")
     )
+    new_days = candidates.where(F.isnull("reason"))
     task_name = F.concat(F.lit("Imported "), F.translate("category", "_", " "))
     details = {
         "daily_records": layout.day_records(new_days),
-        "time_blocks": layout.lay_out_blocks(new_days).withColumn("task_name", task_name),
+        "time_blocks": layout.exact_blocks(new_days).withColumn("task_name", task_name),
         "habit_records": layout.allocate_marks(new_days, store["habits"]),
     }
-    stamp = F.lit(now.isoformat()).cast("timestamp_ntz")
+    stamp = moment_literal(now)
     update = StoreUpdate(store)
 
     def add(table: str) -> DataFrame:
@@ -46,9 +52,13 @@ def backfill_days(store: Store, days: DataFrame, now: datetime) -> DataFrame:
         update.change(table, rows)
         return rows.select("user_id", F.lit(table).alias("table_name"))
 
-    added = union_all(run_concurrently(store.spark, add, details))
-    if not new_days.isEmpty():
-        update.publish()
-    return added.groupBy("user_id").agg(
-        *(F.count_if(F.col("table_name") == table).alias(f"{table}_added") for table in details)
-    )
+    added = run_concurrently(store.spark, add, details)
+    verdicts = candidates.select(*DAY_KEY, "reason")
+    if REFUSED_DAYS in store:
+        verdicts = verdicts.join(store[REFUSED_DAYS], verdicts.columns, "left_anti")
+    if not verdicts.isEmpty():
+        listed = Upsert(verdicts.withColumn(DELETED, F.isnull("reason")), DAY_KEY)
+        update.publish(**{REFUSED_DAYS: listed})
+    counts = (F.count_if(F.col("table_name") == table).alias(f"{table}_added") for table in details)
+    by_user = union_all([*added, verdicts]).groupBy("user_id")
+    return by_user.agg(*counts, F.count("reason").alias("days_refused"))

@@ -8,14 +8,24 @@ import pytest
 
 from daytally.measures import DAY_KEY, SCORE
 from daytally.operators.audits import broken_entry_rules, orphans
+from daytally.operators.blocks import HOUR_MEASURES
 from daytally.operators.daily import daily_table
 from daytally.operators.datasets import imported_days
-from daytally.plans.backfilling import backfill_days
+from daytally.plans.backfilling import REFUSED_DAYS, backfill_days
 from daytally.plans.loading import link_store
 from daytally.queries import TODAY
+from daytally.queries.datasets import plan_allocate_marks
 from daytally.sources.export import Export
 from daytally.sources.schemas import STORED_TABLES
-from tests.support.rows import NOON, assert_same_rows, by_sql, days_ago, tuples, write_export
+from tests.support.rows import (
+    NOON,
+    assert_same_rows,
+    by_sql,
+    days_ago,
+    records,
+    tuples,
+    write_export,
+)
 
 NEW_DAYS = """
     FROM @dataset_import_clean
@@ -43,11 +53,11 @@ def test_a_day_reads_back_as_it_was_imported(spark, tmp_path):
         "habits_planned": 2.0,
         "habits_completed": 1.0,
         "planned_task_hours": 6.5,
-        "completed_task_hours": 3.5,
+        "completed_task_hours": 2.25,
         "planned_study_hours": 3.0,
-        "study_hours": 2.0,
+        "study_hours": 0.7,
         "planned_deep_work_hours": 1.5,
-        "deep_work_hours": 1.5,
+        "deep_work_hours": 1.25,
         SCORE: 61.5,
     }
     cells = {name: str(value) for name, value in day.items()}
@@ -63,18 +73,54 @@ def test_a_day_reads_back_as_it_was_imported(spark, tmp_path):
     assert_same_rows(daily_table(store).select("log_date", *day), [day | {"log_date": days_ago(3)}])
 
 
-def test_exactly_the_days_without_any_entry_are_added(spark, sample, store_and_report):
+def test_each_day_without_any_entry_reads_back_its_hours_or_is_reported(
+    spark, sample, store_and_report
+):
     store, report = store_and_report
-    days = by_sql(sample, f"SELECT user_id, log_date, sleep_hours, {SCORE} {NEW_DAYS}")
-    blocks = f"FROM @plan_layout_blocks SEMI JOIN ({NEW_DAYS}) USING (user_id, log_date)"
-    blocks_of = Counter(block["user_id"] for block in by_sql(sample, blocks))
+    days = {(day["user_id"], day["log_date"]): day for day in by_sql(sample, NEW_DAYS)}
     before, after = daily_table(Export(spark, sample)), daily_table(store)
+    added = {(day["user_id"], day["log_date"]): day for day in records(after.exceptAll(before))}
+    refused = tuples(store[REFUSED_DAYS], *DAY_KEY)
+
+    assert before.exceptAll(after).isEmpty()
+    assert sorted([*added, *refused]) == sorted(days) and len(added) > 0.8 * len(days)
+    for key, stored in added.items():
+        assert all(stored[name] == days[key][name] for name in ("sleep_hours", SCORE))
+        known = {n: days[key][n] for n in HOUR_MEASURES.values() if days[key][n] is not None}
+        assert {name: stored[name] for name in known} == pytest.approx(known, abs=0.51 / 60)
+    added_of, refused_of = (Counter(user for user, _ in keys) for keys in (added, refused))
+    counts = tuples(report, "user_id", "daily_records_added", "days_refused")
+    assert counts == [(u, added_of[u], refused_of[u]) for u in sorted(added_of + refused_of)]
+
+
+def test_hours_that_no_blocks_add_up_to_are_refused_and_a_long_day_starts_early(spark, tmp_path):
+    cells = [
+        {"planned_task_hours": "4"},
+        {"planned_task_hours": "4", "completed_task_hours": "1", "planned_study_hours": "5"},
+        {"planned_task_hours": "24", "completed_task_hours": "1"},
+        {"planned_task_hours": "23.5", "completed_task_hours": "3", "study_hours": "0.1"},
+        {SCORE: "50"},
+    ]
+    lines = [line | {"log_date": str(days_ago(9 - n))} for n, line in enumerate(cells)]
+    folder = write_export(tmp_path / "export", app_users=[{}], daily_imports=lines)
 
-    assert days and before.exceptAll(after).isEmpty()
-    assert_same_rows(after.exceptAll(before).select(*DAY_KEY, "sleep_hours", SCORE), days)
-    days_of = Counter(day["user_id"] for day in days)
-    counts = tuples(report, "user_id", "daily_records_added", "time_blocks_added")
-    assert counts == [(user, days_of[user], blocks_of[user]) for user in sorted(days_of)]
+    store, _ = backfilled(spark, folder, tmp_path / "store")
+
+    reasons = [reason for _, reason in tuples(store[REFUSED_DAYS], "log_date", "reason")]
+    assert reasons == ["unknown_total_hours", "categories_contradict_totals", "longer_than_a_day"]
+    hours = tuples(daily_table(store), "planned_task_hours", "completed_task_hours", "study_hours")
+    assert hours == [(0, 0, 0), (23.5, 3, 0.1)]
+
+
+def test_marks_are_allocated_to_the_days_that_exist_and_not_to_a_calendar(spark, tmp_path):
+    counts = {"habits_planned": "4", "habits_completed": "1", SCORE: "50"}
+    folder = write_export(
+        tmp_path,
+        habits=[{"habit_name": f"Habit {number}"} for number in range(2_000)],
+        daily_imports=[counts | {"log_date": day} for day in (str(TODAY), "9999-12-31")],
+    )
+    marks = plan_allocate_marks(spark, folder)
+    assert tuples(marks.groupBy("completed").count()) == [(0, 3_000), (1, 1_000)]
 
 
 def test_added_rows_keep_all_keys_references_and_rules(spark, sample, store_and_report):
