@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -126,6 +126,9 @@ def save_models(
         "n_test": split.held_out.rows,
         **notes,
         "preprocessing": preprocessing.to_json(),
+        "tree_settings": {
+            name: asdict(model.settings) for name, model in models.items() if name != LINEAR
+        },
         "seed": SEED,
         "spark_version": spark.version,
         "trained_at": datetime.now(UTC).isoformat(timespec="seconds"),

@@ -17,7 +17,7 @@ from daytally.models.features import labelled_rows, numeric_inputs
 from daytally.models.linear import LinearModel
 from daytally.models.preprocessing import Preprocessing, learn_preprocessing
 from daytally.models.splits import TEST_FRACTION, Split, Timeline
-from daytally.models.trees import TreeModel
+from daytally.models.trees import TREE_SETTINGS, TreeModel, TreeShapes, lay_out
 from daytally.operators.ordering import union_all
 from daytally.session import collect_all, run_concurrently
 from daytally.sources.scratch import scratch_table
@@ -87,10 +87,10 @@ class TrainingResult:
         return min(CANDIDATES, key=lambda name: self.cv[name]["rmse_mean"])
 
 
-def train(data: LabelledDays, mode: str) -> TrainingResult:
+def train(data: LabelledDays, mode: str, shapes: TreeShapes = TREE_SETTINGS) -> TrainingResult:
     """Cross-validate the candidates, fit each on all train rows, and measure it on the rest."""
     folds = data.folds()
-    final, *per_fold = fit_each([data, *folds], mode)
+    final, *per_fold = fit_each([data, *folds], mode, CANDIDATES, shapes)
     contenders = {**final, BASELINE: MeanModel.fit(data.train)}
     tested = metrics.error_summary(predictions(data.held_out, contenders), ["model_name"])
     fold_rows, test_rows = collect_all([_fold_scores(folds, per_fold), tested])
@@ -106,36 +106,26 @@ def cross_validate(data: LabelledDays, mode: str) -> DataFrame:
 
 
 def fit_each(
-    splits: Sequence[LabelledDays], mode: str, names: Sequence[str] = CANDIDATES
+    splits: Sequence[LabelledDays],
+    mode: str,
+    names: Sequence[str] = CANDIDATES,
+    shapes: TreeShapes = TREE_SETTINGS,
 ) -> list[dict[str, Model]]:
     """Fit candidates on the train side of several splits of the same rows, all side by side."""
     rows = splits[0].rows
     learned = learn_preprocessing(rows, numeric_inputs(mode), [s.split.train for s in splits])
-    slowest_first = sorted(
-        ((index, name) for index in range(len(splits)) for name in names),
-        key=lambda fit: (CANDIDATES.index(fit[1]), splits[fit[0]].split.train.rows),
-        reverse=True,
-    )
-
-    def fit_one(job: tuple[int, str]) -> Model:
-        index, name = job
-        return _fit(name, splits[index], learned[index])
-
-    fitted = dict(zip(slowest_first, run_concurrently(rows.sparkSession, fit_one, slowest_first)))
-    return [{name: fitted[index, name] for name in names} for index in range(len(splits))]
+    jobs = zip(splits, learned)
+    return run_concurrently(rows.sparkSession, lambda job: _fit(*job, names, shapes), jobs)
 
 
 def fit_each_mode(data: LabelledDays, names: Sequence[str]) -> dict[str, dict[str, Model]]:
     """Fit candidates on the train side in both modes, which share one pass for their statistics."""
     [shared] = learn_preprocessing(data.rows, numeric_inputs(RETROSPECTIVE), [data.split.train])
-    jobs = [(mode, name) for mode in MODES for name in names]
 
-    def fit_one(job: tuple[str, str]) -> Model:
-        mode, name = job
-        return _fit(name, data, shared.restricted_to(numeric_inputs(mode)))
+    def fit_mode(mode: str) -> dict[str, Model]:
+        return _fit(data, shared.restricted_to(numeric_inputs(mode)), names, TREE_SETTINGS)
 
-    fitted = dict(zip(jobs, run_concurrently(data.rows.sparkSession, fit_one, jobs)))
-    return {mode: {name: fitted[mode, name] for name in names} for mode in MODES}
+    return dict(zip(MODES, run_concurrently(data.rows.sparkSession, fit_mode, MODES)))
 
 
 def predictions(rows: DataFrame, models: Mapping[str, Model], clipped: bool = True) -> DataFrame:
@@ -148,10 +138,19 @@ def predictions(rows: DataFrame, models: Mapping[str, Model], clipped: bool = Tr
     return long.withColumn("predicted", clip_score("predicted")) if clipped else long
 
 
-def _fit(name: str, data: LabelledDays, preprocessing: Preprocessing) -> Model:
-    if name == LINEAR:
-        return LinearModel.fit(data.train, preprocessing)
-    return TreeModel.fit(name, data.train, data.split.train.rows, preprocessing)
+def _fit(
+    data: LabelledDays, preprocessing: Preprocessing, names: Sequence[str], shapes: TreeShapes
+) -> dict[str, Model]:
+    """Fit candidates on one train side. The tree and the forest share one layout of its rows."""
+    needs_trees = any(name != LINEAR for name in names)
+    laid_out = lay_out(data.train, data.split.train.rows, preprocessing) if needs_trees else None
+
+    def fit_one(name: str) -> Model:
+        if name == LINEAR:
+            return LinearModel.fit(data.train, preprocessing)
+        return TreeModel.fit(laid_out, shapes[name], preprocessing)
+
+    return dict(zip(names, run_concurrently(data.rows.sparkSession, fit_one, names)))
 
 
 def _fold_scores(folds: Sequence[LabelledDays], models: Sequence[Mapping[str, Model]]) -> DataFrame:

@@ -2,55 +2,82 @@
 
 The trees of a forest do not depend on each other, so it is grown as several *groves* side by side.
 A task then updates the histograms of a few dozen trees rather than all, which takes half the time.
+The groves and their seeds are the same for any number of rows.
 """
 
 from __future__ import annotations
 
 import math
 import random
-from dataclasses import dataclass
+import threading
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.errors import DataError
 from daytally.functions.numeric import total
 from daytally.measures import DAY_KEY, SCORE
 from daytally.models import FOREST, SEED, TREE
 from daytally.models.preprocessing import Preprocessing
-from daytally.session import run_concurrently
+from daytally.session import MAX_CONCURRENT_JOBS, run_concurrently
 from daytally.sources import files
 from daytally.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The shape of a tree model. More than one tree means bootstrap samples."""
+    """The shape of a tree model. More than one tree means bootstrap samples.
+
+    Shared models choose each split among ``max_bins`` quantiles of an input. Their depth is finite
+    so that a model's size does not grow with the rows; the time of a fit doubles with each level.
+    """
 
     trees: int
     max_depth: int
     min_leaf_rows: int
+    max_bins: int
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= 30 or self.max_bins < 2:
+            raise DataError("trees need a depth of 0 to 30 and at least 2 bins")
 
-TREE_SETTINGS = {
-    TREE: TreeSettings(trees=1, max_depth=6, min_leaf_rows=10),
-    FOREST: TreeSettings(trees=300, max_depth=7, min_leaf_rows=5),
-}
 
-MAX_BINS = 32
+TreeShapes = Mapping[str, TreeSettings]
+
+TREE_SETTINGS: TreeShapes = {
+    TREE: TreeSettings(trees=1, max_depth=6, min_leaf_rows=10, max_bins=256),
+    FOREST: TreeSettings(trees=300, max_depth=7, min_leaf_rows=5, max_bins=32),
+}
 
-MAX_GROVES = 8
-ROWS_PER_GROVE = 4_000
+GROVES = 8
 
 # Every task ships a histogram per tree node however few rows it has, so tasks must not be small.
-_SMALL_SET_PARTITIONS = 64
-_MIN_PARTITION_ROWS = 50_000
-_MAX_PARTITION_ROWS = 500_000
+ROWS_PER_TASK = 100_000
+
+# A running fit caches its own binned copy of the rows. All folds and modes share these turns.
+_FITS = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
 
 _VECTOR = "_inputs"
 
 
+def with_forest_shape(depth: int | None = None, bins: int | None = None) -> TreeShapes:
+    """The default settings, but for the forest's depth or bins."""
+    given = {"max_depth": depth, "max_bins": bins}
+    changed = {name: value for name, value in given.items() if value is not None}
+    return {**TREE_SETTINGS, FOREST: replace(TREE_SETTINGS[FOREST], **changed)}
+
+
+def lay_out(train: DataFrame, train_rows: int, preprocessing: Preprocessing) -> DataFrame:
+    """Rows for any tree model, placed by their key alone since MLlib draws per partition."""
+    tasks = math.ceil(train_rows / ROWS_PER_TASK)
+    spread = train.repartition(tasks, *DAY_KEY).sortWithinPartitions(DAY_KEY)
+    return materialize(_with_vector(spread, preprocessing).select(_VECTOR, SCORE))
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted forest, or a single tree, on inputs that are filled but not scaled."""
@@ -60,15 +87,25 @@ class TreeModel:
 
     @classmethod
     def fit(
-        cls, name: str, train: DataFrame, train_rows: int, preprocessing: Preprocessing
+        cls, laid_out: DataFrame, settings: TreeSettings, preprocessing: Preprocessing
     ) -> TreeModel:
-        """Fit on rows laid out by their key alone, since MLlib draws at random per partition."""
-        spread = train.repartition(_partitions(train_rows), *DAY_KEY).sortWithinPartitions(DAY_KEY)
-        laid_out = materialize(_with_vector(spread, preprocessing).select(_VECTOR, SCORE))
-        estimators = _grove_estimators(TREE_SETTINGS[name], train_rows)
-        groves = run_concurrently(train.sparkSession, lambda grove: grove.fit(laid_out), estimators)
+        """Fit on the result of :func:`lay_out`."""
+
+        def fit_grove(estimator: RandomForestRegressor) -> RandomForestRegressionModel:
+            with _FITS:
+                return estimator.fit(laid_out)
+
+        groves = run_concurrently(laid_out.sparkSession, fit_grove, _grove_estimators(settings))
         return cls(preprocessing, groves)
 
+    @property
+    def settings(self) -> TreeSettings:
+        """The shape that the model was fitted with."""
+        first, trees = self.groves[0], sum(grove.getNumTrees for grove in self.groves)
+        return TreeSettings(
+            trees, first.getMaxDepth(), first.getMinInstancesPerNode(), first.getMaxBins()
+        )
+
     def with_prediction(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the mean prediction of all trees."""
         scored = _with_vector(rows, self.preprocessing)
@@ -102,9 +139,8 @@ class TreeModel:
         return cls(preprocessing, run_concurrently(spark, load_grove, names))
 
 
-def _grove_estimators(settings: TreeSettings, train_rows: int) -> list[RandomForestRegressor]:
-    """Deal the trees to groves. Their number follows from the data, never from the cluster."""
-    groves = min(settings.trees, MAX_GROVES, math.ceil(train_rows / ROWS_PER_GROVE))
+def _grove_estimators(settings: TreeSettings) -> list[RandomForestRegressor]:
+    groves = min(settings.trees, GROVES)
     seeds = [SEED, *random.Random(SEED).sample(range(2**31), groves - 1)]
     return [
         RandomForestRegressor(
@@ -116,7 +152,7 @@ def _grove_estimators(settings: TreeSettings, train_rows: int) -> list[RandomFor
             featureSubsetStrategy="all",
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=MAX_BINS,
+            maxBins=settings.max_bins,
             seed=seed,
         )
         for number, seed in enumerate(seeds)
@@ -127,8 +163,3 @@ def _with_vector(rows: DataFrame, preprocessing: Preprocessing) -> DataFrame:
     cells = F.array(*preprocessing.matrix(rows, scaled=False)).cast("array<double>")
     size = {"ml_attr": {"num_attrs": len(preprocessing.matrix_columns)}}
     return rows.select("*", array_to_vector(cells).alias(_VECTOR, metadata=size))
-
-
-def _partitions(rows: int) -> int:
-    few = min(_SMALL_SET_PARTITIONS, math.ceil(rows / _MIN_PARTITION_ROWS))
-    return max(few, math.ceil(rows / _MAX_PARTITION_ROWS))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.measures import MEASURE_RANGES, MEASURES, PLAN_OF
+from daytally.measures import MEASURE_RANGES, MEASURES, PLAN_OF, SCORE
 
 FAULT_COUNTS = [
     "missing_cells",
@@ -88,15 +88,19 @@ def fingerprint() -> Column:
     return F.sha2(F.concat_ws(":", F.count("*"), *combined), 256)
 
 
+def user_fingerprints(days: DataFrame) -> DataFrame:
+    """Each user's ``days`` and ``scored_days`` after cleaning, and their ``fingerprint``."""
+    figures = {"days": F.count("*"), "scored_days": F.count(SCORE), "fingerprint": fingerprint()}
+    by_user = with_row_hash(clean(days), ["log_date"]).groupBy("user_id")
+    return by_user.agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
 def compare_fingerprints(before: DataFrame, after: DataFrame) -> DataFrame:
     """For each user in either of two daily tables, whether the cleaned days differ."""
 
     def per_user(days: DataFrame, side: str) -> DataFrame:
-        return (
-            with_row_hash(clean(days), ["log_date"])
-            .groupBy("user_id")
-            .agg(F.count("*").alias(f"rows_{side}"), fingerprint().alias(f"fingerprint_{side}"))
-        )
+        figures = user_fingerprints(days).drop("scored_days")
+        return figures.toDF("user_id", f"rows_{side}", f"fingerprint_{side}")
 
     return (
         per_user(before, "before")

@@ -60,6 +60,22 @@ def predict_requests_batch(
     )
 
 
+def cold_start_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer to every request while only planning models exist, trained on uploads alone.
+
+    This is how a new service can forecast before it has logged days to learn from. Requests to
+    explain a finished day are refused for want of a model.
+    """
+    tables, model_folder = open_tables(spark, folder), scratch_folder(spark, "models")
+    answers = forecasting.start_serving(
+        tables, tables["predict_requests"], model_folder, scratch_folder(spark, "answers")
+    )
+    return answers.select(
+        *("request_id", "user_id", "model_mode", "status", "imputed_lags"),
+        *("predicted_score", "model_name", "typical_error"),
+    )
+
+
 def morning_forecast(
     spark: SparkSession, folder: str, day: date = TODAY, model_folder: str | None = None
 ) -> DataFrame:
@@ -77,7 +93,10 @@ def morning_forecast(
 def personal_forecast(
     spark: SparkSession, folder: str, day: date = TODAY, model_folder: str | None = None
 ) -> DataFrame:
-    """The forecast for a day of each user who has a model of their own."""
+    """Every user's forecast for a day from a model of their own.
+
+    A user without such a model, or without a required input, gets a status that says so.
+    """
     tables, target = open_tables(spark, folder), scratch_folder(spark, "forecasts")
     if not model_folder:
         model_folder = scratch_folder(spark, "models")

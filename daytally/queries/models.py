@@ -68,6 +68,21 @@ def train_personal_models(spark: SparkSession, folder: str) -> DataFrame:
     return training.train_personal_models(spark, open_tables(spark, folder), model_folder)
 
 
+def retrain_stale_models(
+    spark: SparkSession, folder: str, model_folder: str | None = None
+) -> DataFrame:
+    """What becomes of each personal model once the pending day commands are applied.
+
+    Only users whose days have changed are fitted again. The old model's error on the current days
+    stands beside the new one's. Without a model folder, models are trained first.
+    """
+    tables = open_tables(spark, folder)
+    if not model_folder:
+        model_folder = scratch_folder(spark, "models")
+        training.train_personal_models(spark, tables, model_folder)
+    return training.retrain_stale_models(spark, with_records_merged(tables), model_folder)
+
+
 def cold_start_transfer(spark: SparkSession, folder: str) -> DataFrame:
     """How well a model fitted on uploads alone predicts each user's logged days.
 

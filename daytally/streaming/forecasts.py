@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from daytally.commands.checks import delivered_once
+from daytally.commands.history import dates_of
 from daytally.models import MODES
+from daytally.models.features import HISTORY_DAYS
 from daytally.models.requests import check_requests
-from daytally.operators.daily import sum_parts
-from daytally.plans.forecasting import Forecaster, stored_parts
+from daytally.operators.daily import habit_parts, logged_parts, sum_parts
+from daytally.operators.ordering import union_all
+from daytally.plans.forecasting import Forecaster
 from daytally.sources.export import Export, Tables
-from daytally.sources.scratch import materialize
-from daytally.sources.store import Append, Change, Store
+from daytally.sources.scratch import materialize, scratch_folder
+from daytally.sources.store import Append, ByMonth, Change, Store
 from daytally.streaming.sink import to_store
 
 ANSWERS = "answers"
@@ -23,14 +26,18 @@ def forecast_stream(
 ) -> DataStreamWriter:
     """Append one row per request to ``answers``, however often it is delivered.
 
-    The models are loaded, and the stored days summed, once before the stream starts.
+    The models are loaded, and the stored days summed and filed by month, once before the stream
+    starts. A batch then reads only the weeks that its requests look back on.
     """
     forecaster = Forecaster.load(inbox.spark, model_folder, MODES)
-    days = materialize(sum_parts([stored_parts(tables)]))
+    summed = Store(inbox.spark, scratch_folder(inbox.spark, "days"))
+    days, habits = sum_parts([logged_parts(tables)]), sum_parts([habit_parts(tables["habits"])])
+    summed.publish({"days": ByMonth(days), "habits": habits})
 
     def answer(batch: DataFrame, _: Store) -> dict[str, Change]:
         checked = materialize(batch)
-        of_askers = days.join(checked.select("user_id").distinct(), "user_id", "left_semi")
+        parts = union_all([summed["days"].where(dates_of(checked, HISTORY_DAYS)), summed["habits"]])
+        of_askers = parts.join(checked.select("user_id").distinct(), "user_id", "left_semi")
         return {ANSWERS: Append(forecaster.answer(checked, of_askers))}
 
     requests = check_requests(delivered_once(inbox.stream("predict_requests")))

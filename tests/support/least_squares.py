@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import cache
 
@@ -35,7 +36,8 @@ def folds(train: pd.DataFrame) -> list[tuple[pd.DataFrame, pd.DataFrame]]:
     return [(train[train.log_date < b[0]], train[train.log_date.isin(b)]) for b in blocks]
 
 
-def predict(train: pd.DataFrame, rows: pd.DataFrame, mode: str, clip: bool = True) -> np.ndarray:
+def fit(train: pd.DataFrame, mode: str) -> tuple[dict[str, float], Callable]:
+    """The slopes on the standardised numeric inputs, and a function that predicts."""
     numbers = train[numeric_inputs(mode)].astype(float).dropna(axis=1, how="all")
     filled = numbers.fillna(numbers.median())
     scale = filled.std(ddof=0).where(filled.nunique() > 1, 1.0)
@@ -46,7 +48,11 @@ def predict(train: pd.DataFrame, rows: pd.DataFrame, mode: str, clip: bool = Tru
 
     centre, mean = matrix(train).mean(axis=0), train[SCORE].mean()
     slopes = np.linalg.pinv(matrix(train) - centre, 1e-10) @ (train[SCORE] - mean)
-    predicted = (matrix(rows) - centre) @ slopes + mean
+    return dict(zip(numbers.columns, slopes)), lambda rows: (matrix(rows) - centre) @ slopes + mean
+
+
+def predict(train: pd.DataFrame, rows: pd.DataFrame, mode: str, clip: bool = True) -> np.ndarray:
+    predicted = fit(train, mode)[1](rows)
     return predicted.clip(0, 100) if clip else predicted
 
 

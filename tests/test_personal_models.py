@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from daytally.measures import SCORE
-from daytally.models import CANDIDATES, FOREST, LINEAR, PLANNING, TREE, small_fits
+from daytally.models import CANDIDATES, FOREST, LINEAR, PLANNING, TREE, personal, small_fits
 from daytally.operators.daily import SOURCE_TABLES
 from daytally.plans import training
 from daytally.queries import TODAY, forecasts
@@ -64,17 +66,60 @@ def test_a_saved_personal_model_forecasts_its_users_day(spark, tmp_path):
         numbers = {"sleep_hours": 7.0, "energy_level": energy, "productivity_score": score}
         return {"user_id": user, "log_date": days_ago(age), **numbers}
 
-    slopes = {1: 4, 2: -3}
+    slopes = {1: 4, 2: -3, 3: 1}
     folder = write_export(
         tmp_path,
-        app_users=[{}, {}, {}],
+        app_users=[{}, {}, {}, {}],
         habits=[{"user_id": user} for user in slopes],
-        time_blocks=[{"user_id": u, "start_time": "09:00", "end_time": "10:00"} for u in slopes],
+        time_blocks=[{"user_id": u, "start_time": "09:00", "end_time": "10:00"} for u in (1, 2)],
         daily_records=[day(u, age, slope) for u, slope in slopes.items() for age in range(150)],
     )
     forecast = forecasts.personal_forecast(spark, folder)
-    expected = [(1, TODAY, LINEAR, 34.0), (2, TODAY, LINEAR, 62.0)]
-    assert tuples(forecast, "user_id", "log_date", "model_name", "predicted_score") == expected
+    assert tuples(forecast, "user_id", "log_date", "status", "model_name", "predicted_score") == [
+        (1, TODAY, "ok", LINEAR, 34.0),
+        (2, TODAY, "ok", LINEAR, 62.0),
+        (3, TODAY, "missing_input", None, None),
+        (4, TODAY, "no_model", None, None),
+    ]
+    assert dict(tuples(forecast, "user_id", "missing_inputs"))[3] == ["planned_task_hours"]
+
+
+def test_only_models_that_are_due_are_fitted_again(spark, tmp_path, monkeypatch):
+    def export(name, days_of):
+        days = [
+            {"user_id": user, "log_date": days_ago(100 - day), "energy_level": 1 + day * 7 % 10}
+            for user, count in days_of.items()
+            for day in range(count)
+        ]
+        scored = [d | {SCORE: 5.0 * d["energy_level"] + d["log_date"].day % 3} for d in days]
+        return Export(spark, write_export(tmp_path / name, daily_records=scored))
+
+    before = export("before", {1: 70, 2: 70, 3: 70, 4: 59, 5: 10})
+    after, folder = export("after", {1: 70, 2: 90, 3: 50, 4: 60, 5: 11}), str(tmp_path / "models")
+    report = training.train_personal_models(spark, before, folder)
+    old = {row["user_id"]: row for row in records(report)}
+    fresh = records(training.train_personal_models(spark, after, str(tmp_path / "fresh")))
+
+    result = training.retrain_stale_models(spark, after, folder)
+
+    rows = {row["user_id"]: row for row in records(result)}
+    actions = {user: (row["action"], row["old_test_rows"]) for user, row in rows.items()}
+    assert actions == {
+        1: ("kept", 14),
+        2: ("retrained", 34),
+        3: ("too_few_days", 0),
+        4: ("trained", None),
+    }
+    for expected in [*fresh, old[3]]:
+        assert all(rows[expected["user_id"]][name] == expected[name] for name in result.columns[4:])
+    train, test = split(training_set(after.folder).query("user_id == 2"), at=old[2]["split_date"])
+    on_current_days = figures(test, predict(train, test, PLANNING))["rmse"]
+    errors = [rows[user]["old_rmse"] for user in (1, 2, 3, 4)]
+    assert errors == [approx(old[1]["test_rmse"]), approx(on_current_days), None, None]
+
+    monkeypatch.delattr(personal, "fit_all_users")
+    again = training.retrain_stale_models(spark, after, folder)
+    assert tuples(again, "action") == [("kept",)] * 3 + [("too_few_days",)]
 
 
 def greedy_tree(matrix, scores, depth):
@@ -91,7 +136,7 @@ def greedy_tree(matrix, scores, depth):
 
 def test_the_small_tree_takes_the_best_split_at_every_node():
     random = np.random.default_rng(0)
-    numbers, weekdays = random.integers(0, 12, (300, 4)).astype(float), random.integers(0, 7, 300)
+    numbers, weekdays = random.integers(0, 200, (300, 4)).astype(float), random.integers(0, 7, 300)
     scores = numbers[:, 0] * numbers[:, 1] + 9 * (weekdays == 2) + random.normal(size=300)
 
     model = small_fits.fit(TREE, numbers, weekdays, scores)
@@ -113,6 +158,17 @@ def test_the_small_forest_generalises_better_than_one_tree():
     assert held_out_error(FOREST) < held_out_error(TREE) < held_out_error(LINEAR)
 
 
+def test_a_forest_of_eight_years_fits_in_little_memory():
+    random = np.random.default_rng(0)
+    numbers, weekdays = random.normal(size=(3_000, 10)).round(2), random.integers(0, 7, 3_000)
+    tracemalloc.start()
+    try:
+        small_fits.fit(FOREST, numbers, weekdays, numbers.sum(axis=1))
+        assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("name", CANDIDATES)
 def test_constant_inputs_predict_the_mean(name):
     numbers, weekdays = np.full((40, 3), 0.1), np.zeros(40, int)

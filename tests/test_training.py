@@ -27,12 +27,20 @@ from daytally.models import (
     trees,
 )
 from daytally.models.training import fit_each, predictions
-from daytally.plans import evaluating, training
+from daytally.plans import evaluating, forecasting, training
 from daytally.queries import forecasts, models
 from daytally.queries._shared import labelled_days
 from daytally.sources.export import Export
 from daytally.sources.store import Store
-from tests.support.least_squares import figures, fold_figures, folds, predict, split, training_set
+from tests.support.least_squares import (
+    figures,
+    fit,
+    fold_figures,
+    folds,
+    predict,
+    split,
+    training_set,
+)
 from tests.support.rows import assert_same_rows, by_sql, days_ago, records, tuples, write_export
 
 
@@ -76,7 +84,10 @@ def test_linear_and_baseline_figures_follow_from_their_definitions(trained, smal
 def test_combined_source_runs_lags_across_uploaded_and_logged_days(spark, small_sample):
     result = records(models.train_combined_source(spark, small_sample))
     rows = training_set(small_sample, "dataset_combine_sources")
-    check_linear_and_baseline({row["model_name"]: row for row in result}, rows, PLANNING)
+    comparison = {row["model_name"]: row for row in result}
+
+    check_linear_and_baseline(comparison, rows, PLANNING)
+    assert max(comparison, key=lambda name: comparison[name]["test_rmse"]) == BASELINE
 
 
 @pytest.mark.parametrize("mode", MODES)
@@ -101,15 +112,15 @@ def test_fold_scores_are_those_that_training_averages(spark, trained, small_samp
     for name, rows in scores.sort_values("fold_number").groupby("model_name"):
         assert list(zip(rows.train_rows, rows.validation_rows)) == sizes
         assert rows.rmse.mean() == approx(trained[1][PLANNING, name]["cv_rmse"], rel=1e-12)
-        assert (rows.mae <= rows.rmse).all()
+        assert (rows.mae <= rows.rmse).all() and rows.r2.mean() > 0
 
 
 @pytest.mark.parametrize(
-    ("query", "share_of_baseline", "max_values"),
-    [(models.tree_test_predictions, 0.9, 64), (models.forest_test_predictions, 0.85, None)],
+    ("query", "share_of_baseline", "is_one_tree"),
+    [(models.tree_test_predictions, 0.9, True), (models.forest_test_predictions, 0.85, False)],
 )
 def test_tree_models_are_accurate_and_repeatable(
-    spark, sample, query, share_of_baseline, max_values
+    spark, sample, query, share_of_baseline, is_one_tree
 ):
     [baseline] = by_sql(sample, "baseline_metrics")
     result = records(query(spark, sample))
@@ -118,23 +129,25 @@ def test_tree_models_are_accurate_and_repeatable(
 
     assert len(days) == baseline["n_test"]
     assert rmse < share_of_baseline * baseline["rmse"]
-    assert days.predicted.nunique() <= (max_values or len(days))
+    assert (days.predicted.nunique() <= 2**6) == is_one_tree
     assert_same_rows(query(spark, sample), result, tolerance=0)
 
 
-def test_a_forest_of_several_groves_has_all_its_trees_and_survives_saving(
-    spark, small_sample, tmp_path, monkeypatch
+def test_a_forest_has_one_layout_at_every_size_and_survives_saving(
+    spark, sample, trained, tmp_path, monkeypatch
 ):
-    data = labelled_days(spark, small_sample)
-    monkeypatch.setattr(trees, "ROWS_PER_GROVE", data.split.train.rows / 6.5)
-    [fitted] = fit_each([data], PLANNING, [FOREST])
+    data, shapes = labelled_days(spark, sample), trees.with_forest_shape(depth=3, bins=8)
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", data.split.train.rows // 2)
+    small = registry.load_models(spark, trained[0], PLANNING).model(FOREST)
+    [fitted] = fit_each([data], PLANNING, [FOREST], shapes)
     forest = fitted[FOREST]
 
     forest.save(spark, str(tmp_path))
     loaded = trees.TreeModel.load(spark, str(tmp_path), forest.preprocessing)
 
-    assert [grove.getNumTrees for grove in loaded.groves] == [43] * 6 + [42]
-    assert len({grove.getSeed() for grove in loaded.groves}) == 7
+    layouts = [{g.getSeed(): g.getNumTrees for g in model.groves} for model in (loaded, small)]
+    assert layouts[0] == layouts[1] and sum(layouts[0].values()) == 300
+    assert loaded.settings == trees.TreeSettings(300, max_depth=3, min_leaf_rows=5, max_bins=8)
     assert sum(loaded.importances().values()) == approx(1)
     expected = records(predictions(data.held_out, fitted))
     assert_same_rows(predictions(data.held_out, {FOREST: loaded}), expected, tolerance=0)
@@ -171,6 +184,9 @@ def test_evaluation_notices_changed_data_and_keeps_the_saved_fit(spark, trained,
     rows = records(models.evaluate_saved_models(spark, small_sample, trained[0]))
 
     assert all(row["data_changed"] and row["n_test"] == len(current) for row in rows)
+    for mode in MODES:
+        worst = max((row for row in rows if row["model_mode"] == mode), key=lambda r: r["rmse"])
+        assert worst["model_name"] == BASELINE
     for row in (row for row in rows if row["model_name"] == LINEAR):
         expected = figures(current, predict(train, current, row["model_mode"]))
         assert {name: row[name] for name in expected} == approx(expected)
@@ -234,6 +250,46 @@ def test_a_morning_forecast_ignores_outcomes_and_later_days(spark, trained, tmp_
     assert third == (3, "missing_input", lacking, None, None, None)
 
 
+def test_a_morning_forecast_is_the_least_squares_prediction(spark, sample, tmp_path):
+    training.train_linear_models(spark, Export(spark, sample), str(tmp_path))
+    asked_today = """
+        WITH asked AS (
+            SELECT user_id AS request_id, user_id, @today::TIMESTAMP AS issued_at FROM app_users
+            UNION ALL BY NAME FROM predict_requests WHERE false
+        )
+        SELECT * FROM (WITH predict_requests AS (FROM asked) FROM @prediction_inputs)
+    """
+    inputs = pd.DataFrame(by_sql(sample, asked_today))
+    train, _ = split(training_set(sample))
+    expected = dict(zip(inputs.request_id, predict(train, inputs, PLANNING)))
+
+    answered = forecasts.morning_forecast(spark, sample, model_folder=str(tmp_path)).dropna()
+
+    assert expected
+    assert dict(tuples(answered, "user_id", "predicted_score")) == approx(expected, abs=0.051)
+
+
+def test_planning_models_from_uploads_serve_alone_and_name_their_source(spark, sample, tmp_path):
+    tables, folders = Export(spark, sample), (str(tmp_path / "models"), str(tmp_path / "answers"))
+    checks = {row["request_id"]: row for row in by_sql(sample, "prediction_request_check")}
+    inputs = pd.DataFrame(by_sql(sample, "prediction_inputs"))
+    uploads, _ = split(training_set(sample, "dataset_import_clean"))
+    scores = dict(zip(inputs.request_id, predict(uploads, inputs, PLANNING)))
+
+    answers = records(forecasting.start_serving(tables, tables["predict_requests"], *folders))
+
+    assert sorted(answer["request_id"] for answer in answers) == sorted(checks)
+    for answer in answers:
+        status = checks[answer["request_id"]]["status"]
+        if answer["model_mode"] == RETROSPECTIVE and status not in ("bad_date", "future_day"):
+            status = "no_model"
+        expected = [status, None, None, None]
+        if status == "ok":
+            expected[1:] = LINEAR, "file", approx(scores[answer["request_id"]], abs=0.051)
+        shown = ("status", "model_name", "model_source", "predicted_score")
+        assert [answer[name] for name in shown] == expected
+
+
 def test_metadata_describes_the_run(spark, trained, small_sample):
     metadata = registry.load_models(spark, trained[0], PLANNING).metadata
     train, test = split(training_set(small_sample))
@@ -242,6 +298,7 @@ def test_metadata_describes_the_run(spark, trained, small_sample):
     assert metadata["train_period"] == [str(train.log_date.min()), str(train.log_date.max())]
     assert metadata["cleaning"]["rows_out"] == len(train) + len(test)
     assert set(metadata["cv"]) == set(metadata["test_metrics"]) == set(CANDIDATES)
+    assert trees.TreeSettings(**metadata["tree_settings"][TREE]) == trees.TREE_SETTINGS[TREE]
     assert metadata["source"] == "logged" and metadata["dataset_fingerprint"]
 
 
@@ -305,7 +362,12 @@ def test_importances_rank_energy_first_for_planning(spark, sample):
     for (mode, name), ranked in table.groupby(["model_mode", "model_name"]):
         ranked = ranked.sort_values("importance_rank")
         assert ranked.importance.is_monotonic_decreasing
-        assert name == LINEAR or ranked.importance.sum() == approx(1)
+        if name == LINEAR:
+            slopes, _ = fit(split(training_set(sample))[0], mode)
+            found = ranked.set_index("feature_name").importance[list(slopes)]
+            assert list(found) == approx([abs(slope) for slope in slopes.values()])
+        else:
+            assert ranked.importance.sum() == approx(1)
         assert mode != PLANNING or ranked.feature_name.iloc[0] == "energy_level"
 
 
