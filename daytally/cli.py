@@ -15,6 +15,7 @@ from daytally import queries
 from daytally.errors import DataError, ModelError, StoreError
 from daytally.models import MODES, SEED
 from daytally.models.splits import TEST_FRACTION
+from daytally.models.trees import with_forest_shape
 from daytally.operators import daily, synthetic
 from daytally.period import Period
 from daytally.plans import (
@@ -24,15 +25,17 @@ from daytally.plans import (
     forecasting,
     importing,
     loading,
+    lookups,
     nightly,
     preparing,
     reporting,
+    revising,
     syncing,
     training,
 )
 from daytally.session import build_session
 from daytally.sources import dataset_csv
-from daytally.sources.export import Export, Tables, open_tables
+from daytally.sources.export import Export, Scope, Tables, open_tables
 from daytally.sources.store import Store, publish_table
 from daytally.streaming import commands, forecasts, sink, totals, uploads
 
@@ -49,6 +52,8 @@ _ARGUMENTS = {
     "models": {"help": "folder of the saved models"},
     "output": {"help": "folder to publish the results in"},
     "imports": {"help": "folder that a dataset was imported to"},
+    "user": {"type": int, "help": "a user's id"},
+    "habit": {"help": "a habit's id or name"},
     "query": {"choices": sorted(queries.by_name()), "metavar": "query", "help": "%(choices)s"},
     "report": {"choices": [*reporting.PERIOD_REPORTS, "models"]},
     "stream": {
@@ -67,6 +72,14 @@ _ARGUMENTS = {
     "--start": {"type": date.fromisoformat, "help": "first day, YYYY-MM-DD"},
     "--end": {"type": date.fromisoformat, "help": "last day, YYYY-MM-DD"},
     "--since": {"type": datetime.fromisoformat, "help": "start a new table from this cut-off"},
+    "--cut-off": {"type": datetime.fromisoformat, "help": "only commands received before this"},
+    "--habit": {"type": int, "help": "only the rows of the habit with this id"},
+    "--block": {"type": int, "help": "only the rows of the block with this id"},
+    "--archived": {"action": "store_true", "help": "include archived habits"},
+    "--forest-depth": {"type": int, "help": "levels of each tree of the forest"},
+    "--forest-bins": {"type": int, "help": "split points that the forest tries per input"},
+    "--keep": {"type": int, "default": 1, "help": "how many of the latest versions are needed"},
+    "--splittable": {"action": "store_true", "help": "no cell holds a line break; split big files"},
     "--user": {"type": int, "help": "only the rows of this user"},
     "--output": {"help": "folder to publish the whole result in"},
     "--mode": {"choices": MODES, "help": "just one of the two modes"},
@@ -80,6 +93,10 @@ _ARGUMENTS = {
     "--follow": {"action": "store_true", "help": "keep running once caught up"},
 }
 
+# The query modules in which the rows of one user, or of one habit, never depend on another's.
+_PER_USER = ("blocks", "days", "habits", "reports")
+_PER_HABIT = ("habits",)
+
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
@@ -129,6 +146,22 @@ def _sync(spark: SparkSession, options: Options) -> DataFrame:
     return syncing.sync_store(spark, options.store, options.feeds)
 
 
+@_job("sync-in-order", "store", "feeds", "output", "--cut-off")
+def _sync_in_order(spark: SparkSession, options: Options) -> DataFrame:
+    """Apply new commands so that late ones take their true place, and refresh the daily table."""
+    folders = options.store, options.feeds, options.output
+    return revising.sync_and_refresh(spark, *folders, options.cut_off)
+
+
+@_job("tidy", "store", "--keep")
+def _tidy(spark: SparkSession, options: Options) -> None:
+    """Make all decisions final, compact a store, and list the folders that it no longer needs."""
+    store = Store(spark, options.store)
+    revising.settle(store)
+    store.compact()
+    print(*store.unused_folders(options.keep), sep="\n")
+
+
 @_job("daily", "tables", "output", "--start", "--end")
 def _daily(spark: SparkSession, options: Options) -> DataFrame:
     """Write the daily table."""
@@ -138,7 +171,7 @@ def _daily(spark: SparkSession, options: Options) -> DataFrame:
 
 @_job("refresh", "tables", "output", "--since")
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
-    """Merge new and backfilled rows into a daily table."""
+    """Bring a written daily table up to date."""
     tables = open_tables(spark, options.tables)
     if options.since:
         daily_table.write_daily_table_before(spark, tables, options.output, options.since)
@@ -155,16 +188,25 @@ def _report(spark: SparkSession, options: Options) -> DataFrame:
     return reporting.PERIOD_REPORTS[options.report](tables, options.output, period)
 
 
-@_job("validate", "dataset", "output")
+@_job("habit", "tables", "user", "habit", "output", "--start", "--end", "--today")
+def _habit(spark: SparkSession, options: Options) -> DataFrame:
+    """Report the rate and streaks of one habit, archived or not."""
+    period = Period(options.start, options.end or options.today)
+    asked = lookups.single_lookup(spark, options.user, options.habit, period.end)
+    tables = Scope(open_tables(spark, options.tables), options.user)
+    return lookups.write_habit_reports(tables, asked, options.output, period.start)
+
+
+@_job("validate", "dataset", "output", "--splittable")
 def _validate(spark: SparkSession, options: Options) -> DataFrame:
     """Validate a CSV dataset."""
-    return importing.validate_dataset(spark, options.dataset, options.output)
+    return importing.validate_dataset(spark, options.dataset, options.output, options.splittable)
 
 
-@_job("import", "dataset", "output")
+@_job("import", "dataset", "output", "--splittable")
 def _import(spark: SparkSession, options: Options) -> DataFrame:
     """Clean and store a CSV dataset, and quarantine its broken files."""
-    return importing.import_dataset(spark, options.dataset, options.output)
+    return importing.import_dataset(spark, options.dataset, options.output, options.splittable)
 
 
 @_job("backfill", "store", "imports")
@@ -191,12 +233,17 @@ def _generate(spark: SparkSession, options: Options) -> None:
     print(importing.export_dataset(days, options.output, options.overwrite))
 
 
-@_job("train", "tables", "models", "--mode", "--source", "--dataset", "--test-fraction")
+@_job(
+    "train",
+    *("tables", "models", "--mode", "--source", "--dataset", "--test-fraction"),
+    *("--forest-depth", "--forest-bins"),
+)
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """Train, select and save the models that all users share."""
     tables, modes = _with_dataset(spark, options), _modes(options)
+    shapes = with_forest_shape(options.forest_depth, options.forest_bins)
     return training.train_models(
-        spark, tables, options.models, modes, options.source, options.test_fraction
+        spark, tables, options.models, modes, options.source, options.test_fraction, shapes
     )
 
 
@@ -206,6 +253,21 @@ def _train_personal(spark: SparkSession, options: Options) -> DataFrame:
     return training.train_personal_models(spark, open_tables(spark, options.tables), options.models)
 
 
+@_job("retrain", "tables", "models")
+def _retrain(spark: SparkSession, options: Options) -> DataFrame:
+    """Measure the personal models, and fit those whose user's days have changed."""
+    return training.retrain_stale_models(spark, open_tables(spark, options.tables), options.models)
+
+
+@_job("cold-start", "dataset", "tables", "feeds", "models", "output")
+def _cold_start(spark: SparkSession, options: Options) -> DataFrame:
+    """Train the planning models on a dataset alone, and answer all requests with them."""
+    tables, requests = _with_dataset(spark, options), Export(spark, options.feeds)
+    return forecasting.start_serving(
+        tables, requests["predict_requests"], options.models, options.output
+    )
+
+
 @_job("compare", "models", "--mode")
 def _compare(spark: SparkSession, options: Options) -> DataFrame:
     """Show how the saved models did when they were trained."""
@@ -266,15 +328,24 @@ def _nightly(spark: SparkSession, options: Options) -> DataFrame:
     return nightly.run_nightly(spark, options.export, options.output, options.today)
 
 
-@_job("query", "query", "tables", "--start", "--end", "--today", "--user", "--models", "--output")
+@_job(
+    "query",
+    *("query", "tables", "--start", "--end", "--today", "--models", "--output"),
+    *("--user", "--habit", "--block", "--archived"),
+)
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run any listing, audit or other query by name."""
-    query = queries.by_name()[options.query]
-    rows = query(spark, options.tables, **_query_arguments(query, options))
-    if options.user is not None:
-        if "user_id" not in rows.columns:
-            raise DataError(f"{options.query} has no rows per user")
-        rows = rows.where(rows.user_id == options.user)
+    query, source = queries.by_name()[options.query], options.tables
+    subject = query.__module__.rpartition(".")[2]
+    if subject in _PER_USER:
+        habit_id = options.habit if subject in _PER_HABIT else None
+        source = Scope(open_tables(spark, source), options.user, habit_id)
+    rows = query(spark, source, **_query_arguments(query, options))
+    for kind in ("user", "habit", "block"):
+        if (wanted := getattr(options, kind)) is not None:
+            if f"{kind}_id" not in rows.columns:
+                raise DataError(f"{options.query} has no rows per {kind}")
+            rows = rows.where(rows[f"{kind}_id"] == wanted)
     return publish_table(rows, options.output, options.query) if options.output else rows
 
 
@@ -283,6 +354,8 @@ def _query_arguments(query: Callable[..., DataFrame], options: Options) -> dict[
     parameters = inspect.signature(query).parameters
     if (options.start or options.end) and not parameters.keys() & {"period", "start"}:
         raise DataError(f"{options.query} takes no period")
+    if options.archived and "include_archived" not in parameters:
+        raise DataError(f"{options.query} has no choice about archived habits")
     end = options.end or options.today
     if "period" in parameters:
         default = parameters["period"].default
@@ -290,6 +363,7 @@ def _query_arguments(query: Callable[..., DataFrame], options: Options) -> dict[
             return {"period": Period.for_report(options.today, options.start, end)}
         return {"period": Period(options.start, end if default.end else options.end)}
     offered = {"today": end, "day": end, "start": options.start, "model_folder": options.models}
+    offered["include_archived"] = options.archived
     return {name: value for name, value in offered.items() if name in parameters}
 
 

@@ -22,16 +22,20 @@ QUARANTINE = "quarantined_lines"
 VERDICTS = "file_verdicts"
 
 
-def validate_dataset(spark: SparkSession, dataset: str, report_folder: str) -> DataFrame:
+def validate_dataset(
+    spark: SparkSession, dataset: str, report_folder: str, splittable: bool = False
+) -> DataFrame:
     """Validate every user's file in a CSV dataset, and write the verdicts as a report."""
-    _, days = _read_dataset(spark, dataset)
+    _, days = _read_dataset(spark, dataset, splittable)
     report = datasets.file_verdicts(days).select(*datasets.VALIDATION_COLUMNS)
     return publish_table(report, report_folder, "validation_report")
 
 
-def import_dataset(spark: SparkSession, dataset: str, folder: str) -> DataFrame:
+def import_dataset(
+    spark: SparkSession, dataset: str, folder: str, splittable: bool = False
+) -> DataFrame:
     """Import the lines of a CSV dataset as :func:`import_lines` does."""
-    return _replace_import(*_read_dataset(spark, dataset), folder)
+    return _replace_import(*_read_dataset(spark, dataset, splittable), folder)
 
 
 def import_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -73,10 +77,12 @@ def _replace_import(lines: DataFrame, days: DataFrame, folder: str) -> DataFrame
     return store[IMPORTED_DAYS]
 
 
-def _read_dataset(spark: SparkSession, dataset: str) -> tuple[DataFrame, DataFrame]:
+def _read_dataset(
+    spark: SparkSession, dataset: str, splittable: bool
+) -> tuple[DataFrame, DataFrame]:
     """A dataset's lines and its file days. Reading it all here makes a broken one fail early."""
     with _reading(dataset):
-        lines = dataset_csv.read_lines(spark, dataset)
+        lines = dataset_csv.read_lines(spark, dataset, splittable)
         days = materialize(datasets.file_days(lines))
     rows, owned_rows = days.agg(F.count("*"), F.count("user_id")).first()
     if not rows:

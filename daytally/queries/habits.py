@@ -6,10 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daytally.commands import checks
+from daytally.commands.marks import MARK_VERBS
 from daytally.operators import habits, streaks
 from daytally.period import ALL_TIME, Period
+from daytally.plans import lookups
 from daytally.queries import TODAY
 from daytally.sources.export import open_tables
+from daytally.sources.scratch import scratch_folder
 
 
 def habit_list(
@@ -48,14 +52,31 @@ def habit_day_summary(spark: SparkSession, folder: str, today: date = TODAY) ->
 
 
 def habit_stats(
-    spark: SparkSession, folder: str, today: date = TODAY, start: date | None = None
+    spark: SparkSession,
+    folder: str,
+    today: date = TODAY,
+    start: date | None = None,
+    include_archived: bool = False,
 ) -> DataFrame:
     """Each active habit's streaks, and its completion rate over its whole life or from a date.
 
     Only scheduled days count. Today is still under way, so it does not break the current streak.
     """
-    statistics = streaks.habit_statistics(*_habits_and_records(spark, folder), today, start)
-    return statistics.drop("habit_name")
+    tables = _habits_and_records(spark, folder)
+    return streaks.habit_statistics(*tables, today, start, include_archived).drop("habit_name")
+
+
+def habit_lookup_report(spark: SparkSession, folder: str, start: date | None = None) -> DataFrame:
+    """For each done, missed or undo command: its habit's rate and streaks on the day it is about.
+
+    This is what an app shows beside a mark. Archived habits are reported too, and no command is
+    applied. A command that finds no habit or no day of its life has only a status.
+    """
+    tables = open_tables(spark, folder)
+    marks = checks.delivered_once(tables["habit_commands"].where(checks.verb_is(*MARK_VERBS)))
+    day = checks.date_or_issue_day("log_date").alias("report_date")
+    asked = marks.select("command_id", "user_id", "habit_id", "habit_ref", day)
+    return lookups.write_habit_reports(tables, asked, scratch_folder(spark, "lookups"), start)
 
 
 def habit_streak_runs(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:

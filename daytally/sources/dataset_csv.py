@@ -26,11 +26,15 @@ LINE_COLUMNS = ["line_id", *DAY_KEY, *MEASURES]
 _READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """The lines of a dataset file or folder, in the layout of ``daily_imports``.
 
     Columns are found by name. ``date`` may stand for ``log_date``, and ``user_id`` may come from
     folders named ``user_id=7``. Without a ``line_id`` column, lines are numbered in file order.
+    An empty cell reads as null, quoted or not: both mean that the value is missing.
+
+    A file is read by one task, since a quoted cell may hold a line break. If none does, say that
+    the files are ``splittable``, and a large one is read by many tasks.
     """
     if not files.exists(spark, path):
         raise DataError(f"there is no dataset at {path}")
@@ -44,7 +48,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise DataError(f"the dataset at {path} lacks the columns {', '.join(missing)}")
 
-    cells = spark.read.options(**_READ_OPTIONS).schema(_all_text(header)).csv(path)
+    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", not splittable)
+    cells = reader.schema(_all_text(header)).csv(path)
     if "line_id" not in header:
         cells = cells.withColumn("line_id", F.monotonically_increasing_id())
     return _as_lines(cells.withColumnsRenamed(renamed))

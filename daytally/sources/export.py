@@ -45,7 +45,32 @@ class Export:
         return self.spark.readStream.schema(LAYOUTS[table].ddl).parquet(self.path(table))
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The latest version of the store in a folder, or else the export that it holds."""
+@dataclass(frozen=True)
+class Scope:
+    """Tables cut down to one user, or to one habit's records, by filters that reach the scans."""
+
+    tables: Tables
+    user_id: int | None = None
+    habit_id: int | None = None
+
+    def __contains__(self, table: str) -> bool:
+        return table in self.tables
+
+    def __getitem__(self, table: str) -> DataFrame:
+        rows = self.tables[table]
+        if self.user_id is not None and "user_id" in rows.columns:
+            rows = rows.where(rows.user_id == self.user_id)
+        if self.habit_id is not None and table == "habit_records":
+            rows = rows.where(rows.habit_id == self.habit_id)
+        return rows
+
+
+def open_tables(spark: SparkSession, folder: str | Tables) -> Tables:
+    """The latest version of the store in a folder, or else the export that it holds.
+
+    Tables that are open already, such as a :class:`Scope`, can stand in for the folder.
+    """
+    if not isinstance(folder, str):
+        return folder
     store = Store(spark, folder)
     return store if store.version else Export(spark, folder)

@@ -76,6 +76,25 @@ def test_options_that_a_query_cannot_honour_are_refused(messy, capsys):
     assert capsys.readouterr().err.count("error: orphan_rows") == 2
 
 
+def test_one_archived_habit_can_be_asked_for_by_id_or_by_name(spark, tmp_path):
+    export = write_export(
+        tmp_path / "export",
+        habits=[{}, {"habit_name": "Run", "archived": 1}, {"user_id": 2}],
+        habit_records=[{"habit_id": 2, "log_date": days_ago(age)} for age in (1, 2, 9)],
+    )
+    out, period = tmp_path / "out", ["--start", days_ago(3), "--today", TODAY]
+
+    chosen = ["--habit", 2, "--archived", "--output", out]
+    assert run("query", "habit_stats", export, *chosen, *period) == 0
+    assert run("habit", export, 1, " RUN", out, *period) == 0
+    assert run("habit", export, 1, 2, out, "--start", TODAY, "--end", days_ago(1)) == 1
+
+    for table in ("habit_stats", "habit_reports"):
+        written = Store(spark, str(out))[table]
+        figures = tuples(written, "habit_id", "completion_rate", "current_streak")
+        assert figures == [(2, 0.5, 2)]
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, messy, tmp_path):
     arrived = spark.read.parquet(f"{messy}/time_blocks.parquet")
     arrived.write.parquet(str(tmp_path / "inbox" / "time_blocks.parquet"))
@@ -96,7 +115,7 @@ def test_the_nightly_run_resumes_at_the_stage_that_stopped(
         patch.setattr(training, "train_models", stop)
         run("nightly", small_sample, tmp_path, "--today", TODAY)
     monkeypatch.delattr(loading, "load_store")
-    monkeypatch.delattr(syncing, "sync_store")
+    monkeypatch.delattr(syncing, "apply_all_commands")
     monkeypatch.delattr(reporting, "PERIOD_REPORTS")
 
     progress = nightly.run_nightly(spark, small_sample, str(tmp_path), TODAY)

@@ -75,12 +75,23 @@ def test_importing_again_repeats_nothing_and_quarantines_files_as_typed(spark, m
     assert_same_rows(days, by_sql(messy, "dataset_import_clean"))
     status = {row["user_id"]: row["status"] for row in by_sql(messy, "dataset_validate")}
     refused = [
-        {name: cell or None for name, cell in line.items()} | {"status": status[line["user_id"]]}
-        for line in records(lines)
+        line | {"status": status[line["user_id"]]}
+        for line in records(lines.replace("", None))
         if status[line["user_id"]] not in ("ok", "warnings")
     ]
-    quarantined = records(Store(spark, str(target))[importing.QUARANTINE])
-    assert_same_rows([{k: v or None for k, v in line.items()} for line in quarantined], refused)
+    assert_same_rows(Store(spark, str(target))[importing.QUARANTINE], refused)
+
+
+def test_a_splittable_file_is_read_alike_by_many_tasks(spark, sample, tmp_path, setting):
+    lines = Export(spark, sample)["daily_imports"]
+    plain = lines.where("concat_ws('', *) not rlike '[\\r\\n]'")
+    dataset_csv.write_lines(plain.coalesce(1), str(tmp_path))
+    setting("spark.sql.files.maxPartitionBytes", "50000")
+
+    split = dataset_csv.read_lines(spark, str(tmp_path), splittable=True)
+
+    assert split.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert tuples(split) == tuples(dataset_csv.read_lines(spark, str(tmp_path)))
 
 
 def test_an_export_replaces_an_earlier_one_only_when_asked(spark, messy, tmp_path):

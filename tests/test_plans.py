@@ -9,12 +9,14 @@ import pytest
 from daytally.commands import checks
 from daytally.commands.history import dates_of
 from daytally.commands.records import summarise_records
+from daytally.measures import MEASURES
 from daytally.operators import reports
 from daytally.operators.daily import daily_table
 from daytally.operators.datasets import column_quality, file_days
 from daytally.operators.joins import join_skewed
+from daytally.plans.daily_table import changed_days
 from daytally.queries import LAST_30_DAYS, blocks, changes, datasets, habits
-from daytally.sources.export import Export
+from daytally.sources.export import Export, Scope
 from tests.support.rows import tuples, write_export
 
 
@@ -73,7 +75,33 @@ def test_a_hot_key_is_split_even_where_the_lookup_was_just_grouped_by_it(spark,
 def test_the_dates_of_commands_reach_the_scan_of_a_stored_table(spark, sample, plan_of):
     commands = spark.sql("values (date '2026-09-30'), (date '2026-01-02'), (null) as t(log_date)")
     plan = plan_of(Export(spark, sample)["time_blocks"].where(dates_of(commands)))
-    assert "PushedFilters: [In(log_date, [2026-01-02,2026-09-30])]" in plan
+    for day in ("2026-01-02", "2026-09-30"):
+        assert f"And(GreaterThanOrEqual(log_date,{day}),LessThanOrEqual(log_date,{day}))" in plan
+
+
+def test_thousands_of_stray_dates_still_leave_the_gaps_unread(spark):
+    strays = spark.range(3_000).selectExpr("date '0001-01-01' + int(id * 97) as log_date")
+    commands = strays.union(spark.sql("values (date '2026-09-30'), (date '9999-12-31')"))
+    history = spark.range(200).selectExpr("date '2026-09-30' - int(id) as log_date")
+
+    nearby = dates_of(commands)
+
+    assert commands.where(~nearby).isEmpty() and history.where(nearby).count() == 1
+
+
+def test_a_refresh_cuts_its_sources_down_before_summing(spark, sample, plan_of):
+    days = spark.sql("values (1L, date '2026-09-29', true) as t(user_id, log_date, relogged)")
+    unknown = f"cast(null as struct<{', '.join(f'{name} double' for name in MEASURES)}>) as before"
+
+    plan = plan_of(changed_days(Export(spark, sample), days.selectExpr("*", unknown)))
+
+    assert plan.count("GreaterThanOrEqual(log_date,2026-09-29)") == 3
+    assert plan.partition("partial_sum")[2].count("LeftSemi") >= 3
+
+
+def test_a_scope_reaches_the_scans(spark, sample, plan_of):
+    plan = plan_of(habits.habit_stats(spark, Scope(Export(spark, sample), user_id=7, habit_id=9)))
+    assert "EqualTo(user_id,7)" in plan and "EqualTo(habit_id,9)" in plan
 
 
 @pytest.mark.parametrize(
