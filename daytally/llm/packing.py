@@ -8,11 +8,13 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally.errors import DataError
+from daytally.functions import ColumnOrName
 from daytally.llm.frames import broadcast_if_small, hashed_part, parts_for
 from daytally.llm.texts import Texts, chunks, ranges, utf8
 from daytally.llm.tokenizing import share_tokenizer, worker_encoder
@@ -20,77 +22,58 @@ from daytally.session import arrow_schema, ship_code_with_tasks
 from daytally.sources.scratch import scratch_table
 
 SEQUENCE_TOKENS = 2048
-PIECES_PER_SHARD = 1 << 15
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+SHARD_BYTES = 32 << 20
+
+_PIECES = "shard int, doc_id long, piece int, start long, length long, ids binary"
 _ID_BYTES = 4
+_ROW_BYTES = 256
 
 
-def cut_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = 0,
+    content: Sequence[ColumnOrName] = ("ids",),
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Encode each document, append ``end_id``, and cut it after every ``capacity`` tokens.
-
-    One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and
-    ``ids`` (unsigned 32-bit, little-endian). A null or empty text is one piece with the end id
-    alone. A row that repeats another, or has no id, gives pieces like any other.
-    """
-    if capacity < 1:
-        raise DataError("a sequence must hold at least one token")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
-    schema = arrow_schema(_PIECES)
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, values in chunks(batches):
-            ids, bounds = worker_encoder(tokenizer).ids(Texts(values))
-            sizes = np.diff(bounds) + 1
-            counts = -(-sizes // capacity)
-            owner = np.repeat(np.arange(len(sizes)), counts)
-            piece = ranges(np.zeros_like(counts), counts)
-            length = np.minimum(sizes[owner] - piece * capacity, capacity)
-            offsets = np.concatenate([[0], np.cumsum(length) * _ID_BYTES]).astype(np.int32)
-            content = pa.py_buffer(np.insert(ids, bounds[1:], end_id))
-            packed = pa.Array.from_buffers(
-                pa.binary(), len(piece), [None, pa.py_buffer(offsets), content]
-            )
-            columns = [rows["doc_id"].take(owner), piece, piece * capacity, length, packed]
-            yield pa.record_batch(columns, schema=schema)
-
-    ship_code_with_tasks()
-    return docs.select(F.col("doc_id").cast("long"), utf8()).mapInArrow(cut, _PIECES)
+    """Encode each document, append ``end_id``, and place it in sequences of ``capacity`` tokens.
 
+    One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it),
+    ``length``, the ``content``, ``sequence_id`` and ``offset`` (gapless from 0). The content is
+    computed from ``ids``, the piece's tokens as unsigned 32-bit little-endian numbers.
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: int = PIECES_PER_SHARD
-) -> DataFrame:
-    """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
+    Documents are dealt by the hash of their id into shards of about ``shard_bytes``, which all have
+    the corpus's mix of lengths. Each is encoded once, shuffled once, and packed with its shard by
+    :func:`place`. That costs about one partly filled sequence per shard. Reruns agree.
 
-    Pieces need ``doc_id``, ``piece`` and ``length``. Their other columns are passed on, but for
-    two of those names. They are dealt by hash into shards of about ``pieces_per_shard``, which all
-    have the corpus's mix of lengths, and each shard is packed by :func:`place`. Sharding costs
-    about one partly filled sequence per shard. Equal lengths are taken in the order of their
-    hashes, so reruns agree. Repeated pieces are each placed. No pieces give no rows.
+    A null or empty text is one piece with the end id alone. A row that repeats another, or has no
+    id, is placed like any other. No rows give no rows.
     """
-    piece = F.struct("*").alias("row")
-    pieces = pieces.drop("sequence_id", "offset")
-    draw = F.xxhash64("doc_id", "piece", "length").alias("draw")
-    drawn = scratch_table(pieces.select(draw, piece))
-    shards = parts_for(drawn.count(), pieces_per_shard)
+    if capacity < 1:
+        raise DataError("a sequence must hold at least one token")
+    rows = docs.select(F.col("doc_id").cast("long"), utf8())
+    count, size = rows.select(F.count("*"), F.sum(F.length("text") + _ROW_BYTES)).first()
+    shards = parts_for(size, shard_bytes)
+    pieces = _cut(_dealt(rows, count, shards), tokenizer_file, capacity, end_id)
+    pieces = pieces.select(
+        "shard",
+        F.xxhash64("doc_id", "piece", "ids").alias("draw"),
+        F.struct("doc_id", "piece", "start", "length", *content).alias("row"),
+    )
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
-        rows = shard.sort_by("draw")["row"].combine_chunks()
-        sequences, offsets = place(rows.field("length").to_pylist(), capacity)
-        sequence_ids = np.array(sequences, np.int64) * shards + key[0].as_py()
-        return pa.table({"row": rows, "sequence_id": sequence_ids, "offset": offsets})
+        # Equal lengths are taken in the order of their hashes, which also parts repeated rows.
+        order = np.argsort(shard["draw"].to_numpy())
+        lengths = pc.struct_field(shard["row"], "length").to_numpy()[order]
+        sequences, offsets = placed = np.empty((2, len(order)), np.int64)
+        placed[:, order] = place(lengths.tolist(), capacity)
+        sequence_ids = sequences * shards + key[0].as_py()
+        return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType([drawn.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
-    dealt = _spread_repeats(drawn, pieces_per_shard // 4)
-    ship_code_with_tasks()
-    return (
-        dealt.withColumn("shard", hashed_part(F.col("draw"), shards))
-        .groupBy("shard")
-        .applyInArrow(pack, schema)
-        .select("row.*", "sequence_id", "offset")
-    )
+    schema = StructType([pieces.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    packed = pieces.groupBy("shard").applyInArrow(pack, schema)
+    return packed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -166,12 +149,39 @@ class _Gaps:
         return self._bins[room].pop()
 
 
-def _spread_repeats(drawn: DataFrame, crowd: int) -> DataFrame:
-    """Salt the draws that so many equal pieces share that they would swell one shard."""
-    crowded = scratch_table(drawn.groupBy("draw").count().where(F.col("count") > crowd))
+def _dealt(rows: DataFrame, count: int, shards: int) -> DataFrame:
+    """Add each row's ``shard``. An id with enough rows to swell one shard is salted."""
+    shard = hashed_part(F.xxhash64("doc_id"), shards)
+    by_id = rows.groupBy(F.xxhash64("doc_id").alias("draw")).count()
+    crowded = by_id.where(F.col("count") > max(count // shards // 4, 1))
     if crowded.isEmpty():
-        return drawn
-    salted = F.xxhash64("draw", F.monotonically_increasing_id())
-    draw = F.when(F.isnull("count"), F.col("draw")).otherwise(F.col("salted")).alias("draw")
-    marked = drawn.withColumn("salted", salted).join(broadcast_if_small(crowded), "draw", "left")
-    return scratch_table(marked.select(draw, "row"))
+        return rows.withColumn("shard", shard)
+    numbered = rows.withColumn("number", F.monotonically_increasing_id())
+    is_crowded = F.xxhash64("doc_id") == F.col("draw")
+    marked = numbered.join(broadcast_if_small(scratch_table(crowded)), is_crowded, "left")
+    shard = F.when(F.isnull("draw"), shard).otherwise(hashed_part(F.xxhash64("number"), shards))
+    # Row numbers depend on the partitioning, so they are fixed in a table before the shuffle.
+    return scratch_table(marked.select(*rows.columns, shard.alias("shard")))
+
+
+def _cut(rows: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+    """Encode each text and cut it after every ``capacity`` tokens."""
+    tokenizer = share_tokenizer(rows.sparkSession, tokenizer_file)
+    schema = arrow_schema(_PIECES)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, values in chunks(batches):
+            ids, bounds = worker_encoder(tokenizer).ids(Texts(values))
+            sizes = np.diff(bounds) + 1
+            counts = -(-sizes // capacity)
+            owner = np.repeat(np.arange(len(sizes)), counts)
+            piece = ranges(np.zeros_like(counts), counts)
+            length = np.minimum(sizes[owner] - piece * capacity, capacity)
+            offsets = np.concatenate([[0], np.cumsum(length) * _ID_BYTES]).astype(np.int32)
+            buffers = [None, *map(pa.py_buffer, (offsets, np.insert(ids, bounds[1:], end_id)))]
+            packed = pa.Array.from_buffers(pa.binary(), len(piece), buffers)
+            keys = documents.select(["shard", "doc_id"]).take(owner).columns
+            yield pa.record_batch([*keys, piece, piece * capacity, length, packed], schema=schema)
+
+    ship_code_with_tasks()
+    return rows.mapInArrow(cut, _PIECES)

@@ -12,7 +12,7 @@ from daytally.llm.exact_dedup import exact_duplicates
 from daytally.llm.language_model import fit_language_model
 from daytally.llm.mixing import Mix, cycling_weights, plan_mix
 from daytally.llm.neighbours import nearest_neighbours
-from daytally.llm.packing import cut_pieces, pack_pieces
+from daytally.llm.packing import pack_documents
 from daytally.llm.secret_scan import PATTERNS, TAGGED, fit_secret_tagger, scan_secrets
 from daytally.llm.simhash import simhash_duplicates
 from daytally.llm.suffix_dedup import remove_repeats
@@ -113,7 +113,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return sequence_layout(read_table(spark, folder), tokenizers)
+    return training_pieces(read_table(spark, folder), tokenizers, with_ids=False)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,10 +141,12 @@ def training_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, cycling_weights(SOURCE_WEIGHTS), [MIX_BUDGET], MAX_EPOCHS)
 
 
-def sequence_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The packed pieces of some documents, with a checksum in place of their ids."""
-    pieces = cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizers))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def training_pieces(
+    docs: DataFrame, tokenizers: str | None = None, with_ids: bool = True
+) -> DataFrame:
+    """The packed pieces of some documents, each with a checksum of its ids."""
+    content = [F.crc32("ids").alias("ids_crc32"), *(["ids"] if with_ids else [])]
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER, tokenizers), content=content)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -12,7 +12,7 @@ import pytest
 
 from daytally import DataError
 from daytally.llm import queries
-from daytally.llm.packing import assemble_sequences, cut_pieces, pack_pieces, place
+from daytally.llm.packing import assemble_sequences, pack_documents, place
 from daytally.llm.tokenizing import tokenizer_path
 from tests.llm.corpora import frame, in_order, odd_documents, stored_documents
 from tests.llm.test_token_counts import library_ids
@@ -71,16 +71,15 @@ def test_a_piece_longer_than_a_sequence_is_refused():
 def test_odd_rows_come_back_out_of_their_sequences(spark):
     documents, capacity = [*odd_documents(5_000), *[(5, "again")] * 300], 64
     tokenizer = tokenizer_path(queries.PACKING_TOKENIZER)
-    pieces = cut_pieces(frame(spark, documents), tokenizer, capacity)
-    packed = pack_pieces(pieces.withColumn("offset", pieces.start), capacity, pieces_per_shard=100)
+    packed = pack_documents(frame(spark, documents), tokenizer, capacity, shard_bytes=20_000)
 
-    assert tuples(packed, *pieces.columns) == in_order(expected_pieces(documents, capacity))
+    assert tuples(packed, *packed.columns[:5]) == in_order(expected_pieces(documents, capacity))
     assert sequence_lengths(packed, capacity)
     sequences = dict(tuples(assemble_sequences(packed), "sequence_id", "ids"))
     rows = records(packed)
     for row in rows:
         assert sequences[row["sequence_id"]].startswith(row["ids"], 4 * row["offset"])
-    shards = -(-len(rows) // 100)
+    shards = -(-sum(len((text or "").encode()) + 256 for _, text in documents) // 20_000)
     assert len({row["sequence_id"] % shards for row in rows if row["doc_id"] == 5}) == shards
 
 
@@ -92,7 +91,9 @@ def test_the_query_packs_a_corpus_nearly_without_waste(spark, sample):
     assert tuples(packed, "doc_id", "piece", "start", "length", "ids_crc32") == sorted(expected)
     lengths = sequence_lengths(packed, 2048)
     assert len(lengths) <= 1.01 * sum(lengths) / 2048 + 1
+    reshuffled = queries.read_table(spark, sample).repartition(3)
+    assert tuples(queries.training_pieces(reshuffled, with_ids=False)) == tuples(packed)
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert tuples(queries.sequence_layout(frame(spark, []))) == []
+    assert tuples(queries.training_pieces(frame(spark, []))) == []
