@@ -13,9 +13,9 @@ from daytally.llm.exact_dedup import drop_exact_duplicates
 from daytally.llm.queries import (
     MIX_BUDGET,
     read_table,
-    sequence_layout,
     toxicity_model,
     training_mix,
+    training_pieces,
 )
 from daytally.llm.simhash import drop_simhash_duplicates
 from daytally.sources.scratch import scratch_table
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay every row's tokens out in sequences. A document that was taken twice is placed twice."""
-    return sequence_layout(docs)
+    return training_pieces(docs)
 
 
 STAGES = [
