@@ -28,11 +28,13 @@ SECOND_PERSON = (
 _DISGUISES = bytes.maketrans(b"013457@$", b"oieastas")
 
 STRENGTH_TIERS = (0.2, 0.45, 0.7)
+
+# Weak terms enter only as densities: any clean text collects a few of them if it is long enough.
 FEATURES = (
-    *(f"{figure}_tier_{tier}" for figure in ("hits", "density") for tier in (1, 2, 3)),
-    *("weighted_hits", "weighted_density", "strongest_word"),
+    *("weak_density", "medium_density", "strong_density", "weighted_density"),
+    *("strong_hits", "strongest_word"),
     *("second_person_rate", "second_person_proximity", "capitals_rate", "shouted_word_rate"),
-    *("punctuation_rate", "exclamation_rate", "obfuscation_rate", "obfuscated_hits"),
+    *("punctuation_rate", "exclamation_rate", "obfuscation_rate", "obfuscated_hit_density"),
 )
 
 _STEM_LETTERS = (4, 5, 7)
@@ -136,28 +138,29 @@ def dense_features(texts: Texts, lexicon: Lexicon, labels: np.ndarray | None = N
     def byte_rate(chosen: np.ndarray) -> np.ndarray:
         return np.diff(texts.bounds(np.flatnonzero(chosen))) / sizes
 
+    def greatest(values: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(texts))
+        np.maximum.at(found, words.owners[hits], values)
+        return found
+
     tiers = [over_hits(strengths >= tier) for tier in STRENGTH_TIERS]
-    weighted = over_hits(strengths**2)
-    strongest = np.zeros(len(texts))
-    np.maximum.at(strongest, words.owners[hits], strengths)
     addresses = pc.is_in(words.forms, pa.array(SECOND_PERSON)).to_numpy(zero_copy_only=False)
     addresses = addresses[words.indices]
     disguised = words.kinds > _STAND_IN
     return np.column_stack(
         [
-            *tiers,
             *(count / word_counts for count in tiers),
-            weighted,
-            weighted / word_counts,
-            strongest,
+            over_hits(strengths**2) / word_counts,
+            tiers[-1],
+            greatest(strengths),
             word_rate(addresses),
-            over_hits(strengths / _distances(hits, np.flatnonzero(addresses), words.owners)),
+            greatest(strengths / _distances(hits, np.flatnonzero(addresses), words.owners)),
             byte_rate(words.classes == _CAPITAL),
             word_rate((words.kinds == _CAPITAL) & (words.sizes > 2)),
             byte_rate(words.classes == _MARK),
             byte_rate(texts.data == ord("!")),
             word_rate(disguised),
-            over_hits(strengths * disguised[hits]),
+            over_hits(strengths * disguised[hits]) / word_counts,
         ]
     )
 

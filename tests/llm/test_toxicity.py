@@ -42,8 +42,8 @@ def test_features_measure_what_they_are_named_for():
 
     rude, empty, alone, _ = (dict(zip(FEATURES, row)) for row in dense_features(texts, lexicon))
 
-    assert (rude["hits_tier_3"], rude["density_tier_3"]) == (2, 0.5)
-    assert rude["second_person_proximity"] == approx(1 / 2 + 1 / 3, rel=0.01)
+    assert (rude["strong_hits"], rude["strong_density"]) == (2, 0.5)
+    assert rude["second_person_proximity"] == approx(1 / 2, rel=0.01)
     assert (rude["shouted_word_rate"], rude["obfuscation_rate"]) == (0.5, 0.25)
     assert (rude["capitals_rate"], rude["punctuation_rate"]) == (11 / 25, 3 / 25)
     assert not any(empty.values()) and alone["second_person_proximity"] == 0
