@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.errors import ModelError
 from daytally.llm.frames import bounded_sample, broadcast_if_small, parts_for, spare_name
 from daytally.llm.texts import CHUNK_BYTES, Texts, chunks, utf8
 from daytally.llm.toxicity_features import (
@@ -26,12 +27,14 @@ from daytally.llm.toxicity_features import (
 )
 from daytally.operators.ordering import union_all
 from daytally.session import run_concurrently, ship_code_with_tasks, small_table
+from daytally.sources.files import create_json, exists, read_json
 from daytally.sources.scratch import scratch_table
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
 LEXICON_TERMS = 50_000
 
+_DESCRIPTION = "model.json"
 _FOLDS = 3
 _SEED_EVIDENCE = 8
 _EXAMPLES_PER_TASK = 100_000
@@ -46,6 +49,30 @@ class ToxicityModel:
     ensembles: Sequence[GBTClassificationModel] = ()
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model to a new folder. Its description comes last, and marks it as finished."""
+        for fold, ensemble in enumerate(self.ensembles):
+            ensemble.save(f"{folder}/ensemble_{fold}")
+        if self.calibration is not None:
+            self.calibration.save(f"{folder}/calibration")
+        *columns, prior = self.lexicon
+        description = {"lexicon": [column.tolist() for column in columns], "prior": prior}
+        create_json(spark, f"{folder}/{_DESCRIPTION}", description | {"folds": len(self.ensembles)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that was saved to a folder."""
+        if not exists(spark, f"{folder}/{_DESCRIPTION}"):
+            raise ModelError(f"{folder} holds no finished toxicity model")
+        saved = read_json(spark, f"{folder}/{_DESCRIPTION}")
+        terms, *counts = saved["lexicon"]
+        lexicon = Lexicon(pa.array(terms, pa.string()), *map(np.array, counts), saved["prior"])
+        if not saved["folds"]:
+            return cls(lexicon)
+        paths = (f"{folder}/ensemble_{fold}" for fold in range(saved["folds"]))
+        ensembles = run_concurrently(spark, GBTClassificationModel.load, paths)
+        return cls(lexicon, ensembles, IsotonicRegressionModel.load(f"{folder}/calibration"))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, without a shuffle: ``doc_id`` and ``score``, the chance that the text is toxic.
 
@@ -112,10 +139,8 @@ def fit_toxicity(
     table = _in_folds(examples, lexicon, parts_for(total, _EXAMPLES_PER_TASK))
 
     def fit_without(fold: int) -> GBTClassificationModel:
-        booster = GBTClassifier(
-            maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=128, featureSubsetStrategy="0.5"
-        )
-        return booster.setSeed(fold).fit(table.where(F.col("fold") != fold))
+        booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=128, seed=fold)
+        return booster.fit(table.where(F.col("fold") != fold))
 
     ensembles = run_concurrently(docs.sparkSession, fit_without, range(_FOLDS))
     unseen = union_all(

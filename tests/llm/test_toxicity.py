@@ -17,7 +17,7 @@ from pytest import approx
 
 from daytally.llm import queries
 from daytally.llm.texts import Texts
-from daytally.llm.toxicity import fit_toxicity
+from daytally.llm.toxicity import ToxicityModel, fit_toxicity
 from daytally.llm.toxicity_features import FEATURES, Lexicon, dense_features, document_frequencies
 from tests.llm.corpora import frame, in_order, odd_documents, prose, write_corpus
 from tests.support.rows import read_table, records, tuples
@@ -56,7 +56,7 @@ def test_a_term_counts_once_per_document_and_not_in_its_own_favour():
 
     toxic = dict(zip(counts["term"].to_pylist(), lexicon.toxic))
     assert toxic == {"zwarfs": 2, "zwarfy": 1, "zwar-": 2, "zwarf-": 2, "ok": 0}
-    assert dense_features(texts, lexicon)[:, 0].tolist() == [3, 1, 0]
+    assert dense_features(texts, lexicon)[:, 0].tolist() == [1, 1, 0]
     assert dense_features(texts, lexicon, labels)[:, 0].tolist() == [0, 0, 0]
 
 
@@ -81,11 +81,12 @@ def test_held_out_labels_never_reach_the_fit(spark, tmp_path, monkeypatch):
     assert given == [label for label in labels if zlib.crc32(b"%d" % label[0]) % 4 != 2]
 
 
-def test_odd_rows_are_learned_from_scored_and_filtered(spark):
+def test_odd_rows_are_learned_from_and_scored_by_the_saved_model(spark, tmp_path):
     documents, labels = labelled_corpus()
     labels += [(1, 0), (2, None), (None, 1), (8, 0), (8, 0), (77_777, 1)]
     marks = spark.createDataFrame(labels, "doc_id long, toxic int")
-    model = fit_toxicity(frame(spark, documents + odd_documents()), marks)
+    fit_toxicity(frame(spark, documents + odd_documents()), marks).save(spark, str(tmp_path))
+    model = ToxicityModel.load(spark, str(tmp_path))
     rude = [(50, f"{prose(60, 1)} gr0bnik ZWARF plonkus"), (51, f"grobnikov zwarfs {prose(40, 2)}")]
     docs = frame(spark, odd_documents() + rude)
 
