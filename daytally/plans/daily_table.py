@@ -87,15 +87,15 @@ def refresh_daily_table(spark: SparkSession, tables: Tables, folder: str) -> Dat
         raise StoreError(f"{folder} holds no daily table of this store, and none up to a cut-off")
 
     affected = scratch_table(_affected_days(tables, fresh, store[DAILY_TABLE]))
-    changed = scratch_table(changed_days(tables, affected))
+    changed = scratch_table(changed_days(tables, affected, store[DAILY_TABLE]))
     if any(store.properties[name] != value for name, value in progress.items()):
         upserts = changed.withColumn(DELETED, F.col("change_kind") == "deleted")
         store.publish({DAILY_TABLE: Upsert(upserts, DAY_KEY)}, **progress)
     return changed
 
 
-def changed_days(tables: Tables, affected: DataFrame) -> DataFrame:
-    """Those of the affected days whose measures differ from what they were ``before``.
+def changed_days(tables: Tables, affected: DataFrame, written: DataFrame) -> DataFrame:
+    """Those of the affected days whose measures differ from the written ones.
 
     Each source is cut down to these days before anything is summed. Records and blocks are read
     only for days that were ``relogged``; on the others, only the habit counts can have changed.
@@ -112,6 +112,7 @@ def changed_days(tables: Tables, affected: DataFrame) -> DataFrame:
         on(affected, daily.mark_parts(habits, tables["habit_records"])),
         daily.habit_parts(habits),
     ]
+    before = on(affected, written).select(*DAY_KEY, F.struct(*MEASURES).alias("before"))
     recounted = (name if name in _HABIT_MEASURES else f"before.{name}" for name in MEASURES)
     after = F.when(F.col("relogged"), F.when(daily.is_active(), F.struct(*MEASURES))).when(
         F.isnotnull("before"), F.struct(*recounted)
@@ -119,6 +120,7 @@ def changed_days(tables: Tables, affected: DataFrame) -> DataFrame:
     return (
         daily.with_measures(daily.sum_parts(parts))
         .join(affected, DAY_KEY)
+        .join(before, DAY_KEY, "left")
         .withColumn("after", after)
         .where(~F.equal_null("before", "after"))
         .select(*DAY_KEY, change_kind("before", "after"), "after.*")
@@ -134,12 +136,11 @@ def _affected_days(tables: Tables, fresh: Tables | None, written: DataFrame) ->
     marked = fresh["habit_records"].join(tables["habits"], "habit_id").select(*DAY_KEY)
     owners = fresh["habits"].select("user_id").distinct()
     of_owners = written.join(owners, "user_id", "left_semi").select(*DAY_KEY)
-    days = (
+    return (
         union_all([union_all(logged).withColumn("relogged", F.lit(True)), marked, of_owners])
         .groupBy(*DAY_KEY)
         .agg((F.count("relogged") > 0).alias("relogged"))
     )
-    return days.join(written.select(*DAY_KEY, F.struct(*MEASURES).alias("before")), DAY_KEY, "left")
 
 
 def _version_of(source: Store) -> dict[str, object]:

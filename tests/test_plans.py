@@ -91,9 +91,11 @@ def test_thousands_of_stray_dates_still_leave_the_gaps_unread(spark):
 
 def test_a_refresh_cuts_its_sources_down_before_summing(spark, sample, plan_of):
     days = spark.sql("values (1L, date '2026-09-29', true) as t(user_id, log_date, relogged)")
-    unknown = f"cast(null as struct<{', '.join(f'{name} double' for name in MEASURES)}>) as before"
+    written = spark.range(1, 9).selectExpr(
+        "id as user_id", "date '2026-09-29' as log_date", *(f"0d as {name}" for name in MEASURES)
+    )
 
-    plan = plan_of(changed_days(Export(spark, sample), days.selectExpr("*", unknown)))
+    plan = plan_of(changed_days(Export(spark, sample), days, written))
 
     assert plan.count("GreaterThanOrEqual(log_date,2026-09-29)") == 3
     assert plan.partition("partial_sum")[2].count("LeftSemi") >= 3
