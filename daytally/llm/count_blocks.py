@@ -28,6 +28,14 @@ _LEADING_ID_BITS = 20
 Columns = Sequence[np.ndarray]
 
 
+def gram_hashes(ids: Columns, shard_bits: int) -> np.ndarray:
+    """The hash of each n-gram. The last id's low bits only flip the bits that name its shard.
+
+    So a shard can work those bits out from the rest of a record, and they need not be sent.
+    """
+    return row_hashes([*ids[:-1], ids[-1] >> shard_bits]) ^ ids[-1] << 1 << 63 - shard_bits
+
+
 def summed(ids: Columns, counts: Columns, order: np.ndarray, hashes: np.ndarray) -> tuple:
     """Put records in order, and sum the counts of neighbours with one hash: hashes, ids, counts."""
     firsts = group_starts(hashes[order])
@@ -38,12 +46,22 @@ def summed(ids: Columns, counts: Columns, order: np.ndarray, hashes: np.ndarray)
 
 def deal(ids: Columns, counts: Columns, shard_bits: int) -> pa.RecordBatch:
     """Pre-aggregate n-grams, given as columns of word ids, into one block for each shard."""
-    hashes = row_hashes(ids)
+    hashes = gram_hashes(ids, shard_bits)
     within_shard = ids[0] << 64 - _LEADING_ID_BITS | hashes & (1 << 64 - _LEADING_ID_BITS) - 1
     leading = shard_of(hashes, shard_bits) << 1 << 63 - shard_bits
     order = sort_order(leading | within_shard >> shard_bits)
     hashes, ids, counts = summed(ids, counts, order, hashes)
-    return pack([*ids, *counts], shard_of(hashes, shard_bits))
+    return pack([*ids[:-1], ids[-1] >> shard_bits, *counts], shard_of(hashes, shard_bits))
+
+
+def gather(blocks: pa.Table, length: int, shard_bits: int) -> tuple:
+    """Sum all that was dealt to one shard: the hashes, ids and counts of its distinct n-grams."""
+    records = unpack(blocks)
+    ids, counts = records[:length], records[length:]
+    low_bits = shard_of(row_hashes(ids), shard_bits) ^ blocks["shard"][0].as_py()
+    ids[-1] = ids[-1] << shard_bits | low_bits
+    hashes = gram_hashes(ids, shard_bits)
+    return summed(ids, counts, sort_order(hashes), hashes)
 
 
 def pack(columns: Columns, shards: np.ndarray) -> pa.RecordBatch:

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.errors import DataError, ModelError
-from daytally.llm.count_blocks import BLOCKS, deal, pack, summed, unpack
+from daytally.llm.count_blocks import BLOCKS, deal, gather, gram_hashes, pack, summed, unpack
 from daytally.llm.frames import parts_for
 from daytally.llm.hash_arrays import HashArrays, shard_of, sort_order, write_shard
-from daytally.llm.hashing import row_hashes, span_hashes
+from daytally.llm.hashing import span_hashes
 from daytally.llm.shared_files import make_mappable, mappable, new_file
 from daytally.llm.texts import Texts, chunks, map_texts, ranges, sums_between, utf8
 from daytally.session import ship_code_with_tasks
@@ -250,11 +250,7 @@ def _gram_writer(tables: _Tables, length: int, shard_bits: int) -> Callable[[pa.
     """A task function that stores one shard of n-grams and returns blocks for the order below."""
 
     def store(blocks: pa.Table) -> pa.Table:
-        records = unpack(blocks)
-        hashes = row_hashes(records[:length])
-        order = sort_order(hashes)
-        hashes, ids, figures = summed(records[:length], records[length:], order, hashes)
-        del records
+        hashes, ids, figures = gather(blocks, length, shard_bits)
         table, counted = f"{length}-grams", figures[0] > 0
         write_shard(tables.path(table), shard_bits, hashes, figures, compact=True)
         ids, counts = [column[counted] for column in ids], figures[0][counted]
@@ -303,7 +299,8 @@ class _Scorer:
         probability = np.full(len(places), 1 / (self._model.distinct_tokens + 1))
         total, spare = self._spare_mass(np.array(self._model.empty_context)[:, None], 1)
         for length, grams in enumerate(self._grams, 1):
-            found = grams.get(row_hashes([np.roll(ids, back) for back in reversed(range(length))]))
+            ending_here = [np.roll(ids, back) for back in reversed(range(length))]
+            found = grams.get(gram_hashes(ending_here, self._model.gram_shard_bits))
             count = found[0][places]
             discount = np.array([0.0, *self._model.discounts[length - 1]])[np.minimum(count, 3)]
             mass = count - discount + spare * probability
