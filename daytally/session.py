@@ -22,6 +22,7 @@ MAX_CONCURRENT_JOBS = 8
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,13 +36,23 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CLUSTER_SERVICES = ("yarn.", "mapreduce.jobhistory.", "hadoop.http.", "ha.")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session tuned for these jobs. Results are the same on any other session."""
     builder = SparkSession.builder.appName("daytally").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        _forget_cluster_services(spark)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_concurrently(
@@ -84,3 +95,11 @@ def name_rows(spark: SparkSession, names: Sequence[str], column: str) -> DataFra
 def ship_code_with_tasks() -> None:
     """Send this package's task functions by value, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def _forget_cluster_services(spark: SparkSession) -> None:
+    """Every scan and write ships all Hadoop settings, most of which a local session never uses."""
+    settings = spark._jsc.hadoopConfiguration()
+    for prefix in _CLUSTER_SERVICES:
+        for name in list(settings.getPropsWithPrefix(prefix)):
+            settings.unset(prefix + name)
