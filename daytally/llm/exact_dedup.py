@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from daytally.llm.frames import broadcast_if_small, keep_once, nulls_last, row_key
 from daytally.llm.radix_trie import Entry, Value, fold_all, fold_nearby
-from daytally.llm.texts import CHUNK_BYTES, WHITESPACE, chunks, utf8
-from daytally.session import ship_code_with_tasks
+from daytally.llm.texts import CHUNK_BYTES, WHITESPACE, chunks, prepare_text_tasks, utf8
 from daytally.sources.files import qualified
 from daytally.sources.scratch import scratch_folder, scratch_table
 
@@ -90,7 +89,7 @@ def _groups_of_copies(entries: DataFrame, trie_bytes: int) -> DataFrame:
 
     terminal = F.col("terminal")
     keep_id = F.when(terminal[_ID_IS_NULL] == 0, terminal[_ID])
-    ship_code_with_tasks()
+    prepare_text_tasks(spark)
     return (
         entries.mapInArrow(combine, _ENTRIES)
         .repartition(F.length("text"), F.xxhash64("text"))

@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from daytally.errors import DataError
 from daytally.functions import ColumnOrName
 from daytally.llm.frames import broadcast_if_small, hashed_part, parts_for
-from daytally.llm.texts import Texts, chunks, ranges, utf8
+from daytally.llm.texts import Texts, chunks, prepare_text_tasks, ranges, utf8
 from daytally.llm.tokenizing import share_tokenizer, worker_encoder
-from daytally.session import arrow_schema, ship_code_with_tasks
+from daytally.session import arrow_schema
 from daytally.sources.scratch import scratch_table
 
 SEQUENCE_TOKENS = 2048
@@ -183,5 +183,5 @@ def _cut(rows: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> Da
             keys = documents.select(["shard", "doc_id"]).take(owner).columns
             yield pa.record_batch([*keys, piece, piece * capacity, length, packed], schema=schema)
 
-    ship_code_with_tasks()
+    prepare_text_tasks(rows.sparkSession)
     return rows.mapInArrow(cut, _PIECES)

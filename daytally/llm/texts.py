@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 128
 _PADDING = b"\n" * 8
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 
 
 class Texts:
@@ -99,6 +101,17 @@ def utf8(text: ColumnOrName = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary").alias("text")
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the code with the tasks, and send them small batches unless the session sets a size.
+
+    Batches of texts would otherwise reach 64 MB. Executors and their Python workers both hold
+    several copies of a batch outside the heap, and keep that memory for later tasks.
+    """
+    ship_code_with_tasks()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -109,6 +122,7 @@ def chunks(
         for first, last in zip(firsts, [*firsts[1:], len(batch)]):
             rows = batch.slice(first, last - first)
             yield rows.drop_columns("text"), rows["text"].to_pylist()
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -130,5 +144,5 @@ def map_texts(
 
     schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL(columns)])
     names = schema.names
-    ship_code_with_tasks()
+    prepare_text_tasks(docs.sparkSession)
     return docs.select(*keep, utf8()).mapInArrow(measured, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daytally.errors import ModelError
 from daytally.llm.frames import bounded_sample, broadcast_if_small, parts_for, spare_name
-from daytally.llm.texts import CHUNK_BYTES, Texts, chunks, utf8
+from daytally.llm.texts import CHUNK_BYTES, Texts, chunks, prepare_text_tasks, utf8
 from daytally.llm.toxicity_features import (
     FEATURES,
     SEED_INSULTS,
@@ -26,7 +26,7 @@ from daytally.llm.toxicity_features import (
     strength,
 )
 from daytally.operators.ordering import union_all
-from daytally.session import run_concurrently, ship_code_with_tasks, small_table
+from daytally.session import run_concurrently, small_table
 from daytally.sources.files import create_json, exists, read_json
 from daytally.sources.scratch import scratch_table
 
@@ -156,13 +156,13 @@ def _valid_text() -> Column:
 
 def _learn_lexicon(examples: DataFrame, prior: float, size: int) -> Lexicon:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, values in chunks(batches, 4 * CHUNK_BYTES):
+        for rows, values in chunks(batches, 2 * CHUNK_BYTES):
             yield document_frequencies(Texts(values), rows["label"].to_numpy())
 
     seeds = ({"term": word, "toxic": _SEED_EVIDENCE, "clean": 0} for word in SEED_INSULTS)
     # A clean example is measured without itself, so a term counts if it would without one of them.
     at_best = strength(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)), prior)
-    ship_code_with_tasks()
+    prepare_text_tasks(examples.sparkSession)
     chosen = (
         examples.mapInArrow(count, _FREQUENCIES)
         .union(small_table(examples.sparkSession, seeds, _FREQUENCIES))
@@ -191,7 +191,7 @@ def _features(
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)
         return pa.ListArray.from_arrays(offsets, np.concatenate(parts).ravel())
 
-    ship_code_with_tasks()
+    prepare_text_tasks(rows.sparkSession)
     measured = F.arrow_udf(measure, "array<double>")(text, label if labelled else F.lit(0))
     return array_to_vector(measured).alias("features")
 
