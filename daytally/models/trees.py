@@ -33,7 +33,7 @@ class TreeSettings:
     """The shape of a tree model. More than one tree means bootstrap samples.
 
     Shared models choose each split among ``max_bins`` quantiles of an input. Their depth is finite
-    so that a model's size does not grow with the rows; the time of a fit doubles with each level.
+    so that a model's size does not grow with the rows; each level can double the nodes.
     """
 
     trees: int
