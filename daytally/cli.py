@@ -36,6 +36,7 @@ from daytally.plans import (
 from daytally.session import build_session
 from daytally.sources import dataset_csv
 from daytally.sources.export import Export, Scope, Tables, open_tables
+from daytally.sources.scratch import scratch_scope
 from daytally.sources.store import Store, publish_table
 from daytally.streaming import commands, forecasts, sink, totals, uploads
 
@@ -101,17 +102,18 @@ _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show the first rows of its result."""
+    """Run one job, show the first rows of its result, and remove its scratch tables."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = options.run(build_session(), options)
+        with scratch_scope(spark):
+            if (result := options.run(spark, options)) is not None:
+                result.show()
     except (DataError, ModelError, StoreError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show()
     return 0
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +24,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder under a new name, and afterwards remove it with all that was put in it."""
+    folder = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise FileExistsError(folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
     system, location = _locate(spark, path)

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.errors import StoreError
 from daytally.session import is_local
+from daytally.sources.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_PROPERTY = "daytally.scratch.scope"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
@@ -35,13 +40,38 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unused folder that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/daytally-{label}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _shared_folder(spark)
+    return f"{parent.rstrip('/')}/daytally-{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch tables of some work in a new folder, which is removed when the work ends.
+
+    DataFrames that were made inside cannot be read afterwards, so write the results first. The
+    scope covers this thread and the jobs that it runs concurrently, and no other user of the
+    session. A cluster that names no shared folder has nothing to gather.
+    """
+    if not is_local(spark) and not _configured_folder(spark):
+        yield
+        return
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with temporary_folder(spark, _shared_folder(spark), "daytally-job-") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
+    if configured := _configured_folder(spark):
         return configured
     if not is_local(spark):
         raise StoreError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
