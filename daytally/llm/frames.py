@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from daytally.functions import ColumnOrName
+from daytally.session import shuffle_partitions
 from daytally.sources.scratch import scratch_table
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 << 20
+ROWS_PER_SALT = 1_000_000
+MAX_TASKS = 1 << 18
 LAST_ID = (1 << 63) - 1
 
 
@@ -20,12 +24,38 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a written table for broadcast if its measured size allows. Else it joins by shuffle."""
+def is_small(table: DataFrame) -> bool:
+    """Whether a written table's measured rows and bytes allow a broadcast."""
     if table.count() > BROADCAST_ROWS:
-        return table
+        return False
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a written table for broadcast if its measured size allows. Else it joins by shuffle."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Give each row the columns of its group, or nulls if it has none.
+
+    ``groups`` is a written table with one row, and the ``group_size``, per key. If it is too large
+    to broadcast, each group is repeated once per ``ROWS_PER_SALT`` members, and these pick a repeat
+    by their ``row_key``. So a group that holds a third of the corpus is joined by many tasks.
+    """
+    if is_small(groups):
+        return rows.join(F.broadcast(groups), key, "left")
+    salted = groups.select(key, F.ceil(F.col("group_size") / ROWS_PER_SALT).alias("salts"))
+    crowded = broadcast_if_small(scratch_table(salted.where(F.col("salts") > 1)))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(crowded, key, "left").withColumn("salt", salt).drop("salts")
+
+    members = with_salt(rows, F.pmod(F.xxhash64("row_key"), salts))
+    repeats = with_salt(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return members.join(repeats, [key, "salt"], "left").drop("salt")
 
 
 def parts_for(amount: int | None, per_part: int) -> int:
@@ -38,6 +68,39 @@ def hashed_part(hash_value: Column, parts: int) -> Column:
     return F.shiftright(F.shiftrightunsigned(hash_value, 32) * parts, 32).cast("int")
 
 
+def with_draws(rows: DataFrame, draw: Column, size: Column, per_part: int) -> tuple[DataFrame, int]:
+    """The rows with a ``draw`` for :func:`hashed_part`, and how many parts their sizes fill.
+
+    Rows that share a draw, and together would swell a part, each get a draw of their own.
+    """
+    drawn = rows.withColumn("draw", draw)
+    loads = drawn.groupBy("draw").agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
+    is_crowded = (F.col("rows") > 1) & (F.col("size") > per_part // 4)
+    total, crowds = loads.select(F.sum("size"), F.count_if(is_crowded)).first()
+    if crowds:
+        crowded = broadcast_if_small(scratch_table(loads.where(is_crowded).select("draw")))
+        own = F.xxhash64("draw", F.monotonically_increasing_id())
+        # Row numbers depend on the partitioning, so they are fixed in a table before any shuffle.
+        salted = scratch_table(drawn.join(crowded, "draw", "left_semi").withColumn("draw", own))
+        drawn = drawn.join(crowded, "draw", "left_anti").union(salted)
+    return drawn, parts_for(total, per_part)
+
+
+def spread(rows: DataFrame, parts: int, *keys: ColumnOrName) -> DataFrame:
+    """Shuffle by some keys to about one task per part, and to the session's width at least.
+
+    Tasks then multiply with the data, however narrow the session's own shuffles are. Beyond
+    ``MAX_TASKS``, a task takes several parts, one after the other.
+    """
+    tasks = max(shuffle_partitions(rows.sparkSession), min(parts, MAX_TASKS))
+    return rows.repartition(tasks, *keys)
+
+
+def by_part(rows: DataFrame, column: str, parts: int) -> GroupedData:
+    """The rows grouped by the column that names their part, and :func:`spread` by it."""
+    return spread(rows, parts, column).groupBy(column)
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by the hash of their doc_id and alike in any partitioning.
 
