@@ -3,11 +3,17 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the documents' own columns. A null text counts as empty in every stage, and
 no documents give no pieces.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daytally.llm.exact_dedup import drop_exact_duplicates
 from daytally.llm.queries import (
@@ -18,7 +24,9 @@ from daytally.llm.queries import (
     training_pieces,
 )
 from daytally.llm.simhash import drop_simhash_duplicates
-from daytally.sources.scratch import scratch_table
+from daytally.session import build_session, small_table
+from daytally.sources.scratch import scratch_scope, scratch_table
+from daytally.sources.store import Store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +69,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Publish each stage as a table of a store, and report the rows that it took and gave.
+
+    A run that stopped resumes after its last finished stage, unless a file of the documents or
+    labels has changed since. A stage's scratch tables are removed as soon as it is published.
+    """
+    store, stamp = Store(spark, output), _input_stamp(spark, sf_dir)
+    docs, report = read_table(spark, sf_dir), []
+    for name, stage in STAGES:
+        if store.properties.get(name) != stamp:
+            with scratch_scope(spark):
+                store.publish({name: stage(spark, docs, sf_dir)}, **{name: stamp})
+        report.append({"stage": name, "rows_in": docs.count(), "rows_out": store[name].count()})
+        docs = store[name]
+    return small_table(spark, report, "stage string, rows_in long, rows_out long")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish the stages of a corpus, and show the report."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to publish the stages in")
+    options = parser.parse_args(arguments)
+    publish(build_session(), options.corpus, options.output).show()
+
+
+def _input_stamp(spark: SparkSession, sf_dir: str) -> int:
+    """A hash of the paths, sizes and times of the files that the stages read."""
+    file = F.xxhash64(*(f"_metadata.file_{part}" for part in ("path", "size", "modification_time")))
+    documents, labels = (
+        read_table(spark, sf_dir, name).select(file.alias("file"))
+        for name in ("documents", "labels")
+    )
+    return documents.union(labels).distinct().select(F.bit_xor("file")).first()[0] or 0
+
+
+if __name__ == "__main__":
+    main()
