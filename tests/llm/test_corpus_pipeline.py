@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from daytally.llm.queries import read_table
 from daytally.sources.scratch import scratch_table
+from daytally.sources.store import Store
 from tests.llm.corpora import odd_documents, prose, write_corpus
 from tests.llm.test_packing import expected_pieces, sequence_lengths
 from tests.llm.test_toxicity import labelled_corpus
@@ -38,3 +41,29 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == []
+
+
+def test_publishing_resumes_after_a_stop_and_starts_over_on_new_files(spark, tmp_path, monkeypatch):
+    corpus, output = write_corpus(tmp_path, [(1, "a"), (2, "b"), (3, None)]), f"{tmp_path}/stages"
+    calls = []
+
+    def with_text(spark, docs, folder):
+        calls.append("with_text")
+        return scratch_table(docs.where("text IS NOT NULL"))
+
+    def odd(spark, docs, folder):
+        calls.append("odd")
+        if calls.count("odd") == 1:
+            raise InterruptedError
+        return docs.where("doc_id % 2 = 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("with_text", with_text), ("odd", odd)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, corpus, output)
+    report = corpus_pipeline.publish(spark, corpus, output)
+
+    assert calls == ["with_text", "odd", "odd"]
+    assert tuples(report) == [("odd", 2, 1), ("with_text", 3, 2)]
+
+    corpus_pipeline.main([write_corpus(tmp_path, [(5, "c"), (6, "d")]), output])
+    assert tuples(Store(spark, output)["odd"], "doc_id") == [(5,)]
