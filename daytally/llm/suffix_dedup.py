@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.errors import DataError
-from daytally.llm.frames import LAST_ID, hashed_part, parts_for
+from daytally.llm.frames import LAST_ID, by_part, hashed_part, spread, with_draws
 from daytally.llm.hashing import HashTable, row_hashes
 from daytally.llm.suffix_anchors import MAX_WINDOW, anchor_length, segments
 from daytally.llm.suffix_runs import Item, front_code, front_decode, merge_runs, split_by_sizes
@@ -64,17 +64,17 @@ def remove_repeats(
     more than ``crowded_anchor`` occurrences is spread over all owners, window by window.
 
     A null text is empty. A null id comes after all others. Rows that share an id are ordered by
-    their hash, so of repeated rows one stays whole. No rows give no rows.
+    a hash, so of repeated rows one stays whole. A row that is repeated often is spread over all
+    blocks. No rows give no rows.
     """
     if not 1 <= min_bytes <= MAX_WINDOW:
         raise DataError(f"repeats can be 1 to {MAX_WINDOW} bytes long at least")
     rows = docs.select(F.col("doc_id").cast("long"), utf8())
-    total = rows.select(F.sum(F.length("text").cast("long") + _ROW_BYTES)).first()[0]
-    parts = parts_for(total, block_bytes)
-    draw = F.xxhash64("doc_id", "text")
-    blocks = rows.select(
-        hashed_part(draw, parts).alias("block"), F.shiftrightunsigned(draw, 1).alias("draw"), "*"
-    ).groupBy("block")
+    size = F.length("text").cast("long") + _ROW_BYTES
+    rows, parts = with_draws(rows, F.xxhash64("doc_id", "text"), size, block_bytes)
+    block, draw = hashed_part(F.col("draw"), parts), F.shiftrightunsigned("draw", 1)
+    dealt = rows.select(block.alias("block"), draw.alias("draw"), "doc_id", "text")
+    blocks = by_part(dealt, "block", parts)
     anchor_rows, run_rows, span_rows, result_rows = map(
         arrow_schema, (_ANCHORS, _RUNS, _SPANS, _RESULT)
     )
@@ -95,14 +95,14 @@ def remove_repeats(
     # Blocks have summed their anchors, so a window partition has one row per block at most.
     in_corpus = F.sum("occurrences").over(Window.partitionBy("anchor"))
     repeated = (
-        blocks.applyInArrow(count, _ANCHORS)
+        spread(blocks.applyInArrow(count, _ANCHORS), parts, "anchor")
         .select("block", "anchor", in_corpus.alias("occurrences"))
         .where(F.col("occurrences") > 1)
         .select("block", "anchor", (F.col("occurrences") > crowded_anchor).alias("crowded"))
     )
-    runs = blocks.cogroup(repeated.groupBy("block")).applyInArrow(sort, _RUNS)
-    spans = runs.groupBy("owner").applyInArrow(merge, _SPANS)
-    return blocks.cogroup(spans.groupBy("block")).applyInArrow(cut, _RESULT)
+    runs = blocks.cogroup(by_part(repeated, "block", parts)).applyInArrow(sort, _RUNS)
+    spans = by_part(runs, "owner", parts).applyInArrow(merge, _SPANS)
+    return blocks.cogroup(by_part(spans, "block", parts)).applyInArrow(cut, _RESULT)
 
 
 class _Block:
