@@ -21,13 +21,20 @@ from pyspark.sql import functions as F
 
 from daytally.errors import DataError, ModelError
 from daytally.llm.count_blocks import BLOCKS, deal, gather, gram_hashes, pack, summed, unpack
-from daytally.llm.frames import parts_for
+from daytally.llm.frames import by_part, parts_for
 from daytally.llm.hash_arrays import HashArrays, shard_of, sort_order, write_shard
 from daytally.llm.hashing import span_hashes
 from daytally.llm.shared_files import make_mappable, mappable, new_file
 from daytally.llm.texts import Texts, chunks, map_texts, ranges, sums_between, utf8
 from daytally.session import ship_code_with_tasks
-from daytally.sources.files import create_json, exists, make_folder, qualified, read_json
+from daytally.sources.files import (
+    create_json,
+    exists,
+    list_names,
+    make_folder,
+    qualified,
+    read_json,
+)
 from daytally.sources.scratch import scratch_folder
 
 ORDER = 3
@@ -74,8 +81,10 @@ class LanguageModel:
         same by word frequencies alone, with a half added to each count. A null or blank text is
         just the end token. Repeated rows and null ids each get their row. No rows give no rows.
         """
+        tables = _Tables(self.folder, self.label)
         for table in ("words", *(f"{n}-grams" for n, _ in enumerate(self.discounts, 1))):
-            make_mappable(docs.sparkSession, _Tables(self.folder, self.label).path(table))
+            tables.check_whole(docs.sparkSession, table)
+            make_mappable(docs.sparkSession, tables.path(table))
         scorers: list[_Scorer] = []
 
         def measure(values: list[bytes]) -> list[np.ndarray]:
@@ -119,7 +128,7 @@ def fit_language_model(
     blocks = _highest_grams(texts, tables, order, word_bits, gram_bits)
     for length in range(order, 0, -1):
         store = _gram_writer(tables, length, gram_bits)
-        blocks = blocks.groupBy("shard").applyInArrow(store, BLOCKS)
+        blocks = by_part(blocks, "shard", 1 << gram_bits).applyInArrow(store, BLOCKS)
     _run(blocks)
 
     grams = [tables.finish(spark, f"{length}-grams") for length in range(1, order + 1)]
@@ -174,6 +183,13 @@ class _Tables(NamedTuple):
         with new_file(f"{self.folder}/summaries/{table}/{shard}.json") as sink:
             sink.write(json.dumps(_Summary(*map(int, figures))._asdict()).encode())
 
+    def check_whole(self, spark: SparkSession, table: str) -> None:
+        """Refuse a table that has lost a shard, whose entries would all read as never seen."""
+        folders = f"{self.folder}/summaries/{table}", self.path(table)
+        written, present = ({name.split(".")[0] for name in list_names(spark, f)} for f in folders)
+        if lost := [shard for shard in written - present if shard.isdigit()]:
+            raise ModelError(f"{self.path(table)} lacks {len(lost)} of its shards")
+
     def finish(self, spark: SparkSession, table: str) -> _Summary:
         """Sum the summaries of a table's shards. A table without entries is an empty folder."""
         summaries = f"{self.folder}/summaries/{table}"
@@ -229,7 +245,8 @@ def _count_words(texts: DataFrame, tables: _Tables, shard_bits: int) -> DataFram
         tables.summarise("words", shard, counts)
         return blocks.slice(0, 0)
 
-    return texts.mapInArrow(count, BLOCKS).groupBy("shard").applyInArrow(store, BLOCKS)
+    counted = texts.mapInArrow(count, BLOCKS)
+    return by_part(counted, "shard", 1 << shard_bits).applyInArrow(store, BLOCKS)
 
 
 def _highest_grams(

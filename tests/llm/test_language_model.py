@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import zlib
 from collections import Counter, defaultdict
 from math import log10
@@ -121,6 +122,15 @@ def test_a_used_folder_is_refused_and_holds_no_model(spark, tmp_path):
         LanguageModel.load(spark, str(tmp_path))
 
 
+def test_a_copy_of_a_model_that_lacks_a_shard_is_refused(spark, tmp_path):
+    docs = frame(spark, [(1, prose(50, seed=1))])
+    fit_language_model(docs, order=1, folder=str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole", tmp_path / "copy", ignore=shutil.ignore_patterns("0.arrow"))
+
+    with pytest.raises(ModelError, match="lacks 1 of its shards"):
+        LanguageModel.load(spark, str(tmp_path / "copy")).score(docs)
+
+
 def test_blocks_return_their_records():
     columns = np.random.default_rng(0).integers(0, 2**64, (4, 500), np.uint64)
     columns >>= np.array([[0], [0], [50], [63]], np.uint64)
