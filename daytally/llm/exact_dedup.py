@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.frames import broadcast_if_small, keep_once, nulls_last, row_key
+from daytally.llm.frames import join_groups, keep_once, nulls_last, parts_for, row_key, spread
 from daytally.llm.radix_trie import Entry, Value, fold_all, fold_nearby
 from daytally.llm.texts import CHUNK_BYTES, WHITESPACE, chunks, prepare_text_tasks, utf8
 from daytally.sources.files import qualified
@@ -20,6 +20,7 @@ TRIE_BYTES = 64 << 20
 # A terminal node holds the rank of its best row, whose fields these are, and then its row count.
 _SHORTFALL, _ID, _ID_IS_NULL, _CONTENT, _ROWS = range(5)
 _ENTRIES = "text binary, terminal array<long>"
+_ROWS_PER_OWNER = 20_000
 
 
 def without_whitespace() -> Column:
@@ -61,11 +62,11 @@ def _verdicts(docs: DataFrame, normalised: Column | None, trie_bytes: int) -> Da
     )
     key = utf8(without_whitespace() if normalised is None else normalised)
     entries = docs.select(key, F.array_append(rank, F.lit(1).cast("long")).alias("terminal"))
-    groups = broadcast_if_small(scratch_table(_groups_of_copies(entries, trie_bytes)))
+    groups = scratch_table(_groups_of_copies(entries, trie_bytes))
 
     rows = docs.select("doc_id", row_key().alias("row_key"), F.sha2(key, 256).alias("text_sha256"))
     keeper = F.coalesce("keeper", "row_key")
-    return rows.join(groups, "text_sha256", "left").select(
+    return join_groups(rows, groups, "text_sha256").select(
         "doc_id",
         keeper["id"].alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -90,9 +91,9 @@ def _groups_of_copies(entries: DataFrame, trie_bytes: int) -> DataFrame:
     terminal = F.col("terminal")
     keep_id = F.when(terminal[_ID_IS_NULL] == 0, terminal[_ID])
     prepare_text_tasks(spark)
+    owners = parts_for(entries.count(), _ROWS_PER_OWNER)
     return (
-        entries.mapInArrow(combine, _ENTRIES)
-        .repartition(F.length("text"), F.xxhash64("text"))
+        spread(entries.mapInArrow(combine, _ENTRIES), owners, F.length("text"), F.xxhash64("text"))
         .mapInArrow(own, _ENTRIES)
         .select(
             F.sha2("text", 256).alias("text_sha256"),

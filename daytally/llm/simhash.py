@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.errors import DataError
-from daytally.llm.frames import broadcast_if_small, keep_once, nulls_last, row_key
+from daytally.llm.frames import broadcast_if_small, join_groups, keep_once, nulls_last, row_key
 from daytally.llm.hashing import row_hashes, span_hashes
 from daytally.llm.texts import Texts, map_texts, ranges
 from daytally.operators.components import connected_components, unite
@@ -162,8 +162,8 @@ def _members(
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
     keepers = join_skewed(grouped, grouped.groupBy("root").agg(first.alias("keeper")), ["root"])
-    keepers = broadcast_if_small(scratch_table(keepers.select("fingerprint", "keeper")))
-    members = rows.join(keepers, "fingerprint", "left")
+    keepers = keepers.select("fingerprint", "keeper", F.col("rows").alias("group_size"))
+    members = join_groups(rows, scratch_table(keepers), "fingerprint")
     return members.withColumn("keeper", F.coalesce("keeper", "row_key"))
 
 
