@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.errors import DataError
-from daytally.llm.frames import hashed_part, parts_for
+from daytally.llm.frames import hashed_part, parts_for, spread
 from daytally.session import arrow_schema, ship_code_with_tasks
 from daytally.sources.scratch import scratch_table
 
@@ -89,13 +89,12 @@ def nearest_neighbours(
         return _list_batches(_merge_lists(batches, k), schema)
 
     tile = ["row", "column", "width"]
+    left = spread(_replicated(left, "row", rows, "column", columns), rows * columns, *tile)
+    right = spread(_replicated(right, "column", columns, "row", rows), rows * columns, *tile)
     ship_code_with_tasks()
+    lists = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search, _LISTS)
     return (
-        _replicated(left, "row", rows, "column", columns)
-        .groupBy(*tile)
-        .cogroup(_replicated(right, "column", columns, "row", rows).groupBy(*tile))
-        .applyInArrow(search, _LISTS)
-        .repartition("query_id")
+        lists.repartition("query_id")
         .sortWithinPartitions("query_id")
         .mapInArrow(merge, _LISTS)
         .select("query_id", F.posexplode(F.arrays_zip("ids", "scores")).alias("place", "found"))

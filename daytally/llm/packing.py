@@ -15,11 +15,10 @@ from pyspark.sql.types import StructType
 
 from daytally.errors import DataError
 from daytally.functions import ColumnOrName
-from daytally.llm.frames import broadcast_if_small, hashed_part, parts_for
+from daytally.llm.frames import by_part, hashed_part, with_draws
 from daytally.llm.texts import Texts, chunks, prepare_text_tasks, ranges, utf8
 from daytally.llm.tokenizing import share_tokenizer, worker_encoder
 from daytally.session import arrow_schema
-from daytally.sources.scratch import scratch_table
 
 SEQUENCE_TOKENS = 2048
 SHARD_BYTES = 32 << 20
@@ -53,10 +52,10 @@ def pack_documents(
     if capacity < 1:
         raise DataError("a sequence must hold at least one token")
     rows = docs.select(F.col("doc_id").cast("long"), utf8())
-    count, size = rows.select(F.count("*"), F.sum(F.length("text") + _ROW_BYTES)).first()
-    shards = parts_for(size, shard_bytes)
-    pieces = _cut(_dealt(rows, count, shards), tokenizer_file, capacity, end_id)
-    pieces = pieces.select(
+    size = F.length("text").cast("long") + _ROW_BYTES
+    rows, shards = with_draws(rows, F.xxhash64("doc_id"), size, shard_bytes)
+    dealt = rows.select(hashed_part(F.col("draw"), shards).alias("shard"), "doc_id", "text")
+    pieces = _cut(dealt, tokenizer_file, capacity, end_id).select(
         "shard",
         F.xxhash64("doc_id", "piece", "ids").alias("draw"),
         F.struct("doc_id", "piece", "start", "length", *content).alias("row"),
@@ -72,7 +71,7 @@ def pack_documents(
         return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = StructType([pieces.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    packed = pieces.groupBy("shard").applyInArrow(pack, schema)
+    packed = by_part(pieces, "shard", shards).applyInArrow(pack, schema)
     return packed.select("row.*", "sequence_id", "offset")
 
 
@@ -149,21 +148,6 @@ class _Gaps:
         return self._bins[room].pop()
 
 
-def _dealt(rows: DataFrame, count: int, shards: int) -> DataFrame:
-    """Add each row's ``shard``. An id with enough rows to swell one shard is salted."""
-    shard = hashed_part(F.xxhash64("doc_id"), shards)
-    by_id = rows.groupBy(F.xxhash64("doc_id").alias("draw")).count()
-    crowded = by_id.where(F.col("count") > max(count // shards // 4, 1))
-    if crowded.isEmpty():
-        return rows.withColumn("shard", shard)
-    numbered = rows.withColumn("number", F.monotonically_increasing_id())
-    is_crowded = F.xxhash64("doc_id") == F.col("draw")
-    marked = numbered.join(broadcast_if_small(scratch_table(crowded)), is_crowded, "left")
-    shard = F.when(F.isnull("draw"), shard).otherwise(hashed_part(F.xxhash64("number"), shards))
-    # Row numbers depend on the partitioning, so they are fixed in a table before the shuffle.
-    return scratch_table(marked.select(*rows.columns, shard.alias("shard")))
-
-
 def _cut(rows: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each text and cut it after every ``capacity`` tokens."""
     tokenizer = share_tokenizer(rows.sparkSession, tokenizer_file)
