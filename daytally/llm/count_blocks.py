@@ -2,20 +2,29 @@
 
 As rows, the n-grams of a corpus would take several times its size. As blocks of byte planes they
 take less than the corpus, because the upper bytes of frequent words' ids and of counts are zero.
+
+That holds only while a block has many records, so no task deals to more than ``2 ** FAN_BITS``
+places. Where there are more shards, relays sum the blocks on their way and deal them out further.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
+from daytally.llm.frames import by_part
 from daytally.llm.hash_arrays import shard_of, sort_order
 from daytally.llm.hashing import row_hashes
 from daytally.llm.texts import group_starts
 
+FAN_BITS = 12
+
 BLOCKS = "shard long, records long, widths binary, planes binary"
 _BLOCK_TYPES = {
     "shard": pa.int64(),
@@ -28,6 +37,35 @@ _LEADING_ID_BITS = 20
 Columns = Sequence[np.ndarray]
 
 
+def hops(shard_bits: int) -> list[int]:
+    """How many leading bits of its shard a block names on each hop of its way there."""
+    count = max(1, -(-shard_bits // FAN_BITS))
+    return [shard_bits * hop // count for hop in range(1, count + 1)]
+
+
+def by_shard(
+    blocks: DataFrame, shard_bits: int, redeal: Callable[[np.ndarray, int], pa.RecordBatch]
+) -> GroupedData:
+    """Blocks that were dealt for their first hop, grouped by the shard that they end in.
+
+    A relay takes the blocks with one prefix from a share of the sending tasks, which is about a
+    shard's worth of records. ``redeal`` sums them and packs them by a longer prefix. The partial
+    counts of a frequent word are thus summed in a tree, and never all meet in one task.
+    """
+
+    def relay_for(bits: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda arrived: pa.Table.from_batches([redeal(unpack(arrived), bits)])
+
+    shards = 1 << shard_bits
+    for known, following in pairwise(hops(shard_bits)):
+        relays = shards >> known
+        # A task that is run again may cut its blocks otherwise, so their content picks no relay.
+        relay = F.col("shard") * relays + F.spark_partition_id() % relays
+        arrived = by_part(blocks.withColumn("relay", relay), "relay", shards)
+        blocks = arrived.applyInArrow(relay_for(following), BLOCKS)
+    return by_part(blocks, "shard", shards)
+
+
 def gram_hashes(ids: Columns, shard_bits: int) -> np.ndarray:
     """The hash of each n-gram. The last id's low bits only flip the bits that name its shard.
 
@@ -44,14 +82,15 @@ def summed(ids: Columns, counts: Columns, order: np.ndarray, hashes: np.ndarray)
     return hashes[kept], [column[kept] for column in ids], [total.view(np.uint64) for total in sums]
 
 
-def deal(ids: Columns, counts: Columns, shard_bits: int) -> pa.RecordBatch:
-    """Pre-aggregate n-grams, given as columns of word ids, into one block for each shard."""
+def deal(ids: Columns, counts: Columns, shard_bits: int, hop_bits: int) -> pa.RecordBatch:
+    """Pre-aggregate n-grams, given as columns of word ids, into one block per prefix of a hop."""
     hashes = gram_hashes(ids, shard_bits)
     within_shard = ids[0] << 64 - _LEADING_ID_BITS | hashes & (1 << 64 - _LEADING_ID_BITS) - 1
-    leading = shard_of(hashes, shard_bits) << 1 << 63 - shard_bits
-    order = sort_order(leading | within_shard >> shard_bits)
+    leading = shard_of(hashes, hop_bits) << 1 << 63 - hop_bits
+    order = sort_order(leading | within_shard >> hop_bits)
     hashes, ids, counts = summed(ids, counts, order, hashes)
-    return pack([*ids[:-1], ids[-1] >> shard_bits, *counts], shard_of(hashes, shard_bits))
+    last = ids[-1] >> shard_bits if hop_bits == shard_bits else ids[-1]
+    return pack([*ids[:-1], last, *counts], shard_of(hashes, hop_bits))
 
 
 def gather(blocks: pa.Table, length: int, shard_bits: int) -> tuple:

@@ -4,13 +4,14 @@ Counting takes one shuffle per order. The corpus gives the n-grams of the highes
 of an order stores its own sums and hands two things to the order below: one continuation count for
 each n-gram's suffix, and each n-gram's share of the figures of its context. Records go to the shard
 of their own hash and are summed before they leave a task, so no frequent word can crowd a task.
+Beyond some thousand shards they get there through relays, which ``count_blocks`` describes.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -20,8 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.errors import DataError, ModelError
-from daytally.llm.count_blocks import BLOCKS, deal, gather, gram_hashes, pack, summed, unpack
-from daytally.llm.frames import by_part, parts_for
+from daytally.llm.count_blocks import (
+    BLOCKS,
+    by_shard,
+    deal,
+    gather,
+    gram_hashes,
+    hops,
+    pack,
+    summed,
+    unpack,
+)
+from daytally.llm.frames import parts_for
 from daytally.llm.hash_arrays import HashArrays, shard_of, sort_order, write_shard
 from daytally.llm.hashing import span_hashes
 from daytally.llm.shared_files import make_mappable, mappable, new_file
@@ -127,8 +138,7 @@ def fit_language_model(
     gram_bits = _shard_bits(tokens, records_per_shard)
     blocks = _highest_grams(texts, tables, order, word_bits, gram_bits)
     for length in range(order, 0, -1):
-        store = _gram_writer(tables, length, gram_bits)
-        blocks = by_part(blocks, "shard", 1 << gram_bits).applyInArrow(store, BLOCKS)
+        blocks = _store_grams(blocks, tables, length, gram_bits)
     _run(blocks)
 
     grams = [tables.finish(spark, f"{length}-grams") for length in range(1, order + 1)]
@@ -228,16 +238,20 @@ def _padded(word_ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.nd
 
 def _count_words(texts: DataFrame, tables: _Tables, shard_bits: int) -> DataFrame:
     """Store each word's count and id. Ids go by frequency in a shard, so common ones are low."""
+    first_hop = hops(shard_bits)[0]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, values in chunks(batches, 2 * _COUNTED_AT_ONCE):
             hashes, counts = np.unique(_word_hashes(values)[0], return_counts=True)
-            yield pack([hashes, counts.view(np.uint64)], shard_of(hashes, shard_bits))
+            yield pack([hashes, counts.view(np.uint64)], shard_of(hashes, first_hop))
+
+    def redeal(records: np.ndarray, hop_bits: int) -> pa.RecordBatch:
+        hashes, counts = _word_sums(*records)
+        return pack([hashes, counts], shard_of(hashes, hop_bits))
 
     def store(blocks: pa.Table) -> pa.Table:
         shard = blocks["shard"][0].as_py()
-        hashes, partial = unpack(blocks)
-        hashes, _, (counts,) = summed([], [partial], sort_order(hashes), hashes)
+        hashes, counts = _word_sums(*unpack(blocks))
         ids = np.empty(len(hashes), np.uint64)
         by_frequency = np.argsort(~counts, kind="stable")
         ids[by_frequency] = (np.arange(len(hashes)) << shard_bits) + shard + _FIRST_WORD
@@ -246,25 +260,36 @@ def _count_words(texts: DataFrame, tables: _Tables, shard_bits: int) -> DataFram
         return blocks.slice(0, 0)
 
     counted = texts.mapInArrow(count, BLOCKS)
-    return by_part(counted, "shard", 1 << shard_bits).applyInArrow(store, BLOCKS)
+    return by_shard(counted, shard_bits, redeal).applyInArrow(store, BLOCKS)
+
+
+def _word_sums(hashes: np.ndarray, partial: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, _, (counts,) = summed([], [partial], sort_order(hashes), hashes)
+    return distinct, counts
 
 
 def _highest_grams(
     texts: DataFrame, tables: _Tables, order: int, word_bits: int, gram_bits: int
 ) -> DataFrame:
+    first_hop = hops(gram_bits)[0]
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tables.open("words", word_bits, 2)
         for _, values in chunks(batches, _COUNTED_AT_ONCE):
             hashes, bounds = _word_hashes(values)
             ids, places = _padded(words.get(hashes)[0], bounds, order)
             grams = [ids[places - back] for back in reversed(range(order))]
-            yield deal(grams, [np.ones(len(places), np.uint8)], gram_bits)
+            yield deal(grams, [np.ones(len(places), np.uint8)], gram_bits, first_hop)
 
     return texts.mapInArrow(count, BLOCKS)
 
 
-def _gram_writer(tables: _Tables, length: int, shard_bits: int) -> Callable[[pa.Table], pa.Table]:
-    """A task function that stores one shard of n-grams and returns blocks for the order below."""
+def _store_grams(dealt: DataFrame, tables: _Tables, length: int, shard_bits: int) -> DataFrame:
+    """Store the n-grams of one order, shard by shard, and return blocks for the order below."""
+    first_hop = hops(shard_bits)[0]
+
+    def redeal(records: np.ndarray, hop_bits: int) -> pa.RecordBatch:
+        return deal(records[:length], records[length:], shard_bits, hop_bits)
 
     def store(blocks: pa.Table) -> pa.Table:
         hashes, ids, figures = gather(blocks, length, shard_bits)
@@ -275,11 +300,12 @@ def _gram_writer(tables: _Tables, length: int, shard_bits: int) -> Callable[[pa.
         if length == 1:
             return blocks.slice(0, 0)
         no = np.zeros(len(counts), bool)
-        suffixes = deal(ids[1:], [~no, no, no, no, no], shard_bits)
-        contexts = deal(ids[:-1], [no, counts, counts == 1, counts == 2, counts > 2], shard_bits)
+        as_context = [no, counts, counts == 1, counts == 2, counts > 2]
+        suffixes = deal(ids[1:], [~no, no, no, no, no], shard_bits, first_hop)
+        contexts = deal(ids[:-1], as_context, shard_bits, first_hop)
         return pa.Table.from_batches([suffixes, contexts])
 
-    return store
+    return by_shard(dealt, shard_bits, redeal).applyInArrow(store, BLOCKS)
 
 
 class _Scorer:

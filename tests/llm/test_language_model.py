@@ -13,8 +13,8 @@ import pytest
 from pytest import approx
 
 from daytally import DataError, ModelError
-from daytally.llm import queries
-from daytally.llm.count_blocks import pack, unpack
+from daytally.llm import count_blocks, queries
+from daytally.llm.count_blocks import hops, pack, unpack
 from daytally.llm.hash_arrays import HashArrays, write_shard
 from daytally.llm.language_model import LanguageModel, fit_language_model
 from tests.llm.corpora import frame, odd_documents, prose, stored_documents
@@ -99,6 +99,27 @@ def test_odd_rows_score_alike_from_many_reloaded_shards(spark, tmp_path, order):
     assert_same_rows(scores, PlainModel([text for _, text in seen], order).rows(scored))
 
 
+def test_counts_that_pass_through_relays_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(count_blocks, "FAN_BITS", 2)
+    copies = [(doc_id, prose(300, seed=doc_id % 3)) for doc_id in range(100, 130)]
+    documents = copies + odd_documents(20_000)
+    docs = frame(spark, documents).repartition(7)
+
+    model = fit_language_model(docs, records_per_shard=1_000)
+
+    assert (hops(model.word_shard_bits), hops(model.gram_shard_bits)) == ([1, 3], [1, 3, 5])
+    plain = PlainModel([text for _, text in documents], order=3)
+    assert_same_rows(model.score(docs), plain.rows(documents))
+
+
+@pytest.mark.parametrize("shard_bits", [0, 1, 12, 13, 24, 25])
+def test_no_hop_fans_out_widely_and_none_is_spare(shard_bits):
+    steps = np.diff(hops(shard_bits), prepend=0)
+
+    assert steps.sum() == shard_bits and steps.max() <= count_blocks.FAN_BITS
+    assert (len(steps) - 1) * count_blocks.FAN_BITS < max(shard_bits, 1)
+
+
 def test_the_probabilities_after_any_context_sum_to_one():
     model = PlainModel([prose(2_000, seed) for seed in range(3)], order=3)
     for context in [(BEGIN, BEGIN), (b"ka", b"lo"), (b"unseen", b"ka"), (b"ka", b"unseen")]:
