@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.errors import DataError
-from daytally.llm.frames import broadcast_if_small, join_groups, keep_once, nulls_last, row_key
+from daytally.llm.frames import (
+    broadcast_if_small,
+    join_groups,
+    keep_once,
+    nulls_last,
+    parts_for,
+    row_key,
+    spread,
+)
 from daytally.llm.hashing import row_hashes, span_hashes
 from daytally.llm.texts import Texts, map_texts, ranges
 from daytally.operators.components import connected_components, unite
@@ -22,6 +30,7 @@ from daytally.sources.scratch import scratch_table
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SLICE_FINGERPRINTS = 1024
+TILE_ROWS_PER_TASK = 1 << 21
 
 _BITS = 64
 _PIVOTS = 32
@@ -87,9 +96,11 @@ def fingerprint_links(
 
     Two close fingerprints agree on the bits of at least one mask, so they meet in a cell. A crowded
     cell is cut into slices, and each pair of slices is a tile for some task. There the pivot table
-    discards pairs, the rest are verified, and only a spanning forest leaves the task.
+    discards pairs, the rest are verified, and only a spanning forest leaves the task. Tasks
+    multiply with the rows of all tiles, those that crowded cells repeat included.
     """
-    masks = cell_masks(distinct.count(), max_distance)
+    count = distinct.count()
+    masks = cell_masks(count, max_distance)
     keys = [
         F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(F.lit(mask)))
         for table, mask in enumerate(masks)
@@ -115,7 +126,9 @@ def fingerprint_links(
             yield pa.record_batch({"node": node, "root": root})
 
     ship_code_with_tasks()
-    tiled = sliced.select(tile, "fingerprint").repartition("tile").sortWithinPartitions("tile")
+    slice_pairs = crowded.select(F.sum(F.col("slices") * F.col("slices"))).first()[0] or 0
+    tasks = parts_for(count * len(masks) + slice_pairs * slice_fingerprints, TILE_ROWS_PER_TASK)
+    tiled = spread(sliced.select(tile, "fingerprint"), tasks, "tile").sortWithinPartitions("tile")
     return tiled.mapInArrow(link, "node long, root long")
 
 

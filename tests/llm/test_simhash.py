@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from daytally.llm import queries
+from daytally.llm import queries, simhash
 from daytally.llm.simhash import (
     cell_masks,
     drop_simhash_duplicates,
@@ -80,6 +80,17 @@ def test_a_crowd_of_near_copies_is_sliced_without_losing_a_link(spark, distance)
     assert len(links) < 8 * len(prints)
 
 
+def test_tasks_multiply_with_the_fingerprints_and_with_crowded_cells(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE_ROWS_PER_TASK", 100)
+
+    def tasks(fingerprint):
+        distinct = spark.range(400).selectExpr(f"{fingerprint} AS fingerprint")
+        return fingerprint_links(distinct, 4, slice_fingerprints=100).rdd.getNumPartitions()
+
+    assert tasks("xxhash64(id)") == 20
+    assert tasks("id") > 60
+
+
 @pytest.mark.parametrize("count", [0, 10**6, 10**8, 10**12])
 def test_some_mask_avoids_any_four_bits_at_every_size(count):
     draw, masks = random.Random(0), cell_masks(count, 4)
