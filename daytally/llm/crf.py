@@ -5,8 +5,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import SparkSession
 
+from daytally.errors import ModelError
 from daytally.llm.texts import runs
+from daytally.sources.files import create_json, exists, read_json
 
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
@@ -93,6 +96,24 @@ def fit_crf(features: np.ndarray, tags: np.ndarray, feature_count: int, epochs:
     return Crf(weights, model.transitions)
 
 
+def save_crf(spark: SparkSession, model: Crf, path: str) -> None:
+    """Save a model to a new file, without the features that its examples never had."""
+    used = np.flatnonzero(model.weights.any(axis=0))
+    parts = {"used": used, "weights": model.weights[:, used], "transitions": model.transitions}
+    lists = {name: part.tolist() for name, part in parts.items()}
+    create_json(spark, path, lists | {"feature_count": model.weights.shape[1]})
+
+
+def load_crf(spark: SparkSession, path: str) -> Crf:
+    """The model that was saved to a file. It tags exactly as it did before."""
+    if not exists(spark, path):
+        raise ModelError(f"there is no tagger at {path}")
+    saved = read_json(spark, path)
+    weights = np.zeros((len(TAGS), saved["feature_count"]), np.float32)
+    weights[:, saved["used"]] = saved["weights"]
+    return Crf(weights, np.array(saved["transitions"]))
+
+
 def marginals(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many chains: each tag's probability, and the expected transitions."""
     odds, moves = np.exp(emissions - emissions.max(axis=2, keepdims=True)), np.exp(transitions)

@@ -13,8 +13,9 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from daytally.errors import ModelError
 from daytally.llm import queries
-from daytally.llm.crf import OUTSIDE, TAGS, Crf, marginals, viterbi
+from daytally.llm.crf import OUTSIDE, TAGS, Crf, load_crf, marginals, save_crf, viterbi
 from daytally.llm.secret_examples import planted_examples
 from daytally.llm.secret_scan import fit_secret_tagger, pattern_spans, scan_secrets
 from tests.llm.corpora import frame, odd_documents, prose, stored_documents, write_corpus
@@ -101,6 +102,17 @@ def test_a_secret_without_a_pattern_is_added_in_code_points(spark, tagger):
     assert scanned(spark, tagger, [text]) == [[("crf", text.index(key), text.index(key) + 40)]]
 
 
+def test_a_saved_tagger_comes_back_weight_for_weight(spark, tagger, tmp_path):
+    path = f"{tmp_path}/tagger.json"
+    with pytest.raises(ModelError, match="no tagger"):
+        load_crf(spark, path)
+
+    save_crf(spark, tagger, path)
+
+    for loaded, fitted in zip(load_crf(spark, path), tagger, strict=True):
+        assert loaded.dtype == fitted.dtype and np.array_equal(loaded, fitted)
+
+
 def test_odd_rows_are_scanned_whole_and_on_their_own(spark, tagger):
     documents = [(n, text and f"{text} secret=Zx81kLq07Pw3") for n, text in odd_documents()]
     docs = frame(spark, documents)
