@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from daytally.commands import booking, lanes
+from daytally.commands import admission, booking, lanes
 from daytally.queries import changes, streams
 from tests.support.messy import messy_tables
 from tests.support.one_by_one import Tracker, listed, new_block, target_date
@@ -189,6 +189,22 @@ def test_bulk_admission_follows_command_order(spark, export):
     assert_same_rows(changes.block_add_admission(spark, export), expected)
 
 
+def test_few_of_a_crowded_day_s_requests_are_lined_up(spark):
+    intervals = [(start, end) for start in range(20) for end in range(start + 1, 1_000)]
+    random.Random(0).shuffle(intervals)
+    rows = [(turn, turn, 1, days_ago(0), *interval) for turn, interval in enumerate(intervals)]
+    contenders = spark.createDataFrame(rows, ["command_id", "turn", *admission.INTERVAL])
+    soonest, expected = {}, []
+    for start, end in intervals:
+        if end < soonest.get(start, 1_000):
+            soonest[start] = end
+            expected.append((start, end))
+
+    hopeful = tuples(admission.hopeful_bids(contenders), "start_minute", "end_minute")
+
+    assert hopeful == sorted(expected) and len(hopeful) < len(intervals) / 100
+
+
 def test_streamed_admission_follows_arrival_order(spark, export):
     expected = [decision for decision, _ in admissions(export, "received_at")]
     assert_same_rows(streams.stream_block_admission(spark, export), expected)
