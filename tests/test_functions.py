@@ -118,22 +118,17 @@ def test_positions_run_on_across_the_slices_of_a_dominant_group(spark, setting):
 
 def test_long_chains_are_found_as_components(spark):
     links = spark.range(600).selectExpr("id as node", "id + 3 as neighbour")
-    labelled = tuples(lanes.connected_components(links), "node", "component")
+    assert tuples(connected_components(links)) == [(node, node % 3) for node in range(3, 603)]
 
-    assert [node for node, _ in labelled] == list(range(603))
-    assert len({component for _, component in labelled}) == 3
-    assert len({(node % 3, component) for node, component in labelled}) == 3
 
-
-def test_a_busy_owner_is_split_exactly_where_steps_share_nothing(spark, monkeypatch):
-    monkeypatch.setattr(lanes, "SINGLE_LANE_STEPS", 2)
+def test_every_owner_is_split_exactly_where_steps_share_nothing(spark):
     touched = [(1, "a", "b"), (1, "c", "b"), (1, "c", None), (1, "d", None), (1, None, None)]
     touched += [(2, "a", None), (2, "d", None)]
-    rows = (dict(zip(["owner", "x", "y"], step)) for step in touched)
-    steps = small_table(spark, rows, "owner int, x string, y string")
+    rows = (dict(zip(["owner", "x", "y"], step), command_id=n) for n, step in enumerate(touched))
+    steps = small_table(spark, rows, "owner int, x string, y string, command_id bigint")
     placed = lanes.with_lane(steps.select("*", lanes.touching("x", "y")), "owner")
     sizes = tuples(placed.groupBy("owner", "lane").count(), "owner", "count")
-    assert sizes == [(1, 1), (1, 1), (1, 3), (2, 2)]
+    assert sizes == [(1, 1), (1, 1), (1, 3), (2, 1), (2, 1)]
 
 
 @pytest.mark.parametrize("size", [1, 2, 7, 500, 501])
