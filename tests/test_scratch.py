@@ -9,7 +9,8 @@ import pytest
 
 from daytally.cli import main
 from daytally.session import run_concurrently
-from daytally.sources.scratch import scratch_folder, scratch_scope, scratch_table
+from daytally.sources import scratch
+from daytally.sources.scratch import scratch_scope, scratch_table
 from daytally.sources.store import Store
 
 
@@ -33,11 +34,12 @@ def test_a_scope_removes_its_own_tables_only(spark):
     assert write(1).parent == before.parent
 
 
-def test_a_job_leaves_its_output_and_no_scratch_tables(spark, messy, tmp_path):
-    shared = Path(urlparse(scratch_folder(spark, "unused")).path).parent
-    before = set(shared.glob("daytally-*"))
+def test_a_job_leaves_its_output_and_no_scratch_tables(spark, messy, tmp_path, monkeypatch):
+    # Other sessions may write to the session's shared folder, so the job gets one to itself.
+    shared, output = tmp_path / "shared", str(tmp_path / "output")
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(shared))
 
-    assert main(["query", "daily_frame_extract", messy, "--output", str(tmp_path)]) == 0
+    assert main(["query", "daily_frame_extract", messy, "--output", output]) == 0
 
-    assert set(shared.glob("daytally-*")) == before
-    assert Store(spark, str(tmp_path))["daily_frame_extract"].count() > 0
+    assert shared.is_dir() and not any(shared.glob("daytally-*"))
+    assert Store(spark, output)["daily_frame_extract"].count() > 0
