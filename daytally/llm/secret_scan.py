@@ -75,12 +75,13 @@ def fit_secret_tagger(
     return fit_crf(tokens.features, tags, FEATURE_COUNT)
 
 
-def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
+def scan_secrets(docs: DataFrame, tagger: Crf, whole_matches: bool = False) -> DataFrame:
     """Per row, without a shuffle: ``doc_id`` and its ``secrets``, as ``kind``, ``start``, ``end``.
 
-    Offsets count code points, the end is exclusive, and an assignment's span is its value. Spans
-    are ordered by start, then by kind. Every match of a pattern is listed; the tagger adds those of
-    its spans that no match already covers. It is sent to the tasks as 5 MB of weights.
+    Offsets count code points, and the end is exclusive. An assignment's span is its value, or with
+    ``whole_matches`` everything from its keyword on. Spans are ordered by start, then by kind.
+    Every match of a pattern is listed; the tagger adds those of its spans that no match already
+    covers. It is sent to the tasks as 5 MB of weights.
 
     A null or empty text has no secrets, and a long one is scanned whole. Repeated rows and null
     ids each get their row. No rows give no rows.
@@ -90,7 +91,7 @@ def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     def scan(values: list[bytes]) -> list[list[list[Span]]]:
         found = []
         for value, edges in zip(values, _tagged_edges(Crf(*shared.value), Texts(values))):
-            spans = pattern_spans(value.decode(errors="replace"))
+            spans = pattern_spans(value.decode(errors="replace"), whole_matches)
             points = _code_points(value, edges)
             added = _uncovered(list(zip(points[::2], points[1::2])), [span[1:] for span in spans])
             spans += [(TAGGED, start, end) for start, end in added]
@@ -100,10 +101,10 @@ def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     return map_texts(docs, scan, "secrets array<struct<kind: string, start: long, end: long>>")
 
 
-def pattern_spans(text: str) -> list[Span]:
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
     """The leftmost, non-overlapping matches of each pattern, without those that are too short."""
     return [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, least) in PATTERNS.items()
         if kind != "assign" or ":" in text or "=" in text
         for match in pattern.finditer(text)

@@ -29,9 +29,10 @@ def tagger(spark):
     return fit_secret_tagger(frame(spark, [(n, prose(100, n)) for n in range(600)]))
 
 
-def plain_matches(text):
+def plain_matches(text, group=2):
+    assignments = (m for m in re.finditer(f"(?ai){ASSIGNMENT}", text) if len(m[2]) >= 12)
     found = [
-        *((m.start(2), 0, "assign", m.end(2), 12) for m in re.finditer(f"(?ai){ASSIGNMENT}", text)),
+        *((m.start(group), 0, "assign", m.end(group), 12) for m in assignments),
         *((m.start(), 1, "access", m.end(), 18) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.start(), 2, "hex", m.end(), 16) for m in re.finditer("[0-9a-f]+", text)),
     ]
@@ -129,7 +130,7 @@ def test_the_query_digests_the_matches_and_leaves_prose_alone(spark, sample):
     rows = {row["doc_id"]: row for row in records(queries.secret_spans(spark, sample))}
 
     for doc_id, text in stored_documents(sample):
-        row, matches = rows[doc_id], plain_matches(text)
+        row, matches = rows[doc_id], plain_matches(text, group=0)
         listed = [":".join(map(str, match)) for match in matches]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row["spans"].split(",") if span[:3] not in ("", "crf")] == listed
@@ -139,5 +140,13 @@ def test_the_query_digests_the_matches_and_leaves_prose_alone(spark, sample):
     assert sum("crf" in row["spans"] for row in rows.values()) < len(rows) / 100
 
 
+def test_the_query_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    text = "😀 Token = '0123456789abcdef' password=tooshort"
+    [row] = records(queries.secret_spans(spark, write_corpus(tmp_path, [(1, text)])))
+
+    assert (row["n_assign"], row["n_access"], row["n_hex"]) == (1, 0, 1)
+    assert row["base_sha256"] == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert tuples(queries.secret_spans(spark, write_corpus(tmp_path, []))) == []
