@@ -13,6 +13,7 @@ from daytally.functions.clock import clock_text
 from daytally.measures import DAY_KEY
 from daytally.operators.blocks import with_interval
 from daytally.operators.joins import join_skewed
+from daytally.operators.spreading import spread_rows
 from daytally.sources.scratch import materialize
 
 _INTERVAL = [*DAY_KEY, "start_minute", "end_minute"]
@@ -51,8 +52,10 @@ def colliding_blocks(time_blocks: DataFrame) -> DataFrame:
 
 def conflict_groups(time_blocks: DataFrame) -> DataFrame:
     """Maximal sets of blocks that are tied together by overlaps, with the time booked twice."""
+    row_count = time_blocks.count()
+    blocks = with_interval(time_blocks).select("block_id", *_INTERVAL)
     starts = (
-        with_interval(time_blocks)
+        spread_rows(blocks, row_count, *DAY_KEY, "start_minute")
         .groupBy(*DAY_KEY, "start_minute")
         .agg(
             F.min("block_id").alias("block_id"),
@@ -66,7 +69,8 @@ def conflict_groups(time_blocks: DataFrame) -> DataFrame:
     opening = F.when(reach > F.col("start_minute"), None).otherwise(F.col("start_minute"))
     span = F.col("last_end") - F.col("group_start")
     return (
-        starts.withColumn("opening", opening)
+        spread_rows(starts, row_count, *DAY_KEY)
+        .withColumn("opening", opening)
         .withColumn("group_start", F.max("opening").over(sweep))
         .groupBy(*DAY_KEY, "group_start")
         .agg(

@@ -10,7 +10,7 @@ from daytally.commands import checks
 from daytally.commands.history import dates_of
 from daytally.commands.records import summarise_records
 from daytally.measures import MEASURES
-from daytally.operators import reports
+from daytally.operators import reports, spreading
 from daytally.operators.daily import daily_table
 from daytally.operators.datasets import column_quality, file_days
 from daytally.operators.joins import join_skewed
@@ -140,3 +140,15 @@ def test_a_day_of_fifty_thousand_copies_is_not_worked_through_in_pairs(spark, tm
     outcomes = changes.block_add_admission(spark, folder).groupBy("outcome").count()
     assert tuples(outcomes) == [("accepted", 1), ("overlaps_added", copies - 1)]
     assert changes.block_command_replay(spark, folder).count() == copies + 1
+
+
+def test_conflict_groups_take_more_tasks_for_more_blocks(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2)
+    folder = write_export(tmp_path, time_blocks=[{"start_time": "09:00", "end_time": "10:00"}] * 40)
+
+    groups = blocks.block_conflict_groups(spark, folder)
+
+    plan = plan_of(groups)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["20", "20"]
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
+    assert tuples(groups, "group_id", "block_count", "excess_minutes") == [(1, 40, 39 * 60)]
