@@ -17,7 +17,7 @@ from daytally.models.features import labelled_rows, numeric_inputs
 from daytally.models.linear import LinearModel
 from daytally.models.preprocessing import Preprocessing, learn_preprocessing
 from daytally.models.splits import TEST_FRACTION, Split, Timeline
-from daytally.models.trees import TREE_SETTINGS, TreeModel, TreeShapes, lay_out
+from daytally.models.trees import TREE_SETTINGS, ForestModel, TreeModel, TreeShapes, lay_out
 from daytally.operators.ordering import union_all
 from daytally.session import collect_all, run_concurrently
 from daytally.sources.scratch import scratch_table
@@ -39,7 +39,7 @@ class MeanModel:
         return rows.withColumn(column, F.lit(self.mean))
 
 
-Model = LinearModel | TreeModel | MeanModel
+Model = LinearModel | TreeModel | ForestModel | MeanModel
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
-"""The decision tree and the random forest, fitted across the cluster by MLlib.
+"""The decision tree and the random forest, fitted across the cluster.
 
 The trees of a forest do not depend on each other, so it is grown as several *groves* side by side.
-A task then updates the histograms of a few dozen trees rather than all, which takes half the time.
-The groves and their seeds are the same for any number of rows.
+The groves and their seeds are the same for any number of rows. MLlib fits the single tree, and
+forests with more levels or bins than ``forest`` can sum in one pass.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ import math
 import random
 import threading
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from daytally.errors import DataError
 from daytally.functions.numeric import total
 from daytally.measures import DAY_KEY, SCORE
 from daytally.models import FOREST, SEED, TREE
+from daytally.models.forest import MAX_BINS, MAX_DEPTH, Forest, Grove, grow_forest
 from daytally.models.preprocessing import Preprocessing
 from daytally.session import MAX_CONCURRENT_JOBS, run_concurrently
 from daytally.sources import files
@@ -62,6 +63,7 @@ ROWS_PER_TASK = 100_000
 _FITS = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
 
 _VECTOR = "_inputs"
+_FOREST_FILE = "forest.json"
 
 
 def with_forest_shape(depth: int | None = None, bins: int | None = None) -> TreeShapes:
@@ -72,7 +74,7 @@ def with_forest_shape(depth: int | None = None, bins: int | None = None) -> Tree
 
 
 def lay_out(train: DataFrame, train_rows: int, preprocessing: Preprocessing) -> DataFrame:
-    """Rows for any tree model, placed by their key alone since MLlib draws per partition."""
+    """Rows for any tree model, placed by their key alone since draws are per partition."""
     tasks = math.ceil(train_rows / ROWS_PER_TASK)
     spread = train.repartition(tasks, *DAY_KEY).sortWithinPartitions(DAY_KEY)
     return materialize(_with_vector(spread, preprocessing).select(_VECTOR, SCORE))
@@ -88,8 +90,11 @@ class TreeModel:
     @classmethod
     def fit(
         cls, laid_out: DataFrame, settings: TreeSettings, preprocessing: Preprocessing
-    ) -> TreeModel:
+    ) -> TreeModel | ForestModel:
         """Fit on the result of :func:`lay_out`."""
+        sums_fit = 0 < settings.max_depth <= MAX_DEPTH and settings.max_bins <= MAX_BINS
+        if settings.trees > 1 and sums_fit:
+            return ForestModel.fit(laid_out, settings, preprocessing)
 
         def fit_grove(estimator: RandomForestRegressor) -> RandomForestRegressionModel:
             with _FITS:
@@ -131,7 +136,12 @@ class TreeModel:
         files.create_json(spark, f"{folder}/groves.json", list(groves))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, preprocessing: Preprocessing) -> TreeModel:
+    def load(
+        cls, spark: SparkSession, folder: str, preprocessing: Preprocessing
+    ) -> TreeModel | ForestModel:
+        if _FOREST_FILE in files.list_names(spark, folder):
+            return ForestModel.load(spark, folder, preprocessing)
+
         def load_grove(name: str) -> RandomForestRegressionModel:
             return RandomForestRegressionModel.read().session(spark).load(f"{folder}/{name}")
 
@@ -139,15 +149,62 @@ class TreeModel:
         return cls(preprocessing, run_concurrently(spark, load_grove, names))
 
 
-def _grove_estimators(settings: TreeSettings) -> list[RandomForestRegressor]:
+@dataclass(frozen=True)
+class ForestModel:
+    """A forest whose groves were grown together. It is used like a :class:`TreeModel`."""
+
+    preprocessing: Preprocessing
+    settings: TreeSettings
+    groves: list[Grove]
+    forest: Forest
+
+    @classmethod
+    def fit(
+        cls, laid_out: DataFrame, settings: TreeSettings, preprocessing: Preprocessing
+    ) -> ForestModel:
+        rows = laid_out.select(vector_to_array(F.col(_VECTOR)), SCORE).toDF("inputs", "score")
+        groves = _groves(settings)
+        shape = settings.max_depth, settings.min_leaf_rows, settings.max_bins
+        with _FITS:
+            return cls(preprocessing, settings, groves, grow_forest(rows, groves, *shape))
+
+    def with_prediction(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the mean prediction of all trees."""
+        matrix = self.preprocessing.matrix(rows, scaled=False)
+        return rows.withColumn(column, self.forest.prediction(rows.sparkSession, matrix))
+
+    def importances(self) -> dict[str, float]:
+        """Each matrix column's share of the reduction in squared error."""
+        columns = self.preprocessing.matrix_columns
+        gains = self.forest.importances(len(columns))
+        return dict(zip(columns, (gains / (gains.sum() or 1)).tolist()))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.forest.save(spark, f"{folder}/trees")
+        content = {"settings": asdict(self.settings), "groves": self.groves}
+        files.create_json(spark, f"{folder}/{_FOREST_FILE}", content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, preprocessing: Preprocessing) -> ForestModel:
+        content = files.read_json(spark, f"{folder}/{_FOREST_FILE}")
+        settings = TreeSettings(**content["settings"])
+        forest = Forest.load(spark, f"{folder}/trees", settings.trees)
+        return cls(preprocessing, settings, [Grove(*grove) for grove in content["groves"]], forest)
+
+
+def _groves(settings: TreeSettings) -> list[Grove]:
     groves = min(settings.trees, GROVES)
     seeds = [SEED, *random.Random(SEED).sample(range(2**31), groves - 1)]
+    return [Grove(seed, len(range(n, settings.trees, groves))) for n, seed in enumerate(seeds)]
+
+
+def _grove_estimators(settings: TreeSettings) -> list[RandomForestRegressor]:
     return [
         RandomForestRegressor(
             featuresCol=_VECTOR,
             labelCol=SCORE,
             predictionCol=f"_grove_{number}",
-            numTrees=len(range(number, settings.trees, groves)),
+            numTrees=trees,
             bootstrap=settings.trees > 1,
             featureSubsetStrategy="all",
             maxDepth=settings.max_depth,
@@ -155,7 +212,7 @@ def _grove_estimators(settings: TreeSettings) -> list[RandomForestRegressor]:
             maxBins=settings.max_bins,
             seed=seed,
         )
-        for number, seed in enumerate(seeds)
+        for number, (seed, trees) in enumerate(_groves(settings))
     ]
 
 
