@@ -174,3 +174,13 @@ def test_constant_inputs_predict_the_mean(name):
     numbers, weekdays = np.full((40, 3), 0.1), np.zeros(40, int)
     model = small_fits.fit(name, numbers, weekdays, np.arange(40.0))
     assert small_fits.predict(model, numbers + 5, weekdays) == approx(np.full(40, 19.5), abs=0.3)
+
+
+def test_a_small_forest_makes_no_pass_of_its_own_over_the_cells_for_each_sum(monkeypatch):
+    random, bincount, counted = np.random.default_rng(0), np.bincount, []
+    numbers, weekdays = random.normal(size=(40, 10)), random.integers(0, 7, 40)
+    monkeypatch.setattr(np, "bincount", lambda x, *on: counted.append(len(x)) or bincount(x, *on))
+
+    model = small_fits.fit(FOREST, numbers, weekdays, numbers.sum(axis=1))
+
+    assert model["trees"] == 300 and max(counted) <= 300 * len(numbers)
