@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from daytally.errors import DataError
 from daytally.functions import ColumnOrName
 from daytally.llm.frames import by_part, hashed_part, with_draws
-from daytally.llm.texts import Texts, chunks, prepare_text_tasks, ranges, utf8
+from daytally.llm.texts import chunks, prepare_text_tasks, ranges, utf8
 from daytally.llm.tokenizing import share_tokenizer, worker_encoder
 from daytally.session import arrow_schema
 
@@ -155,7 +155,7 @@ def _cut(rows: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> Da
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents, values in chunks(batches):
-            ids, bounds = worker_encoder(tokenizer).ids(Texts(values))
+            ids, bounds = worker_encoder(tokenizer).ids_with_repeats(values)
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(sizes)), counts)

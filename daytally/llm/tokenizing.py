@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from daytally.errors import DataError
 from daytally.llm.hashing import HashTable, span_hashes
+from daytally.llm.plain_words import PlainWords
 from daytally.llm.texts import Texts, ranges
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -53,6 +54,7 @@ class Encoder:
             self._library = tokenizers.Tokenizer.from_buffer(content)
             self._library.no_truncation()
             self._library.no_padding()
+            self._plain_words = PlainWords.of(self._library)
         self._cache_entries = cache_entries
         self._empty_cache(cache_entries)
         self.cuts_words = self._survives_cuts()
@@ -62,8 +64,16 @@ class Encoder:
         strings = [span.decode(errors="replace") for span in spans]
         if self._marks_spaces:
             return self._library.encode(strings, num_threads=1)
-        encodings = self._library.encode_batch_fast(strings, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        words, tokenize = self._plain_words, self._library.model.tokenize
+        plain = [words is not None and bool(words.pattern.fullmatch(text)) for text in strings]
+        others = [text for text, is_plain in zip(strings, plain) if not is_plain]
+        encodings = iter(self._library.encode_batch_fast(others, add_special_tokens=False))
+        return [
+            [token.id for token in tokenize(text.translate(words.spelling))]
+            if is_plain
+            else next(encodings).ids
+            for text, is_plain in zip(strings, plain)
+        ]
 
     def pre_tokens(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of each pre-token, in order."""
@@ -85,6 +95,16 @@ class Encoder:
         bounds = np.concatenate([[0], np.cumsum(sizes)])[texts.bounds(starts)]
         return self._pool[ranges(firsts, sizes)], bounds
 
+    def ids_with_repeats(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`ids`, but a text that occurs again, as in a mix, has its ids copied."""
+        numbers: dict[bytes, int] = {}
+        order = [numbers.setdefault(value, len(numbers)) for value in values]
+        ids, bounds = self.ids(Texts(list(numbers)))
+        if len(numbers) == len(values):
+            return ids, bounds
+        copied = np.concatenate([ids[bounds[number] : bounds[number + 1]] for number in order])
+        return copied, np.concatenate([[0], np.cumsum(np.diff(bounds)[order])])
+
     def _between_cuts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Cut before white space that follows a word.
 
