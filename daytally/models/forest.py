@@ -1,8 +1,8 @@
 """The random forest, grown level by level with one pass over the rows for all its trees.
 
 The rows are binned once, to a byte per input. For each level, a task sums some blocks of them for
-one grove's trees, Spark adds the sums up by tree, and only the chosen splits are collected. Every
-tree has a bootstrap sample of all rows, which is drawn anew from its seed instead of being stored.
+the trees, Spark adds the sums up by tree, and only the chosen splits are collected. Every tree
+has a bootstrap sample of all rows, which is drawn anew from its seed instead of being stored.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,7 @@ from daytally.models.split_counts import (
     Level,
     best_splits,
     both_children,
+    shared_nodes,
 )
 from daytally.session import arrow_schema, ship_code_with_tasks, small_table
 from daytally.sources.scratch import scratch_table
@@ -35,6 +38,10 @@ MAX_BINS = 64
 
 # A task ships the same sums however few rows it has, so it takes several blocks, one at a time.
 BLOCKS_PER_TASK = 20
+_MIN_BLOCKS_PER_TASK = 3
+
+# Trees are summed together, so that they share their common nodes, as far as their sums allow.
+_SUMS_PER_TASK = 1 << 23
 
 _QUANTILES = 10_000
 _BLOCKS = "seed array<int>, bins binary, scores binary"
@@ -45,7 +52,7 @@ _TREES = (
 
 
 class Grove(NamedTuple):
-    """Trees that share a seed and their tasks. It describes itself as MLlib's forests do."""
+    """Trees that share a seed. It describes itself as MLlib's forests do."""
 
     seed: int
     trees: int
@@ -120,15 +127,18 @@ def grow_forest(
     row_count = rows.count()
     edges = _bin_edges(rows, row_count, max_bins)
     sizes = [len(of_input) for of_input in edges]
-    slabs = math.ceil(row_count / (BLOCKS_PER_TASK * BLOCK_ROWS))
+    slabs = _slab_count(row_count, context.defaultParallelism)
     blocks = scratch_table(_binned(rows, edges)).coalesce(slabs).rdd
-    keys = [[(grove.seed, tree) for tree in range(grove.trees)] for grove in groves]
-    work = context.parallelize(keys, len(keys)).cartesian(blocks)
+    keys = [(grove.seed, tree) for grove in groves for tree in range(grove.trees)]
+    team_count = min(math.ceil((len(keys) * sum(sizes) << depth - 1) / _SUMS_PER_TASK), len(keys))
+    teams = [tuple(keys[first::team_count]) for first in range(team_count)]
+    work = context.parallelize(teams, team_count).cartesian(blocks)
+    reducers = min(math.ceil(slabs * team_count / 2), len(keys))
 
-    grown: dict[tuple[int, int], list[Level]] = {key: [] for of_grove in keys for key in of_grove}
+    grown: dict[tuple[int, int], list[Level]] = {key: [] for key in keys}
     totals = None
     for _ in range(depth):
-        totals = _level_totals(work, totals, grown, sizes, min(2 * slabs, len(grown)))
+        totals = _level_totals(work, totals, grown, sizes, reducers)
         for key, level in totals.mapValues(lambda sums: best_splits(sums, min_leaf_rows)).collect():
             grown[key].append(level)
 
@@ -142,6 +152,12 @@ def grow_forest(
     )
 
 
+def _slab_count(row_count: int, cores: int) -> int:
+    """Among how many tasks the rows are divided: at least one per core, where they suffice."""
+    blocks = row_count / BLOCK_ROWS
+    return math.ceil(max(blocks / BLOCKS_PER_TASK, min(cores, blocks / _MIN_BLOCKS_PER_TASK)))
+
+
 def _level_totals(
     work: RDD, parents: RDD | None, grown: dict, sizes: Sequence[int], reducers: int
 ) -> RDD:
@@ -152,13 +168,15 @@ def _level_totals(
         return [Level(*level) for level in shared.value[key]]
 
     def count(pairs: Iterable[tuple]) -> Iterator[tuple]:
-        sums = {}
-        for keys, (seed, bins, scores) in pairs:
-            lines = np.frombuffer(bins, np.uint8).reshape(len(sizes), -1)
-            block = Block(lines, np.frombuffer(scores, "<i4"), sizes)
-            for key in keys:
-                sums[key] = sums.get(key, 0) + block.totals(levels_of(key), [*key, *seed])
-        return ((key, (0, counted)) for key, counted in sums.items())
+        for team, of_team in groupby(pairs, itemgetter(0)):
+            trees = [levels_of(key) for key in team]
+            places, nodes = shared_nodes(trees), len(trees[0][-1].splits) if trees[0] else 1
+            sums = np.zeros((len(team), 2, nodes, sum(sizes)), np.int64)
+            for _, (seed, bins, scores) in of_team:
+                lines = np.frombuffer(bins, np.uint8).reshape(len(sizes), -1)
+                block = Block(lines, np.frombuffer(scores, "<i4"), sizes)
+                block.add_totals(sums, trees, [[*key, *seed] for key in team], places)
+            yield from ((key, (0, counted)) for key, counted in zip(team, sums))
 
     def complete(tree: tuple) -> tuple:
         key, (above, counted) = tree

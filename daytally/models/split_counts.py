@@ -8,6 +8,7 @@ scores in millionths. Whole numbers add up alike in any order, so reruns agree t
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -26,6 +27,18 @@ _POISSON_STEPS = [
     for times in range(8)
 ]
 
+# The count and the sum of so many rows, each drawn 8 times at most, are still exact in one double.
+_PRODUCT_ROWS = 1_023
+_PRODUCT_COUNT_BITS = 13
+_ROWS_LOOKED_UP = 8 * _PRODUCT_ROWS
+
+# From so many trees per distinct node on, summing node by node beats summing tree by tree.
+_MIN_TREES_PER_NODE = 30
+
+# The turns that lead to a node: each a split, and whether the node lies on its right.
+Path = frozenset[tuple[int, bool]]
+Places = dict[Path, tuple[list[int], list[int]]]
+
 
 class Level(NamedTuple):
     """For each node of a level: its split, the squared error it saves, and its two children."""
@@ -44,6 +57,7 @@ class Block:
     """
 
     def __init__(self, bins: np.ndarray, scores: np.ndarray, sizes: Sequence[int]) -> None:
+        self._bins, self._scores, self._sizes = bins, scores, sizes
         self._amounts = (scores.astype(np.int64) << _COUNT_BITS) + 1
         self._times = np.searchsorted(_POISSON_STEPS, np.arange(_DRAWS), "right").astype(np.uint8)
         self._goes_right = np.array(
@@ -59,7 +73,10 @@ class Block:
 
     def times_drawn(self, seed: Sequence[int]) -> np.ndarray:
         """How often a Poisson bootstrap draws each row."""
-        return self._times[self._draws(seed)]
+        draws, times = self._draws(seed), np.zeros(len(self._scores), np.uint8)
+        for step in _POISSON_STEPS:
+            times += (draws >= step).view(np.uint8)
+        return times
 
     def totals(self, levels: Sequence[Level], seed: Sequence[int]) -> np.ndarray:
         """The totals of the root, or of the smaller child of each node of the last level."""
@@ -82,6 +99,46 @@ class Block:
         left = np.hstack(lefts)
         return np.stack([left & (1 << _COUNT_BITS) - 1, left >> _COUNT_BITS])
 
+    def add_totals(
+        self,
+        sums: np.ndarray,
+        trees: Sequence[Sequence[Level]],
+        seeds: Sequence[Sequence[int]],
+        places: Places,
+    ) -> None:
+        """Add each tree's :meth:`totals` to its line of sums, given the :func:`shared_nodes`.
+
+        The more rows a forest has, the more its trees agree. The rows of a node that many share are
+        found once, and a matrix product sums them under the draws of each of those trees.
+        """
+        if len(trees) * sums.shape[2] < _MIN_TREES_PER_NODE * len(places):
+            for of_tree, levels, seed in zip(sums, trees, seeds):
+                of_tree += self.totals(levels, seed)
+            return
+
+        times = [self.times_drawn(seed) for seed in seeds]
+        firsts = np.cumsum([0, *self._sizes[:-1]], dtype=np.min_scalar_type(sums.shape[3]))
+        cells = np.ascontiguousarray(self._bins.T) + firsts
+        earlier_inputs = np.repeat(np.arange(len(self._sizes)), self._sizes)
+        amounts = self._scores * float(1 << _PRODUCT_COUNT_BITS) + 1
+        for path, (owners, numbers) in places.items():
+            rows, left = self._rows_on(path), np.zeros((len(owners), sums.shape[3]), np.int64)
+            for first in range(0, len(rows), _ROWS_LOOKED_UP):
+                some = rows[first : first + _ROWS_LOOKED_UP]
+                drawn = np.array([times[tree].take(some) for tree in owners])
+                _add_by_bin(left, drawn, cells.take(some, axis=0), amounts.take(some))
+            # The running sum passes through the whole node once for each earlier input.
+            left = left.cumsum(axis=1)
+            left -= left[:, self._sizes[0] - 1, None] * earlier_inputs
+            sums[owners, 0, numbers] += left & (1 << _COUNT_BITS) - 1
+            sums[owners, 1, numbers] += left >> _COUNT_BITS
+
+    def _rows_on(self, path: Path) -> np.ndarray:
+        members = np.full(self._goes_right.shape[1], 0xFF, np.uint8)
+        for split, on_right in path:
+            members &= self._goes_right[split] if on_right else ~self._goes_right[split]
+        return np.flatnonzero(np.unpackbits(members, count=len(self._scores)).view(bool))
+
     def _draws(self, seed: Sequence[int]) -> np.ndarray:
         rows = len(self._amounts)
         return np.random.SFC64(seed).random_raw(rows // 4 + 1).view(np.uint16)[:rows]
@@ -89,20 +146,49 @@ class Block:
     def _route(self, levels: Sequence[Level]) -> tuple[np.ndarray, np.ndarray]:
         """Each row's node in the last level, and whether it goes on to the smaller child."""
         rows = len(self._amounts)
-        node = np.zeros(rows, np.uint8)
-        members = np.full((1, self._goes_right.shape[1]), 0xFF, np.uint8)
-        for depth, level in enumerate(levels, start=1):
-            right = self._goes_right[level.splits]
-            if depth == len(levels):
-                right[~level.right_is_smaller] ^= 0xFF
-                members &= right
-            else:
-                right &= members
-                node += node + np.unpackbits(np.bitwise_or.reduce(right), count=rows)
-                members = np.hstack([members ^ right, right]).reshape(2 * len(right), -1)
+        node, members, order = descend(self._goes_right, [up.splits for up in levels[:-1]], rows)
+        if levels:
+            smaller = self._goes_right.take(levels[-1].splits[order], axis=0)
+            smaller ^= ~levels[-1].right_is_smaller[order, None] * np.uint8(0xFF)
+            members &= smaller
         return node, np.unpackbits(np.bitwise_or.reduce(members), count=rows).view(bool)
 
 
+def shared_nodes(trees: Sequence[Sequence[Level]]) -> Places:
+    """Each distinct node to sum next, with the trees that have it and its parent's number there."""
+    places: Places = defaultdict(lambda: ([], []))
+    for tree, levels in enumerate(trees):
+        paths: list[tuple] = [()]
+        for level in levels:
+            below = zip(paths, level.splits.tolist())
+            paths = [(*path, (split, side)) for path, split in below for side in (False, True)]
+        for number, on_right in enumerate(levels[-1].right_is_smaller.tolist() if levels else [0]):
+            owners, numbers = places[frozenset(paths[2 * number + on_right])]
+            owners.append(tree)
+            numbers.append(number)
+    return places
+
+
+def descend(
+    goes_right: np.ndarray, levels: Sequence[np.ndarray], rows: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Send rows down a tree, eight to a byte. Each level names a line of ``goes_right`` per node.
+
+    Returns the node that each row reaches, a line of bits with the members of each such node, and
+    the nodes that these lines belong to.
+    """
+    node = np.zeros(rows, np.min_scalar_type((1 << len(levels)) - 1))
+    members = np.empty((1 << len(levels), goes_right.shape[1]), np.uint8)
+    members[0], order = 0xFF, np.zeros(1, np.intp)
+    for splits in levels:
+        left, right = members[: len(order)], members[len(order) : 2 * len(order)]
+        np.bitwise_and(goes_right.take(splits[order], axis=0), left, out=right)
+        left ^= right
+        node += node + np.unpackbits(np.bitwise_or.reduce(right), count=rows)
+        order = np.concatenate([2 * order, 2 * order + 1])
+    return node, members, order
+
+
 def both_children(parents: np.ndarray, smaller: np.ndarray, level: Level) -> np.ndarray:
     """The totals of all children of a level. A larger child has what its sibling leaves over."""
     left = np.where(level.right_is_smaller[:, None], parents - smaller, smaller)
@@ -119,3 +205,19 @@ def best_splits(totals: np.ndarray, min_leaf_rows: int) -> Level:
     chosen = np.arange(len(splits)), splits
     means = np.column_stack([left_mean[chosen], right_mean[chosen]]).ravel() / SCORE_UNITS
     return Level(splits, gains[chosen] / SCORE_UNITS**2, right[0][chosen] < left[0][chosen], means)
+
+
+def _add_by_bin(
+    sums: np.ndarray, drawn: np.ndarray, cells: np.ndarray, amounts: np.ndarray
+) -> None:
+    """Per line of draws and per bin, add the count and the score sum of some rows as one number."""
+    width = sums.shape[1]
+    for first in range(0, len(cells), _PRODUCT_ROWS):
+        some = slice(first, first + _PRODUCT_ROWS)
+        spread = np.zeros((len(cells[some]), width))
+        slots = cells[some] + np.arange(0, spread.size, width)[:, None]
+        spread.ravel()[slots.ravel()] = amounts[some].repeat(cells.shape[1])
+        product = (drawn[:, some].astype(np.float64) @ spread).astype(np.int64)
+        sums += product & (1 << _PRODUCT_COUNT_BITS) - 1
+        sums += product >> _PRODUCT_COUNT_BITS << _COUNT_BITS
+    return sums

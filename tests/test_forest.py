@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pytest import approx
 
-from daytally.models import FOREST, PLANNING, forest, trees
+from daytally.models import FOREST, PLANNING, forest, split_counts, trees
 from daytally.models.split_counts import BLOCK_ROWS, SCORE_UNITS, Block
 from daytally.models.training import fit_each, predictions
 from daytally.queries._shared import labelled_days
@@ -74,3 +74,22 @@ def test_the_default_forest_caches_no_copy_of_the_rows_per_grove(spark, tmp_path
     assert fitted[FOREST].settings == trees.TREE_SETTINGS[FOREST]
     pairs = tuples(predictions(data.held_out, fitted), "actual", "predicted")
     assert set(pairs) == {(0, 0), (90, 90)}
+
+
+def test_nodes_that_many_trees_share_are_summed_together_and_exactly(monkeypatch):
+    random, sizes = np.random.default_rng(0), [32, 32, 7, 2, 1] * 4
+    bins = random.integers(0, sizes, (BLOCK_ROWS - 3, len(sizes))).T.astype(np.uint8)
+    scores = 100 * SCORE_UNITS - random.integers(0, SCORE_UNITS, bins.shape[1])
+    block, shapes = Block(bins, scores, sizes), [[], []]
+    seeds = [[tree] for tree in range(60)]
+
+    for nodes, parents in [(1, 1), (2, 1), (4, 2), (8, 4)]:
+        grown, sums = shapes * 30, np.ones((60, 2, parents, sum(sizes)), np.int64)
+        expected = [1 + block.totals(levels, seed) for levels, seed in zip(grown, seeds)]
+        with monkeypatch.context() as patch:
+            patch.delattr(Block, "totals")
+            block.add_totals(sums, grown, seeds, split_counts.shared_nodes(grown))
+        assert np.array_equal(sums, expected)
+        for levels in shapes:
+            splits, sides = random.integers(0, sum(sizes), nodes), random.random(nodes) < 0.5
+            levels.append(split_counts.Level(splits, None, sides, None))
