@@ -27,6 +27,7 @@ from daytally.models.split_counts import (
     Level,
     best_splits,
     both_children,
+    descend,
     shared_nodes,
 )
 from daytally.session import arrow_schema, ship_code_with_tasks, small_table
@@ -76,13 +77,16 @@ class Forest:
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The mean prediction of all trees for each line of a matrix."""
-        cells, firsts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+        values, ranks = np.unique(self.thresholds.ravel(), return_inverse=True)
+        tests, splits = np.unique(self.inputs.ravel() * len(values) + ranks, return_inverse=True)
+        # All trees choose among the same few splits, so each comparison is made once.
+        columns, compared = np.ascontiguousarray(matrix.T), zip(*divmod(tests, len(values)))
+        goes_right = np.array([np.packbits(columns[n] > values[rank]) for n, rank in compared])
+        widths = [1 << depth for depth in range(self.inputs.shape[1].bit_length())]
         total = np.zeros(len(matrix))
-        for inputs, thresholds, leaves in zip(self.inputs, self.thresholds, self.leaves):
-            node = np.zeros(len(matrix), np.intp)
-            for _ in range(len(inputs).bit_length()):
-                node += node + 1 + (cells.take(firsts + inputs.take(node)) > thresholds.take(node))
-            total += leaves.take(node - len(inputs))
+        for of_tree, leaves in zip(splits.reshape(self.inputs.shape), self.leaves):
+            levels = [of_tree[width - 1 : 2 * width - 1] for width in widths]
+            total += leaves.take(descend(goes_right, levels, len(matrix))[0])
         return total / len(self.leaves)
 
     def prediction(self, spark: SparkSession, matrix: Sequence[Column]) -> Column:

@@ -93,3 +93,21 @@ def test_nodes_that_many_trees_share_are_summed_together_and_exactly(monkeypatch
         for levels in shapes:
             splits, sides = random.integers(0, sum(sizes), nodes), random.random(nodes) < 0.5
             levels.append(split_counts.Level(splits, None, sides, None))
+
+
+def test_predicting_compares_each_distinct_split_once_for_all_trees(monkeypatch):
+    random, packbits, compared = np.random.default_rng(0), np.packbits, []
+    inputs, thresholds = random.integers(0, 3, (20, 511)), random.choice([1, 2, np.inf], (20, 511))
+    grown = forest.Forest(inputs, thresholds, np.zeros((20, 511)), random.random((20, 512)))
+    matrix = random.integers(0, 4, (51, 3)).astype(float)
+    monkeypatch.setattr(np, "packbits", lambda bits: compared.append(bits) or packbits(bits))
+
+    def walk(tree, line):
+        node = 0
+        while node < 511:
+            node = 2 * node + 1 + int(line[inputs[tree, node]] > thresholds[tree, node])
+        return grown.leaves[tree, node - 511]
+
+    expected = [np.mean([walk(tree, line) for tree in range(20)]) for line in matrix]
+    assert grown.predict(matrix) == approx(expected, rel=1e-12)
+    assert len(compared) == 9
