@@ -184,3 +184,23 @@ def test_a_small_forest_makes_no_pass_of_its_own_over_the_cells_for_each_sum(mon
     model = small_fits.fit(FOREST, numbers, weekdays, numbers.sum(axis=1))
 
     assert model["trees"] == 300 and max(counted) <= 300 * len(numbers)
+
+
+@pytest.mark.parametrize("days", [12, 40, 250])
+@pytest.mark.parametrize("spread", [0.0, 1e-5, 5.0])
+def test_screening_spares_most_exact_ratings_and_changes_no_tree(monkeypatch, days, spread):
+    random, best_splits, rated = np.random.default_rng(days), small_fits._best_splits, []
+    numbers, weekdays = random.normal(size=(days, 6)).round(1), random.integers(0, 7, days)
+    numbers[::7, 1], numbers[:, 5] = np.nan, weekdays > 4
+    scores = 50 + spread * (numbers[:, 0] + random.normal(size=days)).round(1)
+    monkeypatch.setattr(
+        small_fits, "_best_splits", lambda *rows: rated.append(len(rows[0])) or best_splits(*rows)
+    )
+
+    screened = small_fits.fit(FOREST, numbers, weekdays, scores)
+    with_screening = sum(rated)
+    monkeypatch.setattr(small_fits, "MAX_ROWS", 0)
+
+    assert screened["nodes"] == small_fits.fit(FOREST, numbers, weekdays, scores)["nodes"]
+    if days >= 40 and spread > 1:
+        assert with_screening < (sum(rated) - with_screening) / 4
