@@ -1,12 +1,13 @@
 """The random forest, grown level by level with one pass over the rows for all its trees.
 
-The rows are binned once, to a byte per input. For each level, a task sums some blocks of them for
-the trees, Spark adds the sums up by tree, and only the chosen splits are collected. Every tree
-has a bootstrap sample of all rows, which is drawn anew from its seed instead of being stored.
+The rows are read once and binned to a byte per input. For each level, a task sums some blocks of
+them for the trees, Spark adds the sums up by tree, and only the chosen splits are collected. Every
+tree has a bootstrap sample of all rows, which is drawn anew from its seed instead of being stored.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -45,6 +46,7 @@ _MIN_BLOCKS_PER_TASK = 3
 _SUMS_PER_TASK = 1 << 23
 
 _QUANTILES = 10_000
+_CODED = "seed array<int>, row_count int, inputs binary, scores binary"
 _BLOCKS = "seed array<int>, bins binary, scores binary"
 _TREES = (
     "tree int, inputs array<bigint>, thresholds array<double>, gains array<double>, "
@@ -128,11 +130,12 @@ def grow_forest(
     """Fit on rows of ``inputs`` and a ``score`` of 0 to 100. Draws follow the rows' places."""
     ship_code_with_tasks()
     context = rows.sparkSession.sparkContext
-    row_count = rows.count()
-    edges = _bin_edges(rows, row_count, max_bins)
+    coded = scratch_table(_coded(rows))
+    row_count = coded.agg(F.sum("row_count")).first()[0]
+    edges = _bin_edges(coded, row_count, max_bins)
     sizes = [len(of_input) for of_input in edges]
     slabs = _slab_count(row_count, context.defaultParallelism)
-    blocks = scratch_table(_binned(rows, edges)).coalesce(slabs).rdd
+    blocks = scratch_table(_binned(coded, edges)).coalesce(slabs).rdd
     keys = [(grove.seed, tree) for grove in groves for tree in range(grove.trees)]
     team_count = min(math.ceil((len(keys) * sum(sizes) << depth - 1) / _SUMS_PER_TASK), len(keys))
     teams = [tuple(keys[first::team_count]) for first in range(team_count)]
@@ -193,27 +196,54 @@ def _level_totals(
     return parts.reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]), reducers).map(complete)
 
 
-def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, pa.Table]]:
-    """A partition in blocks: a seed that names the block, its matrix of inputs, and its rows."""
-    if batches := list(batches):
+def _coded(rows: DataFrame) -> DataFrame:
+    """One row per block: a seed that names it, its coded inputs and its scores in millionths.
+
+    Tasks take in blocks far faster than rows, so all later passes read these.
+    """
+    schema = arrow_schema(_CODED)
+
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
         partition = pa.Table.from_batches(batches)
         for first in range(0, len(partition), BLOCK_ROWS):
-            block = partition.slice(first, BLOCK_ROWS)
+            block, inputs = partition.slice(first, BLOCK_ROWS), io.BytesIO()
             cells = block["inputs"].combine_chunks().flatten().to_numpy()
-            yield [block["partition"][0].as_py(), first], cells.reshape(len(block), -1), block
+            for column in cells.reshape(len(block), -1).T:
+                coded = pa.array(column).dictionary_encode()
+                values = coded.dictionary.to_numpy()
+                np.save(inputs, values)
+                np.save(inputs, coded.indices.to_numpy().astype(np.min_scalar_type(len(values))))
+            seed = [block["partition"][0].as_py(), first]
+            scores = np.rint(block["score"].to_numpy() * SCORE_UNITS).astype("<i4")
+            row = [[seed], [len(block)], [inputs.getvalue()], [scores.tobytes()]]
+            yield pa.record_batch(row, schema=schema)
+
+    return rows.withColumn("partition", F.spark_partition_id()).mapInArrow(code, _CODED)
 
 
-def _bin_edges(rows: DataFrame, row_count: int, max_bins: int) -> list[np.ndarray]:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list, bytes]]:
+    """Of each coded block: its seed, every input's distinct values and codes, and its scores."""
+    for batch in batches:
+        for block in batch.to_pylist():
+            stored, inputs = io.BytesIO(block["inputs"]), []
+            while stored.tell() < len(block["inputs"]):
+                inputs.append((np.load(stored), np.load(stored)))
+            yield block["seed"], inputs, block["scores"]
+
+
+def _bin_edges(coded: DataFrame, row_count: int, max_bins: int) -> list[np.ndarray]:
     """The upper edge of each bin of each input, from a bounded number of the blocks' quantiles."""
     step = math.ceil(row_count / _QUANTILES)
 
     def quantiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seed, matrix, _ in _matrices(batches):
-            lines = np.sort(matrix, axis=0)[np.random.default_rng(seed).integers(step) :: step]
+        for seed, inputs, _ in _blocks(batches):
+            ranks = slice(np.random.default_rng(seed).integers(step), None, step)
+            lines = np.column_stack([np.sort(values[codes])[ranks] for values, codes in inputs])
             yield pa.record_batch({"line": pa.array(lines.tolist(), pa.list_(pa.float64()))})
 
-    placed = rows.withColumn("partition", F.spark_partition_id())
-    lines = placed.mapInArrow(quantiles, "line array<double>").toArrow()["line"].combine_chunks()
+    lines = coded.mapInArrow(quantiles, "line array<double>").toArrow()["line"].combine_chunks()
     edges = []
     for column in lines.flatten().to_numpy().reshape(len(lines), -1).T:
         values, counts = np.unique(column, return_counts=True)
@@ -225,15 +255,16 @@ def _bin_edges(rows: DataFrame, row_count: int, max_bins: int) -> list[np.ndarra
     return edges
 
 
-def _binned(rows: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
-    """One row per block, with a byte for each input and the scores in millionths."""
+def _binned(coded: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
+    """The blocks with a byte for each input."""
     schema = arrow_schema(_BLOCKS)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seed, matrix, block in _matrices(batches):
-            bins = [np.searchsorted(upper[:-1], column) for upper, column in zip(edges, matrix.T)]
-            scores = np.rint(block["score"].to_numpy() * SCORE_UNITS).astype("<i4")
-            cells = [[seed], [np.array(bins, np.uint8).tobytes()], [scores.tobytes()]]
-            yield pa.record_batch(cells, schema=schema)
-
-    return rows.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, _BLOCKS)
+        for seed, inputs, scores in _blocks(batches):
+            bins = b"".join(
+                np.searchsorted(upper[:-1], values).astype(np.uint8)[codes].tobytes()
+                for upper, (values, codes) in zip(edges, inputs)
+            )
+            yield pa.record_batch([[seed], [bins], [scores]], schema=schema)
+
+    return coded.mapInArrow(pack, _BLOCKS)

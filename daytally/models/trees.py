@@ -13,7 +13,7 @@ import threading
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,7 +162,7 @@ class ForestModel:
     def fit(
         cls, laid_out: DataFrame, settings: TreeSettings, preprocessing: Preprocessing
     ) -> ForestModel:
-        rows = laid_out.select(vector_to_array(F.col(_VECTOR)), SCORE).toDF("inputs", "score")
+        rows = laid_out.select(F.unwrap_udt(_VECTOR)["values"], SCORE).toDF("inputs", "score")
         groves = _groves(settings)
         shape = settings.max_depth, settings.min_leaf_rows, settings.max_bins
         with _FITS:

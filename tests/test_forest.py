@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 from pytest import approx
 
 from daytally.models import FOREST, PLANNING, forest, split_counts, trees
@@ -111,3 +112,15 @@ def test_predicting_compares_each_distinct_split_once_for_all_trees(monkeypatch)
     expected = [np.mean([walk(tree, line) for tree in range(20)]) for line in matrix]
     assert grown.predict(matrix) == approx(expected, rel=1e-12)
     assert len(compared) == 9
+
+
+def test_growing_a_forest_reads_each_row_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    score = F.udf(lambda number: reads.add(1) or 90.0 * (number % 2), "double")
+    inputs = F.array(F.col("id") % 2, "id").cast("array<double>").alias("inputs")
+    rows = spark.range(600, numPartitions=2).select(inputs, score("id").alias("score"))
+
+    grown = forest.grow_forest(rows, [forest.Grove(1, 2)], 1, 5, 32)
+
+    assert reads.value == 600
+    assert grown.predict(np.array([[0.0, 7.0], [1.0, 7.0]])).tolist() == [0, 90]
