@@ -28,7 +28,6 @@ from daytally.models.split_counts import (
     Level,
     best_splits,
     both_children,
-    descend,
     shared_nodes,
 )
 from daytally.session import arrow_schema, ship_code_with_tasks, small_table
@@ -45,6 +44,9 @@ _MIN_BLOCKS_PER_TASK = 3
 # Trees are summed together, so that they share their common nodes, as far as their sums allow.
 _SUMS_PER_TASK = 1 << 23
 
+# Trees predict together, as far as the bits of their nodes stay in a core's cache.
+_BYTES_AT_ONCE = 1 << 20
+
 _QUANTILES = 10_000
 _CODED = "seed array<int>, row_count int, inputs binary, scores binary"
 _BLOCKS = "seed array<int>, bins binary, scores binary"
@@ -79,29 +81,34 @@ class Forest:
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The mean prediction of all trees for each line of a matrix."""
-        values, ranks = np.unique(self.thresholds.ravel(), return_inverse=True)
-        tests, splits = np.unique(self.inputs.ravel() * len(values) + ranks, return_inverse=True)
-        # All trees choose among the same few splits, so each comparison is made once.
-        columns, compared = np.ascontiguousarray(matrix.T), zip(*divmod(tests, len(values)))
-        goes_right = np.array([np.packbits(columns[n] > values[rank]) for n, rank in compared])
-        widths = [1 << depth for depth in range(self.inputs.shape[1].bit_length())]
+        columns, (tests, splits) = np.ascontiguousarray(matrix.T), self._distinct_splits()
+        goes_right = np.array([np.packbits(columns[n] > threshold) for n, threshold in tests])
+        step = max(1, _BYTES_AT_ONCE // max(1, self.leaves.shape[1] * goes_right.shape[1]))
         total = np.zeros(len(matrix))
-        for of_tree, leaves in zip(splits.reshape(self.inputs.shape), self.leaves):
-            levels = [of_tree[width - 1 : 2 * width - 1] for width in widths]
-            total += leaves.take(descend(goes_right, levels, len(matrix))[0])
+        for first in range(0, len(splits), step):
+            reached = _reached_leaves(goes_right, splits[first : first + step], len(matrix))
+            for leaves, of_rows in zip(self.leaves[first:], reached):
+                total += leaves.take(of_rows)
         return total / len(self.leaves)
 
+    def _distinct_splits(self) -> tuple[list[tuple[int, float]], np.ndarray]:
+        """All trees choose among the same few splits: those, and which of them each node has."""
+        values, ranks = np.unique(self.thresholds.ravel(), return_inverse=True)
+        tests, splits = np.unique(self.inputs.ravel() * len(values) + ranks, return_inverse=True)
+        inputs, ranks = divmod(tests, len(values))
+        return list(zip(inputs, values[ranks])), splits.reshape(self.inputs.shape)
+
     def prediction(self, spark: SparkSession, matrix: Sequence[Column]) -> Column:
         """The prediction for the columns of a matrix."""
         ship_code_with_tasks()
         shared = spark.sparkContext.broadcast(vars(self))
 
         @F.arrow_udf("double")
-        def predicted(*columns: pa.Array) -> pa.Array:
-            cells = np.column_stack([np.asarray(column, np.float64) for column in columns])
+        def predicted(lines: pa.Array) -> pa.Array:
+            cells = np.asarray(lines.flatten()).reshape(len(lines), -1)
             return pa.array(Forest(**shared.value).predict(cells))
 
-        return predicted(*matrix)
+        return predicted(F.array(*matrix).cast("array<double>"))
 
     def importances(self, width: int) -> np.ndarray:
         """Each input's share of a tree's reduction in squared error, summed over the trees."""
@@ -159,6 +166,27 @@ def grow_forest(
     )
 
 
+def _reached_leaves(goes_right: np.ndarray, splits: np.ndarray, rows: int) -> np.ndarray:
+    """Each row's leaf in each tree, whose nodes name lines of ``goes_right``, eight rows to a byte.
+
+    The turns that a row has taken so far pick its next one among those of a level, half by half.
+    """
+    leaf, turns = np.zeros((len(splits), rows), np.min_scalar_type(splits.shape[1])), []
+    nodes = np.zeros(1, np.intp)
+    for _ in range(splits.shape[1].bit_length()):
+        offered = goes_right.take(splits.T[nodes], axis=0)
+        for turn in reversed(turns):
+            on_left, offered = offered[: len(offered) // 2], offered[len(offered) // 2 :]
+            offered ^= on_left
+            offered &= turn
+            offered ^= on_left
+        turns.append(offered[0])
+        leaf += leaf
+        leaf += np.unpackbits(offered[0], axis=1, count=rows)
+        nodes = np.concatenate([2 * nodes + 1, 2 * nodes + 2])
+    return leaf
+
+
 def _slab_count(row_count: int, cores: int) -> int:
     """Among how many tasks the rows are divided: at least one per core, where they suffice."""
     blocks = row_count / BLOCK_ROWS

@@ -124,3 +124,17 @@ def test_growing_a_forest_reads_each_row_once(spark):
 
     assert reads.value == 600
     assert grown.predict(np.array([[0.0, 7.0], [1.0, 7.0]])).tolist() == [0, 90]
+
+
+def test_all_trees_take_a_level_of_a_small_batch_together(spark, monkeypatch):
+    leaves, unpackbits, turns = np.tile(np.arange(8.0), (300, 1)), np.unpackbits, []
+    inputs = np.tile([0, 1, 1, 2, 2, 2, 2], (300, 1))
+    grown = forest.Forest(inputs, np.full((300, 7), 0.5), np.zeros((300, 7)), leaves)
+    bits = [F.getbit("id", F.lit(place)) for place in (2, 1, 0)]
+    scored = spark.range(8).withColumn("predicted", grown.prediction(spark, bits))
+    assert tuples(scored) == [(number, number) for number in range(8)]
+
+    monkeypatch.setattr(np, "unpackbits", lambda *a, **k: turns.append(a) or unpackbits(*a, **k))
+
+    assert grown.predict(np.array([[1.0, 0.0, 1.0]])).tolist() == [5]
+    assert len(turns) == 3
