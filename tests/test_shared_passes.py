@@ -6,7 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from daytally.models import MODES, TREE, trees
+from daytally.measures import DAY_KEY, SCORE
+from daytally.models import LINEAR, MODES, TREE, diagnostics, trees
+from daytally.models.features import PLANNING_INPUTS
 from daytally.models.training import fit_each, fit_each_mode, predictions
 from daytally.queries._shared import labelled_days
 from tests.support.rows import days_ago, tuples, write_export
@@ -37,3 +39,15 @@ def test_both_modes_share_one_layout_of_the_rows(data, monkeypatch):
         [alone] = fit_each([data], mode, [TREE])
         expected = tuples(predictions(data.held_out, alone))
         assert tuples(predictions(data.held_out, together[mode])) == expected
+
+
+def test_scores_are_shuffled_along_with_the_inputs_of_the_mode_alone(data, monkeypatch):
+    fitting = Mock(side_effect=lambda splits, mode: fit_each(splits, mode, [LINEAR]))
+    monkeypatch.setattr(diagnostics, "fit_each", fitting)
+
+    diagnostics.shuffled_target_check(data)
+
+    shuffled = fitting.call_args.args[0][0].rows
+    assert shuffled.columns == [*DAY_KEY, *PLANNING_INPUTS, SCORE]
+    whole = diagnostics.with_shuffled_scores(data.rows, 120)
+    assert tuples(shuffled) == tuples(whole, *shuffled.columns)
