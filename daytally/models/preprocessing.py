@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.numeric import zero_if_null
+from daytally.functions.numeric import any_of, zero_if_null
 from daytally.models.features import WEEKDAY, WEEKDAY_INDICATORS, require_columns
 from daytally.models.splits import Timeline
+from daytally.session import ship_code_with_tasks
 from daytally.sources.scratch import materialize
 
 # Cleaned inputs lie between 0 and 1440, which bounds the number of buckets per input.
@@ -83,12 +86,7 @@ def input_statistics(
     series = ["period", "feature_name"]
     value, count, present = F.col("value"), F.col("count"), F.col("present")
 
-    counted = materialize(
-        rows.select("log_date", *(F.col(name).cast("double") for name in inputs))
-        .unpivot("log_date", list(inputs), "feature_name", "value")
-        .groupBy("feature_name", "value")
-        .agg(F.array(*(F.count_if(period.covers()) for period in periods)).alias("counts"))
-    )
+    counted = materialize(_value_counts(rows, inputs, periods))
     frequencies = (
         counted.select("feature_name", "value", F.posexplode("counts").alias("period", "count"))
         .where(count > 0)
@@ -136,6 +134,46 @@ def input_statistics(
     )
 
 
+def period_lines(rows: DataFrame, columns: Sequence[str], periods: Sequence[Timeline]) -> DataFrame:
+    """Each row of any period as one array: the columns, then 1 or 0 for each period.
+
+    Tasks take in one array much faster than as many columns. :func:`line_matrix` reads it there.
+    """
+    inside = [period.covers() for period in periods]
+    cells = (cell.cast("double") for cell in (*map(F.col, columns), *inside))
+    return rows.where(any_of(inside)).select(F.array(*cells).alias("line"))
+
+
+def line_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """A batch of :func:`period_lines` with a line per column and period, and NaN for null."""
+    return np.ascontiguousarray(np.asarray(batch["line"].flatten()).reshape(len(batch), -1).T)
+
+
+def _value_counts(rows: DataFrame, inputs: Sequence[str], periods: Sequence[Timeline]) -> DataFrame:
+    """Per input and value, its ``counts`` in each period. Tasks count a batch column by column."""
+    names, totals = list(inputs), [f"in_{number}" for number in range(len(periods))]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in map(line_matrix, batches):
+            members, parts = [np.flatnonzero(inside) for inside in lines[len(names) :]], []
+            for name, line in zip(names, lines):
+                coded = pa.array(line, from_pandas=True).dictionary_encode("encode")
+                codes, size = coded.indices.to_numpy(), len(coded.dictionary)
+                counts = (np.bincount(codes[inside], minlength=size) for inside in members)
+                key = {"feature_name": pa.repeat(name, size), "value": coded.dictionary}
+                parts.append(pa.record_batch(key | dict(zip(totals, counts))))
+            yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
+
+    ship_code_with_tasks()
+    fields = ["feature_name string", "value double", *(f"{name} bigint" for name in totals)]
+    return (
+        period_lines(rows, inputs, periods)
+        .mapInArrow(count, ", ".join(fields))
+        .groupBy("feature_name", "value")
+        .agg(F.array(*map(F.sum, totals)).alias("counts"))
+    )
+
+
 def _holds_middle(below: Column, size: Column) -> Column:
     """Whether ``size`` values that follow ``below`` others include a middle one."""
     return (F.col("present") / 2).between(below, below + size)

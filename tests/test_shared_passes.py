@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
 
 from daytally.measures import DAY_KEY, SCORE
-from daytally.models import LINEAR, MODES, TREE, diagnostics, trees
+from daytally.models import LINEAR, MODES, TREE, diagnostics, preprocessing, trees
 from daytally.models.features import PLANNING_INPUTS
 from daytally.models.training import fit_each, fit_each_mode, predictions
 from daytally.queries._shared import labelled_days
@@ -51,3 +52,17 @@ def test_scores_are_shuffled_along_with_the_inputs_of_the_mode_alone(data, monke
     assert shuffled.columns == [*DAY_KEY, *PLANNING_INPUTS, SCORE]
     whole = diagnostics.with_shuffled_scores(data.rows, 120)
     assert tuples(shuffled) == tuples(whole, *shuffled.columns)
+
+
+def test_input_values_are_counted_in_the_train_periods_alone(data, monkeypatch):
+    splits, inputs = [data, *data.folds()], ["sleep_hours", "mood_score", "interruptions"]
+    monkeypatch.setattr(preprocessing, "materialize", kept := Mock(wraps=preprocessing.materialize))
+
+    preprocessing.input_statistics(data.rows, inputs, [side.split.train for side in splits])
+
+    tallies = [
+        Counter(cell for row in tuples(side.train, *inputs) for cell in zip(inputs, row))
+        for side in splits
+    ]
+    counted = {(name, value): counts for name, value, counts in tuples(kept.call_args.args[0])}
+    assert counted == {cell: [tally[cell] for tally in tallies] for cell in tallies[0]}
