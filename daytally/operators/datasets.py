@@ -187,13 +187,13 @@ def winning_days(lines: DataFrame, logged_days: DataFrame) -> DataFrame:
     ``left_out`` marks all file rows of users whose winning lines have a bad date or a
     non-numeric cell. Faults of the losing lines do not count.
     """
-    candidates = union_all(
-        [parse_lines(lines), logged_days.withColumn("line_id", F.lit(_AFTER_EVERY_LINE))]
-    )
-    origin = F.when(F.max("line_id") == _AFTER_EVERY_LINE, "logged").otherwise("file")
-    winners = candidates.groupBy(*DAY_KEY).agg(
-        origin.alias("origin"), *(F.max_by(name, "line_id").alias(name) for name in MEASURES)
-    )
+    last = [F.max("line_id").alias("line_id"), *(F.max_by(n, "line_id").alias(n) for n in MEASURES)]
+    uploaded = parse_lines(lines).groupBy(*DAY_KEY).agg(*last)
+    candidates = union_all([uploaded, logged_days.withColumn("line_id", F.lit(_AFTER_EVERY_LINE))])
+    # The calendar now bounds a user's rows, so one shuffle by user serves all further steps.
+    winners = candidates.repartition("user_id").groupBy(*DAY_KEY).agg(*last)
+    origin = F.when(F.col("line_id") == _AFTER_EVERY_LINE, "logged").otherwise("file")
+    winners = winners.select(*DAY_KEY, origin.alias("origin"), *MEASURES)
     broken = F.col("log_date").isNull() | any_of(map(F.isnan, MEASURES))
     in_broken_file = F.bool_or(broken).over(Window.partitionBy("user_id"))
     return winners.withColumn("left_out", in_broken_file & (F.col("origin") == "file"))
