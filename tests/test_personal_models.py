@@ -13,6 +13,7 @@ from daytally.models import CANDIDATES, FOREST, LINEAR, PLANNING, TREE, personal
 from daytally.operators.daily import SOURCE_TABLES
 from daytally.plans import training
 from daytally.queries import TODAY, forecasts
+from daytally.queries._shared import labelled_days
 from daytally.sources.export import Export
 from daytally.sources.store import Store
 from tests.support.least_squares import figures, fold_figures, predict, split, training_set
@@ -204,3 +205,17 @@ def test_screening_spares_most_exact_ratings_and_changes_no_tree(monkeypatch, da
     assert screened["nodes"] == small_fits.fit(FOREST, numbers, weekdays, scores)["nodes"]
     if days >= 40 and spread > 1:
         assert with_screening < (sum(rated) - with_screening) / 4
+
+
+def test_a_history_is_shuffled_once_for_all_its_fits(spark, tmp_path, capsys):
+    days = [{"log_date": days_ago(n), SCORE: 59.0 - n} for n in range(60)]
+    rows = labelled_days(spark, write_export(tmp_path, daily_records=days)).rows
+
+    fits = personal.fit_all_users(rows)
+
+    fits.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Generate" not in plan
+    ends = [(48, 60), (8, 16), (16, 24), (24, 32), (32, 40), (40, 48)]
+    of_forest = tuples(fits.where(fits.model_name == FOREST), "fit_number", "n_train", "actual")
+    assert of_forest == [(n, cut, list(range(cut, end))) for n, (cut, end) in enumerate(ends)]
