@@ -6,18 +6,20 @@ a singular system with an iterative solver; here it gets the exact solution of l
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.numeric import total
 from daytally.measures import SCORE
-from daytally.models.preprocessing import Preprocessing
+from daytally.models.features import WEEKDAY, WEEKDAY_INDICATORS, require_columns
+from daytally.models.preprocessing import Preprocessing, line_matrix, period_lines
+from daytally.models.splits import Timeline
+from daytally.session import ship_code_with_tasks
 from daytally.sources import files
 
 # Directions with a smaller share of the largest variance are rounding noise of a dependency.
@@ -33,13 +35,15 @@ class LinearModel:
     coefficients: list[float]
 
     @classmethod
-    def fit(cls, train: DataFrame, preprocessing: Preprocessing) -> LinearModel:
-        row = F.array(F.lit(1.0), *preprocessing.matrix(train, scaled=True), SCORE)
-        rows = train.select(array_to_vector(row).alias("row"))
-        vectors = MLUtils.convertVectorColumnsFromML(rows)
-        moments = RowMatrix(vectors, numCols=len(preprocessing.matrix_columns) + 2)
-        products = moments.computeGramianMatrix().toArray()
+    def fit_each(
+        cls, rows: DataFrame, fits: Sequence[tuple[Timeline, Preprocessing]]
+    ) -> list[LinearModel]:
+        """A model for each train period and its preprocessing, all from one pass over the rows."""
+        gramians = _gramians(rows, fits)
+        return [cls._solve(products, learned) for products, (_, learned) in zip(gramians, fits)]
 
+    @classmethod
+    def _solve(cls, products: np.ndarray, preprocessing: Preprocessing) -> LinearModel:
         means = products[0, 1:] / products[0, 0]
         covariance = products[1:, 1:] / products[0, 0] - np.outer(means, means)
         slopes = np.linalg.lstsq(covariance[:-1, :-1], covariance[:-1, -1], RANK_TOLERANCE)[0]
@@ -64,3 +68,35 @@ class LinearModel:
         content = files.read_json(spark, f"{folder}/weights.json")
         weights = [float(content["coefficients"][name]) for name in preprocessing.matrix_columns]
         return cls(preprocessing, float(content["intercept"]), weights)
+
+
+def _gramians(rows: DataFrame, fits: Sequence[tuple[Timeline, Preprocessing]]) -> list[np.ndarray]:
+    """Per fit, the summed products of every two of: a one, its matrix columns, and the score."""
+    statistics = [learned.to_json() for _, learned in fits]
+    inputs = dict.fromkeys(name for of_fit in statistics for name in of_fit)
+    names, weekdays = [*inputs, WEEKDAY, SCORE], range(len(WEEKDAY_INDICATORS))
+    require_columns(rows, [*inputs, WEEKDAY])
+
+    def products_of(columns: dict[str, np.ndarray], of_fit: dict) -> np.ndarray:
+        lines = [np.ones(len(columns[SCORE]))]
+        for name, learned in of_fit.items():
+            filled = np.where(np.isnan(columns[name]), learned["median"], columns[name])
+            lines.append((filled - learned["mean"]) / learned["scale"])
+        matrix = np.array([*lines, *(columns[WEEKDAY] == day for day in weekdays), columns[SCORE]])
+        return (matrix @ matrix.T).ravel()
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = 0
+        for lines in map(line_matrix, batches):
+            sides = (dict(zip(names, lines[:, inside > 0])) for inside in lines[len(names) :])
+            sums += np.hstack([products_of(*fit) for fit in zip(sides, statistics)])
+        if np.ndim(sums):
+            yield pa.record_batch({"cell": np.arange(len(sums)), "product": sums})
+
+    ship_code_with_tasks()
+    lines = period_lines(rows, names, [period for period, _ in fits])
+    of_tasks = lines.mapInArrow(multiply, "cell bigint, product double")
+    cells = sorted(of_tasks.groupBy("cell").agg(F.sum("product")).collect())
+    widths = np.array([len(learned.matrix_columns) + 2 for _, learned in fits])
+    parts = np.split(np.array([product for _, product in cells]), np.cumsum(widths**2))
+    return [part.reshape(width, width) for part, width in zip(parts, widths)]

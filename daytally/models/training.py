@@ -148,7 +148,8 @@ def _fit_all(
 ) -> list[dict[str, dict[str, Model]]]:
     """The candidates by split, mode and name.
 
-    All share one pass for their statistics, and the tree models of a split one layout of its rows.
+    All share one pass for their statistics, the linear models one for their moments, and the tree
+    models of a split one layout of its rows.
     """
     rows, periods = splits[0].rows, [data.split.train for data in splits]
     inputs = list(dict.fromkeys(name for mode in modes for name in numeric_inputs(mode)))
@@ -157,14 +158,16 @@ def _fit_all(
         for shared in learn_preprocessing(rows, inputs, periods)
     ]
 
-    def fit_split(number: int) -> dict[str, dict[str, Model]]:
-        fitted = _fit_trees(splits[number], learned[number], names, shapes)
-        if LINEAR in names:
-            for mode, preprocessing in learned[number].items():
-                fitted[mode, LINEAR] = LinearModel.fit(splits[number].train, preprocessing)
-        return {mode: {name: fitted[mode, name] for name in names} for mode in modes}
+    def fit_trees(number: int) -> dict[tuple[str, str], Model]:
+        return _fit_trees(splits[number], learned[number], names, shapes)
 
-    return run_concurrently(rows.sparkSession, fit_split, range(len(splits)))
+    fitted = run_concurrently(rows.sparkSession, fit_trees, range(len(splits)))
+    if LINEAR in names:
+        places = [(number, mode) for number in range(len(splits)) for mode in modes]
+        fits = [(periods[number], learned[number][mode]) for number, mode in places]
+        for (number, mode), model in zip(places, LinearModel.fit_each(rows, fits)):
+            fitted[number][mode, LINEAR] = model
+    return [{mode: {name: own[mode, name] for name in names} for mode in modes} for own in fitted]
 
 
 def _fit_trees(

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from daytally.measures import DAY_KEY, SCORE
 from daytally.models import LINEAR, MODES, TREE, diagnostics, preprocessing, trees
 from daytally.models.features import PLANNING_INPUTS
+from daytally.models.linear import LinearModel
 from daytally.models.training import fit_each, fit_each_mode, predictions
 from daytally.queries._shared import labelled_days
 from tests.support.rows import days_ago, tuples, write_export
@@ -66,3 +68,19 @@ def test_input_values_are_counted_in_the_train_periods_alone(data, monkeypatch):
     ]
     counted = {(name, value): counts for name, value, counts in tuples(kept.call_args.args[0])}
     assert counted == {cell: [tally[cell] for tally in tallies] for cell in tallies[0]}
+
+
+def test_one_pass_gives_the_least_squares_fit_of_every_fold(data):
+    splits, inputs = [data, *data.folds()], ["sleep_hours", "energy_level", "mood_score"]
+    periods = [side.split.train for side in splits]
+    learned = preprocessing.learn_preprocessing(data.rows, inputs, periods)
+
+    models = LinearModel.fit_each(data.rows.repartition(9, "log_date"), [*zip(periods, learned)])
+
+    assert len({len(model.coefficients) for model in models}) == 2
+    for side, model in zip(splits, models, strict=True):
+        scored = model.with_prediction(side.train, "predicted")
+        matrix = model.preprocessing.matrix(scored, scaled=False)
+        *columns, actual, predicted = np.array(tuples(scored.select(*matrix, SCORE, "predicted"))).T
+        design = np.column_stack([np.ones(len(actual)), *columns])
+        assert predicted == pytest.approx(design @ np.linalg.lstsq(design, actual)[0], abs=1e-8)
