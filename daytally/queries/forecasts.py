@@ -14,7 +14,7 @@ from daytally.plans import forecasting, training
 from daytally.queries import TODAY
 from daytally.queries._shared import freshly_trained
 from daytally.sources.export import open_tables
-from daytally.sources.scratch import scratch_folder
+from daytally.sources.scratch import scratch_folder, scratch_table
 
 
 def prediction_request_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,5 +106,5 @@ def personal_forecast(
 
 def _assembled_requests(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
-    checked = requests.check_requests(delivered_once(tables["predict_requests"]))
-    return requests.with_model_inputs(checked, forecasting.stored_parts(tables))
+    checked = scratch_table(requests.check_requests(delivered_once(tables["predict_requests"])))
+    return requests.with_model_inputs(checked, forecasting.requested_parts(tables, checked))
